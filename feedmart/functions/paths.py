@@ -12,9 +12,12 @@ _PICTURE_SUFFIX = r"\.(?:jpg|png)\z"
 
 
 def path_parts(file_path: Column, channel: str = "channel_username") -> list[Column]:
-    """The three segments of a lake path, named `date_dir`, `channel` and `file_name`."""
-    segments = F.split(file_path, "/")
-    return [F.get(segments, index).alias(name) for index, name in enumerate(("date_dir", channel, "file_name"))]
+    """The segments of a path that is two folders deep, named `date_dir`, `channel` and `file_name`."""
+    return [
+        date_folder(file_path).alias("date_dir"),
+        F.substring_index(F.substring_index(file_path, "/", 2), "/", -1).alias(channel),
+        F.substring_index(file_path, "/", -1).alias("file_name"),
+    ]
 
 
 def date_folder(file_path: Column) -> Column:
@@ -62,4 +65,5 @@ def message_id_in_name(file_name: Column) -> Column:
 
 def photo_in_path(path: Column) -> Column:
     """The photo id that ends a picture's name, as text; null if there is none. Reposts of a photo share it."""
-    return F.regexp_substr(path, F.lit(f"(?<=_)[0-9]+(?={_PICTURE_SUFFIX})"))
+    digits = F.regexp_extract(F.substring_index(path, "_", -1), r"\A([0-9]+)" + _PICTURE_SUFFIX, 1)
+    return F.when(path.contains("_") & (digits != ""), digits)

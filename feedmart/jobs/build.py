@@ -1,23 +1,20 @@
 """Building the stored star schema from the raw tables, whole or from what was added since the last build."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 
 from feedmart.functions.times import DateRange
-from feedmart.jobs.load import append_unseen
-from feedmart.jobs.outcome import Outcome, finished
+from feedmart.jobs.outcome import Outcome, finished, tallies
 from feedmart.operators import marts
+from feedmart.operators.joins import unseen
 from feedmart.operators.marts import CALENDAR
 from feedmart.operators.staging import stage_images, stage_messages
 from feedmart.schemas import MESSAGE_KEY
-from feedmart.session import materialize, run_together
-from feedmart.sources.star import draft_mart, with_fact_month
-from feedmart.sources.warehouse import Warehouse, Written
-
-_FACT_SOURCES = ("raw_messages", "raw_images")
+from feedmart.session import run_together
+from feedmart.sources.star import FACT_MONTH, draft_mart, with_fact_month
+from feedmart.sources.warehouse import Table, Version, Warehouse, Written
 
 
 def publish_staging_views(warehouse: Warehouse) -> None:
@@ -42,7 +39,7 @@ def build_star_schema(
         calendar = marts.calendar_covering(stage_messages(warehouse["raw_messages"].read()), calendar)
     messages, dates, _ = run_together(
         spark,
-        lambda: draft_message_facts(warehouse, run_time, calendar, key),
+        lambda: _draft_message_facts(warehouse, run_time, calendar, key),
         lambda: draft_mart(warehouse["dim_dates"], marts.dim_dates(spark, calendar)),
         lambda: publish_staging_views(warehouse),
     )
@@ -62,7 +59,7 @@ def build_message_facts(
     warehouse: Warehouse, run_time: datetime, calendar: DateRange = CALENDAR, key: Sequence[str] = MESSAGE_KEY
 ) -> Outcome:
     """Replace only the message facts and the channel dimension."""
-    messages = draft_message_facts(warehouse, run_time, calendar, key)
+    messages = _draft_message_facts(warehouse, run_time, calendar, key)
     channels = _draft_channels(warehouse, messages.rows)
     channels.commit()
     messages.commit()
@@ -77,48 +74,56 @@ def merge_message_facts(
     The facts record which raw versions they reflect, in the same commit as the merged rows, so no image is counted
     twice however often this is stopped or repeated. `rows` are the changed facts with `change_type` and `images_before`.
     """
-    table, fact_key = warehouse["fct_messages"], marts.fact_key(key)
-    stored, built_from = table.read(), table.version().note
-    versions, added = {}, {}
-    for name in _FACT_SOURCES:
-        source = warehouse[name]
-        versions[name] = source.version()
-        added[name] = source.appended_between(source.version(built_from[name]), versions[name])
-        if added[name] is None:
-            raise ValueError(f"{name} has changed other than by appends since the facts were built; rebuild them")
-
-    new_messages = marts.with_keys(stage_messages(added["raw_messages"]), calendar)
+    facts, channels = warehouse["fct_messages"], warehouse["dim_channels"]
+    stored, versions = facts.read(), _source_versions(warehouse)
+    new_messages, new_images = (_added(warehouse[name], facts.version().note[name], versions[name]) for name in versions)
+
     # A new message may already have images, registered while its id was unknown.
     all_images = stage_images(warehouse["raw_images"].read(versions["raw_images"]))
-    inserted = with_fact_month(marts.fct_messages(new_messages, all_images, run_time, key))
-    updated = marts.add_images(stored, stage_images(added["raw_images"]), run_time, key)
+    inserted = marts.fct_messages(marts.with_keys(stage_messages(new_messages), calendar), all_images, run_time, key)
+    updated = marts.add_images(stored, stage_images(new_images), run_time, key)
     seen = Observation()
-    changes = inserted.unionByName(updated, allowMissingColumns=True).observe(
-        seen, F.count_if(F.isnull("images_before")).alias("inserted"), F.count("images_before").alias("updated")
+    changes = (
+        with_fact_month(inserted)
+        .unionByName(updated, allowMissingColumns=True)
+        .selectExpr("*", "if(images_before is null, 'inserted', 'updated') as change_type")
+        .observe(seen, *tallies("change_type", ("inserted", "updated")))
     )
-    changes = materialize(changes, "fact-changes")
 
-    append_unseen(warehouse["dim_channels"], _channels_with_facts(added["raw_messages"], changes), ["channel_sk"])
-    table.upsert(changes.drop("images_before"), fact_key, {name: version.number for name, version in versions.items()})
-    described = changes.selectExpr("*", "if(images_before is null, 'inserted', 'updated') as change_type")
-    return finished("merge_message_facts", described, **seen.get)
+    # Channels go first, so that no committed fact ever lacks its channel.
+    strangers = unseen(new_messages, channels.read(), ["channel_username"])
+    channels.append(marts.dim_channels(stage_messages(strangers)))
+    merged = facts.upsert(changes, marts.fact_key(key), _as_note(versions))
+    return finished("merge_message_facts", merged.rows.drop(FACT_MONTH), **seen.get)
+
+
+def _source_versions(warehouse: Warehouse) -> dict[str, Version]:
+    return {name: warehouse[name].version() for name in ("raw_messages", "raw_images")}
+
+
+def _as_note(versions: Mapping[str, Version]) -> dict[str, int]:
+    return {name: version.number for name, version in versions.items()}
 
 
-def draft_message_facts(warehouse: Warehouse, run_time: datetime, calendar: DateRange, key: Sequence[str]) -> Written:
-    versions = {name: warehouse[name].version() for name in _FACT_SOURCES}
+def _added(table: Table, since: int, until: Version) -> DataFrame:
+    rows = table.appended_between(table.version(since), until)
+    if rows is None:
+        raise ValueError(f"{table.path} has changed other than by appends since the facts were built; rebuild them")
+    return rows
+
+
+def _draft_message_facts(warehouse: Warehouse, run_time: datetime, calendar: DateRange, key: Sequence[str]) -> Written:
+    versions = _source_versions(warehouse)
     raw_messages, raw_images = (warehouse[name].read(version) for name, version in versions.items())
     messages = marts.with_keys(stage_messages(raw_messages), calendar)
     facts = marts.fct_messages(messages, stage_images(raw_images), run_time, key)
-    return draft_mart(warehouse["fct_messages"], facts, {name: version.number for name, version in versions.items()})
-
-
-def _channels_with_facts(raw_messages: DataFrame, facts: DataFrame) -> DataFrame:
-    used = facts.selectExpr("channel_fk as channel_sk").distinct()
-    return marts.dim_channels(raw_messages).join(used, "channel_sk", "left_semi")
+    return draft_mart(warehouse["fct_messages"], facts, _as_note(versions))
 
 
 def _draft_channels(warehouse: Warehouse, facts: DataFrame) -> Written:
-    return draft_mart(warehouse["dim_channels"], _channels_with_facts(warehouse["raw_messages"].read(), facts))
+    used = facts.selectExpr("channel_fk as channel_sk").distinct()
+    channels = marts.dim_channels(warehouse["raw_messages"].read()).join(used, "channel_sk", "left_semi")
+    return draft_mart(warehouse["dim_channels"], channels)
 
 
 def _draft_detection_facts(warehouse: Warehouse, facts: DataFrame, run_time: datetime, key: Sequence[str]) -> Written:

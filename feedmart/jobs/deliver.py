@@ -19,11 +19,9 @@ from feedmart.sources.warehouse import Warehouse
 def check_warehouse(warehouse: Warehouse, key: Sequence[str] = MESSAGE_KEY) -> Outcome:
     """Run every declared check and store the report as `rows`. The count `passed` says whether all of them passed."""
     tables = {name: warehouse[name].read() for name in RAW_TABLES} | StoredMarts(warehouse).read_all()
-    seen = Observation()
-    report = quality_report(tables, warehouse_checks(key)).observe(
-        seen, F.count("*").alias("checks"), F.count_if(~F.col("passed")).alias("failed"), F.every("passed").alias("passed")
-    )
-    return finished("check_warehouse", warehouse["quality_report"].replace(report.coalesce(1)).rows, **seen.get)
+    seen, verdict = Observation(), [F.expr("count_if(not passed) as failed"), F.expr("every(passed) as passed")]
+    report = warehouse["quality_report"].replace(quality_report(tables, warehouse_checks(key)).observe(seen, *verdict))
+    return finished("check_warehouse", report.rows, checks=report.row_count, **seen.get)
 
 
 def publish_marts(warehouse: Warehouse, location: str, options: Mapping[str, str] | None = None) -> Serving:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from feedmart.detectors.inference import Detector
 from feedmart.jobs.load import append_unseen
-from feedmart.jobs.outcome import Outcome, finished
+from feedmart.jobs.outcome import Outcome, finished, tallies
 from feedmart.operators import detection
 from feedmart.operators.detection import MIN_CONFIDENCE
-from feedmart.operators.loading import unseen
+from feedmart.operators.joins import unseen
 from feedmart.operators.staging import stage_images
 from feedmart.schemas import DETECTION_KEY
 from feedmart.session import materialize, run_together
@@ -36,14 +36,13 @@ def enrich_images(
     Every image's fate goes to the audit table, and `rows` is this run's part of it. An image that showed nothing
     stays pending, so that a better model gets to see it; `skip_empty` leaves out those recorded as empty.
     """
-    detections, audit = warehouse["raw_detections"], warehouse[AUDIT]
+    detections, audit, seen = warehouse["raw_detections"], warehouse[AUDIT], Observation()
     pending = detection.pending_images(stage_images(warehouse["raw_images"].read()), detections.read())
     if skip_empty and audit.exists():
         pending = unseen(pending, audit.read().where("status = 'empty'"), ["image_path"])
-    scored, seen = detection.score_pictures(lake.attach_image_bytes(pending), load_model, min_confidence), Observation()
+    scored = detection.score_pictures(lake.attach_image_bytes(pending), load_model, min_confidence)
     # Inference is the costliest work in the warehouse, so its result is stored where no lost executor repeats it.
-    tallies = [F.count_if(F.col("status") == status).alias(status) for status in _STATUSES]
-    scored = materialize(scored.observe(seen, *tallies), "scored-images")
+    scored = materialize(scored.observe(seen, *tallies("status", _STATUSES)), "scored-images")
     appended, _ = run_together(
         warehouse.spark,
         lambda: detections.append(detection.as_raw_detections(detection.class_findings(scored), run_time)),

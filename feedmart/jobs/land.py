@@ -33,8 +33,9 @@ def land_feed(feed: DataFrame, channels: DataFrame, lake: FolderLake) -> Outcome
 
 def write_message_lake(documents: DataFrame, lake: FolderLake) -> int:
     """Write each document to `<date_dir>/<channel>/<id>.json`, and return their number."""
+    folder = "if(contains(channel, '/'), raise_error(concat('no folder can have the name ', channel)), channel)"
     files = documents.select(
-        F.expr("concat(date_dir, '/', channel, '/', string(id), '.json') as file_path"),
+        F.expr(f"concat(date_dir, '/', {folder}, '/', string(id), '.json') as file_path"),
         to_document(*feeds.DOCUMENT_FIELDS).cast("binary").alias("file_bytes"),
     )
     return write_files(files, lake.message_folder).count()

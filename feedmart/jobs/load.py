@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedmart.functions.times import DateRange
-from feedmart.jobs.outcome import Outcome, finished
+from feedmart.jobs.outcome import Outcome, finished, tallies
 from feedmart.operators import loading
 from feedmart.operators.edits import message_changes
+from feedmart.operators.joins import unseen
 from feedmart.schemas import MESSAGE_KEY
-from feedmart.session import cached, materialize, run_together
+from feedmart.session import cached, run_together
 from feedmart.sources.lake import Lake
 from feedmart.sources.warehouse import Table, Warehouse, Written
 
@@ -24,7 +25,7 @@ REJECTS = "rejected_message_files"
 
 def append_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> Written:
     """Append the rows whose key the table lacks. The key must be unique among `rows`."""
-    return table.append(loading.unseen(rows, table.read(), key) if table.exists() else rows)
+    return table.append(unseen(rows, table.read(), key) if table.exists() else rows)
 
 
 def load_messages(
@@ -36,7 +37,8 @@ def load_messages(
 ) -> Outcome:
     """Add the messages of `files` whose key is not stored yet, and set bad files aside. Stored rows never change.
 
-    `files` is a lake's `message_files()` or any table like it. `rows` are the inserted messages.
+    `files` is a lake's `message_files()` or any table like it. `rows` are the inserted messages, each with the
+    `file_path` it came from.
     """
     table, seen = warehouse["raw_messages"], Observation()
     with cached(loading.parse_message_files(files)) as parsed:
@@ -45,7 +47,7 @@ def load_messages(
         new = new.observe(seen, F.count_if("timestamp_replaced").alias("timestamps_replaced"))
         inserted, _ = run_together(
             warehouse.spark,
-            lambda: table.append(new.select(*loading.RAW_MESSAGE_COLUMNS)),
+            lambda: table.append(new.select(*loading.RAW_MESSAGE_COLUMNS, "file_path")),
             lambda: _set_aside(parsed, warehouse),
         )
     skipped = valid - inserted.row_count
@@ -57,11 +59,8 @@ def load_messages(
 def backfill_messages(
     lake: Lake, warehouse: Warehouse, dates: DateRange, run_time: datetime, key: Sequence[str] = MESSAGE_KEY
 ) -> Outcome:
-    """Load only the date folders within `dates`. `rows` are the inserted messages, each with the file it came from."""
-    files, before = lake.message_files(dates), warehouse["raw_messages"].read()
-    loaded = load_messages(files, warehouse, run_time, key)
-    sources = loading.new_messages(loading.parse_message_files(files), before, run_time, key)
-    return finished("backfill_messages", loaded.rows.join(sources.select(*key, "file_path"), list(key)), **loaded.counts)
+    """Load only the date folders within `dates`. A lake of files lists no others, and a packed one reads no others."""
+    return load_messages(lake.message_files(dates), warehouse, run_time, key)
 
 
 def upsert_messages(
@@ -69,15 +68,14 @@ def upsert_messages(
 ) -> Outcome:
     """Add new messages and let edits replace stored payloads. `rows` are the changed messages, with their `action`."""
     table, seen = warehouse["raw_messages"], Observation()
-    tallies = [F.count_if(F.col("action") == action).alias(action) for action in ("inserted", "updated")]
     with cached(loading.parse_message_files(files)) as parsed:
         _, rejected = _count_files(parsed)
-        found = message_changes(parsed, table.read(), run_time, key).observe(seen, *tallies)
-        changes, _ = run_together(
-            warehouse.spark, lambda: materialize(found, "message-changes"), lambda: _set_aside(parsed, warehouse)
+        changes = message_changes(parsed, table.read(), run_time, key)
+        changes = changes.observe(seen, *tallies("action", ("inserted", "updated")))
+        changed, _ = run_together(
+            warehouse.spark, lambda: table.upsert(changes, key), lambda: _set_aside(parsed, warehouse)
         )
-    table.upsert(changes.drop("action"), key)
-    return finished("upsert_messages", changes, rejected=rejected, **seen.get)
+    return finished("upsert_messages", changed.rows, rejected=rejected, **seen.get)
 
 
 def load_images(listing: DataFrame, warehouse: Warehouse, key: Sequence[str] = MESSAGE_KEY) -> Outcome:

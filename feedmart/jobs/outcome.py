@@ -1,10 +1,11 @@
 """What a job hands back."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 log = logging.getLogger("feedmart")
 
@@ -18,6 +19,11 @@ class Outcome:
     rows: DataFrame | None = None
 
 
+def tallies(column: str, values: Iterable[str]) -> list[Column]:
+    """A count of the rows with each value. Observed on a write, these cost no pass of their own."""
+    return [F.count_if(F.col(column) == value).alias(value) for value in values]
+
+
 def finished(job: str, rows: DataFrame | None = None, **counts: float | None) -> Outcome:
     """Log a job's figures and return them."""
     log.info("%s: %s", job, ", ".join(f"{name}={value}" for name, value in counts.items()))

@@ -26,12 +26,14 @@ def refresh_stages(
     load_model: Callable[[], Detector],
     run_time: datetime,
     key: Sequence[str] = MESSAGE_KEY,
+    landed_since: datetime | None = None,
 ) -> Iterator[Outcome]:
     """Run the stages of a refresh one at a time, as the caller asks for their outcomes.
 
     Detection comes before the marts, so a photo is registered, scored and counted in the run that it arrives in.
+    Given the start of the last successful run as `landed_since`, no message file from before it is opened again.
     """
-    yield load_messages(lake.message_files(), warehouse, run_time, key)
+    yield load_messages(lake.message_files(landed_since=landed_since), warehouse, run_time, key)
     yield load_images(lake.image_listing(), warehouse, key)
     yield enrich_images(lake, warehouse, load_model, run_time)
     yield build_star_schema(warehouse, run_time, widen_calendar=True, key=key)
@@ -43,9 +45,10 @@ def refresh_warehouse(
     load_model: Callable[[], Detector],
     run_time: datetime,
     key: Sequence[str] = MESSAGE_KEY,
+    landed_since: datetime | None = None,
 ) -> list[Outcome]:
     """Take the lake to the marts and return each stage's outcome. A stage that fails raises, and no later one runs."""
-    return list(refresh_stages(lake, warehouse, load_model, run_time, key))
+    return list(refresh_stages(lake, warehouse, load_model, run_time, key, landed_since))
 
 
 def daily_run(
@@ -56,6 +59,8 @@ def daily_run(
     load_model: Callable[[], Detector],
     run_time: datetime,
     key: Sequence[str] = MESSAGE_KEY,
+    landed_since: datetime | None = None,
 ) -> list[Outcome]:
     """Land the feed, then refresh the warehouse from the lake. Both are created if they are missing."""
-    return [land_feed(feed, channels, lake), *refresh_stages(lake, warehouse, load_model, run_time, key)]
+    landed = land_feed(feed, channels, lake)
+    return [landed, *refresh_stages(lake, warehouse, load_model, run_time, key, landed_since)]

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from feedmart.functions import times
 from feedmart.jobs.outcome import Outcome, finished
+from feedmart.operators.joins import join_skewed
 from feedmart.operators.reports import in_channels
 from feedmart.session import materialize, run_together
 
+CHANNEL = ["channel_username"]
 # A channel's level starts at the typical channel's, which weighs as much as this many messages.
 PRIOR_MESSAGES = 0.25
 
@@ -55,10 +57,10 @@ class ViewsModel:
     def fit(cls, training: DataFrame) -> "ViewsModel":
         """Learn from messages with `traits`, a channel and positive views."""
         rows = _vectors(training).withColumn("log_views", F.log("message_views"))
-        means = rows.groupBy("channel_username").agg(F.avg("log_views").alias("channel_mean"))
-        within_channel = rows.join(means, "channel_username").selectExpr("features", "log_views - channel_mean as label")
+        means = rows.groupBy(CHANNEL).agg(F.avg("log_views").alias("channel_mean"))
+        within_channel = join_skewed(rows, means, CHANNEL).selectExpr("features", "log_views - channel_mean as label")
         effects = LinearRegression(regParam=0.001, solver="normal", predictionCol="effect").fit(within_channel)
-        own = effects.transform(rows).groupBy("channel_username")
+        own = effects.transform(rows).groupBy(CHANNEL)
         own = materialize(own.agg(F.expr("avg(log_views - effect) as level"), F.count("*").alias("messages")), "levels")
         typical = own.agg(F.avg("level").alias("level"))
         shrunk = (F.col("level") * F.col("messages") + typical.scalar() * PRIOR_MESSAGES) / (F.col("messages") + PRIOR_MESSAGES)
@@ -80,7 +82,7 @@ class ViewsModel:
     def predict(self, messages: DataFrame) -> DataFrame:
         """Add `predicted_views` to messages with `traits`."""
         unseen_level = self.levels.where("channel_username is null").select("level").scalar()
-        known = self.effects.transform(_vectors(messages)).join(self.levels, "channel_username", "left")
+        known = join_skewed(self.effects.transform(_vectors(messages)), self.levels, CHANNEL, "left")
         predicted = F.exp(F.coalesce("level", unseen_level) + F.col("effect"))
         return known.select(*messages.columns, predicted.alias("predicted_views"))
 
@@ -100,8 +102,8 @@ def predict_later_views(messages: DataFrame, split_time: datetime, model_folder:
     predicted = ViewsModel.load(rows.sparkSession, model_folder).predict(rows.where("not is_training"))
 
     log_views = F.log("message_views")
-    means = training.groupBy("channel_username").agg(F.avg(log_views).alias("baseline"))
-    compared = predicted.join(means, "channel_username", "left").select(
+    means = training.groupBy(CHANNEL).agg(F.avg(log_views).alias("baseline"))
+    compared = join_skewed(predicted, means, CHANNEL, "left").select(
         (F.log("predicted_views") - log_views).alias("model_error"),
         (F.coalesce("baseline", training.agg(F.avg(log_views)).scalar()) - log_views).alias("baseline_error"),
     )

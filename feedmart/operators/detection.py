@@ -10,8 +10,10 @@ from pyspark.sql.types import StructType
 
 from feedmart.detectors.inference import RESULT_FIELDS, Detector, score_batches
 from feedmart.functions.times import instant
+from feedmart.operators.joins import join_skewed
 from feedmart.operators.ranking import first_per_key
 from feedmart.schemas import DETECTION_KEY
+from feedmart.session import spread
 
 MIN_CONFIDENCE = 0.01
 
@@ -36,8 +38,8 @@ def score_pictures(
 def detect_objects(
     pictures: DataFrame, load_model: Callable[[], Detector], min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
-    """One labelled row per box, beside the picture's other columns."""
-    scored = score_pictures(pictures, load_model, min_confidence)
+    """One labelled row per box, beside the picture's `file_path` and any other columns."""
+    scored = score_pictures(spread(pictures, "file_path"), load_model, min_confidence)
     return scored.select(*scored.drop("status", "boxes").columns, F.inline("boxes"))
 
 
@@ -81,7 +83,8 @@ def filter_confidence(boxes: DataFrame, min_confidence: float = MIN_CONFIDENCE)
 
 def label_detections(boxes: DataFrame, classes: DataFrame) -> DataFrame:
     """Add `detected_object_class`, the name of each box's `class_id`; null for an unknown class."""
-    return boxes.join(classes.selectExpr("class_id", "class_name as detected_object_class"), "class_id", "left")
+    names = classes.selectExpr("class_id", "class_name as detected_object_class")
+    return join_skewed(boxes, names, ["class_id"], "left")
 
 
 def first_boxes(labelled: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedmart.operators.loading import RAW_MESSAGE_COLUMNS, resolve_message_timestamp, valid_files
 from feedmart.operators.ranking import first_per_key
 from feedmart.operators.staging import extract_message_fields
-from feedmart.schemas import MESSAGE_KEY
+from feedmart.schemas import CHANNEL_MESSAGE_KEY, MESSAGE_KEY
 
 
 def message_changes(
@@ -21,14 +21,15 @@ def message_changes(
     keeps its timestamp. Stored payloads are parsed just for the messages whose file is not the same text.
     """
     before = stored.select(*key, F.struct(*RAW_MESSAGE_COLUMNS).alias("before"))
+    latest_first = [F.desc("modified_at"), F.desc("file_path")]
     candidates = (
-        valid_files(parsed)
+        first_per_key(valid_files(parsed), CHANNEL_MESSAGE_KEY, latest_first)
         .join(before, list(key), "left")
         .where("before is null or before.channel_username = channel_username")
     )
-    latest = first_per_key(candidates, key, [F.desc("modified_at"), F.desc("file_path")])
-    latest = latest.where("not raw_json <=> before.raw_json").withColumnRenamed("raw_json", "file_text")
-    compared = _with_content(_with_content(latest, "file_text", "content"), "before.raw_json", "content_before")
+    latest = first_per_key(candidates, key, latest_first).withColumnRenamed("raw_json", "file_text")
+    differing = latest.where("not file_text <=> before.raw_json")
+    compared = _with_content(_with_content(differing, "file_text", "content"), "before.raw_json", "content_before")
     changed = compared.where("before is null or content != content_before")
     return resolve_message_timestamp(changed, run_time).selectExpr(
         "message_id",

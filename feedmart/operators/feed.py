@@ -125,6 +125,23 @@ def edit_history(feed: DataFrame) -> DataFrame:
     )
 
 
+def channel_renames(feed: DataFrame, channels: DataFrame) -> DataFrame:
+    """Each name of the channels that were fetched under several, with when it was seen and whether it is listed.
+
+    The lake and the warehouse know a channel by name only. After a rename its history is split in two, or, if the
+    new name is not listed, its posts silently stop landing.
+    """
+    names = with_channel(feed).groupBy("channel_id", "channel")
+    spans = names.agg(
+        F.min("scraped_at").alias("first_scraped_at"),
+        F.max("scraped_at").alias("last_scraped_at"),
+        F.count_distinct("id").alias("posts"),
+    )
+    renamed = spans.withColumn("names", F.count("*").over(Window.partitionBy("channel_id"))).where("names > 1")
+    listed = channels.selectExpr("channel_name as channel", "true as is_tracked").distinct()
+    return renamed.join(listed, "channel", "left").select(*spans.columns, "is_tracked").fillna(False)
+
+
 def as_post_states(feed: DataFrame) -> DataFrame:
     """Each fetch as what would be known of its post from that fetch alone."""
     return with_channel(feed).selectExpr(

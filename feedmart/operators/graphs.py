@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.operators.joins import join_skewed
 from feedmart.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -34,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
     lowest = edges.groupBy("node").agg(F.min("component").alias("lowest")).withColumnRenamed("node", end)
-    return edges.join(lowest, end, "left")
+    return join_skewed(edges, lowest, [end], "left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -80,9 +81,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    links = materialize(edges.join(outgoing, "source").select(F.col("source").alias("node"), "target", share), "links")
+    links = join_skewed(edges, outgoing, ["source"]).select(F.col("source").alias("node"), "target", share)
+    # The joins would add these null filters to some copies of a step but not others, and Spark would run both.
+    links = materialize(links, "links").where("node is not null and target is not null")
 
-    walk = nodes.selectExpr("node", "1d as mass", "0 as step")
+    walk = nodes.where("node is not null").selectExpr("node", "1d as mass", "0 as step")
     stored, unstored = [], [walk]
     for step in range(1, iterations + 1):
         walk = (

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from feedmart.functions import paths
 from feedmart.functions.payloads import text_fields, whole_number, with_payload
 from feedmart.functions.times import instant, parse_folder_date, parse_instant
+from feedmart.operators.joins import join_skewed, unseen
 from feedmart.operators.ranking import first_per_key
 from feedmart.schemas import MESSAGE_KEY
+from feedmart.session import materialize, spread
 
 # Which of several files with one key is loaded: the first in the lake's order, or the first to arrive.
 FOLDER_ORDER = ("date_dir", "channel_username", "file_name")
@@ -20,11 +22,6 @@ RAW_MESSAGE_COLUMNS = ("message_id", "channel_username", "message_timestamp", "r
 RAW_IMAGE_COLUMNS = ("image_path", "message_id", "channel_username", "image_date")
 
 
-def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not stored yet. Only the key columns of `stored` are read."""
-    return rows.join(stored.select(*key), list(key), "left_anti").select(rows.columns)
-
-
 def resolve_message_id(payload: Column) -> Column:
     """The payload's `id`, else its `message_id`, as text. Null, zero and the empty string count as missing."""
     given = (F.when(~payload[name].rlike(r"\A(?:[+-]?0+)?\z"), payload[name]) for name in ("id", "message_id"))
@@ -44,12 +41,14 @@ def resolve_message_timestamp(messages: DataFrame, run_time: datetime) -> DataFr
 def parse_message_files(files: DataFrame) -> DataFrame:
     """Each file with its `message_id`, or else its `problem`: ignored, bad_json, no_id or bad_id."""
     path, payload = F.col("file_path"), F.col("payload")
-    parsed = with_payload(files, F.try_validate_utf8("file_text"), text_fields(["id", "message_id", "date"]))
+    fields = text_fields(["id", "message_id", "date"])
+    parsed = with_payload(spread(files, "file_path"), F.try_validate_utf8("file_text"), fields)
     problem = (
-        F.when(~paths.is_message_file(path), "ignored")
+        F.when(F.isnotnull("message_id"), None)
+        .when(~paths.is_message_file(path), "ignored")
         .when(payload.isNull(), "bad_json")
         .when(F.isnull("id_text"), "no_id")
-        .when(F.isnull("message_id"), "bad_id")
+        .otherwise("bad_id")
     )
     return (
         parsed.withColumn("id_text", resolve_message_id(payload))
@@ -91,9 +90,9 @@ def new_messages(
 
 def message_load_audit(files: DataFrame, stored: DataFrame, key: Sequence[str] = MESSAGE_KEY) -> DataFrame:
     """What a load into `stored` would do with each file: its problem, already_stored, duplicate or inserted."""
-    parsed = parse_message_files(files)
+    parsed = materialize(parse_message_files(files).drop("raw_json"), "parsed-files")
     winners = unseen(first_per_key(valid_files(parsed), key, FOLDER_ORDER), stored, key)
-    judged = parsed.join(winners.selectExpr(*key, "file_path as winner"), list(key), "left")
+    judged = join_skewed(parsed, winners.selectExpr(*key, "file_path as winner"), key, "left")
     inserted = F.expr("file_path <=> winner")
     outcome = F.when(inserted, "inserted").when(F.isnull("winner"), "already_stored").otherwise("duplicate")
     return judged.select(
@@ -125,16 +124,15 @@ def parse_image_listing(listing: DataFrame) -> DataFrame:
 def images_with_parent(images: DataFrame, raw_messages: DataFrame, key: Sequence[str] = MESSAGE_KEY) -> DataFrame:
     """Add `has_parent`: whether the image's message is stored. The key must be unique among the messages."""
     parents = raw_messages.selectExpr(*key, "true as has_parent")
-    return images.join(parents, list(key), "left").fillna(False, "has_parent")
+    return join_skewed(images, parents, key, "left").fillna(False, "has_parent")
 
 
 def judge_image_files(
     listing: DataFrame, raw_messages: DataFrame, raw_images: DataFrame, key: Sequence[str] = MESSAGE_KEY
 ) -> DataFrame:
     """Add each file's raw image columns and its `status`, the first of `IMAGE_STATUSES` that applies."""
-    # The join on the unique path comes first. The one that a message with very many pictures can skew comes last,
-    # where adaptive execution is free to split it.
-    known = parse_image_listing(listing).join(raw_images.selectExpr("image_path", "true as stored"), "image_path", "left")
+    registered = raw_images.selectExpr("image_path", "true as stored")
+    known = parse_image_listing(listing).join(registered, "image_path", "left")
     outcome = F.when(~F.col("has_parent"), "orphan").when(F.col("stored"), "duplicate").otherwise("inserted")
     judged = images_with_parent(known, raw_messages, key).withColumn("status", F.coalesce("problem", outcome))
     return judged.select(*listing.columns, *RAW_IMAGE_COLUMNS, "status")

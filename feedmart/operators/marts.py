@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedmart.functions import times
 from feedmart.functions.keys import channel_key
 from feedmart.functions.times import DateRange
+from feedmart.operators.joins import join_skewed
 from feedmart.operators.ranking import first_per_key
 from feedmart.schemas import MESSAGE_KEY
 
@@ -134,7 +135,7 @@ def with_image_channel(detections: DataFrame, images: DataFrame) -> DataFrame:
 def attach_message_keys(detections: DataFrame, messages: DataFrame, run_time: datetime) -> DataFrame:
     """Turn detections into facts with their message's keys, dropping those whose message has no fact."""
     keys = messages.select("message_id", "channel_fk", "date_fk")
-    return detections.join(keys, message_link(detections)).select(
+    return join_skewed(detections, keys, message_link(detections)).select(
         *keys.columns,
         *FINDING_KEY,
         "confidence_score",
@@ -154,7 +155,7 @@ def star_join(message_facts: DataFrame, channels: DataFrame) -> DataFrame:
     A report's filter on the channel name turns this into an inner join with just the matching channels.
     """
     names = channels.withColumnRenamed("channel_sk", "channel_fk")
-    named = message_facts.join(names, "channel_fk", "left")
+    named = join_skewed(message_facts, names, ["channel_fk"], "left")
     return named.withColumnRenamed("full_message_timestamp", "message_timestamp")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.paths import photo_in_path
 from feedmart.operators.graphs import connected_components, page_rank
+from feedmart.operators.joins import join_skewed
 from feedmart.operators.ranking import first_per_key
 from feedmart.session import materialize
 
@@ -26,7 +27,7 @@ def _first_uses(images: DataFrame) -> DataFrame:
 def _links_to_first(uses: DataFrame, order: list[str]) -> DataFrame:
     """Links from every channel of a photo to its first channel by `order`, weighted by their number of photos."""
     firsts = first_per_key(uses, ["photo"], order).selectExpr("photo", "source as target")
-    links = uses.join(firsts, "photo").where("source != target")
+    links = join_skewed(uses, firsts, ["photo"]).where("source != target")
     return links.groupBy("source", "target").agg(F.count("*").alias("weight"))
 
 
@@ -35,13 +36,10 @@ def channel_groups(images: DataFrame) -> DataFrame:
     images = images.where("channel_username is not null")
     components = connected_components(_links_to_first(_first_uses(images), ["source"]))
     sizes = components.groupBy(F.col("component").alias("group_name")).agg((F.count("*") + 1).alias("group_size"))
-    return (
-        _channels(images)
-        .join(components, "node", "left")
-        .selectExpr("node as channel_username", "coalesce(component, node) as group_name")
-        .join(sizes, "group_name", "left")
-        .selectExpr("channel_username", "group_name", "coalesce(group_size, 1) as group_size")
-    )
+    members = _channels(images).join(components, "node", "left")
+    members = members.selectExpr("node as channel_username", "coalesce(component, node) as group_name")
+    sized = join_skewed(members, sizes, ["group_name"], "left")
+    return sized.selectExpr(*members.columns, "coalesce(group_size, 1) as group_size")
 
 
 def channel_influence(images: DataFrame, iterations: int = 20) -> DataFrame:

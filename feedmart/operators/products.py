@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.times import year_month
+from feedmart.operators.joins import join_skewed
 from feedmart.operators.marts import FINDING_KEY, message_link
 from feedmart.operators.ranking import median_per_key, top_per_key
 from feedmart.operators.reports import in_channels, most_detected_first
@@ -18,7 +19,7 @@ CLASS = "detected_object_class"
 def pictured(detections: DataFrame, messages: DataFrame) -> DataFrame:
     """The latest detections that have a class, each beside its keyed message."""
     link = message_link(detections)
-    return detections.where(F.isnotnull(CLASS)).select(*link, *FINDING_KEY, "confidence_score").join(messages, link)
+    return join_skewed(detections.where(F.isnotnull(CLASS)).select(*link, *FINDING_KEY), messages, link)
 
 
 def top_products_per_channel(detections: DataFrame, messages: DataFrame, limit: int = 10) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,11 @@ class Unique:
 
     table: str
     columns: tuple[str, ...]
+    name: str = "unique"
+
+    @property
+    def column(self) -> str:
+        return ",".join(self.columns)
 
 
 @dataclass(frozen=True)
@@ -46,6 +52,7 @@ class Link:
     column: str
     parent: str
     parent_column: str
+    name: str = "relationships"
 
 
 Check = Rule | Unique | Link
@@ -123,7 +130,7 @@ def repeated_values(tables: Mapping[str, DataFrame], checks: Iterable[Unique]) -
     """Every value that breaks one of the uniqueness checks, as text."""
     return _stacked(
         check_unique(tables[check.table], *check.columns).select(
-            *_labels(check.table, ",".join(check.columns)),
+            *_labels(check.table, check.column),
             F.concat_ws(",", *(F.col(column).cast("string") for column in check.columns)).alias("repeated_value"),
             "occurrences",
         )
@@ -166,21 +173,25 @@ def offending_rows(
 
 def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check with its number of `failures`. A table's rules are all counted in one pass."""
-    counts = []
-    for table, rules in _by_table(check for check in checks if isinstance(check, Rule)).items():
-        results = (_result(table, rule.column, rule.name, F.count_if(~F.expr(rule.condition))) for rule in rules)
-        counts.append(tables[table].agg(F.array(*results).alias("results")))
-    for check in checks:
+    numbers = {check: number for number, check in enumerate(checks)}
+    offences = []
+    for table, rules in _by_table(check for check in numbers if isinstance(check, Rule)).items():
+        broken = F.explode(F.array(*(F.when(~F.expr(rule.condition), numbers[rule]) for rule in rules)))
+        offences.append(tables[table].select(broken.alias("number"), F.lit(1).alias("failures")).dropna())
+    for check, number in numbers.items():
         if isinstance(check, Unique):
-            offenders = check_unique(tables[check.table], *check.columns)
-            result = _result(check.table, ",".join(check.columns), "unique", F.count("*"))
+            repeated = check_unique(tables[check.table], *check.columns)
+            offences.append(repeated.selectExpr(f"{number} as number", "1 as failures"))
         elif isinstance(check, Link):
-            offenders = check_relationship(tables[check.table], check.column, tables[check.parent], check.parent_column)
-            result = _result(check.table, check.column, "relationships", F.zeroifnull(F.sum("child_rows")))
-        else:
-            continue
-        counts.append(offenders.agg(F.array(result).alias("results")))
-    return _stacked(counts).select(F.inline("results")).selectExpr("*", "failures = 0 as passed")
+            orphans = check_relationship(tables[check.table], check.column, tables[check.parent], check.parent_column)
+            offences.append(orphans.selectExpr(f"{number} as number", "child_rows as failures"))
+    totals = _stacked(offences).groupBy("number").agg(F.sum("failures").alias("failures"))
+    declared = [
+        {"number": number, "table_name": check.table, "column_name": check.column, "check_name": check.name}
+        for check, number in numbers.items()
+    ]
+    report = totals.sparkSession.createDataFrame(pa.Table.from_pylist(declared)).join(totals, "number", "left")
+    return report.drop("number").fillna(0).selectExpr("*", "failures = 0 as passed")
 
 
 def _by_table(rules: Iterable[Rule]) -> dict[str, list[Rule]]:
@@ -194,9 +205,5 @@ def _labels(table: str, column: str) -> list[Column]:
     return [F.lit(table).alias("table_name"), F.lit(column).alias("column_name")]
 
 
-def _result(table: str, column: str, name: str, failures: Column) -> Column:
-    return F.struct(*_labels(table, column), F.lit(name).alias("check_name"), failures.alias("failures"))
-
-
 def _stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedmart.functions import paths
 from feedmart.functions.payloads import text_fields, whole_number, with_payload
 from feedmart.operators.loading import parse_message_files, valid_files
-from feedmart.session import materialize
+from feedmart.session import materialize, spread
 
 _JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 
@@ -39,10 +39,11 @@ def payload_key_profile(raw_messages: DataFrame) -> DataFrame:
     """How many valid payloads carry each top-level key with each JSON type, and between which times."""
     # Read as text, "5" and 5 look alike. A marker at the start of every JSON string, keys too, keeps them apart.
     marked = F.regexp_replace("raw_json", _JSON_STRING, '"s$1"')
-    payloads = with_payload(raw_messages, marked, "map<string, string>").where("payload is not null")
+    payloads = with_payload(spread(raw_messages, "message_id"), marked, "map<string, string>")
     # Of a repeated key the last value counts. Every payload's last entry is kept, and so serves to count payloads.
     entries = (
-        payloads.selectExpr("*", "reverse(map_keys(payload)) as keys_from_end")
+        payloads.where("payload is not null")
+        .selectExpr("*", "reverse(map_keys(payload)) as keys_from_end")
         .selectExpr("message_timestamp", "keys_from_end", "posexplode_outer(payload) as (place, key, value)")
         .selectExpr("*", "coalesce(size(keys_from_end) - place, 1) as place_from_end")
         .where("key is null or array_position(keys_from_end, key) = place_from_end")

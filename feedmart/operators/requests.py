@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.patterns import is_complete
 from feedmart.operators import reports
+from feedmart.operators.joins import join_skewed
 from feedmart.operators.matching import match_patterns
 from feedmart.operators.ranking import top_per_key
 from feedmart.operators.reports import MIN_QUERY_LENGTH, PRODUCT_LIMIT, SEARCH_LIMIT
@@ -53,7 +54,7 @@ def answer_activity_requests(requests: DataFrame, messages: DataFrame) -> DataFr
     asked = _valid(requests, "channel_activity").selectExpr("request_id", "lower(argument) as pattern")
     activity = reports.daily_activity(messages)
     found = match_patterns(activity, ["channel_username", "date_fk"], "channel_username", asked)
-    return found.join(asked, "pattern").select("request_id", *activity.columns)
+    return join_skewed(found, asked, ["pattern"]).select("request_id", *activity.columns)
 
 
 def answer_product_requests(requests: DataFrame, detections: DataFrame) -> DataFrame:
@@ -70,4 +71,5 @@ def keyword_alerts(requests: DataFrame, messages: DataFrame) -> DataFrame:
     """One row for each saved search and each message that it matches. A saved search has no limit."""
     searches = _searches(requests.withColumn("row_limit", F.lit(None).cast("int")))
     found = match_patterns(reports.in_channels(messages), CHANNEL_MESSAGE_KEY, "message_text", searches)
-    return found.join(searches, "pattern").select("request_id", "message_id", "channel_username", "message_timestamp")
+    alerts = join_skewed(found, searches, ["pattern"])
+    return alerts.select("request_id", "message_id", "channel_username", "message_timestamp")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.payloads import text_fields, whole_number, with_payload
 from feedmart.functions.text import has_content
+from feedmart.session import spread
 
 # Payloads come in two shapes, which name the text and the attachment differently. The first key with a value counts.
 TEXT_KEYS = ("message", "text")
@@ -51,7 +52,7 @@ def stage_messages(
     strict: bool = False,
 ) -> DataFrame:
     """The typed fields of the messages that have text or media."""
-    fields = extract_message_fields(raw_messages, text_keys, path_keys, strict)
+    fields = extract_message_fields(spread(raw_messages, "message_id"), text_keys, path_keys, strict)
     leading = ["message_id", "message_timestamp", "channel_username"]
     kept = fields.where(has_content("message_text") | F.col("has_media_attachment"))
     return kept.select(*leading, *(name for name in fields.columns if name not in leading))

@@ -1,6 +1,7 @@
 """Common table expressions, in DuckDB SQL, that the cross-checks of several queries share."""
 
 IN_CALENDAR = "BETWEEN DATE '2021-10-01' AND DATE '2025-12-31'"
+CHANNEL_KEY = "channel_username, message_id"
 RUN_TIME = "TIMESTAMPTZ '2026-02-01 00:00:00+00'"
 
 
@@ -53,16 +54,17 @@ def calendar(first: str = "DATE '2021-10-01'", last: str = "DATE '2025-12-31'")
 
 MESSAGES = f"messages AS ({keyed('raw_messages')})"
 
+LATEST_DETECTIONS = """
+    SELECT * FROM raw_detections
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY image_path, detected_object_class
+        ORDER BY detection_timestamp DESC NULLS FIRST, confidence_score DESC NULLS LAST, message_id)"""
+
 DETECTION_FACTS = f"""{MESSAGES},
 fct_image_detections AS (
     SELECT message_id, channel_fk, date_fk, image_path, detected_object_class, confidence_score, detection_timestamp,
            {RUN_TIME} AS loaded_at
-    FROM (
-        SELECT * FROM raw_detections
-        QUALIFY 1 = row_number() OVER (
-            PARTITION BY image_path, detected_object_class
-            ORDER BY detection_timestamp DESC NULLS FIRST, confidence_score DESC NULLS LAST, message_id)
-    ) JOIN messages USING (message_id)
+    FROM ({LATEST_DETECTIONS}) JOIN messages USING (message_id)
 )"""
 
 STAR = f"""{DETECTION_FACTS},

@@ -43,6 +43,12 @@ def message_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.warehouse()["post_history"].replace(feed.edit_history(data["feed_posts"])).rows
 
 
+def channel_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names of every channel that changed its handle between scrapes, and which of them are tracked."""
+    data = Inputs(spark, data_dir)
+    return feed.channel_renames(data["feed_posts"], data["tracked_channels"])
+
+
 def compact_message_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the one-message files into a few large ones, and total the packed lake by date folder and channel."""
     data = Inputs(spark, data_dir)

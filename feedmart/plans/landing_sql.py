@@ -2,7 +2,7 @@
 
 from feedmart.plans.inputs_sql import MESSAGE_FILES
 
-_POSTS = """
+POSTS = """
 posts AS (
     SELECT *, coalesce(nullif(channel_handle, ''), channel_id::VARCHAR) AS channel,
            strftime(timezone('UTC', posted_at), '%Y-%m-%d') AS date_dir,
@@ -13,7 +13,7 @@ posts AS (
 tracked AS (SELECT * FROM posts WHERE channel IN (SELECT channel_name FROM tracked_channels))"""
 
 LAND_CHANNEL_FEED = f"""
-WITH {_POSTS}
+WITH {POSTS}
 SELECT date_dir, channel, id, strftime(timezone('UTC', posted_at), '%Y-%m-%dT%H:%M:%S+00:00') AS date, text, sender_id,
        CASE WHEN saved THEN 'photo' END AS media_type, CASE WHEN saved THEN image_path END AS file_path
 FROM tracked
@@ -21,7 +21,7 @@ QUALIFY row_number() OVER (PARTITION BY date_dir, channel, id ORDER BY scraped_a
 """
 
 LAND_PHOTOS = f"""
-WITH {_POSTS}
+WITH {POSTS}
 SELECT image_path, CASE WHEN saved THEN 'saved' ELSE 'failed' END AS status,
        CASE WHEN saved THEN octet_length(photo) END AS byte_count, CASE WHEN saved THEN sha256(photo) END AS sha256
 FROM tracked WHERE photo_id IS NOT NULL
@@ -29,7 +29,7 @@ QUALIFY row_number() OVER (PARTITION BY image_path ORDER BY saved DESC, scraped_
 """
 
 LANDING_SUMMARY = f"""
-WITH {_POSTS},
+WITH {POSTS},
 runs AS (SELECT max(scraped_at) AS run FROM feed_posts GROUP BY timezone('UTC', scraped_at)::DATE),
 expected AS (
     SELECT DISTINCT channel_name AS channel, unnest((SELECT list(run) FROM runs)) AS scrape_date FROM tracked_channels
@@ -41,7 +41,7 @@ FROM expected e
 """
 
 NEWEST_POSTS_PER_CHANNEL = f"""
-WITH {_POSTS},
+WITH {POSTS},
 latest AS (SELECT DISTINCT ON (channel_id, id) * FROM posts ORDER BY scraped_at DESC)
 SELECT channel_id, id, (row_number() OVER (PARTITION BY channel_id ORDER BY id DESC))::INTEGER AS recency_rank,
        channel, posted_at, text
@@ -49,7 +49,7 @@ FROM latest QUALIFY recency_rank <= 20
 """
 
 CURRENT_POSTS = f"""
-WITH {_POSTS}
+WITH {POSTS}
 SELECT DISTINCT ON (channel_id, id) channel_id, id, channel, posted_at, text, photo_id,
        min(scraped_at) OVER (PARTITION BY channel_id, id) AS first_scraped_at, scraped_at AS last_scraped_at
 FROM posts ORDER BY scraped_at DESC
@@ -71,6 +71,14 @@ SELECT channel_id, id, version_no, text, photo_id, min(scraped_at) AS valid_from
 FROM numbered GROUP BY channel_id, id, version_no, text, photo_id
 """
 
+CHANNEL_RENAMES = f"""
+WITH {POSTS}
+SELECT channel_id, channel, min(scraped_at) AS first_scraped_at, max(scraped_at) AS last_scraped_at,
+       count(DISTINCT id) AS posts, channel IN (SELECT channel_name FROM tracked_channels) AS is_tracked
+FROM posts WHERE channel_id IN (SELECT channel_id FROM posts GROUP BY channel_id HAVING count(DISTINCT channel) > 1)
+GROUP BY channel_id, channel
+"""
+
 COMPACT_MESSAGE_LAKE = f"""
 WITH {MESSAGE_FILES}
 SELECT date_dir, channel_username AS channel, count(*) AS documents, sum(strlen(file_text))::BIGINT AS total_bytes,

@@ -1,6 +1,14 @@
 """DuckDB cross-checks of the loads and their audits."""
 
-from feedmart.plans.inputs_sql import MESSAGE_FILES, PICTURE_FILES, fields, folder_date, loaded_images, loaded_messages
+from feedmart.plans.inputs_sql import (
+    CHANNEL_KEY,
+    MESSAGE_FILES,
+    PICTURE_FILES,
+    fields,
+    folder_date,
+    loaded_images,
+    loaded_messages,
+)
 
 LOAD_RAW_MESSAGES = f"WITH {loaded_messages()} SELECT * FROM loaded_messages"
 
@@ -13,7 +21,7 @@ LOAD_RAW_IMAGES = f"WITH {loaded_images('raw_messages')} SELECT * FROM loaded_im
 IMAGES_ADDED_AFTER_MESSAGES = f"WITH {loaded_messages()}, {loaded_images('loaded_messages')} SELECT * FROM new_images"
 
 LOAD_WITH_CHANNEL_KEY = f"""
-WITH {loaded_messages("channel_username, message_id")}, {loaded_images("loaded_messages", "channel_username, message_id")}
+WITH {loaded_messages(CHANNEL_KEY)}, {loaded_images("loaded_messages", CHANNEL_KEY)}
 SELECT channel_username, message_id, message_timestamp, count(image_path) AS images
 FROM loaded_messages LEFT JOIN loaded_images USING (channel_username, message_id) GROUP BY ALL
 """

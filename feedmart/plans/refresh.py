@@ -56,8 +56,9 @@ def resume_stopped_refresh(
     warehouse = Warehouse(spark, root)
     refresh.refresh_warehouse(data.lake(), warehouse, model, run_time)
 
-    stored = [warehouse[name].read().select(F.lit(name), F.lit(True)) for name in (*RAW_TABLES, *MARTS)]
-    given = [data[name].select(F.lit(name), F.lit(False)) for name in RAW_TABLES]
-    added = F.when(F.col("table_name").isin(*RAW_TABLES), F.count_if("stored") - F.count_if(~F.col("stored")))
-    rows = reduce(DataFrame.union, stored + given).toDF("table_name", "stored")
-    return rows.groupBy("table_name").agg(F.count_if("stored").alias("row_count"), added.alias("rows_added"))
+    def counted(name: str) -> DataFrame:
+        given = data[name].agg(F.count("*")).scalar() if name in RAW_TABLES else F.lit(None)
+        return warehouse[name].read().agg(F.lit(name), F.count("*")).withColumn("given", given)
+
+    counts = reduce(DataFrame.union, map(counted, (*RAW_TABLES, *MARTS))).toDF("table_name", "row_count", "given")
+    return counts.selectExpr("table_name", "row_count", "row_count - given as rows_added")

@@ -8,6 +8,7 @@ from feedmart.functions.times import DateRange
 from feedmart.jobs import build, deliver, load
 from feedmart.operators import marts, staging
 from feedmart.plans.inputs import RUN_TIME, Inputs
+from feedmart.schemas import CHANNEL_MESSAGE_KEY, RAW_TABLES
 from feedmart.session import scratch_folder
 from feedmart.sources.star import StoredMarts
 from feedmart.sources.warehouse import Warehouse
@@ -49,6 +50,16 @@ def build_star_schema(spark: SparkSession, data_dir: str, run_time: datetime = R
     return marts.control_totals(StoredMarts(Inputs(spark, data_dir).built_warehouse(run_time)).read_all())
 
 
+def build_star_with_channel_key(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The control totals of marts loaded and built with the channel in the message key, which loses no shared id."""
+    data = Inputs(spark, data_dir)
+    warehouse = data.warehouse(*RAW_TABLES)
+    load.load_messages(data["message_files"], warehouse, run_time, CHANNEL_MESSAGE_KEY)
+    load.load_images(data["image_files"], warehouse, CHANNEL_MESSAGE_KEY)
+    build.build_star_schema(warehouse, run_time, key=CHANNEL_MESSAGE_KEY)
+    return marts.control_totals(StoredMarts(warehouse).read_all())
+
+
 def update_facts_incrementally(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The facts that change when the lake's new messages and late images are merged into stored message facts."""
     data = Inputs(spark, data_dir)

@@ -1,6 +1,16 @@
 """DuckDB cross-checks of staging and the marts."""
 
-from feedmart.plans.inputs_sql import MESSAGES, STAR, calendar, keyed, loaded_images, loaded_messages, staged
+from feedmart.plans.inputs_sql import (
+    CHANNEL_KEY,
+    LATEST_DETECTIONS,
+    MESSAGES,
+    STAR,
+    calendar,
+    keyed,
+    loaded_images,
+    loaded_messages,
+    staged,
+)
 
 _OVERVIEW = f"""{STAR},
 overview AS (
@@ -36,6 +46,20 @@ SELECT message_id, channel_username, date_id, message_text, full_message_timesta
 FROM overview
 """
 
+BUILD_STAR_WITH_CHANNEL_KEY = f"""
+WITH {loaded_messages(CHANNEL_KEY)}, {loaded_images("loaded_messages", CHANNEL_KEY)},
+attached AS (SELECT {CHANNEL_KEY}, count(*) AS n FROM loaded_images GROUP BY ALL),
+found AS (
+    SELECT coalesce(md5(channel_username), '-1') AS channel_fk, d.message_id, count(*) AS n
+    FROM ({LATEST_DETECTIONS}) d JOIN loaded_images USING (image_path) GROUP BY ALL
+)
+SELECT channel_username, strftime(date_fk, '%Y-%m') AS year_month, count(*) AS messages,
+       sum(message_views)::BIGINT AS total_views, coalesce(sum(attached.n), 0)::BIGINT AS images,
+       coalesce(sum(found.n), 0)::BIGINT AS detections
+FROM ({keyed("loaded_messages")})
+LEFT JOIN attached USING ({CHANNEL_KEY}) LEFT JOIN found USING (channel_fk, message_id) GROUP BY ALL
+"""
+
 UPDATE_FACTS_INCREMENTALLY = f"""
 WITH {loaded_messages()}, {loaded_images("loaded_messages")},
 counted AS (

@@ -7,12 +7,17 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from feedmart.sources.hadoop import HadoopPath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SMALLEST_SPLIT = 4 * 2**20
+_WORTH_SPREADING = 2**19
 
 
 def build_session(app_name: str = "feedmart") -> SparkSession:
@@ -70,6 +75,20 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread(rows: DataFrame, column: str) -> DataFrame:
+    """Share out a scan by a unique column if its files would keep half the cores idle, ahead of costly work per row.
+
+    Spark splits files by compressed size, and a few megabytes of payloads or pictures are seconds of parsing. Any
+    input large enough to occupy the cluster, and any too small to matter, is returned as it is, without a shuffle.
+    """
+    spark = rows.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, [] if rows.isStreaming else rows.inputFiles()
+    if 2 * len(files) > cores:
+        return rows
+    size = sum(HadoopPath(spark, unquote(file)).size for file in files)
+    return rows.repartition(cores, column) if _WORTH_SPREADING < size < cores * _SMALLEST_SPLIT / 2 else rows
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need not have this package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from feedmart.session import ship_with_tasks, task_count
-from feedmart.sources.hadoop import HadoopFolder
+from feedmart.sources.hadoop import HadoopPath
 
 ship_with_tasks(__name__)
 
@@ -108,7 +108,7 @@ def list_files(spark: SparkSession, root: str, top_level: Column | None = None)
     Only the root itself, which holds a folder per day, is listed here; `top_level` can rule out some of its entries
     by `file_path`. Tasks list the next level, and then share out its folders again, so a busy day is split by channel.
     """
-    uri = HadoopFolder(spark, root).uri
+    uri = HadoopPath(spark, root).uri
     entries = spark.createDataFrame(pa.Table.from_pylist(list(FileTree(uri).entries("")), _ENTRIES))
     if top_level is not None:
         entries = entries.where(top_level)
@@ -132,7 +132,7 @@ def _open_folders(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch])
 
 def read_files(wanted: DataFrame, root: str) -> DataFrame:
     """Add `file_bytes`, the content of each row's `file_path` below `root`; null where there is no such file."""
-    uri = HadoopFolder(wanted.sparkSession, root).uri
+    uri = HadoopPath(wanted.sparkSession, root).uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = FileTree(uri)
@@ -152,7 +152,7 @@ def write_files(files: DataFrame, root: str, keep_going: bool = False) -> DataFr
     The result has `write_error` in place of `file_bytes`. A file that cannot be written fails its task, unless
     `keep_going` is set. Rows without bytes write nothing. A repeated task writes the same files again, harmlessly.
     """
-    uri = HadoopFolder(files.sparkSession, root).uri
+    uri = HadoopPath(files.sparkSession, root).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = FileTree(uri)

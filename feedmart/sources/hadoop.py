@@ -5,8 +5,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-class HadoopFolder:
-    """A folder named by any path or URI that the session understands."""
+class HadoopPath:
+    """A file or folder named by any path or URI that the session understands. A `name` is that of a child."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -23,7 +23,11 @@ class HadoopFolder:
         """The location with special characters escaped, as libraries outside Spark take it."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
-    def create(self) -> None:
+    @property
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
+    def create_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
     def holds(self, name: str) -> bool:
@@ -32,6 +36,9 @@ class HadoopFolder:
     def count(self, glob: str) -> int:
         return len(self._fs.globStatus(self._child(glob)) or ())
 
+    def names(self, glob: str) -> list[str]:
+        return [status.getPath().getName() for status in self._fs.globStatus(self._child(glob)) or ()]
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

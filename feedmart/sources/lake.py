@@ -1,16 +1,17 @@
 """The lake of message documents and pictures, either as real folders or as tables with a row per file."""
 
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions import paths
-from feedmart.functions.times import DateRange, parse_folder_date, year_month
+from feedmart.functions.times import DateRange, instant, parse_folder_date, year_month
 from feedmart.session import scratch_folder
 from feedmart.sources.files import list_files, read_files
-from feedmart.sources.hadoop import HadoopFolder
+from feedmart.sources.hadoop import HadoopPath
 
 # The partition column of a packed lake: the month of a document's date folder.
 FOLDER_MONTH = "folder_month"
@@ -19,8 +20,11 @@ FOLDER_MONTH = "folder_month"
 class Lake(Protocol):
     """What the loads need of a lake. Every `file_path` is relative to the message folder or the image folder."""
 
-    def message_files(self, dates: DateRange | None = None) -> DataFrame:
-        """`file_path`, `file_text` and `modified_at` of every file, or of those in date folders within `dates`."""
+    def message_files(self, dates: DateRange | None = None, landed_since: datetime | None = None) -> DataFrame:
+        """`file_path`, `file_text` and `modified_at` of every file.
+
+        `dates` keeps only the date folders within it, and `landed_since` only the files written from then on.
+        """
 
     def image_listing(self) -> DataFrame:
         """`file_path`, `byte_count` and `modified_at` of every file."""
@@ -34,6 +38,10 @@ def folder_date() -> Column:
     return parse_folder_date(paths.date_folder(F.col("file_path")))
 
 
+def _since(files: DataFrame, moment: datetime | None) -> DataFrame:
+    return files.where(F.col("modified_at") >= instant(moment)) if moment else files
+
+
 def _with_file_path(images: DataFrame) -> DataFrame:
     return images.withColumn("file_path", paths.image_file_path(F.col("image_path")))
 
@@ -61,11 +69,11 @@ class FolderLake:
     def create(self) -> None:
         """Make both folders if they are missing. Reading a lake without them is an error, not an empty result."""
         for folder in (self.message_folder, self.image_folder):
-            HadoopFolder(self.spark, folder).create()
+            HadoopPath(self.spark, folder).create_folder()
 
-    def message_files(self, dates: DateRange | None = None) -> DataFrame:
+    def message_files(self, dates: DateRange | None = None, landed_since: datetime | None = None) -> DataFrame:
         listing = list_files(self.spark, self.message_folder, dates.holds(folder_date()) if dates else None)
-        return _read_texts(listing, self.message_folder)
+        return _read_texts(_since(listing, landed_since), self.message_folder)
 
     def image_listing(self) -> DataFrame:
         return list_files(self.spark, self.image_folder)
@@ -82,14 +90,14 @@ class TableLake:
     messages: DataFrame
     images: DataFrame
 
-    def message_files(self, dates: DateRange | None = None) -> DataFrame:
+    def message_files(self, dates: DateRange | None = None, landed_since: datetime | None = None) -> DataFrame:
         files = self.messages
         if dates and FOLDER_MONTH in files.columns:
             months = (year_month(F.lit(day)) for day in (dates.first, dates.last))
             files = files.where(F.col(FOLDER_MONTH).between(*months))
         if dates:
             files = files.where(dates.holds(folder_date()))
-        return files.select("file_path", "file_text", "modified_at")
+        return _since(files, landed_since).select("file_path", "file_text", "modified_at")
 
     def image_listing(self) -> DataFrame:
         return self.images.selectExpr("file_path", "bigint(length(file_bytes)) as byte_count", "modified_at")

@@ -11,25 +11,31 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property, reduce
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedmart.operators.joins import unseen
 from feedmart.operators.ranking import first_per_key
 from feedmart.schemas import RAW_TABLES
 from feedmart.session import no_rows, scratch_folder
-from feedmart.sources.hadoop import HadoopFolder
+from feedmart.sources.hadoop import HadoopPath
 
-# Readers merge this many folders of upserted rows at most; the next upsert folds them into one.
+# Readers merge this many folders of upserted rows at most; the next upsert first folds them into one.
 MAX_UPSERT_FOLDERS = 8
 
+Note = Mapping[str, Any]
+
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of. Version 0 is the table that does not exist yet."""
+    """What a table consists of. Version 0 is the table that does not exist yet.
+
+    The `note` belongs to the writing job, which can so record its progress in the same step as its result.
+    """
 
     number: int = 0
     schema: Mapping[str, Any] | None = None
@@ -38,7 +44,11 @@ class Version:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
-    note: Mapping[str, Any] = field(default_factory=dict)
+    note: Note = field(default_factory=dict)
+
+    def partitions_of(self, folder: str) -> Sequence[str]:
+        """Upserts are not partitioned: they are small, and would leave a tiny file in every partition they touch."""
+        return () if folder in self.upserts else self.partition_by
 
 
 @dataclass(frozen=True)
@@ -48,13 +58,15 @@ class Written:
     table: "Table"
     version: Version
     folders: Sequence[str]
+    schema: StructType
     row_count: int
 
-    @cached_property
+    @property
     def rows(self) -> DataFrame:
-        return self.table.scan(self.version, self.folders)
+        """The rows as they were given, including any columns beyond the table's own."""
+        return self.table.scan(dataclasses.replace(self.version, schema=self.schema.jsonValue()), self.folders)
 
-    def commit(self, note: Mapping[str, Any] | None = None) -> "Written":
+    def commit(self, note: Note | None = None) -> "Written":
         self.table.commit(dataclasses.replace(self.version, note=note or self.version.note))
         return self
 
@@ -63,13 +75,14 @@ class Table:
     """One table. With a declared `schema` it reads as empty until it is first written."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
-        self.spark, self.path, self._declared_schema = spark, path, schema
-        self._folder = HadoopFolder(spark, path)
+        self.spark, self.path = spark, path
+        self._folder = HadoopPath(spark, path)
+        self._missing = Version(schema=StructType.fromDDL(schema).jsonValue() if schema else None)
 
     def version(self, number: int | None = None) -> Version:
         """The given version, or the current one."""
         number = self._folder.count("_version-*.json") if number is None else number
-        return Version(**json.loads(self._folder.read_text(f"_version-{number}.json"))) if number else Version()
+        return Version(**json.loads(self._folder.read_text(f"_version-{number}.json"))) if number else self._missing
 
     def exists(self) -> bool:
         return self._folder.holds("_version-1.json")
@@ -79,9 +92,7 @@ class Table:
         rows = self.scan(version, version.folders)
         if not version.upserts:
             return rows
-        replaced = self.scan(version, version.upserts).select(*version.key)
-        kept = rows.join(replaced, list(version.key), "left_anti").select(rows.columns)
-        return kept.unionByName(self._last_wins(version, []))
+        return unseen(rows, self.scan(version, version.upserts), version.key).union(self._upserted(version))
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         return self.read() if self.exists() else no_rows(self.spark, schema)
@@ -92,53 +103,49 @@ class Table:
             return None
         return self.scan(later, [folder for folder in later.folders if folder not in earlier.folders])
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and stopped writes, which may be expired while no job is running."""
+        current = self.version()
+        unused = set(self._folder.names("rows-*")) - {*current.folders, *current.upserts}
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
+
     def clone_from(self, path: str) -> None:
-        """Start as a copy of a Parquet table with the declared schema, sharing its files instead of rewriting them."""
-        schema = StructType.fromDDL(self._declared_schema).jsonValue()
-        self.commit(Version(self.version().number + 1, schema, [HadoopFolder(self.spark, path).location]))
+        """Start as a copy of a Parquet table with the declared schema, sharing its files and never changing them."""
+        self.commit(dataclasses.replace(self._missing, number=1, folders=[HadoopPath(self.spark, path).location]))
 
     def draft(
-        self,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
-        note: Mapping[str, Any] | None = None,
+        self, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (), note: Note | None = None
     ) -> Written:
-        """Write a replacement for the table that readers see only after `commit`.
-
-        `note` is stored with the version, so a job can record its progress in the same step as its result.
-        """
-        folder = _new_folder()
-        version = Version(
-            self.version().number + 1, rows.schema.jsonValue(), [folder], (), (), partition_by, sort_by, note or {}
-        )
-        return self._write(rows, version, folder)
+        """Write a replacement for the table, which readers see only once it is committed."""
+        number, folder = self.version().number + 1, _new_folder()
+        version = Version(number, rows.schema.jsonValue(), [folder], partition_by=partition_by, sort_by=sort_by)
+        return self._write(rows, dataclasses.replace(version, note=note or {}), folder)
 
     def replace(self, rows: DataFrame, **options: Any) -> Written:
         """Replace the table whole. The options are those of `draft`."""
         return self.draft(rows, **options).commit()
 
-    def append(self, rows: DataFrame, note: Mapping[str, Any] | None = None) -> Written:
-        """Add rows, creating the table if it is missing."""
+    def append(self, rows: DataFrame, note: Note | None = None) -> Written:
+        """Add rows, creating the table if it is missing. Adding no rows leaves an existing table as it is."""
         current, folder = self.version(), _new_folder()
-        if not current.number:
-            return self.replace(rows, note=note)
         return self._change(rows, current, folder, folders=[*current.folders, folder], note=note or current.note)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], note: Mapping[str, Any] | None = None) -> Written:
+    def upsert(self, rows: DataFrame, key: Sequence[str], note: Note | None = None) -> Written:
         """Add rows in place of stored ones with the same key, which must be unique and not null among `rows`.
 
         Only `rows` are written. Readers drop the replaced rows with an anti-join until `compact` is called.
         """
-        current, folder = self.version(), _new_folder()
+        current = self.version()
         if not current.number:
-            return self.replace(rows, note=note)
+            return self.append(rows, note)
         if current.upserts and list(current.key) != list(key):
             raise ValueError(f"{self.path} is upserted by {current.key}; compact it before changing the key")
-        earlier = current.upserts
-        if len(earlier) >= MAX_UPSERT_FOLDERS:
-            rows, earlier = self._last_wins(current, [rows]), []
-        return self._change(rows, current, folder, upserts=[*earlier, folder], key=key, note=note or current.note)
+        if len(current.upserts) >= MAX_UPSERT_FOLDERS:
+            folded = _new_folder()
+            current = self._change(self._upserted(current), current, folded, upserts=[folded]).version
+        folder = _new_folder()
+        upserts = [*current.upserts, folder]
+        return self._change(rows, current, folder, upserts=upserts, key=key, note=note or current.note)
 
     def compact(self) -> Written:
         """Rewrite the table as one folder of evenly sized files, with all upserts applied."""
@@ -151,43 +158,46 @@ class Table:
         self._folder.create_text(f"_version-{version.number}.json", json.dumps(dataclasses.asdict(version)))
 
     def scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of a version's folders, as they were written."""
-        schema = StructType.fromJson(version.schema) if version.schema else self._declared_schema
-        if schema is None:
+        """The rows in some of a version's folders, with no upserts applied."""
+        if version.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        reader = self.spark.read.schema(schema)
+        schema = StructType.fromJson(version.schema).toNullable()
         paths = [folder if "/" in folder else f"{self.path}/{folder}" for folder in folders]
         if not paths:
             return no_rows(self.spark, schema)
-        if not version.partition_by:
+        reader = self.spark.read.schema(schema)
+        if not any(map(version.partitions_of, folders)):
             return reader.parquet(*paths)
         return reduce(DataFrame.union, map(reader.parquet, paths)).select(schema.names)
 
-    def _last_wins(self, version: Version, newer: list[DataFrame]) -> DataFrame:
-        writes = [self.scan(version, [folder]) for folder in version.upserts] + newer
+    def _upserted(self, version: Version) -> DataFrame:
+        writes = [self.scan(version, [folder]) for folder in version.upserts]
         if len(writes) == 1:
             return writes[0]
         numbered = (rows.withColumn("_write", F.lit(number)) for number, rows in enumerate(writes))
-        return first_per_key(reduce(DataFrame.unionByName, numbered), version.key, [F.desc("_write")]).drop("_write")
+        return first_per_key(reduce(DataFrame.union, numbered), version.key, [F.desc("_write")]).drop("_write")
 
     def _change(self, rows: DataFrame, current: Version, folder: str, **changes: Any) -> Written:
-        version = dataclasses.replace(current, number=current.number + 1, **changes)
-        written = self._write(rows.to(StructType.fromJson(current.schema).toNullable()), version, folder)
-        if not written.row_count:
+        schema = current.schema or rows.schema.jsonValue()
+        lacking = {(column.name, column.dataType.simpleString()) for column in StructType.fromJson(schema)}
+        if lacking := lacking - set(rows.dtypes):
+            raise ValueError(f"rows for {self.path} lack the columns {sorted(lacking)}")
+        version = dataclasses.replace(current, number=current.number + 1, schema=schema, **changes)
+        written = self._write(rows, version, folder)
+        if current.number and not written.row_count:
             self._folder.delete(folder)
-            return Written(self, current, [], 0)
+            return dataclasses.replace(written, version=current, folders=[])
         return written.commit()
 
     def _write(self, rows: DataFrame, version: Version, folder: str) -> Written:
-        if version.partition_by:
-            # Unlike a repartition, a rebalance splits a partition value that holds too many rows.
-            rows = rows.hint("rebalance", *version.partition_by)
-        seen = Observation()
-        rows = rows.observe(seen, F.expr("count(1) as row_count"))
+        partitions, seen = version.partitions_of(folder), Observation()
+        # Unlike a repartition, a rebalance splits a partition value that holds too many rows.
+        arranged = rows.hint("rebalance", *partitions) if partitions else rows
+        arranged = arranged.observe(seen, F.expr("count(1) as row_count"))
         if version.sort_by:
-            rows = rows.sortWithinPartitions(*version.partition_by, *version.sort_by)
-        rows.write.partitionBy(*version.partition_by).parquet(f"{self.path}/{folder}")
-        return Written(self, version, [folder], seen.get["row_count"])
+            arranged = arranged.sortWithinPartitions(*partitions, *version.sort_by)
+        arranged.write.partitionBy(*partitions).parquet(f"{self.path}/{folder}")
+        return Written(self, version, [folder], rows.schema, seen.get["row_count"])
 
 
 class Warehouse:

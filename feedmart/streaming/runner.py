@@ -9,7 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.session import no_rows
-from feedmart.sources.hadoop import HadoopFolder
+from feedmart.sources.hadoop import HadoopPath
+from feedmart.sources.lake import FolderLake
 from feedmart.sources.warehouse import Warehouse
 
 
@@ -21,6 +22,29 @@ def arriving_rows(spark: SparkSession, folder: str, schema: str, files_per_batch
     return reader.parquet(folder)
 
 
+def arriving_message_files(lake: FolderLake) -> DataFrame:
+    """The documents that land in a lake of files, as `file_path`, `file_text` and `modified_at`."""
+    files = _arriving_files(lake.spark, lake.message_folder, "*.json")
+    return files.selectExpr("file_path", "string(file_bytes) as file_text", "modified_at")
+
+
+def arriving_image_files(lake: FolderLake) -> DataFrame:
+    """The pictures that land in a lake of files. `file_bytes` is read only if the stream uses it."""
+    return _arriving_files(lake.spark, lake.image_folder, "*.{jpg,png}")
+
+
+def _arriving_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
+    """Spark's file stream passes over empty files and names that start with `_` or `.`; the batch loads do not."""
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(recursiveFileLookup=True, pathGlobFilter=names)
+        .load(folder)
+    )
+    below_folder = f"substr(path, {len(HadoopPath(spark, folder).location) + 2}) as file_path"
+    return files.selectExpr(below_folder, "content as file_bytes", "modificationTime as modified_at")
+
+
 def for_each_batch(
     stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], object], output_mode: str = "append"
 ) -> None:
@@ -31,7 +55,7 @@ def for_each_batch(
     """
 
     def named(batch: DataFrame, number: int) -> None:
-        stream_id = json.loads(HadoopFolder(stream.sparkSession, checkpoint).read_text("metadata"))["id"]
+        stream_id = json.loads(HadoopPath(stream.sparkSession, checkpoint).read_text("metadata"))["id"]
         handle(batch, f"{stream_id}/{number}")
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
