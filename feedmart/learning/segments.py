@@ -37,5 +37,6 @@ def segment_channels(messages: DataFrame, segments: int = 4, seed: int = 1) -> D
         for name, (mean, spread) in ((name, seen.get[name]) for name in TRAITS)
     )
     points = channels.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segment").fit(points)
+    # The default block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, solver="row", predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

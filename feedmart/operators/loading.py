@@ -72,7 +72,7 @@ def valid_files(parsed: DataFrame) -> DataFrame:
 def rejected_files(parsed: DataFrame) -> DataFrame:
     """The message files that cannot be loaded, with the reason and their text."""
     return parsed.where("problem != 'ignored'").selectExpr(
-        "file_path", "modified_at", "problem as reason", "raw_json as file_text"
+        "file_path", "modified_at", "problem as reason", "make_valid_utf8(raw_json) as file_text"
     )
 
 

@@ -5,6 +5,7 @@ files and cannot choose the names they write. A lake with a file per message nee
 paths are rows here and tasks open them through `pyarrow.fs`.
 """
 
+import errno
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -62,8 +63,8 @@ class FileTree:
         try:
             with self._fs.open_input_file(self._root + path) as file:
                 return file.read()
-        except OSError:
-            if self._fs.get_file_info(self._root + path).is_file:
+        except OSError as error:
+            if error.errno != errno.ENAMETOOLONG and self._fs.get_file_info(self._root + path).is_file:
                 raise
             return None
 

@@ -14,7 +14,8 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SNAPSHOT_TABLES:
             path = Path(folder, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            # Parquet statistics leave NaN out, and DuckDB would conclude from them that there is none.
+            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}', can_have_nan = true)")
         return connection.sql(sql).to_arrow_table()
 
 
