@@ -15,7 +15,12 @@ RESULT_FIELDS = (
     "boxes array<struct<box_index int, class_id bigint, detected_object_class string, confidence_score double>>"
 )
 _BOX = pa.struct(
-    {"box_index": pa.int32(), "class_id": pa.int64(), "detected_object_class": pa.string(), "confidence_score": pa.float64()}
+    {
+        "box_index": pa.int32(),
+        "class_id": pa.int64(),
+        "detected_object_class": pa.string(),
+        "confidence_score": pa.float64(),
+    }
 )
 
 

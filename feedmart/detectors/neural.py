@@ -49,7 +49,9 @@ class OnnxDetector:
             best = np.zeros(len(scores))
             np.maximum.at(best, scores.argmax(axis=0), scores.max(axis=0))
             ranked = np.argsort(-best, kind="stable")[: np.count_nonzero(best)].tolist()
-            found[position] = [Box(n, kind, self._class_names[kind], float(best[kind])) for n, kind in enumerate(ranked)]
+            found[position] = [
+                Box(index, kind, self._class_names[kind], float(best[kind])) for index, kind in enumerate(ranked)
+            ]
         return found
 
     def _scores(self, pixels: np.ndarray) -> np.ndarray:

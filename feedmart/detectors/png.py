@@ -72,11 +72,11 @@ def _unfilter(lines: np.ndarray) -> np.ndarray:
     sub, up, average, paeth = (np.ascontiguousarray(filters == kind, np.int16) for kind in range(1, _FILTER_TYPES))
     pixels = np.zeros((height + 1, width + 1, 3, count), np.int16)
     pixels[1:, 1:] = np.moveaxis(lines[:, :, 1:].reshape(count, height, width, 3), 0, -1)
-    flat = pixels.reshape(-1, 3, count)
+    flat, steps_back = pixels.reshape(-1, 3, count), (0, 1, width + 1, width + 2)
     for diagonal in range(height + width - 1):
         rows = slice(max(0, diagonal - width + 1), min(height, diagonal + 1))
         first, last = (width * (row + 1) + diagonal + 2 for row in (rows.start, rows.stop - 1))
-        here, left, above, corner = (flat[first - back : last - back + 1 : width] for back in (0, 1, width + 1, width + 2))
+        here, left, above, corner = (flat[first - back : last - back + 1 : width] for back in steps_back)
         off_left, off_above, off_corner = abs(above - corner), abs(left - corner), abs(left + above - 2 * corner)
         nearest = corner + (off_above <= off_corner) * (above - corner)
         nearest += (off_left <= np.minimum(off_above, off_corner)) * (left - nearest)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from feedmart.functions.times import DateRange
 from feedmart.jobs.outcome import Outcome, finished, tallies
 from feedmart.operators import marts
-from feedmart.operators.joins import unseen
+from feedmart.operators.joins import mentioned_in, unseen
 from feedmart.operators.marts import CALENDAR
 from feedmart.operators.staging import stage_images, stage_messages
 from feedmart.schemas import MESSAGE_KEY
@@ -72,15 +72,16 @@ def merge_message_facts(
     """Bring the message facts and channels up to date with the rows appended to the raw tables since they were built.
 
     The facts record which raw versions they reflect, in the same commit as the merged rows, so no image is counted
-    twice however often this is stopped or repeated. `rows` are the changed facts with `change_type` and `images_before`.
+    twice however often this is stopped or repeated. `rows` are the changed facts, with `change_type` and
+    `images_before`.
     """
     facts, channels = warehouse["fct_messages"], warehouse["dim_channels"]
-    stored, versions = facts.read(), _source_versions(warehouse)
-    new_messages, new_images = (_added(warehouse[name], facts.version().note[name], versions[name]) for name in versions)
+    stored, built_from, versions = facts.read(), facts.version().note, _source_versions(warehouse)
+    new_messages, new_images = (_added(warehouse[name], built_from[name], versions[name]) for name in versions)
 
     # A new message may already have images, registered while its id was unknown.
-    all_images = stage_images(warehouse["raw_images"].read(versions["raw_images"]))
-    inserted = marts.fct_messages(marts.with_keys(stage_messages(new_messages), calendar), all_images, run_time, key)
+    images = mentioned_in(new_messages, stage_images(warehouse["raw_images"].read(versions["raw_images"])), key)
+    inserted = marts.fct_messages(marts.with_keys(stage_messages(new_messages), calendar), images, run_time, key)
     updated = marts.add_images(stored, stage_images(new_images), run_time, key)
     seen = Observation()
     changes = (

@@ -4,7 +4,6 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 
 from feedmart.detectors.inference import Detector
 from feedmart.jobs.load import append_unseen
@@ -20,6 +19,7 @@ from feedmart.sources.warehouse import Warehouse
 
 AUDIT = "detection_audit"
 UNKNOWN_BOXES = "unknown_class_boxes"
+_BOX_KEY = ("message_id", "image_path", "box_index", "class_id")
 _STATUSES = ("detected", "empty", "failed", "missing")
 
 
@@ -68,6 +68,6 @@ def store_boxes(
     appended, unknown = run_together(
         warehouse.spark,
         lambda: append_unseen(warehouse["raw_detections"], found, DETECTION_KEY),
-        lambda: append_unseen(warehouse[UNKNOWN_BOXES], nameless, ["message_id", "image_path", "box_index", "class_id"]),
+        lambda: append_unseen(warehouse[UNKNOWN_BOXES], nameless, _BOX_KEY),
     )
     return finished("store_boxes", appended.rows, inserted=appended.row_count, unknown_class=unknown.row_count)

@@ -19,9 +19,9 @@ def build_index(messages: DataFrame, target: Table, buckets: int = 16) -> Outcom
     """Replace the index. Words are hashed into `buckets` folders and sorted within files; use more for more text."""
     postings = search.postings(messages).withColumn(WORD_BUCKET, _bucket(F.col("word"), buckets))
     draft = target.draft(postings, [WORD_BUCKET], ["word", "message_id"])
-    totals = draft.rows.selectExpr("count_if(is_first_word) as messages", "zeroifnull(sum(occurrences)) as words").first()
-    draft.commit(note={"buckets": buckets, **totals.asDict()})
-    return finished("build_index", draft.rows, postings=draft.row_count, **totals.asDict())
+    messages, words = draft.rows.agg(F.count_if("is_first_word"), F.zeroifnull(F.sum("occurrences"))).first()
+    draft.commit(note={"buckets": buckets, "messages": messages, "words": words})
+    return finished("build_index", draft.rows, postings=draft.row_count, messages=messages, words=words)
 
 
 def search_index(index: Table, query: str, limit: int = SEARCH_LIMIT.default) -> DataFrame:

@@ -34,15 +34,19 @@ def load_messages(
     run_time: datetime,
     key: Sequence[str] = MESSAGE_KEY,
     order: Sequence[str] = loading.FOLDER_ORDER,
+    strict: bool = False,
 ) -> Outcome:
     """Add the messages of `files` whose key is not stored yet, and set bad files aside. Stored rows never change.
 
     `files` is a lake's `message_files()` or any table like it. `rows` are the inserted messages, each with the
-    `file_path` it came from.
+    `file_path` it came from. With `strict`, a single bad file fails the load before anything is stored.
     """
     table, seen = warehouse["raw_messages"], Observation()
     with cached(loading.parse_message_files(files)) as parsed:
         valid, rejected = _count_files(parsed)
+        if strict and rejected:
+            example = loading.rejected_files(parsed).first()
+            raise ValueError(f"{rejected} files cannot be loaded, such as {example.file_path}: {example.reason}")
         new = loading.new_messages(parsed, table.read(), run_time, key, order)
         new = new.observe(seen, F.count_if("timestamp_replaced").alias("timestamps_replaced"))
         inserted, _ = run_together(
@@ -84,18 +88,15 @@ def load_images(listing: DataFrame, warehouse: Warehouse, key: Sequence[str] = M
     `listing` is a lake's `image_listing()` or any table with `file_path`. Every status is counted, and `rows` are
     the inserted images.
     """
-    with cached(judge_images(listing, warehouse, key)) as judged:
-        return register_images(judged, warehouse)
+    messages, images = warehouse["raw_messages"].read(), warehouse["raw_images"].read()
+    with cached(loading.classify_image_files(listing.select("file_path"), messages, images, key)) as classed:
+        return register_images(classed, warehouse)
 
 
-def judge_images(listing: DataFrame, warehouse: Warehouse, key: Sequence[str]) -> DataFrame:
-    stored = (warehouse[name].read() for name in ("raw_messages", "raw_images"))
-    return loading.judge_image_files(listing.select("file_path"), *stored, key)
-
-
-def register_images(judged: DataFrame, warehouse: Warehouse) -> Outcome:
-    counts = dict.fromkeys(loading.IMAGE_STATUSES, 0) | dict(judged.groupBy("status").count().collect())
-    new = judged.where("status = 'inserted'").select(*loading.RAW_IMAGE_COLUMNS)
+def register_images(classed: DataFrame, warehouse: Warehouse) -> Outcome:
+    """Count the statuses of classed image files, and append those to be inserted."""
+    counts = dict.fromkeys(loading.IMAGE_STATUSES, 0) | dict(classed.groupBy("status").count().collect())
+    new = classed.where("status = 'inserted'").select(*loading.RAW_IMAGE_COLUMNS)
     skipped = sum(counts.values()) - counts["inserted"]
     return finished("load_images", warehouse["raw_images"].append(new).rows, skipped=skipped, **counts)
 

@@ -50,7 +50,7 @@ def forecast_activity(messages: DataFrame, first_week: date, weeks: int = 4, his
 
     forecast = cases(0).withColumn("model", (1 - weight) * mean + weight * F.col("last_week"))
     names = ("model", "last_week", "history_mean")
-    errors = forecast.agg(*(F.sqrt(F.avg((F.col(name) - actual) ** 2)).alias(f"{name}_error") for name in names)).first()
+    errors = forecast.agg(*(F.sqrt(F.avg((F.col(name) - actual) ** 2)).alias(f"{name}_error") for name in names))
     week_start = F.date_add(F.lit(first_week), 7 * F.col("ahead")).alias("week_start")
     rows = forecast.select("channel_username", week_start, actual, F.col("model").alias("forecast_messages"))
-    return finished("forecast_activity", rows, last_week_weight=weight, **errors.asDict())
+    return finished("forecast_activity", rows, last_week_weight=weight, **errors.first().asDict())

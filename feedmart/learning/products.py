@@ -49,7 +49,9 @@ def fit_product_model(training: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(classes.transform(training))
 
 
-def predict_later_products(messages: DataFrame, detections: DataFrame, split_time: datetime, model_folder: str) -> Outcome:
+def predict_later_products(
+    messages: DataFrame, detections: DataFrame, split_time: datetime, model_folder: str
+) -> Outcome:
     """Learn from the labelled texts before `split_time`, save the model, and class later texts with the reloaded one.
 
     Reports the accuracy on the labelled ones, beside that of always naming the commonest training class.

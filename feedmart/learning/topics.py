@@ -1,43 +1,65 @@
-"""Discovering what messages are about, by latent Dirichlet allocation."""
+"""Discovering what messages are about.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+A post is a few lines about one thing, so messages are clustered by the cosine between their sets of words. Models
+that take every text for a mixture of topics have too few words per post to go on.
+"""
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizer, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.text import words
-from feedmart.session import materialize, task_count
+from feedmart.session import materialize
 
 # The model has a weight per topic and word, so the vocabulary bounds its size however much text there is.
 VOCABULARY_SIZE = 2**13
-# A word in more than this share of the messages is filler, in whichever language the channels write.
-MAX_WORD_SHARE = 0.2
 MIN_MESSAGES_PER_WORD = 3
+# A word in more than this share of the messages is filler, in whichever language the channels write.
+MAX_WORD_SHARE = 0.5
 
 
 def discover_topics(
-    messages: DataFrame, topics: int = 8, leading_words: int = 8, iterations: int = 20, seed: int = 1
+    messages: DataFrame, topics: int = 16, leading_words: int = 8, iterations: int = 15, seed: int = 1
 ) -> DataFrame:
-    """Each message's main `topic`, that topic's `topic_share` of the message, and its leading `topic_words`.
+    """Each message's `topic`, and the comma-separated `topic_words` that most set that topic apart from the others.
 
-    All three are null for a message with no word that says anything about a theme.
+    Both are null for a message that has only numbers, filler and words too rare to tell anything.
     """
-    telling = F.filter(words("message_text"), lambda word: word.rlike(r"\A\p{L}{2,}\z"))
-    texts = messages.select("message_id", "channel_username", telling.alias("words"))
-    texts = materialize(texts.repartition(task_count(texts.sparkSession), "message_id"), "topic-words")
+    texts = _telling_words(messages)
     counter = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=MIN_MESSAGES_PER_WORD, maxDF=MAX_WORD_SHARE
+        inputCol="words",
+        outputCol="features",
+        vocabSize=VOCABULARY_SIZE,
+        minDF=MIN_MESSAGES_PER_WORD,
+        maxDF=max(MIN_MESSAGES_PER_WORD, MAX_WORD_SHARE * texts.count()),
     ).fit(texts)
-    documents, vocabulary = counter.transform(texts), counter.vocabulary
-    model = LDA(k=topics, maxIter=iterations, subsamplingRate=min(1.0, 2 / iterations), learningOffset=2.0, seed=seed).fit(documents)
-    leaders = [
-        ",".join(vocabulary[index] for index in topic.termIndices)
-        for topic in model.describeTopics(leading_words).collect()
+    columns = ("message_id", "channel_username", "int(null) as topic", "string(null) as topic_words")
+    vocabulary = counter.vocabulary
+    if not vocabulary:
+        return texts.selectExpr(*columns)
+
+    documents, has_words = counter.transform(texts), F.size(F.unwrap_udt("features")["values"]) > 0
+    clustering = KMeans(k=topics, distanceMeasure="cosine", solver="row", maxIter=iterations, tol=0.01, seed=seed)
+    model = clustering.setPredictionCol("topic").fit(documents.where(has_words))
+    names = F.lit(_leading_words(np.array(model.clusterCenters()), vocabulary, leading_words))
+    placed = model.transform(documents.where(has_words)).withColumn("topic_words", F.get(names, "topic"))
+    unplaced = documents.where(~has_words).selectExpr(*columns)
+    return placed.select(unplaced.columns).union(unplaced)
+
+
+def _telling_words(messages: DataFrame) -> DataFrame:
+    spelled = F.filter(F.array_distinct(words("message_text")), lambda word: word.rlike(r"\A\p{L}{2,}\z"))
+    remover = StopWordsRemover(inputCol="spelled", outputCol="words", caseSensitive=True)
+    texts = remover.transform(messages.select("message_id", "channel_username", spelled.alias("spelled")))
+    return materialize(texts.drop("spelled"), "topic-words")
+
+
+def _leading_words(centres: np.ndarray, vocabulary: list[str], count: int) -> list[str]:
+    """For each topic, the words that are both frequent in it and more frequent there than in the average topic."""
+    lift = np.divide(centres, centres.mean(axis=0), out=np.zeros_like(centres), where=centres > 0)
+    return [
+        ",".join(vocabulary[index] for index in np.argsort(-scores, kind="stable")[:count] if scores[index] > 0)
+        for scores in centres * np.log1p(lift)
     ]
-    shares = model.transform(documents).withColumn("shares", vector_to_array(F.col("topicDistribution")))
-    main = shares.withColumn("topic_share", F.nullifzero(F.array_max("shares")))
-    topic = (F.array_position("shares", F.col("topic_share")) - 1).cast("int")
-    return main.select(
-        "message_id", "channel_username", topic.alias("topic"), "topic_share", F.get(F.lit(leaders), topic).alias("topic_words")
-    )

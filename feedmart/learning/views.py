@@ -63,7 +63,8 @@ class ViewsModel:
         own = effects.transform(rows).groupBy(CHANNEL)
         own = materialize(own.agg(F.expr("avg(log_views - effect) as level"), F.count("*").alias("messages")), "levels")
         typical = own.agg(F.avg("level").alias("level"))
-        shrunk = (F.col("level") * F.col("messages") + typical.scalar() * PRIOR_MESSAGES) / (F.col("messages") + PRIOR_MESSAGES)
+        trust = F.col("messages") / (F.col("messages") + PRIOR_MESSAGES)
+        shrunk = trust * F.col("level") + (1 - trust) * typical.scalar()
         return cls(effects, own.select("channel_username", shrunk.alias("level")).unionByName(typical, True))
 
     def save(self, folder: str) -> None:
@@ -94,7 +95,7 @@ def predict_later_views(messages: DataFrame, split_time: datetime, model_folder:
     """
     usable = with_features(in_channels(messages).where("message_timestamp is not null and message_views > 0"))
     is_training = (F.col("message_timestamp") < times.instant(split_time)).alias("is_training")
-    rows = materialize(usable.select("message_id", "channel_username", "message_views", "traits", is_training), "traits")
+    rows = materialize(usable.select("message_id", *CHANNEL, "message_views", "traits", is_training), "traits")
     training = rows.where("is_training")
     if training.isEmpty():
         raise ValueError(f"no message before {split_time} has views to learn from")

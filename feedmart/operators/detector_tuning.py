@@ -1,4 +1,4 @@
-"""Judging a detector from its boxes: against the stored findings, and across confidence thresholds."""
+"""Assessing a detector from its boxes: against the stored findings, and across confidence thresholds."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.operators.detection import MIN_CONFIDENCE, filter_confidence, is_confident, label_detections
-from feedmart.operators.marts import FINDING_KEY
+from feedmart.operators.products import CLASS
 
 THRESHOLD_PERCENTS = (1, 10, 25, 50, 75, 90)
 
@@ -18,11 +18,11 @@ def compare_detector_runs(
 
     Each side is reduced to a set of class names per image, which the detector's vocabulary bounds.
     """
-    path, name = (F.col(column) for column in FINDING_KEY)
+    path, name = F.col("image_path"), F.col(CLASS)
     found = label_detections(boxes, classes).groupBy(path)
     new = found.agg(F.collect_set(F.when(is_confident(min_confidence), name)).alias("new"))
     stored = raw_detections.groupBy(path).agg(F.collect_set(name).alias("stored"))
-    findings = new.join(stored, "image_path").selectExpr("*", "explode(array_union(new, stored)) as detected_object_class")
+    findings = new.join(stored, "image_path").withColumn(CLASS, F.explode(F.array_union("new", "stored")))
     in_new, in_stored = F.array_contains("new", name), F.array_contains("stored", name)
     return findings.groupBy(name).agg(
         F.count_if(in_new & in_stored).alias("in_both"),

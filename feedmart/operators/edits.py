@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.operators.joins import mentioned_in
 from feedmart.operators.loading import RAW_MESSAGE_COLUMNS, resolve_message_timestamp, valid_files
 from feedmart.operators.ranking import first_per_key
 from feedmart.operators.staging import extract_message_fields
@@ -20,10 +21,11 @@ def message_changes(
     Only a file of its own channel can change a stored message, and only if its text or views differ. The message
     keeps its timestamp. Stored payloads are parsed just for the messages whose file is not the same text.
     """
-    before = stored.select(*key, F.struct(*RAW_MESSAGE_COLUMNS).alias("before"))
+    valid = valid_files(parsed)
+    before = mentioned_in(valid, stored, key).select(*key, F.struct(*RAW_MESSAGE_COLUMNS).alias("before"))
     latest_first = [F.desc("modified_at"), F.desc("file_path")]
     candidates = (
-        first_per_key(valid_files(parsed), CHANNEL_MESSAGE_KEY, latest_first)
+        first_per_key(valid, CHANNEL_MESSAGE_KEY, latest_first)
         .join(before, list(key), "left")
         .where("before is null or before.channel_username = channel_username")
     )

@@ -11,6 +11,15 @@ def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.join(stored.select(*key), list(key), "left_anti").select(rows.columns)
 
 
+def mentioned_in(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in a batch.
+
+    An anti-join or left join from a batch to a large table shuffles the table, however small the batch. Narrowing
+    the table with this first lets Spark send a batch that it knows to be small to the table's files instead.
+    """
+    return stored.join(batch.select(*key).distinct(), list(key), "left_semi").select(stored.columns)
+
+
 def join_skewed(many: DataFrame, one: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which one key may hold a large share of `many`, but few rows of `one`.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedmart.functions import paths
 from feedmart.functions.payloads import text_fields, whole_number, with_payload
 from feedmart.functions.times import instant, parse_folder_date, parse_instant
-from feedmart.operators.joins import join_skewed, unseen
+from feedmart.operators.joins import join_skewed, mentioned_in, unseen
 from feedmart.operators.ranking import first_per_key
 from feedmart.schemas import MESSAGE_KEY
 from feedmart.session import materialize, spread
@@ -84,7 +84,8 @@ def new_messages(
     order: Sequence[str] = FOLDER_ORDER,
 ) -> DataFrame:
     """For each key that is not stored, the first valid file by `order`, with its timestamp."""
-    winners = unseen(first_per_key(valid_files(parsed), key, order), stored, key)
+    valid = valid_files(parsed)
+    winners = unseen(first_per_key(valid, key, order), mentioned_in(valid, stored, key), key)
     return resolve_message_timestamp(winners, run_time)
 
 
@@ -92,10 +93,10 @@ def message_load_audit(files: DataFrame, stored: DataFrame, key: Sequence[str] =
     """What a load into `stored` would do with each file: its problem, already_stored, duplicate or inserted."""
     parsed = materialize(parse_message_files(files).drop("raw_json"), "parsed-files")
     winners = unseen(first_per_key(valid_files(parsed), key, FOLDER_ORDER), stored, key)
-    judged = join_skewed(parsed, winners.selectExpr(*key, "file_path as winner"), key, "left")
+    classed = join_skewed(parsed, winners.selectExpr(*key, "file_path as winner"), key, "left")
     inserted = F.expr("file_path <=> winner")
     outcome = F.when(inserted, "inserted").when(F.isnull("winner"), "already_stored").otherwise("duplicate")
-    return judged.select(
+    return classed.select(
         "file_path",
         F.coalesce("problem", outcome).alias("status"),
         "message_id",
@@ -127,18 +128,18 @@ def images_with_parent(images: DataFrame, raw_messages: DataFrame, key: Sequence
     return join_skewed(images, parents, key, "left").fillna(False, "has_parent")
 
 
-def judge_image_files(
+def classify_image_files(
     listing: DataFrame, raw_messages: DataFrame, raw_images: DataFrame, key: Sequence[str] = MESSAGE_KEY
 ) -> DataFrame:
     """Add each file's raw image columns and its `status`, the first of `IMAGE_STATUSES` that applies."""
     registered = raw_images.selectExpr("image_path", "true as stored")
     known = parse_image_listing(listing).join(registered, "image_path", "left")
     outcome = F.when(~F.col("has_parent"), "orphan").when(F.col("stored"), "duplicate").otherwise("inserted")
-    judged = images_with_parent(known, raw_messages, key).withColumn("status", F.coalesce("problem", outcome))
-    return judged.select(*listing.columns, *RAW_IMAGE_COLUMNS, "status")
+    classed = images_with_parent(known, raw_messages, key).withColumn("status", F.coalesce("problem", outcome))
+    return classed.select(*listing.columns, *RAW_IMAGE_COLUMNS, "status")
 
 
-def image_load_audit(judged: DataFrame) -> DataFrame:
+def image_load_audit(classed: DataFrame) -> DataFrame:
     """The number and total size of the files of each status, 0 for a status that no file has."""
     totals = (
         F.expr(
@@ -147,4 +148,4 @@ def image_load_audit(judged: DataFrame) -> DataFrame:
         )
         for status in IMAGE_STATUSES
     )
-    return judged.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+    return classed.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))

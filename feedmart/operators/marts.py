@@ -101,8 +101,11 @@ def add_images(
     """The facts that gain some of the new images, with their count raised and the earlier one as `images_before`."""
     keyed = new_images.withColumn("channel_fk", channel_key(F.col("channel_username"))).dropna(subset=list(key))
     gains = image_counts(keyed, fact_key(key)).withColumnRenamed("num_images_attached", "gained")
-    before = F.col("num_images_attached")
-    raised = {"images_before": before, "num_images_attached": before + F.col("gained"), "loaded_at": times.instant(run_time)}
+    raised = {
+        "images_before": F.col("num_images_attached"),
+        "num_images_attached": F.col("num_images_attached") + F.col("gained"),
+        "loaded_at": times.instant(run_time),
+    }
     return message_facts.join(gains, fact_key(key)).withColumns(raised).drop("gained")
 
 

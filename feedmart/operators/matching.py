@@ -26,8 +26,9 @@ def match_patterns(
     distinct = patterns.select("pattern").distinct()
     lowered = rows.where(F.isnotnull(text)).withColumn("_lower", F.lower(text))
     few = [row.pattern for row in distinct.limit(max_inline + 1).collect()]
-    matched = _match_inline(lowered, sorted(few)) if len(few) <= max_inline else _match_by_anchor(lowered, key, distinct)
-    return matched.select(*rows.columns, "pattern")
+    if len(few) <= max_inline:
+        return _match_inline(lowered, sorted(few)).select(*rows.columns, "pattern")
+    return _match_by_anchor(lowered, key, distinct).select(*rows.columns, "pattern")
 
 
 def _match_inline(rows: DataFrame, patterns: list[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 Windows here run over counts, where a group has at most one row per class or per month.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.times import year_month
@@ -22,6 +22,11 @@ def pictured(detections: DataFrame, messages: DataFrame) -> DataFrame:
     return join_skewed(detections.where(F.isnotnull(CLASS)).select(*link, *FINDING_KEY), messages, link)
 
 
+def _class_set() -> Column:
+    """A group's distinct classes in order. The detector's vocabulary bounds it, however many rows the group has."""
+    return F.sort_array(F.collect_set(CLASS))
+
+
 def top_products_per_channel(detections: DataFrame, messages: DataFrame, limit: int = 10) -> DataFrame:
     """Each channel's most pictured classes, with their share of all its detections."""
     counts = (
@@ -62,7 +67,7 @@ def product_pairs(detections: DataFrame, messages: DataFrame) -> DataFrame:
 
     Images are first counted by the set of classes they show, so pairs are listed once per distinct set, not per image.
     """
-    shown = pictured(detections, messages).groupBy("image_path").agg(F.sort_array(F.collect_set(CLASS)).alias("classes"))
+    shown = pictured(detections, messages).groupBy("image_path").agg(_class_set().alias("classes"))
     sets = materialize(shown.groupBy("classes").agg(F.count("*").alias("images")), "class-sets")
     members = sets.selectExpr("*", "posexplode(classes) as (place, class_a)")
     singles = members.groupBy("class_a").agg(F.sum("images").alias("images_a"))
@@ -99,6 +104,6 @@ def top_messages_per_channel(detections: DataFrame, messages: DataFrame, limit:
     order = [F.desc("message_views"), F.desc("message_id")]
     top = top_per_key(in_channels(messages), ["channel_username"], order, limit, "view_rank")
     link = message_link(detections)
-    shown = detections.groupBy(*link).agg(F.array_join(F.sort_array(F.collect_set(CLASS)), ",").alias("classes"))
+    shown = detections.groupBy(*link).agg(F.array_join(_class_set(), ",").alias("classes"))
     described = top.join(shown, link, "left").fillna("", "classes")
     return described.select("channel_username", "view_rank", "message_id", "message_views", "message_text", "classes")

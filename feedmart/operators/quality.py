@@ -168,7 +168,8 @@ def offending_rows(
         return rows.select("offence.*", *(column for column in identity if column in rows.columns))
 
     listed = _stacked(offences(table, own_rules) for table, own_rules in _by_table(rules).items())
-    return listed.select("table_name", "column_name", *(name for name in identity if name in listed.columns), "bad_value")
+    present = [name for name in identity if name in listed.columns]
+    return listed.select("table_name", "column_name", *present, "bad_value")
 
 
 def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedmart.functions import paths
 from feedmart.functions.payloads import text_fields, whole_number, with_payload
 from feedmart.operators.loading import parse_message_files, valid_files
+from feedmart.schemas import CHANNEL_MESSAGE_KEY
 from feedmart.session import materialize, spread
 
 _JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
@@ -19,11 +20,11 @@ def message_id_collisions(raw_messages: DataFrame, raw_images: DataFrame, messag
     The three sources are stacked and counted, not joined, so an id with very many claims shrinks before the shuffle.
     """
     sources = {"stored": raw_messages, "images": raw_images, "files": valid_files(parse_message_files(message_files))}
-    claims = (rows.select("message_id", "channel_username", F.lit(name).alias("source")) for name, rows in sources.items())
+    claims = (rows.select(*CHANNEL_MESSAGE_KEY, F.lit(name).alias("source")) for name, rows in sources.items())
     per_channel = (
         reduce(DataFrame.union, claims)
         .where("channel_username is not null")
-        .groupBy("message_id", "channel_username")
+        .groupBy(*CHANNEL_MESSAGE_KEY)
         .agg(*(F.count_if(F.col("source") == name).alias(name) for name in sources))
     )
     per_id = per_channel.groupBy("message_id").agg(

@@ -64,7 +64,7 @@ def word_score(occurrences: Column, holders: int, collection: int, total_words:
 
 
 def best_scored(scored: DataFrame, limit: int) -> DataFrame:
-    """The `limit` highest scores with their `result_rank`. Scores equal to nine decimals tie, and the higher id wins."""
+    """The `limit` highest scores with their `result_rank`. Of scores equal to nine decimals, the higher id wins."""
     order = [F.round("score", 9).desc(), F.desc("message_id")]
     best = scored.orderBy(order).limit(SEARCH_LIMIT.checked(limit))
     rank = F.row_number().over(Window.orderBy(*order))

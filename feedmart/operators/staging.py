@@ -28,15 +28,15 @@ def extract_message_fields(
     parsed = with_payload(raw_messages, F.col("raw_json"), text_fields(keys))
     payload = F.col("payload")
     text, media_type = F.coalesce(*(payload[key] for key in text_keys)), payload["media_type"]
-    no_views = F.lit(0)
+    views = whole_number(payload["views"], "int")
     if strict:
-        complaint = F.raise_error(F.concat(F.lit("unreadable views: "), payload["views"]))
-        no_views = F.when(payload["views"].isNotNull(), complaint).otherwise(no_views)
+        complaint = F.concat(F.lit("unreadable views: "), payload["views"])
+        parsed = parsed.where(F.assert_true(views.isNotNull() | payload["views"].isNull(), complaint).isNull())
     return parsed.select(
         *(name for name in raw_messages.columns if name != "raw_json"),
         payload["sender_id"].alias("sender_id"),
         text.alias("message_text"),
-        F.coalesce(whole_number(payload["views"], "int"), no_views).alias("message_views"),
+        F.zeroifnull(views).alias("message_views"),
         media_type.alias("attached_media_type"),
         F.coalesce(*(payload[key] for key in path_keys)).alias("attached_media_path"),
         F.length(text).alias("message_length"),

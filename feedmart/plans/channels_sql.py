@@ -95,10 +95,12 @@ FROM reached GROUP BY channel
 _PAGE_RANK_STEP = """
 ranks_{next} AS MATERIALIZED (
     SELECT channel, 0.85 * coalesce(received, 0) + (
-               SELECT (0.15 + 0.85 * coalesce(sum(score) FILTER (channel NOT IN (SELECT channel FROM links)), 0)) / count(*)
+               SELECT (0.15 + 0.85 * coalesce(sum(score) FILTER (channel NOT IN (SELECT channel FROM links)), 0))
+                      / count(*)
                FROM ranks_{last}) AS score
     FROM ranks_0 LEFT JOIN (
-        SELECT origin AS channel, sum(score * share) AS received FROM ranks_{last} JOIN links USING (channel) GROUP BY origin
+        SELECT origin AS channel, sum(score * share) AS received
+        FROM ranks_{last} JOIN links USING (channel) GROUP BY origin
     ) USING (channel)
 )"""
 

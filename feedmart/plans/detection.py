@@ -1,4 +1,4 @@
-"""Queries that run, store and judge object detection."""
+"""Queries that run, store and assess object detection."""
 
 from datetime import datetime
 
@@ -34,7 +34,7 @@ def enrich_pending_images(spark: SparkSession, data_dir: str, run_time: datetime
 
 
 def detection_audit(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """The stored account of a detection run: whether each pending image was missing, broken, empty or showed something."""
+    """The stored account of a detection run: which pending images were missing, broken, empty or not."""
     data = Inputs(spark, data_dir)
     warehouse = data.warehouse("raw_images", "raw_detections")
     enrich.enrich_images(data.lake(), warehouse, colour_tile_model(data["object_classes"]), run_time)

@@ -9,7 +9,8 @@ labelled AS (
 )"""
 
 PENDING_IMAGES = """
-SELECT message_id, image_path FROM raw_images ANTI JOIN raw_detections USING (image_path) ORDER BY message_id, image_path
+SELECT message_id, image_path FROM raw_images ANTI JOIN raw_detections USING (image_path)
+ORDER BY message_id, image_path
 """
 
 STORE_DETECTOR_BOXES = f"""

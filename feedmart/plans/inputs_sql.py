@@ -14,7 +14,7 @@ def whole_number(text: str, data_type: str = "BIGINT") -> str:
 
 
 def folder_date(name: str) -> str:
-    return f"CASE WHEN regexp_full_match({name}, '[0-9]{{4}}-[0-9][0-9]?-[0-9][0-9]?') THEN try_cast({name} AS DATE) END"
+    return rf"CASE WHEN regexp_full_match({name}, '\d{{4}}-\d\d?-\d\d?') THEN try_cast({name} AS DATE) END"
 
 
 def fields(source: str, text: str = "coalesce(doc->>'message', doc->>'text')", path: str | None = None) -> str:

@@ -28,7 +28,7 @@ def landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store how many messages each day's last run fetched from each tracked channel, silent channels included."""
     data = Inputs(spark, data_dir)
     summaries = feed.landing_summary(data["feed_posts"], data["tracked_channels"])
-    return data.warehouse()["landing_summaries"].replace(summaries, sort_by=["run_date", "channel"]).rows
+    return data.warehouse()["landing_summaries"].replace(summaries, partition_by=["run_date"], sort_by=["channel"]).rows
 
 
 def newest_posts_per_channel(spark: SparkSession, data_dir: str, limit: int | None = 20) -> DataFrame:

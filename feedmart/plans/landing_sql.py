@@ -7,7 +7,8 @@ posts AS (
     SELECT *, coalesce(nullif(channel_handle, ''), channel_id::VARCHAR) AS channel,
            strftime(timezone('UTC', posted_at), '%Y-%m-%d') AS date_dir,
            photo_saved AND photo_id IS NOT NULL AND photo IS NOT NULL AS saved,
-           'data/raw/images/' || date_dir || '/' || channel || '/message_' || id || '_' || photo_id || '.jpg' AS image_path
+           'data/raw/images/' || date_dir || '/' || channel
+               || '/message_' || id || '_' || photo_id || '.jpg' AS image_path
     FROM feed_posts
 ),
 tracked AS (SELECT * FROM posts WHERE channel IN (SELECT channel_name FROM tracked_channels))"""

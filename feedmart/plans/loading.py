@@ -71,5 +71,5 @@ def message_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the number and size of the image lake's files by what a load does with them."""
     data = Inputs(spark, data_dir)
-    judged = loading.judge_image_files(data.lake().image_listing(), data["raw_messages"], data["raw_images"])
-    return data.warehouse()["image_load_audit"].replace(loading.image_load_audit(judged)).rows
+    classed = loading.classify_image_files(data.lake().image_listing(), data["raw_messages"], data["raw_images"])
+    return data.warehouse()["image_load_audit"].replace(loading.image_load_audit(classed)).rows

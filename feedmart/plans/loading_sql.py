@@ -54,19 +54,19 @@ FROM ({fields("raw_messages")}) s FULL JOIN ({fields("winners")}) w ON w.message
 
 MESSAGE_LOAD_AUDIT = f"""
 WITH {loaded_messages()},
-judged AS (
+classed AS (
     SELECT *, CASE WHEN NOT is_message THEN 'ignored' WHEN doc IS NULL THEN 'bad_json'
                    WHEN id_text IS NULL THEN 'no_id' WHEN message_id IS NULL THEN 'bad_id'
                    WHEN message_id IN (SELECT message_id FROM raw_messages) THEN 'already_stored'
                    WHEN file_path IN (SELECT file_path FROM new_messages) THEN 'inserted' ELSE 'duplicate' END AS status
     FROM parsed
 )
-SELECT file_path, status, message_id, status = 'inserted' AND posted IS NULL AS timestamp_replaced FROM judged
+SELECT file_path, status, message_id, status = 'inserted' AND posted IS NULL AS timestamp_replaced FROM classed
 """
 
 IMAGE_LOAD_AUDIT = f"""
 WITH {PICTURE_FILES},
-judged AS (
+classed AS (
     SELECT bytes, CASE WHEN NOT is_image THEN 'ignored' WHEN image_date IS NULL THEN 'bad_date'
                        WHEN message_id IS NULL THEN 'bad_name'
                        WHEN message_id NOT IN (SELECT message_id FROM raw_messages) THEN 'orphan'
@@ -76,5 +76,5 @@ judged AS (
 )
 SELECT status, count(bytes) AS files, coalesce(sum(bytes), 0)::BIGINT AS total_bytes
 FROM (SELECT unnest(['ignored', 'bad_date', 'bad_name', 'orphan', 'duplicate', 'inserted']) AS status)
-LEFT JOIN judged USING (status) GROUP BY status
+LEFT JOIN classed USING (status) GROUP BY status
 """

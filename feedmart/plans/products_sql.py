@@ -32,7 +32,8 @@ FROM months m LEFT JOIN months p
 PRODUCT_PAIRS = f"""
 WITH {_PICTURED},
 shown AS (
-    SELECT image_path, detected_object_class AS name, count(*) OVER (PARTITION BY detected_object_class) AS n FROM pictured
+    SELECT image_path, detected_object_class AS name, count(*) OVER (PARTITION BY detected_object_class) AS n
+    FROM pictured
 )
 SELECT a.name AS class_a, b.name AS class_b, count(*) AS images, a.n AS images_a, b.n AS images_b,
        count(*) * (SELECT count(DISTINCT image_path) FROM shown) / (a.n * b.n) AS lift
@@ -80,7 +81,8 @@ quotes AS (
 )
 SELECT channel_username, count(*) AS mentions, count(price) AS priced, min(price) AS min_price,
        median(price) AS median_price, max(price) AS max_price,
-       first(price ORDER BY message_timestamp DESC NULLS LAST, message_id DESC) FILTER (price IS NOT NULL) AS latest_price
+       first(price ORDER BY message_timestamp DESC NULLS LAST, message_id DESC)
+           FILTER (price IS NOT NULL) AS latest_price
 FROM quotes GROUP BY channel_username
 """
 

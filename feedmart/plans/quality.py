@@ -82,4 +82,7 @@ def reconcile_landing_summaries(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _facts(data: Inputs) -> dict[str, DataFrame]:
-    return {"fct_messages": data.message_facts(), "fct_image_detections": data.detection_facts()}
+    """Both fact tables from one parse of the payloads, keeping only the message columns that are checked."""
+    messages = materialize(data.message_facts().select(*quality.REQUIRED_COLUMNS["fct_messages"]), "checked-facts")
+    detections = marts.fct_image_detections(data["raw_detections"], messages, RUN_TIME)
+    return {"fct_messages": messages, "fct_image_detections": detections}

@@ -73,7 +73,8 @@ CHECK_RELATIONSHIPS = f"WITH {STAR} " + _each(
     _MART_LINKS + _RAW_LINKS,
 )
 
-_NEGATIVE = f"SELECT '{{1}}' AS column_name, message_id, {_NO_FINDING}, {{1}}::DOUBLE AS bad_value FROM {{0}} WHERE {{1}} < 0"
+_NEGATIVE = f"""
+SELECT '{{1}}' AS column_name, message_id, {_NO_FINDING}, {{1}}::DOUBLE AS bad_value FROM {{0}} WHERE {{1}} < 0"""
 
 CHECK_VALUE_RANGES = f"""
 WITH {STAR}
@@ -119,7 +120,8 @@ WITH {MESSAGES},
 mentions AS (
     SELECT attached_media_path AS path, 'messages' AS source FROM messages WHERE has_image_attachment
     UNION ALL SELECT image_path, 'table' FROM raw_images
-    UNION ALL SELECT 'data/raw/images/' || file_path, 'lake' FROM image_files WHERE right(file_path, 4) IN ('.jpg', '.png')
+    UNION ALL SELECT 'data/raw/images/' || file_path, 'lake' FROM image_files
+    WHERE right(file_path, 4) IN ('.jpg', '.png')
 )
 SELECT ltrim(path, '/') AS image_path, bool_or(source = 'messages') AS in_messages,
        bool_or(source = 'table') AS in_table, bool_or(source = 'lake') AS in_lake

@@ -17,13 +17,13 @@ from feedmart.sources.warehouse import Warehouse
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Load the lake, detect objects and rebuild the marts; then list each message fact with its images and detections."""
+    """Load the lake, detect objects and rebuild the marts; then list each fact with its images and detections."""
     data = Inputs(spark, data_dir)
     warehouse = data.warehouse(*RAW_TABLES)
     refresh.refresh_warehouse(data.lake(), warehouse, colour_tile_model(data["object_classes"]), run_time)
-    return message_overview(StoredMarts(warehouse).read_all()).select(
-        "message_id", "channel_username", "date_fk", "message_length", "message_views", "num_images_attached", "detections"
-    )
+    overview = message_overview(StoredMarts(warehouse).read_all())
+    measures = ("message_length", "message_views", "num_images_attached", "detections")
+    return overview.select("message_id", "channel_username", "date_fk", *measures)
 
 
 def daily_run_from_feed(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

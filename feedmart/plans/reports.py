@@ -36,8 +36,8 @@ def search_messages_literal(
 
 def validate_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each report request can be answered, and with how many rows."""
-    judged = requests.validate_requests(Inputs(spark, data_dir)["report_requests"])
-    return judged.select("request_id", "status", "effective_limit")
+    validated = requests.validate_requests(Inputs(spark, data_dir)["report_requests"])
+    return validated.select("request_id", "status", "effective_limit")
 
 
 def batch_search_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ requests AS (
                   OR report_name = 'search_messages' AND row_limit NOT BETWEEN 1 AND 500 THEN 'bad_limit'
                 ELSE 'ok' END AS status,
            CASE WHEN status = 'ok' AND report_name = 'top_products' THEN coalesce(row_limit, 10)
-                WHEN status = 'ok' AND report_name = 'search_messages' THEN coalesce(row_limit, 100) END AS effective_limit
+                WHEN status = 'ok' AND report_name = 'search_messages' THEN coalesce(row_limit, 100)
+           END AS effective_limit
     FROM report_requests
 )"""
 
@@ -43,7 +44,9 @@ _RESULT = "message_id, channel_username, message_text, message_views, message_ti
 
 PRODUCT_RANKING = f"WITH {_RANKING} SELECT * FROM ranking"
 
-TOP_PRODUCTS = f"WITH {_RANKING} SELECT detected_object_class, detection_count FROM ranking ORDER BY product_rank LIMIT 10"
+TOP_PRODUCTS = f"""
+WITH {_RANKING} SELECT detected_object_class, detection_count FROM ranking ORDER BY product_rank LIMIT 10
+"""
 
 ALL_CHANNEL_ACTIVITY = f"WITH {_ACTIVITY} SELECT * FROM activity"
 

@@ -26,7 +26,8 @@ def build_session(app_name: str = "feedmart") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
@@ -71,7 +72,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work that is slow per row, which adaptive execution would judge by bytes alone."""
+    """How many tasks to use for work that is slow per row, which adaptive execution would size by bytes alone."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 

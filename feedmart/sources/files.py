@@ -24,7 +24,12 @@ from feedmart.sources.hadoop import HadoopPath
 ship_with_tasks(__name__)
 
 _ENTRIES = pa.schema(
-    {"file_path": pa.string(), "is_folder": pa.bool_(), "byte_count": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
+    {
+        "file_path": pa.string(),
+        "is_folder": pa.bool_(),
+        "byte_count": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+    }
 )
 # Stores where a file appears only once it is complete, and folders need no creating.
 _OBJECT_STORES = ("s3", "gcs")

@@ -5,8 +5,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from feedmart.jobs.load import judge_images, load_messages, register_images
-from feedmart.operators.loading import ARRIVAL_ORDER
+from feedmart.jobs.load import load_messages, register_images
+from feedmart.operators.joins import mentioned_in
+from feedmart.operators.loading import ARRIVAL_ORDER, classify_image_files, parse_image_listing
 from feedmart.schemas import MESSAGE_KEY
 from feedmart.session import cached
 from feedmart.sources.warehouse import Warehouse
@@ -43,11 +44,14 @@ def load_arriving_files(
     def load(batch: DataFrame, _: str) -> None:
         load_messages(batch.where("not is_image").drop("is_image"), warehouse, run_time, key, ARRIVAL_ORDER)
         arrived = batch.where("is_image").select("file_path")
-        pictures = arrived.union(waiting.read_or_empty(arrived.schema)).distinct()
-        with cached(judge_images(pictures, warehouse, key)) as judged:
+        pictures = arrived.union(waiting.read_or_empty(arrived.schema))
+        named = parse_image_listing(pictures)
+        parents = mentioned_in(named, warehouse["raw_messages"].read(), key)
+        registered = mentioned_in(named, warehouse["raw_images"].read(), ["image_path"])
+        with cached(classify_image_files(pictures.distinct(), parents, registered, key)) as classed:
             # A picture leaves the waiting table only after it is registered, so a stop in between loses none.
-            register_images(judged, warehouse)
-            waiting.replace(judged.where("status = 'orphan'").select("file_path"))
+            register_images(classed, warehouse)
+            waiting.replace(classed.where("status = 'orphan'").select("file_path"))
 
     messages = message_files.selectExpr("file_path", "file_text", "modified_at", "false as is_image")
     both = messages.unionByName(image_files.selectExpr("file_path", "true as is_image"), allowMissingColumns=True)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from feedmart.operators.feed import POST_KEY, as_post_states, merge_post_states
+from feedmart.operators.joins import mentioned_in
 from feedmart.sources.warehouse import Warehouse
 from feedmart.streaming.runner import for_each_batch
 
@@ -19,8 +20,7 @@ def update_current_posts(fetches: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def merge(batch: DataFrame, _: str) -> None:
         arrived = as_post_states(batch)
-        mentioned = arrived.select(*POST_KEY).distinct()
-        known = table.read_or_empty(arrived.schema).join(mentioned, list(POST_KEY), "left_semi")
+        known = mentioned_in(arrived, table.read_or_empty(arrived.schema), POST_KEY)
         table.upsert(merge_post_states(arrived.unionByName(known)), POST_KEY)
 
     for_each_batch(fetches.drop("photo"), warehouse.checkpoint(CURRENT_POSTS), merge)

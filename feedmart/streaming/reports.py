@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.times import DateRange
+from feedmart.operators.joins import join_skewed, mentioned_in
 from feedmart.operators.marts import CALENDAR, FINDING_KEY, latest_detections, with_keys
 from feedmart.operators.reports import daily_activity, most_detected_first
 from feedmart.operators.requests import keyword_alerts
 from feedmart.operators.staging import stage_messages
-from feedmart.session import materialize
+from feedmart.session import cached
 from feedmart.sources.warehouse import Warehouse
 from feedmart.streaming.runner import append_batches, for_each_batch
 
@@ -53,20 +54,21 @@ def update_product_counts(raw_detections: DataFrame, messages: DataFrame, wareho
     staged = messages.selectExpr("message_id", "1 as counted")
 
     def update(batch: DataFrame, batch_name: str) -> None:
-        arrived = batch.where("detected_object_class is not null").join(staged, "message_id", "left").fillna(0, "counted")
-        touched = batch.select(*FINDING_KEY).distinct()
-        before = findings.read_or_empty(arrived.schema).join(touched, list(FINDING_KEY), "left_semi")
-        changes = latest_detections(arrived.unionByName(before)).join(
-            before.selectExpr(*FINDING_KEY, "counted as counted_before"), list(FINDING_KEY), "left"
-        )
-        changes = materialize(changes, "finding-changes")
-        # The counts go first and note their batch. A replay skips them and still finds the findings to store.
-        if counts.version().note.get("batch") != batch_name:
-            moves = changes.selectExpr("detected_object_class", "counted - zeroifnull(counted_before) as detection_count")
-            totals = moves.union(counts.read_or_empty(_COUNTS)).groupBy("detected_object_class")
-            counts.replace(totals.agg(F.sum("detection_count").alias("detection_count")), note={"batch": batch_name})
-        findings.upsert(changes.drop("counted_before"), FINDING_KEY)
+        classified = batch.where("detected_object_class is not null")
+        arrived = join_skewed(classified, staged, ["message_id"], "left").fillna(0, "counted")
+        current = mentioned_in(classified, findings.read_or_empty(arrived.schema), FINDING_KEY)
+        with cached(current) as before, cached(latest_detections(arrived.unionByName(before))) as after:
+            # The counts go first and note their batch. A replay skips them, and still stores the findings.
+            if counts.version().note.get("batch") != batch_name:
+                counts.replace(_moved_counts(counts.read_or_empty(_COUNTS), before, after), note={"batch": batch_name})
+            findings.upsert(after, FINDING_KEY)
 
     for_each_batch(raw_detections, warehouse.checkpoint(PRODUCT_COUNTS), update)
     rank = F.row_number().over(Window.orderBy(*most_detected_first()))
     return counts.read_or_empty(_COUNTS).where("detection_count > 0").withColumn("product_rank", rank)
+
+
+def _moved_counts(counts: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    withdrawn = before.selectExpr("detected_object_class", "-counted")
+    moves = counts.union(withdrawn).union(after.select("detected_object_class", "counted"))
+    return moves.groupBy("detected_object_class").agg(F.sum("detection_count").alias("detection_count"))

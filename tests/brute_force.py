@@ -104,7 +104,8 @@ def landed(folder: str, scratch: Path) -> str:
         (f"{row['date_dir']}/{row['channel']}/{row['id']}.json", json.dumps(row), RUN_TIME)
         for row in run_sql(landing_sql.LAND_CHANNEL_FEED, folder).to_pylist()
     ]
-    saved = f"WITH {landing_sql.POSTS} SELECT image_path, photo FROM tracked WHERE saved ORDER BY scraped_at, channel_id"
+    saved = f"""WITH {landing_sql.POSTS}
+                SELECT image_path, photo FROM tracked WHERE saved ORDER BY scraped_at, channel_id"""
     photos = [(path.removeprefix(IMAGES), photo, RUN_TIME) for path, photo in dict(query(saved, folder)).items()]
     empty = dict.fromkeys(RAW_TABLES, [])
     return _derive(folder, scratch / "landed", message_files=documents, image_files=photos, **empty)

@@ -20,7 +20,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(field.name, str(field.type).partition(", tz=")[0]) for field in table.schema]
 
 
 def _rows(table: pa.Table) -> list[tuple]:

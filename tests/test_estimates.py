@@ -43,7 +43,7 @@ def big_channel(spark):
 
 
 def test_estimates_for_a_big_channel(big_channel):
-    exact = [("big", "2024-01", 150_000, 150_000), ("big", "2024-02", 150_000, 150_000), ("big", "all", 300_000, 200_000)]
+    exact = [("big", month, 150_000, 150_000) for month in ("2024-01", "2024-02")] + [("big", "all", 300_000, 200_000)]
     assert_senders_close(rows(estimates.approx_distinct_senders(big_channel)), exact)
     views = [n * n % 999_983 + 1 for n in range(300_000)]
     assert_quantiles_close(rows(estimates.approx_view_quantiles(big_channel)), {"big": views})

@@ -78,7 +78,8 @@ def test_date_ranges():
 
 def test_which_files_are_messages_and_images(spark):
     messages = {"d/c/1.json": True, "d/_c/.json": True}
-    messages |= dict.fromkeys(["d/c/_1.json", "d/c/1.JSON", "d/c/1.json\n", "d/1.json", "d/c/x/1.json", "d//1.json"], False)
+    messages |= dict.fromkeys(["d/c/_1.json", "d/c/1.JSON", "d/c/1.json\n"], False)
+    messages |= dict.fromkeys(["d/1.json", "d/c/x/1.json", "d//1.json"], False)
     assert evaluate(spark, paths.is_message_file, messages) == messages
     images = {"d/c/_a.jpg": True, "d/c/a.png": True, **dict.fromkeys(["d/c/a.JPG", "d/c/a.jpeg", "/d/c/a.jpg"], False)}
     assert evaluate(spark, paths.is_image_file, images) == images

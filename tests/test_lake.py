@@ -34,7 +34,11 @@ def test_an_empty_lake_is_empty_and_a_missing_one_is_an_error(spark, lake):
 def test_both_kinds_of_lake_find_the_same_bytes_and_none_outside_the_image_folder(spark, lake):
     put_files(lake.root, {"data/raw/images/d/c/a.jpg": b"a", "data/raw/images/d/c/e.jpg": b"", "data/raw/x.jpg": b"x"})
     table = frame(spark, schemas.IMAGE_FILES, [image_file("d/c/a.jpg", b"a"), image_file("d/c/e.jpg")])
-    expected = {"data/raw/images/d/c/a.jpg": b"a", "//data/raw/images/d/c/a.jpg": b"a", "data/raw/images/d/c/e.jpg": b""}
+    expected = {
+        "data/raw/images/d/c/a.jpg": b"a",
+        "//data/raw/images/d/c/a.jpg": b"a",
+        "data/raw/images/d/c/e.jpg": b"",
+    }
     absent = ["d/c/gone.jpg", "../x.jpg", "d/c", "d/c/a.jpg/b.jpg", "d//c/a.jpg", "n" * 300 + ".jpg"]
     expected |= dict.fromkeys(["data/raw/x.jpg", *(f"data/raw/images/{path}" for path in absent)])
     wanted = frame(spark, "image_path string", [(path,) for path in expected])

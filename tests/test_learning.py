@@ -1,4 +1,4 @@
-"""Models are judged on later messages than they learned from, against baselines computed without Spark."""
+"""Models are tested on later messages than they learned from, against baselines computed without Spark."""
 
 import random
 from datetime import date, timedelta
@@ -51,13 +51,15 @@ def test_views_are_predicted_better_than_by_channel_means_and_without_peeking(da
 
     result = by_message(outcome.rows)
     assert result.actual_views.to_dict() == later.message_views.to_dict()
-    assert np.isfinite(np.log(result.predicted_views)).all() and set(later.channel_username) - set(training.channel_username)
+    assert np.isfinite(np.log(result.predicted_views)).all()
+    assert set(later.channel_username) - set(training.channel_username)
     truth = np.log(later.message_views)
     errors = {"model_error": rms(np.log(result.predicted_views) - truth), "baseline_error": rms(baseline - truth)}
     assert outcome.counts == pytest.approx(errors) and errors["model_error"] < 0.9 * errors["baseline_error"]
 
     hidden = F.when(F.col("message_timestamp") < SPLIT_TIME, F.col("message_views")).otherwise(F.sign("message_views"))
-    blind = views.predict_later_views(data.messages().withColumn("message_views", hidden), SPLIT_TIME, str(tmp_path / "b"))
+    masked = data.messages().withColumn("message_views", hidden)
+    blind = views.predict_later_views(masked, SPLIT_TIME, str(tmp_path / "blind"))
     assert by_message(blind.rows).predicted_views.tolist() == pytest.approx(result.predicted_views.tolist())
 
 
@@ -66,12 +68,13 @@ def test_products_are_told_from_text_far_better_than_by_the_commonest(data, know
     labels = usable[usable.message_timestamp < SPLIT_TIME].label.dropna()
     later = usable[usable.message_timestamp >= SPLIT_TIME]
 
-    outcome = products.predict_later_products(data.messages(), data.latest_detections(), SPLIT_TIME, f"{tmp_path}/model")
+    folder = str(tmp_path / "model")
+    outcome = products.predict_later_products(data.messages(), data.latest_detections(), SPLIT_TIME, folder)
 
     result = by_message(outcome.rows)
     assert result.actual_class.to_dict() == later.label.to_dict() and set(result.predicted_class) <= set(labels)
-    judged = result.dropna()
-    accuracy, baseline = ((judged.actual_class == guess).mean() for guess in (judged.predicted_class, labels.mode()[0]))
+    shown = result.dropna()
+    accuracy, baseline = ((shown.actual_class == guess).mean() for guess in (shown.predicted_class, labels.mode()[0]))
     assert outcome.counts == pytest.approx({"model_accuracy": accuracy, "baseline_accuracy": baseline})
     assert accuracy > baseline + 0.25
 
@@ -130,11 +133,20 @@ def test_planted_themes_are_found(spark):
     chance = random.Random(4)
     themes = [[f"{stem}{letter}" for letter in "abcdefghijklmnopqrstuvwxyz"] for stem in ("skin", "cough")]
     texts = [(n, "c", " ".join(["the", "500mg", *chance.sample(themes[n % 2], 7)])) for n in range(600)]
-    messages = frame(spark, "message_id bigint, channel_username string, message_text string", [*texts, (600, "c", None)])
+    texts.append((600, "c", None))
+    messages = frame(spark, "message_id bigint, channel_username string, message_text string", texts)
 
     result = by_message(topics.discover_topics(messages, topics=2))
 
-    assert result.loc[600, ["topic", "topic_share", "topic_words"]].isna().all()
+    assert result.loc[600, ["topic", "topic_words"]].isna().all()
     for parity, vocabulary in enumerate(themes):
         (leading,) = set(result.topic_words.iloc[parity:600:2])
         assert set(leading.split(",")) <= set(vocabulary)
+    assert rows(topics.discover_topics(messages.limit(2)), "topic") == [(None,), (None,)]
+
+
+def test_topics_follow_the_products_that_pictures_show(spark, data, known):
+    result = by_message(learning.discover_message_topics(spark, data.folder))
+    assert result.index.equals(known.index)
+    shown = pd.crosstab(result.topic, known.label)
+    assert shown.max(axis=1).sum() > 2.5 * shown.sum().max()

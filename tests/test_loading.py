@@ -35,6 +35,12 @@ def test_a_load_creates_the_table_reports_counts_and_can_be_repeated(spark, ware
     ]
 
 
+def test_a_strict_load_stores_nothing_if_a_file_is_bad(spark, warehouse):
+    with pytest.raises(ValueError, match="3 files cannot be loaded"):
+        load_messages(frame(spark, schemas.MESSAGE_FILES, FILES), warehouse, RUN_TIME, strict=True)
+    assert not warehouse["raw_messages"].exists()
+
+
 @pytest.mark.parametrize(
     ("key", "messages", "image_channels"),
     [
@@ -89,4 +95,5 @@ def test_edits_replace_payloads_once_and_keep_the_timestamp(spark, warehouse):
 
     assert first.counts == {"inserted": 1, "updated": 1, "rejected": 0}
     assert second.counts == {"inserted": 0, "updated": 0, "rejected": 0}
-    assert sorted_rows(table.read()) == [(*stored[0][:3], files[0][1]), *stored[1:], (4, "alpha", RUN_TIME, files[5][1])]
+    edited, added = (*stored[0][:3], files[0][1]), (4, "alpha", RUN_TIME, files[5][1])
+    assert sorted_rows(table.read()) == [edited, *stored[1:], added]

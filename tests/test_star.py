@@ -79,7 +79,8 @@ def test_reports_from_the_stored_marts(star):
     assert rows(reports.search_messages(messages, "50%"), "message_id") == [(2,), (1,)]
     assert rows(reports.search_messages(messages, "50%", literal=True), "message_id") == [(2,)]
     assert rows(reports.search_messages(messages, "ም_"), "message_id") == [(7,)]
-    assert rows(reports.channel_activity(messages, "nobody")) == rows(reports.search_messages(messages, "nothing")) == []
+    assert rows(reports.channel_activity(messages, "nobody")) == []
+    assert rows(reports.search_messages(messages, "nothing")) == []
 
 
 def test_reports_have_their_declared_record_types(star):
@@ -156,7 +157,7 @@ def test_a_failed_build_leaves_all_earlier_marts(spark, warehouse, monkeypatch):
 @pytest.mark.parametrize("key", [schemas.MESSAGE_KEY, schemas.CHANNEL_MESSAGE_KEY])
 def test_a_stopped_and_repeated_merge_equals_a_rebuild(spark, warehouse, monkeypatch, key):
     def stored() -> list:
-        return [sorted_rows(StoredMarts(warehouse).read(name).drop("loaded_at")) for name in ("fct_messages", "dim_channels")]
+        return [sorted_rows(warehouse[name].read().drop("loaded_at")) for name in ("fct_messages", "dim_channels")]
 
     build.build_message_facts(fill(warehouse), RUN_TIME, key=key)
     messages = [raw_message(9, "new", message="has an early image"), raw_message(10, "new but blank")]

@@ -36,7 +36,10 @@ def replay(data, tmp_path, monkeypatch):
             for name in tables:
                 (tmp_path / name).mkdir(exist_ok=True)
                 pq.write_table(parts[name][number], tmp_path / name / f"{number}.parquet")
-            return [arriving_rows(data.spark, str(tmp_path / name), schemas.SNAPSHOT_TABLES[name], 1) for name in tables]
+            return [
+                arriving_rows(data.spark, str(tmp_path / name), schemas.SNAPSHOT_TABLES[name], files_per_batch=1)
+                for name in tables
+            ]
 
         def commit_and_die(table, version, commit=Table.commit):
             commit(table, version)
