@@ -1,7 +1,7 @@
 """Dates and instants. Days are computed from epoch seconds, so they are UTC in every session."""
 
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,11 @@ class DateRange:
     def holds(self, day: Column) -> Column:
         return day.between(self.first, self.last)
 
+    def holds_instant(self, timestamp: Column) -> Column:
+        """Whether an instant's UTC day is in the range, as comparisons that a Parquet scan can use to skip data."""
+        start, end = datetime.combine(self.first, time.min), datetime.combine(self.last, time.max)
+        return timestamp.between(instant(start), instant(end))
+
     def covering(self, *days: date | None) -> "DateRange":
         """This range, widened to hold every given day that is not None."""
         ends = [self.first, self.last, *filter(None, days)]
@@ -71,8 +76,8 @@ def parse_instant(text: Column) -> Column:
 
     The shape is checked first, because a plain cast also accepts a bare year, zone names and padding.
     """
-    day, time, offset = (F.regexp_extract(text, _ISO_INSTANT, group) for group in (1, 2, 3))
-    full_time = F.overlay(F.lit("00:00:00"), F.translate(time, ",", "."), 1)
+    day, clock, offset = (F.regexp_extract(text, _ISO_INSTANT, group) for group in (1, 2, 3))
+    full_time = F.overlay(F.lit("00:00:00"), F.translate(clock, ",", "."), 1)
     complete = F.concat(day, F.lit("T"), full_time, F.overlay(F.lit("Z"), offset, 1))
     return F.when(text.rlike(_ISO_INSTANT), complete.try_cast("timestamp_ltz"))
 

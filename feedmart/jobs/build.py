@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from feedmart.functions.times import DateRange
 from feedmart.jobs.outcome import Outcome, finished, tallies
 from feedmart.operators import marts
-from feedmart.operators.joins import mentioned_in, unseen
+from feedmart.operators.joins import join_skewed
 from feedmart.operators.marts import CALENDAR
 from feedmart.operators.staging import stage_images, stage_messages
 from feedmart.schemas import MESSAGE_KEY
@@ -80,7 +80,8 @@ def merge_message_facts(
     new_messages, new_images = (_added(warehouse[name], built_from[name], versions[name]) for name in versions)
 
     # A new message may already have images, registered while its id was unknown.
-    images = mentioned_in(new_messages, stage_images(warehouse["raw_images"].read(versions["raw_images"])), key)
+    images = stage_images(warehouse["raw_images"].read(versions["raw_images"]))
+    images = join_skewed(images, new_messages.select(*key), key, "left_semi")
     inserted = marts.fct_messages(marts.with_keys(stage_messages(new_messages), calendar), images, run_time, key)
     updated = marts.add_images(stored, stage_images(new_images), run_time, key)
     seen = Observation()
@@ -92,7 +93,7 @@ def merge_message_facts(
     )
 
     # Channels go first, so that no committed fact ever lacks its channel.
-    strangers = unseen(new_messages, channels.read(), ["channel_username"])
+    strangers = join_skewed(new_messages, channels.read(), ["channel_username"], "left_anti")
     channels.append(marts.dim_channels(stage_messages(strangers)))
     merged = facts.upsert(changes, marts.fact_key(key), _as_note(versions))
     return finished("merge_message_facts", merged.rows.drop(FACT_MONTH), **seen.get)

@@ -16,7 +16,7 @@ from feedmart.operators import loading
 from feedmart.operators.edits import message_changes
 from feedmart.operators.joins import unseen
 from feedmart.schemas import MESSAGE_KEY
-from feedmart.session import cached, run_together
+from feedmart.session import cached, run_together, scratch_copy
 from feedmart.sources.lake import Lake
 from feedmart.sources.warehouse import Table, Warehouse, Written
 
@@ -89,16 +89,18 @@ def load_images(listing: DataFrame, warehouse: Warehouse, key: Sequence[str] = M
     the inserted images.
     """
     messages, images = warehouse["raw_messages"].read(), warehouse["raw_images"].read()
-    with cached(loading.classify_image_files(listing.select("file_path"), messages, images, key)) as classed:
-        return register_images(classed, warehouse)
+    return register_images(loading.classify_image_files(listing.select("file_path"), messages, images, key), warehouse)
 
 
-def register_images(classed: DataFrame, warehouse: Warehouse) -> Outcome:
-    """Count the statuses of classed image files, and append those to be inserted."""
-    counts = dict.fromkeys(loading.IMAGE_STATUSES, 0) | dict(classed.groupBy("status").count().collect())
-    new = classed.where("status = 'inserted'").select(*loading.RAW_IMAGE_COLUMNS)
-    skipped = sum(counts.values()) - counts["inserted"]
-    return finished("load_images", warehouse["raw_images"].append(new).rows, skipped=skipped, **counts)
+def register_images(classed: DataFrame, warehouse: Warehouse, waiting: Table | None = None) -> Outcome:
+    """Append the classified image files that are to be inserted, and replace `waiting`, if given, by the orphans."""
+    seen = Observation()
+    with scratch_copy(classed.observe(seen, *tallies("status", loading.IMAGE_STATUSES)), "image-files") as files:
+        inserted = warehouse["raw_images"].append(files.where("status = 'inserted'").select(*loading.RAW_IMAGE_COLUMNS))
+        # A picture leaves the waiting table only after it is registered, so a stop in between loses none.
+        if waiting:
+            waiting.replace(files.where("status = 'orphan'").select("file_path"))
+    return finished("load_images", inserted.rows, skipped=sum(seen.get.values()) - inserted.row_count, **seen.get)
 
 
 def _count_files(parsed: DataFrame) -> tuple[int, int]:
@@ -107,5 +109,4 @@ def _count_files(parsed: DataFrame) -> tuple[int, int]:
 
 
 def _set_aside(parsed: DataFrame, warehouse: Warehouse) -> None:
-    rejects = loading.rejected_files(parsed).dropDuplicates(["file_path", "modified_at"])
-    append_unseen(warehouse[REJECTS], rejects, ["file_path", "modified_at"])
+    append_unseen(warehouse[REJECTS], loading.rejected_files(parsed).distinct(), ["file_path", "modified_at"])

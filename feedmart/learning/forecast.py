@@ -5,12 +5,12 @@ channels, by least squares on the most recent weeks whose outcome is known. Beca
 ingredients, its error can never exceed that of the worse one.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.functions.times import utc_date
+from feedmart.functions.times import DateRange, utc_date
 from feedmart.jobs.outcome import Outcome, finished
 from feedmart.operators.reports import in_channels
 from feedmart.session import materialize
@@ -23,10 +23,11 @@ def forecast_activity(messages: DataFrame, first_week: date, weeks: int = 4, his
     """
     week = F.floor(F.datediff(utc_date("message_timestamp"), F.lit(first_week)) / 7)
     span = range(-history_weeks - weeks, weeks)
+    days = DateRange(first_week + timedelta(weeks=span.start), first_week + timedelta(weeks=span.stop, days=-1))
     series = materialize(
         in_channels(messages)
+        .where(days.holds_instant(F.col("message_timestamp")))
         .withColumn("week", week)
-        .where(F.col("week").between(span[0], span[-1]))
         .groupBy("channel_username")
         .agg(F.array(*(F.expr(f"count_if(week = {number})") for number in span)).alias("counts")),
         "weekly-counts",

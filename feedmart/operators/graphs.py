@@ -89,7 +89,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     stored, unstored = [], [walk]
     for step in range(1, iterations + 1):
         walk = (
-            walk.join(links, "node")
+            join_skewed(links, walk, ["node"])
             .groupBy(F.col("target").alias("node"))
             .agg(F.expr("sum(mass * share) as mass"), F.lit(step).alias("step"))
         )

@@ -21,7 +21,7 @@ def mentioned_in(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> Dat
 
 
 def join_skewed(many: DataFrame, one: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which one key may hold a large share of `many`, but few rows of `one`.
+    """An inner, left, semi or anti join in which a key may hold a large share of `many`, but few rows of `one`.
 
     Adaptive execution splits an oversized join partition only if the join has its two shuffles to itself. It does
     not when a side has just been grouped by the key, or the result is about to be. Joining on a hash of the key as

@@ -54,8 +54,9 @@ def dim_dates(spark: SparkSession, calendar: DateRange = CALENDAR) -> DataFrame:
 
 def calendar_covering(messages: DataFrame, calendar: DateRange = CALENDAR) -> DateRange:
     """The calendar, widened to the dates of all messages. Only those outside it need to be staged for this."""
+    outside = messages.where(~calendar.holds_instant(F.col("message_timestamp")))
     day = times.utc_date("message_timestamp")
-    return calendar.covering(*messages.where(~calendar.holds(day)).agg(F.min(day), F.max(day)).first())
+    return calendar.covering(*outside.agg(F.min(day), F.max(day)).first())
 
 
 def with_keys(messages: DataFrame, calendar: DateRange = CALENDAR) -> DataFrame:
@@ -109,14 +110,15 @@ def add_images(
     return message_facts.join(gains, fact_key(key)).withColumns(raised).drop("gained")
 
 
-def newest_detection_first() -> list[Column]:
-    """The order among detections of one class in one image. A missing time counts as the newest."""
-    return [F.desc_nulls_first("detection_timestamp"), F.desc_nulls_last("confidence_score"), F.asc("message_id")]
+def detection_recency() -> Column:
+    """Greatest for the newest detection, a missing time counting as newest; then by confidence, then the lowest id."""
+    time = F.col("detection_timestamp")
+    return F.struct(time.isNull(), time, "confidence_score", F.bitwise_not("message_id"))
 
 
 def latest_detections(raw_detections: DataFrame) -> DataFrame:
     """The newest detection of each class in each image, whatever its confidence."""
-    return first_per_key(raw_detections, FINDING_KEY, newest_detection_first())
+    return first_per_key(raw_detections, FINDING_KEY, [detection_recency().desc()])
 
 
 def fact_key(key: Sequence[str]) -> list[str]:

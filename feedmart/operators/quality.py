@@ -118,7 +118,7 @@ def check_expression(rows: DataFrame, condition: Column) -> DataFrame:
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """The non-null values without a parent, with their `child_rows`. Counting first makes a frequent value one row."""
     values = child.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("child_rows"))
-    return values.join(parent.select(F.col(parent_column).alias(column)), column, "left_anti")
+    return values.join(parent.select(F.col(parent_column).alias(column)).distinct(), column, "left_anti")
 
 
 def check_image_consistency(message_facts: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 from feedmart.sources.hadoop import HadoopPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_TASKS_PER_CORE = 4
+# Spark cuts a file into splits of at least the first size. Below the second, a shuffle costs more than it saves.
 _SMALLEST_SPLIT = 4 * 2**20
 _WORTH_SPREADING = 2**19
 
@@ -27,16 +30,21 @@ def build_session(app_name: str = "feedmart") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path below the folder that all executors share."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if not _is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="feedmart-"))
         shared = spark.sparkContext.getCheckpointDir()
@@ -45,14 +53,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back. The copy survives the loss of any executor."""
+    return _copy(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def scratch_copy(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for rows that are not needed beyond the block, whose end removes the copy."""
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    try:
+        yield _copy(rows, folder)
+    finally:
+        HadoopPath(rows.sparkSession, folder).delete()
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty DataFrame. The limit lets the optimizer see that it is, and drop the joins and unions it is in."""
-    return spark.createDataFrame([], schema).limit(0)
+def _copy(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
@@ -64,6 +80,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame. The limit lets the optimizer see that it is, and drop the joins and unions it is in."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions side by side, wait for all of them, and return their results or the first error."""
     with ThreadPoolExecutor(len(actions)) as pool:
@@ -72,8 +93,14 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work that is slow per row, which adaptive execution would size by bytes alone."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks to use where adaptive execution cannot choose: for state, and for work that is slow per row.
+
+    A cluster gets several per core, so that a lost one repeats little, and enough for executors that are yet to join.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if _is_single_machine(spark):
+        return cores
+    return max(_TASKS_PER_CORE * cores, int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)))
 
 
 def spread(rows: DataFrame, column: str) -> DataFrame:
@@ -83,7 +110,8 @@ def spread(rows: DataFrame, column: str) -> DataFrame:
     input large enough to occupy the cluster, and any too small to matter, is returned as it is, without a shuffle.
     """
     spark = rows.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, [] if rows.isStreaming else rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    files = [] if rows.isStreaming else rows.inputFiles()
     if 2 * len(files) > cores:
         return rows
     size = sum(HadoopPath(spark, unquote(file)).size for file in files)

@@ -16,6 +16,7 @@ from functools import partial
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from feedmart.session import ship_with_tasks, task_count
@@ -42,7 +43,7 @@ class FileTree:
     """The files below one root, as a single task sees them."""
 
     def __init__(self, uri: str):
-        self._fs, root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        self._fs, root = fs.FileSystem.from_uri(uri)
         self._root = root.rstrip("/") + "/"
 
     def each(self, action: Callable, *arguments: Iterable) -> list:
@@ -108,6 +109,11 @@ def _stays_below_root(path: str | None) -> bool:
     return path is not None and "\0" not in path and {"", ".", ".."}.isdisjoint(path.split("/"))
 
 
+def _shared_out(rows: DataFrame, *columns: str) -> DataFrame:
+    """Spread rows over all tasks. The hash keeps Spark from reusing an earlier shuffle, which it may have coalesced."""
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*columns))
+
+
 def list_files(spark: SparkSession, root: str, top_level: Column | None = None) -> DataFrame:
     """`file_path`, `byte_count` and `modified_at` of every file below `root`. No file is opened.
 
@@ -119,7 +125,7 @@ def list_files(spark: SparkSession, root: str, top_level: Column | None = None)
     if top_level is not None:
         entries = entries.where(top_level)
     schema = entries.schema
-    entries = entries.mapInArrow(partial(_open_folders, uri, False), schema).repartition(task_count(spark), "file_path")
+    entries = _shared_out(entries.mapInArrow(partial(_open_folders, uri, False), schema), "file_path")
     return entries.mapInArrow(partial(_open_folders, uri, True), schema).where("not is_folder").drop("is_folder")
 
 
@@ -136,8 +142,8 @@ def _open_folders(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch])
         yield pa.RecordBatch.from_pylist(found, _ENTRIES)
 
 
-def read_files(wanted: DataFrame, root: str) -> DataFrame:
-    """Add `file_bytes`, the content of each row's `file_path` below `root`; null where there is no such file."""
+def read_files(wanted: DataFrame, root: str, path: Column) -> DataFrame:
+    """Add `file_bytes`, the content of each row's `path` below `root`; null where there is no such file."""
     uri = HadoopPath(wanted.sparkSession, root).uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,11 +151,11 @@ def read_files(wanted: DataFrame, root: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, _FILES_PER_BATCH):
                 rows = batch.slice(start, _FILES_PER_BATCH)
-                contents = tree.each(tree.read, rows["file_path"].to_pylist())
-                yield rows.append_column("file_bytes", pa.array(contents, pa.binary()))
+                contents = tree.each(tree.read, rows["_path"].to_pylist())
+                yield rows.drop_columns(["_path"]).append_column("file_bytes", pa.array(contents, pa.binary()))
 
     schema = StructType([*wanted.schema, StructField("file_bytes", BinaryType())])
-    return wanted.repartition(task_count(wanted.sparkSession), "file_path").mapInArrow(read, schema)
+    return _shared_out(wanted, *wanted.columns).withColumn("_path", path).mapInArrow(read, schema)
 
 
 def write_files(files: DataFrame, root: str, keep_going: bool = False) -> DataFrame:
@@ -174,4 +180,4 @@ def write_files(files: DataFrame, root: str, keep_going: bool = False) -> DataFr
             yield batch.drop_columns(["file_bytes"]).append_column("write_error", pa.array(errors, pa.string()))
 
     schema = StructType([*files.drop("file_bytes").schema, StructField("write_error", StringType())])
-    return files.repartition(task_count(files.sparkSession), "file_path").mapInArrow(write, schema)
+    return _shared_out(files, "file_path").mapInArrow(write, schema)

@@ -21,7 +21,7 @@ class HadoopPath:
     @property
     def uri(self) -> str:
         """The location with special characters escaped, as libraries outside Spark take it."""
-        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+        return self._fs.makeQualified(self._path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
     @property
     def size(self) -> int:
@@ -58,8 +58,9 @@ class HadoopPath:
             self._fs.delete(partial, False)
             raise FileExistsError(f"{self.location}/{name}")
 
-    def delete(self, name: str) -> None:
-        self._fs.delete(self._child(name), True)
+    def delete(self) -> None:
+        """Remove the folder and all in it. Only for one that the caller has just made under a fresh name."""
+        self._fs.delete(self._path, True)
 
     def _child(self, name: str):
         return self._new_path(self._path, name)

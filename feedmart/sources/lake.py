@@ -42,10 +42,6 @@ def _since(files: DataFrame, moment: datetime | None) -> DataFrame:
     return files.where(F.col("modified_at") >= instant(moment)) if moment else files
 
 
-def _with_file_path(images: DataFrame) -> DataFrame:
-    return images.withColumn("file_path", paths.image_file_path(F.col("image_path")))
-
-
 @dataclass(frozen=True)
 class FolderLake:
     """A lake of real files. Stored image paths are relative to `root`."""
@@ -80,7 +76,7 @@ class FolderLake:
 
     def attach_image_bytes(self, images: DataFrame) -> DataFrame:
         """Only the paths are shuffled; each picture is opened by the task that goes on to use it."""
-        return read_files(_with_file_path(images), self.image_folder).drop("file_path")
+        return read_files(images, self.image_folder, paths.image_file_path(F.col("image_path")))
 
 
 @dataclass(frozen=True)
@@ -104,14 +100,16 @@ class TableLake:
 
     def attach_image_bytes(self, images: DataFrame) -> DataFrame:
         """An outer join would always move the bytes. An inner join can send a small `images` to them instead."""
-        wanted = _with_file_path(images)
+        wanted = images.withColumn("file_path", paths.image_file_path(F.col("image_path")))
         found = wanted.join(self.images.select("file_path", "file_bytes"), "file_path")
         missing = wanted.join(self.images.select("file_path"), "file_path", "left_anti")
         return found.unionByName(missing, allowMissingColumns=True).drop("file_path")
 
 
 def _read_texts(listing: DataFrame, folder: str) -> DataFrame:
-    files = read_files(listing.select("file_path", "modified_at"), folder)
+    """Files of other kinds than JSON, which may be of any size, are not opened and have no text."""
+    path = F.col("file_path")
+    files = read_files(listing.select(path, "modified_at"), folder, F.when(path.endswith(".json"), path))
     return files.selectExpr("file_path", "string(file_bytes) as file_text", "modified_at")
 
 

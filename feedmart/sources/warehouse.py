@@ -185,7 +185,7 @@ class Table:
         version = dataclasses.replace(current, number=current.number + 1, schema=schema, **changes)
         written = self._write(rows, version, folder)
         if current.number and not written.row_count:
-            self._folder.delete(folder)
+            HadoopPath(self.spark, f"{self.path}/{folder}").delete()
             return dataclasses.replace(written, version=current, folders=[])
         return written.commit()
 

@@ -9,7 +9,6 @@ from feedmart.jobs.load import load_messages, register_images
 from feedmart.operators.joins import mentioned_in
 from feedmart.operators.loading import ARRIVAL_ORDER, classify_image_files, parse_image_listing
 from feedmart.schemas import MESSAGE_KEY
-from feedmart.session import cached
 from feedmart.sources.warehouse import Warehouse
 from feedmart.streaming.runner import for_each_batch
 
@@ -48,10 +47,7 @@ def load_arriving_files(
         named = parse_image_listing(pictures)
         parents = mentioned_in(named, warehouse["raw_messages"].read(), key)
         registered = mentioned_in(named, warehouse["raw_images"].read(), ["image_path"])
-        with cached(classify_image_files(pictures.distinct(), parents, registered, key)) as classed:
-            # A picture leaves the waiting table only after it is registered, so a stop in between loses none.
-            register_images(classed, warehouse)
-            waiting.replace(classed.where("status = 'orphan'").select("file_path"))
+        register_images(classify_image_files(pictures.distinct(), parents, registered, key), warehouse, waiting)
 
     messages = message_files.selectExpr("file_path", "file_text", "modified_at", "false as is_image")
     both = messages.unionByName(image_files.selectExpr("file_path", "true as is_image"), allowMissingColumns=True)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.times import DateRange
 from feedmart.operators.joins import join_skewed, mentioned_in
-from feedmart.operators.marts import CALENDAR, FINDING_KEY, latest_detections, with_keys
+from feedmart.operators.marts import CALENDAR, FINDING_KEY, detection_recency, with_keys
 from feedmart.operators.reports import daily_activity, most_detected_first
 from feedmart.operators.requests import keyword_alerts
 from feedmart.operators.staging import stage_messages
-from feedmart.session import cached
+from feedmart.session import scratch_copy
 from feedmart.sources.warehouse import Warehouse
 from feedmart.streaming.runner import append_batches, for_each_batch
 
@@ -32,7 +32,7 @@ def update_channel_activity(raw_messages: DataFrame, warehouse: Warehouse, calen
         totals,
         warehouse.checkpoint(CHANNEL_ACTIVITY),
         lambda days, _: table.upsert(days, ["channel_username", "date_fk"]),
-        output_mode="update",
+        stateful=True,
     )
     return table.read_or_empty(totals.schema)
 
@@ -57,18 +57,24 @@ def update_product_counts(raw_detections: DataFrame, messages: DataFrame, wareho
         classified = batch.where("detected_object_class is not null")
         arrived = join_skewed(classified, staged, ["message_id"], "left").fillna(0, "counted")
         current = mentioned_in(classified, findings.read_or_empty(arrived.schema), FINDING_KEY)
-        with cached(current) as before, cached(latest_detections(arrived.unionByName(before))) as after:
+        with scratch_copy(_superseded(current, arrived), "findings") as latest:
             # The counts go first and note their batch. A replay skips them, and still stores the findings.
             if counts.version().note.get("batch") != batch_name:
-                counts.replace(_moved_counts(counts.read_or_empty(_COUNTS), before, after), note={"batch": batch_name})
-            findings.upsert(after, FINDING_KEY)
+                moves = counts.read_or_empty(_COUNTS).union(latest.select("detected_object_class", "count_change"))
+                totals = moves.groupBy("detected_object_class").agg(F.sum("detection_count").alias("detection_count"))
+                counts.replace(totals, note={"batch": batch_name})
+            findings.upsert(latest.drop("count_change"), FINDING_KEY)
 
     for_each_batch(raw_detections, warehouse.checkpoint(PRODUCT_COUNTS), update)
     rank = F.row_number().over(Window.orderBy(*most_detected_first()))
     return counts.read_or_empty(_COUNTS).where("detection_count > 0").withColumn("product_rank", rank)
 
 
-def _moved_counts(counts: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    withdrawn = before.selectExpr("detected_object_class", "-counted")
-    moves = counts.union(withdrawn).union(after.select("detected_object_class", "counted"))
-    return moves.groupBy("detected_object_class").agg(F.sum("detection_count").alias("detection_count"))
+def _superseded(current: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The newest of the current and the arrived detections per image and class, and how that changes its count."""
+    both = current.withColumn("was_counted", F.col("counted")).unionByName(arrived.withColumn("was_counted", F.lit(0)))
+    values = F.struct(*arrived.drop(*FINDING_KEY).columns)
+    merged = both.groupBy(*FINDING_KEY).agg(
+        F.max_by(values, detection_recency()).alias("newest"), F.sum("was_counted").alias("was_counted")
+    )
+    return merged.selectExpr(*FINDING_KEY, "newest.*", "newest.counted - was_counted as count_change")

@@ -7,8 +7,9 @@ import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedmart.session import no_rows
+from feedmart.session import SHUFFLE_PARTITIONS_SETTING, no_rows, task_count
 from feedmart.sources.hadoop import HadoopPath
 from feedmart.sources.lake import FolderLake
 from feedmart.sources.warehouse import Warehouse
@@ -46,20 +47,33 @@ def _arriving_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
 
 
 def for_each_batch(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], object], output_mode: str = "append"
+    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], object], stateful: bool = False
 ) -> None:
     """Hand `handle` each batch that has arrived since the progress saved at `checkpoint`, then end.
 
     If a run stops during a batch, the next run hands over that batch again under the same name. No other batch has
-    that name, not even after the checkpoint has been started afresh.
+    that name, not even after the checkpoint has been started afresh. A `stateful` stream is an aggregation, and its
+    batches are the groups that changed.
     """
+    spark = stream.sparkSession
 
     def named(batch: DataFrame, number: int) -> None:
-        stream_id = json.loads(HadoopPath(stream.sparkSession, checkpoint).read_text("metadata"))["id"]
+        stream_id = json.loads(HadoopPath(spark, checkpoint).read_text("metadata"))["id"]
         handle(batch, f"{stream_id}/{number}")
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    writer.foreachBatch(named).trigger(availableNow=True).start().awaitTermination()
+    writer = stream.writeStream.foreachBatch(named).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    query = _start_with_state(spark, writer) if stateful else writer.start()
+    query.awaitTermination()
+
+
+def _start_with_state(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A stream keeps for good as many state stores as there are shuffle partitions at the moment it first starts."""
+    before = spark.conf.get(SHUFFLE_PARTITIONS_SETTING)
+    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, task_count(spark))
+    try:
+        return writer.outputMode("update").start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, before)
 
 
 def append_batches(

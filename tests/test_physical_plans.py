@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from feedmart.functions.times import DateRange
 from feedmart.jobs.index import build_index, search_index
 from feedmart.jobs.land import pack_messages
-from feedmart.operators.joins import join_skewed
+from feedmart.operators.joins import join_skewed, mentioned_in
 from feedmart.plans import channels, detection, landing, products, quality, reports, star
 from feedmart.plans.inputs import Inputs
-from feedmart.session import spread
+from feedmart.session import spread, task_count
+from feedmart.sources.files import write_files
 from feedmart.sources.lake import TableLake
 from feedmart.sources.star import StoredMarts
 
@@ -99,6 +100,19 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_it(spark, settings):
     assert len(totals.collect()) == 40_001 and "skew=true" in plan(totals)
 
 
+def test_files_are_written_by_all_tasks_even_after_a_shuffle_by_path(spark, tmp_path):
+    files = spark.range(2_000).selectExpr("string(id) as file_path").distinct().withColumn("file_bytes", F.lit(b""))
+    tasks = write_files(files, str(tmp_path)).select(F.spark_partition_id()).collect()
+    assert len(set(tasks)) == task_count(spark)
+
+
+def test_a_batch_is_sent_to_the_stored_table_only_if_it_is_small(spark, data_root, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    stored = Inputs(spark, str(data_root / "sf0.1"))["raw_messages"]
+    for size, join in [(100, "BroadcastHashJoin"), (100_000, "SortMergeJoin")]:
+        assert join in plan(mentioned_in(spark.range(size).toDF("message_id"), stored, ["message_id"]))
+
+
 def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, data_root):
     tiny, small = (Inputs(spark, str(data_root / scale))["raw_messages"] for scale in ("sf0.001", "sf0.1"))
     assert "Exchange" not in plan(spread(tiny, "message_id"))
