@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WORD = r"[\p{L}\p{N}]+"
+_SPELLED_WORD = r"(?<![\p{L}\p{N}])\p{L}{2,}+(?!\p{N})"
 # An amount followed by the currency. Possessive repeats keep long digit runs from backtracking.
 _PRICE = r"[0-9][0-9,]*+(?:\.[0-9]++)?(?= *+birr)"
 
@@ -15,7 +16,16 @@ def has_content(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The runs of Unicode letters and numbers in the lower-cased text, in order; none for null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
+    return _lower_matches(text, _WORD)
+
+
+def spelled_words(text: Column | str) -> Column:
+    """Those `words` that are two or more letters and nothing else, which leaves out amounts and doses."""
+    return _lower_matches(text, _SPELLED_WORD)
+
+
+def _lower_matches(text: Column | str, regex: str) -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(regex), 0)
 
 
 def quoted_price(lower_text: Column) -> Column:

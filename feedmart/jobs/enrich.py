@@ -13,7 +13,7 @@ from feedmart.operators.detection import MIN_CONFIDENCE
 from feedmart.operators.joins import unseen
 from feedmart.operators.staging import stage_images
 from feedmart.schemas import DETECTION_KEY
-from feedmart.session import materialize, run_together
+from feedmart.session import materialize, run_together, scratch_copy
 from feedmart.sources.lake import Lake
 from feedmart.sources.warehouse import Warehouse
 
@@ -40,9 +40,11 @@ def enrich_images(
     pending = detection.pending_images(stage_images(warehouse["raw_images"].read()), detections.read())
     if skip_empty and audit.exists():
         pending = unseen(pending, audit.read().where("status = 'empty'"), ["image_path"])
-    scored = detection.score_pictures(lake.attach_image_bytes(pending), load_model, min_confidence)
-    # Inference is the costliest work in the warehouse, so its result is stored where no lost executor repeats it.
-    scored = materialize(scored.observe(seen, *tallies("status", _STATUSES)), "scored-images")
+    # Once stored, the pending paths have a known size, and if few, go to the pictures instead of the reverse.
+    with scratch_copy(pending, "pending-images") as wanted:
+        scored = detection.score_pictures(lake.attach_image_bytes(wanted), load_model, min_confidence)
+        # Inference is the costliest work in the warehouse, so its result is stored where no lost executor repeats it.
+        scored = materialize(scored.observe(seen, *tallies("status", _STATUSES)), "scored-images")
     appended, _ = run_together(
         warehouse.spark,
         lambda: detections.append(detection.as_raw_detections(detection.class_findings(scored), run_time)),

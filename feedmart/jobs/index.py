@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedmart.jobs.outcome import Outcome, finished
 from feedmart.operators import search
 from feedmart.operators.reports import SEARCH_LIMIT
+from feedmart.session import task_count
 from feedmart.sources.warehouse import Table
 
 WORD_BUCKET = "word_bucket"
@@ -15,10 +16,11 @@ def _bucket(word: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(word), buckets).cast("int")
 
 
-def build_index(messages: DataFrame, target: Table, buckets: int = 16) -> Outcome:
-    """Replace the index. Words are hashed into `buckets` folders and sorted within files; use more for more text."""
+def build_index(messages: DataFrame, target: Table, buckets: int | None = None) -> Outcome:
+    """Replace the index. Words are hashed into `buckets` folders, whose default number grows with the cluster."""
+    buckets = buckets or 2 * task_count(target.spark)
     postings = search.postings(messages).withColumn(WORD_BUCKET, _bucket(F.col("word"), buckets))
-    draft = target.draft(postings, [WORD_BUCKET], ["word", "message_id"])
+    draft = target.draft(postings, [WORD_BUCKET])
     messages, words = draft.rows.agg(F.count_if("is_first_word"), F.zeroifnull(F.sum("occurrences"))).first()
     draft.commit(note={"buckets": buckets, "messages": messages, "words": words})
     return finished("build_index", draft.rows, postings=draft.row_count, messages=messages, words=words)

@@ -4,7 +4,8 @@ A load compares the lake with what is stored and commits the difference in one s
 stop or otherwise, adds nothing twice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -16,7 +17,7 @@ from feedmart.operators import loading
 from feedmart.operators.edits import message_changes
 from feedmart.operators.joins import unseen
 from feedmart.schemas import MESSAGE_KEY
-from feedmart.session import cached, run_together, scratch_copy
+from feedmart.session import run_together, scratch_copy
 from feedmart.sources.lake import Lake
 from feedmart.sources.warehouse import Table, Warehouse, Written
 
@@ -42,21 +43,23 @@ def load_messages(
     `file_path` it came from. With `strict`, a single bad file fails the load before anything is stored.
     """
     table, seen = warehouse["raw_messages"], Observation()
-    with cached(loading.parse_message_files(files)) as parsed:
-        valid, rejected = _count_files(parsed)
-        if strict and rejected:
-            example = loading.rejected_files(parsed).first()
-            raise ValueError(f"{rejected} files cannot be loaded, such as {example.file_path}: {example.reason}")
-        new = loading.new_messages(parsed, table.read(), run_time, key, order)
-        new = new.observe(seen, F.count_if("timestamp_replaced").alias("timestamps_replaced"))
-        inserted, _ = run_together(
-            warehouse.spark,
-            lambda: table.append(new.select(*loading.RAW_MESSAGE_COLUMNS, "file_path")),
-            lambda: _set_aside(parsed, warehouse),
+    with _parsed_once(files) as (parsed, counts):
+        if strict and counts["rejected"]:
+            bad = loading.rejected_files(parsed).first()
+            raise ValueError(f"{counts['rejected']} files cannot be loaded, such as {bad.file_path}: {bad.reason}")
+        new = (
+            loading.new_messages(parsed, table.read(), run_time, key, order)
+            .observe(seen, F.count_if("timestamp_replaced").alias("timestamps_replaced"))
+            .select(*loading.RAW_MESSAGE_COLUMNS, "file_path")
         )
-    skipped = valid - inserted.row_count
+        inserted, _ = run_together(warehouse.spark, lambda: table.append(new), lambda: _set_aside(parsed, warehouse))
     return finished(
-        "load_messages", inserted.rows, inserted=inserted.row_count, skipped=skipped, rejected=rejected, **seen.get
+        "load_messages",
+        inserted.rows,
+        inserted=inserted.row_count,
+        skipped=counts["valid"] - inserted.row_count,
+        rejected=counts["rejected"],
+        **seen.get,
     )
 
 
@@ -72,14 +75,13 @@ def upsert_messages(
 ) -> Outcome:
     """Add new messages and let edits replace stored payloads. `rows` are the changed messages, with their `action`."""
     table, seen = warehouse["raw_messages"], Observation()
-    with cached(loading.parse_message_files(files)) as parsed:
-        _, rejected = _count_files(parsed)
+    with _parsed_once(files) as (parsed, counts):
         changes = message_changes(parsed, table.read(), run_time, key)
         changes = changes.observe(seen, *tallies("action", ("inserted", "updated")))
         changed, _ = run_together(
             warehouse.spark, lambda: table.upsert(changes, key), lambda: _set_aside(parsed, warehouse)
         )
-    return finished("upsert_messages", changed.rows, rejected=rejected, **seen.get)
+    return finished("upsert_messages", changed.rows, rejected=counts["rejected"], **seen.get)
 
 
 def load_images(listing: DataFrame, warehouse: Warehouse, key: Sequence[str] = MESSAGE_KEY) -> Outcome:
@@ -92,10 +94,10 @@ def load_images(listing: DataFrame, warehouse: Warehouse, key: Sequence[str] = M
     return register_images(loading.classify_image_files(listing.select("file_path"), messages, images, key), warehouse)
 
 
-def register_images(classed: DataFrame, warehouse: Warehouse, waiting: Table | None = None) -> Outcome:
+def register_images(classified: DataFrame, warehouse: Warehouse, waiting: Table | None = None) -> Outcome:
     """Append the classified image files that are to be inserted, and replace `waiting`, if given, by the orphans."""
     seen = Observation()
-    with scratch_copy(classed.observe(seen, *tallies("status", loading.IMAGE_STATUSES)), "image-files") as files:
+    with scratch_copy(classified.observe(seen, *tallies("status", loading.IMAGE_STATUSES)), "image-files") as files:
         inserted = warehouse["raw_images"].append(files.where("status = 'inserted'").select(*loading.RAW_IMAGE_COLUMNS))
         # A picture leaves the waiting table only after it is registered, so a stop in between loses none.
         if waiting:
@@ -103,9 +105,13 @@ def register_images(classed: DataFrame, warehouse: Warehouse, waiting: Table | N
     return finished("load_images", inserted.rows, skipped=sum(seen.get.values()) - inserted.row_count, **seen.get)
 
 
-def _count_files(parsed: DataFrame) -> tuple[int, int]:
-    """The numbers of valid and of rejected files."""
-    return parsed.selectExpr("count(message_id)", "count_if(problem != 'ignored')").first()
+@contextmanager
+def _parsed_once(files: DataFrame) -> Iterator[tuple[DataFrame, Mapping[str, int]]]:
+    """The parsed files, stored so that no lost executor means opening them all again, and their counts."""
+    seen = Observation()
+    counts = (F.expr("count(message_id) as valid"), F.expr("count_if(problem != 'ignored') as rejected"))
+    with scratch_copy(loading.parse_message_files(files).observe(seen, *counts), "parsed-files") as parsed:
+        yield parsed, seen.get
 
 
 def _set_aside(parsed: DataFrame, warehouse: Warehouse) -> None:

@@ -10,7 +10,7 @@ from pyspark.ml.feature import CountVectorizer, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.functions.text import words
+from feedmart.functions.text import spelled_words
 from feedmart.session import materialize
 
 # The model has a weight per topic and word, so the vocabulary bounds its size however much text there is.
@@ -40,7 +40,8 @@ def discover_topics(
     if not vocabulary:
         return texts.selectExpr(*columns)
 
-    documents, has_words = counter.transform(texts), F.size(F.unwrap_udt("features")["values"]) > 0
+    documents = materialize(counter.transform(texts).drop("words"), "topic-vectors")
+    has_words = F.size(F.unwrap_udt("features")["values"]) > 0
     clustering = KMeans(k=topics, distanceMeasure="cosine", solver="row", maxIter=iterations, tol=0.01, seed=seed)
     model = clustering.setPredictionCol("topic").fit(documents.where(has_words))
     names = F.lit(_leading_words(np.array(model.clusterCenters()), vocabulary, leading_words))
@@ -50,7 +51,7 @@ def discover_topics(
 
 
 def _telling_words(messages: DataFrame) -> DataFrame:
-    spelled = F.filter(F.array_distinct(words("message_text")), lambda word: word.rlike(r"\A\p{L}{2,}\z"))
+    spelled = F.array_distinct(spelled_words("message_text"))
     remover = StopWordsRemover(inputCol="spelled", outputCol="words", caseSensitive=True)
     texts = remover.transform(messages.select("message_id", "channel_username", spelled.alias("spelled")))
     return materialize(texts.drop("spelled"), "topic-words")

@@ -93,10 +93,10 @@ def message_load_audit(files: DataFrame, stored: DataFrame, key: Sequence[str] =
     """What a load into `stored` would do with each file: its problem, already_stored, duplicate or inserted."""
     parsed = materialize(parse_message_files(files).drop("raw_json"), "parsed-files")
     winners = unseen(first_per_key(valid_files(parsed), key, FOLDER_ORDER), stored, key)
-    classed = join_skewed(parsed, winners.selectExpr(*key, "file_path as winner"), key, "left")
+    compared = join_skewed(parsed, winners.selectExpr(*key, "file_path as winner"), key, "left")
     inserted = F.expr("file_path <=> winner")
     outcome = F.when(inserted, "inserted").when(F.isnull("winner"), "already_stored").otherwise("duplicate")
-    return classed.select(
+    return compared.select(
         "file_path",
         F.coalesce("problem", outcome).alias("status"),
         "message_id",
@@ -135,8 +135,8 @@ def classify_image_files(
     registered = raw_images.selectExpr("image_path", "true as stored")
     known = parse_image_listing(listing).join(registered, "image_path", "left")
     outcome = F.when(~F.col("has_parent"), "orphan").when(F.col("stored"), "duplicate").otherwise("inserted")
-    classed = images_with_parent(known, raw_messages, key).withColumn("status", F.coalesce("problem", outcome))
-    return classed.select(*listing.columns, *RAW_IMAGE_COLUMNS, "status")
+    classified = images_with_parent(known, raw_messages, key).withColumn("status", F.coalesce("problem", outcome))
+    return classified.select(*listing.columns, *RAW_IMAGE_COLUMNS, "status")
 
 
 def image_load_audit(classed: DataFrame) -> DataFrame:

@@ -71,15 +71,6 @@ def _copy(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached for the actions inside the block. Lost blocks are recomputed from their lineage."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame. The limit lets the optimizer see that it is, and drop the joins and unions it is in."""
     return spark.createDataFrame([], schema).limit(0)

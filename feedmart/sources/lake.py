@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmart.functions import paths
 from feedmart.functions.times import DateRange, instant, parse_folder_date, year_month
-from feedmart.session import scratch_folder
+from feedmart.session import scratch_folder, spread
 from feedmart.sources.files import list_files, read_files
 from feedmart.sources.hadoop import HadoopPath
 
@@ -101,7 +101,7 @@ class TableLake:
     def attach_image_bytes(self, images: DataFrame) -> DataFrame:
         """An outer join would always move the bytes. An inner join can send a small `images` to them instead."""
         wanted = images.withColumn("file_path", paths.image_file_path(F.col("image_path")))
-        found = wanted.join(self.images.select("file_path", "file_bytes"), "file_path")
+        found = wanted.join(spread(self.images, "file_path").select("file_path", "file_bytes"), "file_path")
         missing = wanted.join(self.images.select("file_path"), "file_path", "left_anti")
         return found.unionByName(missing, allowMissingColumns=True).drop("file_path")
 
