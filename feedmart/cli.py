@@ -15,8 +15,9 @@ from feedmart.detectors.neural import OnnxDetector
 from feedmart.detectors.tiles import colour_tile_model
 from feedmart.functions.payloads import to_document
 from feedmart.functions.times import DateRange
-from feedmart.jobs import build, deliver, enrich, land, load, refresh
+from feedmart.jobs import build, deliver, enrich, land, load, merge, refresh
 from feedmart.jobs.outcome import Outcome
+from feedmart.jobs.refresh import RefreshOptions
 from feedmart.operators import reports
 from feedmart.session import build_session
 from feedmart.sources.lake import FolderLake
@@ -37,13 +38,12 @@ class Commands:
 
     def daily(self) -> list[Outcome]:
         """Land the feed, load the lake, detect objects and rebuild the marts."""
-        options = (self.args.run_time, self.key, self.args.landed_since)
-        return refresh.daily_run(*self._feed(), self.lake, self.warehouse, self._model(), *options)
+        run_time = self.args.run_time
+        return refresh.daily_run(*self._feed(), self.lake, self.warehouse, self._model(), run_time, self._options())
 
     def refresh(self) -> list[Outcome]:
         """Load the lake, detect objects and rebuild the marts."""
-        options = (self.args.run_time, self.key, self.args.landed_since)
-        return refresh.refresh_warehouse(self.lake, self.warehouse, self._model(), *options)
+        return refresh.refresh_warehouse(self.lake, self.warehouse, self._model(), self.args.run_time, self._options())
 
     def land(self) -> list[Outcome]:
         """Write the feed's documents, photos and run summaries to the lake."""
@@ -62,8 +62,13 @@ class Commands:
         return [enrich.enrich_images(self.lake, self.warehouse, self._model(), run_time, skip_empty=skip_empty)]
 
     def build(self) -> list[Outcome]:
-        """Rebuild the four marts."""
-        return [build.build_star_schema(self.warehouse, self.args.run_time, widen_calendar=True, key=self.key)]
+        """Bring the four marts up to date."""
+        build_marts = merge.update_star_schema if self.args.incremental else build.build_star_schema
+        return [build_marts(self.warehouse, self.args.run_time, build.StarSettings(self.key, widen_calendar=True))]
+
+    def compact(self) -> list[Outcome]:
+        """Rewrite a table that has had many appends or merges."""
+        return [Outcome("compact", {"rows": self.warehouse[self.args.table].compact().row_count})]
 
     def pack(self) -> list[Outcome]:
         """Copy the message files into a table of a few large files."""
@@ -98,6 +103,9 @@ class Commands:
     def _feed(self) -> tuple[DataFrame, DataFrame]:
         return self._read(self.args.feed, schemas.FEED_POSTS), self._read(self.args.channels, schemas.TRACKED_CHANNELS)
 
+    def _options(self) -> RefreshOptions:
+        return RefreshOptions(self.key, self.args.landed_since, self.args.skip_empty, self.args.incremental)
+
     def _dates(self) -> DateRange | None:
         return DateRange(*self.args.dates) if self.args.dates else None
 
@@ -128,6 +136,8 @@ def _parser() -> argparse.ArgumentParser:
     feed = _option("--feed", required=True, help="Parquet table of fetched posts")
     channels = _option("--channels", required=True, help="Parquet table of the channel names to land")
     since = _option("--landed-since", type=datetime.fromisoformat, help="open no message file older than this")
+    skip_empty = _option("--skip-empty", action="store_true", help="skip images that showed nothing before")
+    incremental = _option("--incremental", action="store_true", help="merge into the marts instead of rebuilding")
     dates = _option("--dates", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
     model = argparse.ArgumentParser(add_help=False)
     models = model.add_mutually_exclusive_group(required=True)
@@ -135,12 +145,13 @@ def _parser() -> argparse.ArgumentParser:
     models.add_argument("--colour-model", metavar="TABLE", help="Parquet table of classes and their colours")
 
     options = {
-        Commands.daily: [feed, channels, model, since],
-        Commands.refresh: [model, since],
+        Commands.daily: [feed, channels, model, since, skip_empty, incremental],
+        Commands.refresh: [model, since, skip_empty, incremental],
         Commands.land: [feed, channels],
         Commands.load: [dates, since, _option("--take-edits", action="store_true", help="replace edited messages")],
-        Commands.detect: [model, _option("--skip-empty", action="store_true", help="skip images that showed nothing")],
-        Commands.build: [],
+        Commands.detect: [model, skip_empty],
+        Commands.build: [incremental],
+        Commands.compact: [_option("table")],
         Commands.pack: [],
         Commands.check: [],
         Commands.publish: [_option("location", help="a folder or a jdbc: address")],

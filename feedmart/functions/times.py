@@ -26,7 +26,7 @@ class DateRange:
             raise ValueError(f"the range starts on {self.first}, after its end on {self.last}")
 
     def holds(self, day: Column) -> Column:
-        return day.between(self.first, self.last)
+        return day.between(day_literal(self.first), day_literal(self.last))
 
     def holds_instant(self, timestamp: Column) -> Column:
         """Whether an instant's UTC day is in the range, as comparisons that a Parquet scan can use to skip data."""
@@ -39,9 +39,15 @@ class DateRange:
         return DateRange(min(ends), max(ends))
 
 
+def day_literal(day: date) -> Column:
+    """A date literal. It goes through text, since `lit` fails on the early years that a bad payload can name."""
+    return F.expr(f"date'{day.isoformat()}'")
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal. A moment without a zone is taken as UTC."""
-    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
+    zoned = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+    return F.expr(f"timestamp_ltz'{zoned.isoformat()}'")
 
 
 def utc_date(timestamp: Column | str) -> Column:

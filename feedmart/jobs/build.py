@@ -1,20 +1,61 @@
-"""Building the stored star schema from the raw tables, whole or from what was added since the last build."""
+"""Building the stored star schema from the raw tables."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedmart.functions.times import DateRange
-from feedmart.jobs.outcome import Outcome, finished, tallies
+from feedmart.jobs.outcome import Outcome, finished
 from feedmart.operators import marts
-from feedmart.operators.joins import join_skewed
-from feedmart.operators.marts import CALENDAR
 from feedmart.operators.staging import stage_images, stage_messages
-from feedmart.schemas import MESSAGE_KEY
+from feedmart.schemas import MESSAGE_KEY, RAW_TABLES
 from feedmart.session import run_together
-from feedmart.sources.star import FACT_MONTH, draft_mart, with_fact_month
-from feedmart.sources.warehouse import Table, Version, Warehouse, Written
+from feedmart.sources.star import draft_mart
+from feedmart.sources.warehouse import Note, Version, Warehouse, Written
+
+
+@dataclass(frozen=True)
+class StarSettings:
+    """What identifies a message, and which days have a key: those of `calendar`, or all if it is to be widened."""
+
+    key: Sequence[str] = MESSAGE_KEY
+    calendar: DateRange = marts.CALENDAR
+    widen_calendar: bool = False
+
+    def message_facts(self, raw_messages: DataFrame, raw_images: DataFrame, run_time: datetime) -> DataFrame:
+        days = DateRange(date.min, date.max) if self.widen_calendar else self.calendar
+        messages = marts.with_keys(stage_messages(raw_messages), days)
+        return marts.fct_messages(messages, stage_images(raw_images), run_time, self.key)
+
+    def detection_facts(self, latest: DataFrame, images: DataFrame, facts: DataFrame, run_time: datetime) -> DataFrame:
+        if "channel_username" in self.key:
+            latest = marts.with_image_channel(latest, images)
+        return marts.attach_message_keys(latest, facts, run_time)
+
+    def label(self) -> str:
+        days = f"{self.calendar.first} to {self.calendar.last}{' widened' if self.widen_calendar else ''}"
+        return f"by {', '.join(self.key)}; {days}"
+
+
+@dataclass(frozen=True)
+class RawTables:
+    """The raw tables at one moment. Facts note these versions, so that a later merge knows what is new."""
+
+    warehouse: Warehouse
+    versions: Mapping[str, Version]
+
+    @classmethod
+    def current(cls, warehouse: Warehouse) -> "RawTables":
+        return cls(warehouse, {name: warehouse[name].version() for name in RAW_TABLES})
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.warehouse[name].read(self.versions[name])
+
+    def note(self, settings: StarSettings) -> Note:
+        return {"settings": settings.label(), **{name: version.number for name, version in self.versions.items()}}
 
 
 def publish_staging_views(warehouse: Warehouse) -> None:
@@ -23,31 +64,20 @@ def publish_staging_views(warehouse: Warehouse) -> None:
     stage_images(warehouse["raw_images"].read()).createOrReplaceTempView("stg_images")
 
 
-def build_star_schema(
-    warehouse: Warehouse,
-    run_time: datetime,
-    calendar: DateRange = CALENDAR,
-    widen_calendar: bool = False,
-    key: Sequence[str] = MESSAGE_KEY,
-) -> Outcome:
+def build_star_schema(warehouse: Warehouse, run_time: datetime, settings: StarSettings = StarSettings()) -> Outcome:
     """Replace the four marts. All are written before any is committed, so a failed build changes none of them.
 
     Payloads are parsed once, for the message facts. The other marts need only the key columns of those facts.
     """
-    spark = warehouse.spark
-    if widen_calendar:
-        calendar = marts.calendar_covering(stage_messages(warehouse["raw_messages"].read()), calendar)
-    messages, dates, _ = run_together(
-        spark,
-        lambda: _draft_message_facts(warehouse, run_time, calendar, key),
-        lambda: draft_mart(warehouse["dim_dates"], marts.dim_dates(spark, calendar)),
-        lambda: publish_staging_views(warehouse),
-    )
+    raw = RawTables.current(warehouse)
+    messages = _draft_message_facts(raw, run_time, settings)
     facts = messages.rows
-    channels, detections = run_together(
-        spark,
-        lambda: _draft_channels(warehouse, facts),
-        lambda: _draft_detection_facts(warehouse, facts, run_time, key),
+    channels, dates, detections, _ = run_together(
+        warehouse.spark,
+        lambda: draft_channels(raw, facts),
+        lambda: _draft_dates(warehouse, facts, settings),
+        lambda: _draft_detection_facts(raw, facts, run_time, settings),
+        lambda: publish_staging_views(warehouse),
     )
     drafts = dict(zip(marts.MARTS, (channels, dates, messages, detections)))
     for draft in drafts.values():
@@ -55,81 +85,35 @@ def build_star_schema(
     return finished("build_star_schema", **{name: draft.row_count for name, draft in drafts.items()})
 
 
-def build_message_facts(
-    warehouse: Warehouse, run_time: datetime, calendar: DateRange = CALENDAR, key: Sequence[str] = MESSAGE_KEY
-) -> Outcome:
+def build_message_facts(warehouse: Warehouse, run_time: datetime, settings: StarSettings = StarSettings()) -> Outcome:
     """Replace only the message facts and the channel dimension."""
-    messages = _draft_message_facts(warehouse, run_time, calendar, key)
-    channels = _draft_channels(warehouse, messages.rows)
-    channels.commit()
+    raw = RawTables.current(warehouse)
+    messages = _draft_message_facts(raw, run_time, settings)
+    channels = draft_channels(raw, messages.rows).commit()
     messages.commit()
     return finished("build_message_facts", dim_channels=channels.row_count, fct_messages=messages.row_count)
 
 
-def merge_message_facts(
-    warehouse: Warehouse, run_time: datetime, calendar: DateRange = CALENDAR, key: Sequence[str] = MESSAGE_KEY
-) -> Outcome:
-    """Bring the message facts and channels up to date with the rows appended to the raw tables since they were built.
-
-    The facts record which raw versions they reflect, in the same commit as the merged rows, so no image is counted
-    twice however often this is stopped or repeated. `rows` are the changed facts, with `change_type` and
-    `images_before`.
-    """
-    facts, channels = warehouse["fct_messages"], warehouse["dim_channels"]
-    stored, built_from, versions = facts.read(), facts.version().note, _source_versions(warehouse)
-    new_messages, new_images = (_added(warehouse[name], built_from[name], versions[name]) for name in versions)
-
-    # A new message may already have images, registered while its id was unknown.
-    images = stage_images(warehouse["raw_images"].read(versions["raw_images"]))
-    images = join_skewed(images, new_messages.select(*key), key, "left_semi")
-    inserted = marts.fct_messages(marts.with_keys(stage_messages(new_messages), calendar), images, run_time, key)
-    updated = marts.add_images(stored, stage_images(new_images), run_time, key)
-    seen = Observation()
-    changes = (
-        with_fact_month(inserted)
-        .unionByName(updated, allowMissingColumns=True)
-        .selectExpr("*", "if(images_before is null, 'inserted', 'updated') as change_type")
-        .observe(seen, *tallies("change_type", ("inserted", "updated")))
-    )
-
-    # Channels go first, so that no committed fact ever lacks its channel.
-    strangers = join_skewed(new_messages, channels.read(), ["channel_username"], "left_anti")
-    channels.append(marts.dim_channels(stage_messages(strangers)))
-    merged = facts.upsert(changes, marts.fact_key(key), _as_note(versions))
-    return finished("merge_message_facts", merged.rows.drop(FACT_MONTH), **seen.get)
-
-
-def _source_versions(warehouse: Warehouse) -> dict[str, Version]:
-    return {name: warehouse[name].version() for name in ("raw_messages", "raw_images")}
-
-
-def _as_note(versions: Mapping[str, Version]) -> dict[str, int]:
-    return {name: version.number for name, version in versions.items()}
-
-
-def _added(table: Table, since: int, until: Version) -> DataFrame:
-    rows = table.appended_between(table.version(since), until)
-    if rows is None:
-        raise ValueError(f"{table.path} has changed other than by appends since the facts were built; rebuild them")
-    return rows
+def draft_channels(raw: RawTables, facts: DataFrame) -> Written:
+    """Write the dimension of the channels that have a fact. No payload is read for it."""
+    used = facts.selectExpr("channel_fk as channel_sk").distinct()
+    channels = marts.dim_channels(raw["raw_messages"]).join(used, "channel_sk", "left_semi")
+    return draft_mart(raw.warehouse["dim_channels"], channels)
 
 
-def _draft_message_facts(warehouse: Warehouse, run_time: datetime, calendar: DateRange, key: Sequence[str]) -> Written:
-    versions = _source_versions(warehouse)
-    raw_messages, raw_images = (warehouse[name].read(version) for name, version in versions.items())
-    messages = marts.with_keys(stage_messages(raw_messages), calendar)
-    facts = marts.fct_messages(messages, stage_images(raw_images), run_time, key)
-    return draft_mart(warehouse["fct_messages"], facts, _as_note(versions))
+def _draft_dates(warehouse: Warehouse, facts: DataFrame, settings: StarSettings) -> Written:
+    calendar = settings.calendar
+    if settings.widen_calendar:
+        calendar = calendar.covering(*facts.agg(F.min("date_fk"), F.max("date_fk")).first())
+    return draft_mart(warehouse["dim_dates"], marts.dim_dates(warehouse.spark, calendar))
 
 
-def _draft_channels(warehouse: Warehouse, facts: DataFrame) -> Written:
-    used = facts.selectExpr("channel_fk as channel_sk").distinct()
-    channels = marts.dim_channels(warehouse["raw_messages"].read()).join(used, "channel_sk", "left_semi")
-    return draft_mart(warehouse["dim_channels"], channels)
+def _draft_message_facts(raw: RawTables, run_time: datetime, settings: StarSettings) -> Written:
+    facts = settings.message_facts(raw["raw_messages"], raw["raw_images"], run_time)
+    return draft_mart(raw.warehouse["fct_messages"], facts, raw.note(settings))
 
 
-def _draft_detection_facts(warehouse: Warehouse, facts: DataFrame, run_time: datetime, key: Sequence[str]) -> Written:
-    latest = marts.latest_detections(warehouse["raw_detections"].read())
-    if "channel_username" in key:
-        latest = marts.with_image_channel(latest, warehouse["raw_images"].read())
-    return draft_mart(warehouse["fct_image_detections"], marts.attach_message_keys(latest, facts, run_time))
+def _draft_detection_facts(raw: RawTables, facts: DataFrame, run_time: datetime, settings: StarSettings) -> Written:
+    latest = marts.latest_detections(raw["raw_detections"])
+    detections = settings.detection_facts(latest, raw["raw_images"], facts, run_time)
+    return draft_mart(raw.warehouse["fct_image_detections"], detections, raw.note(settings))

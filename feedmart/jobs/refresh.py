@@ -1,42 +1,57 @@
 """The whole data flow as one job for a scheduler to call.
 
-No stage keeps progress of its own: each works out what is left to do from the stored tables. A run that stopped
-anywhere is finished by starting it again with the same arguments.
+No stage keeps progress apart from its result: each works out what is left to do from the stored tables. A run that
+stopped anywhere is finished by starting it again with the same arguments.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from feedmart.detectors.inference import Detector
-from feedmart.jobs.build import build_star_schema
+from feedmart.jobs.build import StarSettings, build_star_schema
 from feedmart.jobs.enrich import enrich_images
 from feedmart.jobs.land import land_feed
 from feedmart.jobs.load import load_images, load_messages
+from feedmart.jobs.merge import update_star_schema
 from feedmart.jobs.outcome import Outcome
 from feedmart.schemas import MESSAGE_KEY
 from feedmart.sources.lake import FolderLake, Lake
 from feedmart.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class RefreshOptions:
+    """The message key, and three ways to make a refresh cost what has arrived instead of what is stored.
+
+    With the start of the last successful run as `landed_since`, no older message file is opened again. `skip_empty`
+    does not score again the images that showed nothing. `incremental` merges into the marts instead of rebuilding.
+    """
+
+    key: Sequence[str] = MESSAGE_KEY
+    landed_since: datetime | None = None
+    skip_empty: bool = False
+    incremental: bool = False
+
+
 def refresh_stages(
     lake: Lake,
     warehouse: Warehouse,
     load_model: Callable[[], Detector],
     run_time: datetime,
-    key: Sequence[str] = MESSAGE_KEY,
-    landed_since: datetime | None = None,
+    options: RefreshOptions = RefreshOptions(),
 ) -> Iterator[Outcome]:
     """Run the stages of a refresh one at a time, as the caller asks for their outcomes.
 
     Detection comes before the marts, so a photo is registered, scored and counted in the run that it arrives in.
-    Given the start of the last successful run as `landed_since`, no message file from before it is opened again.
     """
-    yield load_messages(lake.message_files(landed_since=landed_since), warehouse, run_time, key)
-    yield load_images(lake.image_listing(), warehouse, key)
-    yield enrich_images(lake, warehouse, load_model, run_time)
-    yield build_star_schema(warehouse, run_time, widen_calendar=True, key=key)
+    yield load_messages(lake.message_files(landed_since=options.landed_since), warehouse, run_time, options.key)
+    yield load_images(lake.image_listing(), warehouse, options.key)
+    yield enrich_images(lake, warehouse, load_model, run_time, skip_empty=options.skip_empty)
+    build = update_star_schema if options.incremental else build_star_schema
+    yield build(warehouse, run_time, StarSettings(options.key, widen_calendar=True))
 
 
 def refresh_warehouse(
@@ -44,11 +59,10 @@ def refresh_warehouse(
     warehouse: Warehouse,
     load_model: Callable[[], Detector],
     run_time: datetime,
-    key: Sequence[str] = MESSAGE_KEY,
-    landed_since: datetime | None = None,
+    options: RefreshOptions = RefreshOptions(),
 ) -> list[Outcome]:
     """Take the lake to the marts and return each stage's outcome. A stage that fails raises, and no later one runs."""
-    return list(refresh_stages(lake, warehouse, load_model, run_time, key, landed_since))
+    return list(refresh_stages(lake, warehouse, load_model, run_time, options))
 
 
 def daily_run(
@@ -58,9 +72,7 @@ def daily_run(
     warehouse: Warehouse,
     load_model: Callable[[], Detector],
     run_time: datetime,
-    key: Sequence[str] = MESSAGE_KEY,
-    landed_since: datetime | None = None,
+    options: RefreshOptions = RefreshOptions(),
 ) -> list[Outcome]:
     """Land the feed, then refresh the warehouse from the lake. Both are created if they are missing."""
-    landed = land_feed(feed, channels, lake)
-    return [landed, *refresh_stages(lake, warehouse, load_model, run_time, key, landed_since)]
+    return [land_feed(feed, channels, lake), *refresh_stages(lake, warehouse, load_model, run_time, options)]

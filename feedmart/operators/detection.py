@@ -15,6 +15,7 @@ from feedmart.operators.ranking import first_per_key
 from feedmart.schemas import DETECTION_KEY
 from feedmart.session import spread
 
+# The default threshold keeps nearly every box, so that reports can choose a stricter one later.
 MIN_CONFIDENCE = 0.01
 
 

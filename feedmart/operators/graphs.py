@@ -14,7 +14,7 @@ from feedmart.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_STEPS_PER_WRITE = 5
+_STEPS_PER_WRITE = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -16,9 +16,11 @@ from feedmart.operators.joins import join_skewed
 from feedmart.operators.ranking import first_per_key
 from feedmart.schemas import MESSAGE_KEY
 
+# The days that the date dimension covers unless it is widened.
 CALENDAR = DateRange(date(2021, 10, 1), date(2025, 12, 31))
 MARTS = ("dim_channels", "dim_dates", "fct_messages", "fct_image_detections")
 FINDING_KEY = ("image_path", "detected_object_class")
+# Full month and day names are padded to the length of the longest.
 _PADDED_NAME_LENGTH = 9
 
 
@@ -32,7 +34,8 @@ def dim_dates(spark: SparkSession, calendar: DateRange = CALENDAR) -> DataFrame:
     """One row per day. Sunday is weekday 0, weeks are ISO weeks, and full names are padded with spaces."""
     offsets = spark.range((calendar.last - calendar.first).days + 1, numPartitions=1)
     day = F.col("date_pk")
-    return offsets.select(F.date_add(F.lit(calendar.first), F.col("id").cast("int")).alias("date_pk")).select(
+    days = offsets.select(F.date_add(times.day_literal(calendar.first), F.col("id").cast("int")).alias("date_pk"))
+    return days.select(
         day,
         F.date_format(day, "yyyyMMdd").cast("int").alias("date_id"),
         day.alias("full_date"),
@@ -96,18 +99,22 @@ def fct_messages(
     )
 
 
-def add_images(
-    message_facts: DataFrame, new_images: DataFrame, run_time: datetime, key: Sequence[str] = MESSAGE_KEY
-) -> DataFrame:
-    """The facts that gain some of the new images, with their count raised and the earlier one as `images_before`."""
-    keyed = new_images.withColumn("channel_fk", channel_key(F.col("channel_username"))).dropna(subset=list(key))
-    gains = image_counts(keyed, fact_key(key)).withColumnRenamed("num_images_attached", "gained")
-    raised = {
-        "images_before": F.col("num_images_attached"),
-        "num_images_attached": F.col("num_images_attached") + F.col("gained"),
-        "loaded_at": times.instant(run_time),
-    }
-    return message_facts.join(gains, fact_key(key)).withColumns(raised).drop("gained")
+def fact_key(key: Sequence[str]) -> list[str]:
+    """A message key in the columns of the facts."""
+    return ["channel_fk" if name == "channel_username" else name for name in key]
+
+
+def as_fact_keys(keys: DataFrame) -> DataFrame:
+    """Rows of message keys as the keys of their facts."""
+    values = (channel_key(F.col(name)) if name == "channel_username" else name for name in keys.columns)
+    return keys.select(*values).toDF(*fact_key(keys.columns))
+
+
+def fact_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Some messages' new facts with `images_before`, and whether each is inserted, updated or, having none, deleted."""
+    change = F.when(F.isnull("images_before"), "inserted").when(F.isnull("loaded_at"), "deleted").otherwise("updated")
+    earlier = before.selectExpr(*key, "num_images_attached as images_before")
+    return after.join(earlier, list(key), "full").withColumn("change_type", change)
 
 
 def detection_recency() -> Column:
@@ -121,11 +128,6 @@ def latest_detections(raw_detections: DataFrame) -> DataFrame:
     return first_per_key(raw_detections, FINDING_KEY, [detection_recency().desc()])
 
 
-def fact_key(key: Sequence[str]) -> list[str]:
-    """A message key in the columns of the facts."""
-    return ["channel_fk" if name == "channel_username" else name for name in key]
-
-
 def message_link(detections: DataFrame) -> list[str]:
     """The columns that lead from a detection to its message: the id, and the channel where detections have one."""
     return [name for name in ("channel_fk", "message_id") if name in detections.columns]

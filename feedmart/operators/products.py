@@ -77,7 +77,7 @@ def product_pairs(detections: DataFrame, messages: DataFrame) -> DataFrame:
         .agg(F.sum("images").alias("images"))
     )
     all_images = sets.agg(F.sum("images")).scalar()
-    lift = F.col("images") / F.col("images_a") * all_images / F.col("images_b")
+    lift = F.col("images").cast("double") * all_images / (F.col("images_a").cast("double") * F.col("images_b"))
     return (
         pairs.join(singles, "class_a")
         .join(singles.toDF("class_b", "images_b"), "class_b")

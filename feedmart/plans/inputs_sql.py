@@ -54,18 +54,23 @@ def calendar(first: str = "DATE '2021-10-01'", last: str = "DATE '2025-12-31'")
 
 MESSAGES = f"messages AS ({keyed('raw_messages')})"
 
-LATEST_DETECTIONS = """
-    SELECT * FROM raw_detections
+
+def latest_detections(source: str = "raw_detections") -> str:
+    return f"""
+    SELECT * FROM {source}
     QUALIFY 1 = row_number() OVER (
         PARTITION BY image_path, detected_object_class
         ORDER BY detection_timestamp DESC NULLS FIRST, confidence_score DESC NULLS LAST, message_id)"""
 
-DETECTION_FACTS = f"""{MESSAGES},
-fct_image_detections AS (
+
+def detection_facts(source: str = "raw_detections") -> str:
+    return f"""
     SELECT message_id, channel_fk, date_fk, image_path, detected_object_class, confidence_score, detection_timestamp,
            {RUN_TIME} AS loaded_at
-    FROM ({LATEST_DETECTIONS}) JOIN messages USING (message_id)
-)"""
+    FROM ({latest_detections(source)}) JOIN messages USING (message_id)"""
+
+
+DETECTION_FACTS = f"{MESSAGES}, fct_image_detections AS ({detection_facts()})"
 
 STAR = f"""{DETECTION_FACTS},
 dim_channels AS (

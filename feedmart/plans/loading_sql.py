@@ -34,13 +34,15 @@ WHERE {folder_date("date_dir")} BETWEEN DATE '2025-10-01' AND DATE '2025-12-31'
 QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY date_dir, channel_username, file_name) = 1
 """
 
-UPSERT_EDITED_MESSAGES = f"""
-WITH {MESSAGE_FILES},
+LATEST_FILES = f"""{MESSAGE_FILES},
 winners AS (
     SELECT v.* FROM valid v LEFT JOIN raw_messages r ON r.message_id = v.message_id
     WHERE r.message_id IS NULL OR r.channel_username = v.channel_username
     QUALIFY row_number() OVER (PARTITION BY v.message_id ORDER BY modified_at DESC, file_path DESC) = 1
-)
+)"""
+
+UPSERT_EDITED_MESSAGES = f"""
+WITH {LATEST_FILES}
 SELECT coalesce(s.message_id, w.message_id) AS message_id,
        CASE WHEN s.message_id IS NULL THEN 'inserted'
             WHEN w.message_id IS NULL THEN 'unchanged'

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.functions.times import DateRange
-from feedmart.jobs import build, deliver, load
+from feedmart.jobs import build, deliver, enrich, load, merge
 from feedmart.operators import marts, staging
 from feedmart.plans.inputs import RUN_TIME, Inputs
 from feedmart.schemas import CHANNEL_MESSAGE_KEY, RAW_TABLES
@@ -56,7 +56,7 @@ def build_star_with_channel_key(spark: SparkSession, data_dir: str, run_time: da
     warehouse = data.warehouse(*RAW_TABLES)
     load.load_messages(data["message_files"], warehouse, run_time, CHANNEL_MESSAGE_KEY)
     load.load_images(data["image_files"], warehouse, CHANNEL_MESSAGE_KEY)
-    build.build_star_schema(warehouse, run_time, key=CHANNEL_MESSAGE_KEY)
+    build.build_star_schema(warehouse, run_time, build.StarSettings(CHANNEL_MESSAGE_KEY))
     return marts.control_totals(StoredMarts(warehouse).read_all())
 
 
@@ -67,10 +67,30 @@ def update_facts_incrementally(spark: SparkSession, data_dir: str, run_time: dat
     build.build_message_facts(warehouse, run_time)
     load.load_messages(data["message_files"], warehouse, run_time)
     load.load_images(data["image_files"], warehouse)
-    changes = build.merge_message_facts(warehouse, run_time).rows
+    changes = merge.merge_message_facts(warehouse, run_time).rows
     return changes.select("message_id", "change_type", "channel_fk", "date_fk", "images_before", "num_images_attached")
 
 
+def merge_edits_into_facts(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Every message fact's text and views after the lake's edits and new messages are merged in without a rebuild."""
+    data = Inputs(spark, data_dir)
+    warehouse = data.warehouse("raw_messages", "raw_images")
+    build.build_message_facts(warehouse, run_time)
+    load.upsert_messages(data["message_files"], warehouse, run_time)
+    merge.merge_message_facts(warehouse, run_time)
+    facts = StoredMarts(warehouse).read("fct_messages")
+    return facts.select("message_id", "channel_fk", "date_fk", "message_text", "message_views", "num_images_attached")
+
+
+def merge_detections_into_facts(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The detection facts after an outside detector's boxes are stored and merged in without a rebuild."""
+    data = Inputs(spark, data_dir)
+    warehouse = data.built_warehouse(run_time)
+    enrich.store_boxes(data["detector_boxes"], data["object_classes"], warehouse, run_time)
+    merge.update_star_schema(warehouse, run_time)
+    return StoredMarts(warehouse).detections()
+
+
 def conform_mart_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the marts as their declared record types, and count the records by which required fields they lack."""
     warehouse = Inputs(spark, data_dir).built_warehouse()

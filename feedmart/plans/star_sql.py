@@ -1,16 +1,19 @@
 """DuckDB cross-checks of staging and the marts."""
 
+from feedmart.plans.detection_sql import STORE_DETECTOR_BOXES
 from feedmart.plans.inputs_sql import (
     CHANNEL_KEY,
-    LATEST_DETECTIONS,
     MESSAGES,
     STAR,
     calendar,
+    detection_facts,
     keyed,
+    latest_detections,
     loaded_images,
     loaded_messages,
     staged,
 )
+from feedmart.plans.loading_sql import LATEST_FILES, UPSERT_EDITED_MESSAGES
 
 _OVERVIEW = f"""{STAR},
 overview AS (
@@ -51,7 +54,7 @@ WITH {loaded_messages(CHANNEL_KEY)}, {loaded_images("loaded_messages", CHANNEL_K
 attached AS (SELECT {CHANNEL_KEY}, count(*) AS n FROM loaded_images GROUP BY ALL),
 found AS (
     SELECT coalesce(md5(channel_username), '-1') AS channel_fk, d.message_id, count(*) AS n
-    FROM ({LATEST_DETECTIONS}) d JOIN loaded_images USING (image_path) GROUP BY ALL
+    FROM ({latest_detections()}) d JOIN loaded_images USING (image_path) GROUP BY ALL
 )
 SELECT channel_username, strftime(date_fk, '%Y-%m') AS year_month, count(*) AS messages,
        sum(message_views)::BIGINT AS total_views, coalesce(sum(attached.n), 0)::BIGINT AS images,
@@ -73,6 +76,23 @@ SELECT message_id, CASE WHEN is_new THEN 'inserted' ELSE 'updated' END AS change
 FROM counted WHERE is_new OR num_images_attached > earlier
 """
 
+MERGE_EDITS_INTO_FACTS = f"""
+WITH {LATEST_FILES},
+taken AS (SELECT message_id FROM ({UPSERT_EDITED_MESSAGES}) WHERE action <> 'unchanged'),
+merged AS (
+    SELECT * FROM raw_messages ANTI JOIN taken USING (message_id)
+    UNION ALL
+    SELECT w.message_id, w.channel_username,
+           CASE WHEN r.message_id IS NULL THEN w.message_timestamp ELSE r.message_timestamp END, w.raw_json
+    FROM winners w SEMI JOIN taken USING (message_id) LEFT JOIN raw_messages r ON r.message_id = w.message_id
+)
+SELECT message_id, channel_fk, date_fk, message_text, message_views,
+       (SELECT count(*) FROM raw_images i WHERE i.message_id = m.message_id) AS num_images_attached
+FROM ({keyed("merged")}) m
+"""
+
+MERGE_DETECTIONS_INTO_FACTS = f"WITH {MESSAGES}, stored AS ({STORE_DETECTOR_BOXES}) {detection_facts('stored')}"
+
 
 def _missing(entity: str, table: str, required: str) -> str:
     names = ", ".join(f"CASE WHEN {name} IS NULL THEN '{name}' END" for name in sorted(required.split()))

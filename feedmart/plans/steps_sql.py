@@ -1,7 +1,6 @@
 """DuckDB cross-checks of the single steps."""
 
-from feedmart.plans import inputs_sql
-from feedmart.plans.inputs_sql import MESSAGE_FILES, PICTURE_FILES, STAR, fields
+from feedmart.plans.inputs_sql import MESSAGE_FILES, PICTURE_FILES, STAR, fields, latest_detections
 from feedmart.plans.landing_sql import POSTS
 
 SELECT_CHANNELS = f"WITH {POSTS} SELECT DISTINCT channel, channel_id, id, posted_at, scraped_at FROM tracked"
@@ -27,7 +26,7 @@ STAGE_IMAGES = "SELECT message_id, image_path, channel_username, image_date FROM
 
 IMAGE_COUNTS = "SELECT message_id, count(image_path) AS num_images_attached FROM raw_images GROUP BY message_id"
 
-LATEST_DETECTIONS = inputs_sql.LATEST_DETECTIONS
+LATEST_DETECTIONS = latest_detections()
 
 LABEL_DETECTIONS = """
 SELECT DISTINCT b.*, class_name AS detected_object_class FROM detector_boxes b LEFT JOIN object_classes USING (class_id)

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedmart.operators.joins import unseen
 from feedmart.operators.ranking import first_per_key
 from feedmart.schemas import RAW_TABLES
 from feedmart.session import no_rows, scratch_folder
@@ -26,6 +25,7 @@ from feedmart.sources.hadoop import HadoopPath
 
 # Readers merge this many folders of upserted rows at most; the next upsert first folds them into one.
 MAX_UPSERT_FOLDERS = 8
+DELETED = "_deleted"
 
 Note = Mapping[str, Any]
 
@@ -92,16 +92,20 @@ class Table:
         rows = self.scan(version, version.folders)
         if not version.upserts:
             return rows
-        return unseen(rows, self.scan(version, version.upserts), version.key).union(self._upserted(version))
+        replaced = self.scan(version, version.upserts).select(*(F.col(name).alias(f"_{name}") for name in version.key))
+        kept = rows.join(replaced, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in version.key], "left_anti")
+        return kept.union(self._upserted(version).where(f"{DELETED} is not true").drop(DELETED))
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         return self.read() if self.exists() else no_rows(self.spark, schema)
 
-    def appended_between(self, earlier: Version, later: Version) -> DataFrame | None:
-        """The rows added from one version to the other; None if the table changed in any other way."""
-        if set(earlier.folders) - set(later.folders) or list(earlier.upserts) != list(later.upserts):
+    def changed_between(self, earlier: Version, later: Version) -> DataFrame | None:
+        """The rows of `later` that were written after `earlier`; None if the table was replaced in between."""
+        if set(earlier.folders) - set(later.folders):
             return None
-        return self.scan(later, [folder for folder in later.folders if folder not in earlier.folders])
+        folders = [folder for folder in later.folders if folder not in earlier.folders]
+        upserts = [folder for folder in later.upserts if folder not in earlier.upserts]
+        return self.read(dataclasses.replace(later, folders=folders, upserts=upserts))
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and stopped writes, which may be expired while no job is running."""
@@ -131,12 +135,13 @@ class Table:
         return self._change(rows, current, folder, folders=[*current.folders, folder], note=note or current.note)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], note: Note | None = None) -> Written:
-        """Add rows in place of stored ones with the same key, which must be unique and not null among `rows`.
+        """Add rows in place of stored ones with the same key, which must be unique among `rows`. Null equals null.
 
-        Only `rows` are written. Readers drop the replaced rows with an anti-join until `compact` is called.
+        A row in which the optional column `DELETED` is true only removes the stored one. Nothing but `rows` is
+        written; readers drop the replaced rows with an anti-join until `compact` is called.
         """
         current = self.version()
-        if not current.number:
+        if not current.number and DELETED not in rows.columns:
             return self.append(rows, note)
         if current.upserts and list(current.key) != list(key):
             raise ValueError(f"{self.path} is upserted by {current.key}; compact it before changing the key")
@@ -171,14 +176,16 @@ class Table:
         return reduce(DataFrame.union, map(reader.parquet, paths)).select(schema.names)
 
     def _upserted(self, version: Version) -> DataFrame:
-        writes = [self.scan(version, [folder]) for folder in version.upserts]
+        """The last upserted row of each key, with `DELETED`."""
+        schema = StructType.fromJson(version.schema).add(DELETED, "boolean").jsonValue()
+        writes = [self.scan(dataclasses.replace(version, schema=schema), [folder]) for folder in version.upserts]
         if len(writes) == 1:
             return writes[0]
         numbered = (rows.withColumn("_write", F.lit(number)) for number, rows in enumerate(writes))
         return first_per_key(reduce(DataFrame.union, numbered), version.key, [F.desc("_write")]).drop("_write")
 
     def _change(self, rows: DataFrame, current: Version, folder: str, **changes: Any) -> Written:
-        schema = current.schema or rows.schema.jsonValue()
+        schema = current.schema or rows.drop(DELETED).schema.jsonValue()
         lacking = {(column.name, column.dataType.simpleString()) for column in StructType.fromJson(schema)}
         if lacking := lacking - set(rows.dtypes):
             raise ValueError(f"rows for {self.path} lack the columns {sorted(lacking)}")

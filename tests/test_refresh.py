@@ -119,6 +119,9 @@ def test_the_command_line_takes_a_feed_to_checked_reports(spark, lake, warehouse
 
     assert [stage.get("inserted") for stage in first] == [None, 2, 1, 1, None]
     assert [stage.get("inserted") for stage in second] == [None, 0, 0, 0, None] and second[-1] == first[-1]
+    assert run("compact", "fct_messages") == [{"job": "compact", "rows": 2}]
+    nothing = {"inserted": 0, "updated": 0, "deleted": 0, "findings_revised": 0}
+    assert run("build", "--incremental") == [{"job": "update_star_schema", **nothing}]
     assert run("top-products") == [{"detected_object_class": "bottle", "detection_count": 1}]
     assert [day["total_messages"] for day in run("channel-activity", "ALPHA")] == [2]
     assert run("channel-activity", "ALPHA", "--dates", "2024-03-02", "2024-03-31") == []

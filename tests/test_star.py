@@ -9,8 +9,8 @@ from feedmart.operators import marts, reports
 from feedmart.operators.records import REPORT_RECORDS, conform_records
 from feedmart.operators.staging import stage_messages
 from feedmart.sources.star import StoredMarts
-from feedmart.sources.warehouse import Table, Warehouse
-from tests.builders import RUN_TIME, at, frame, raw_message, rows, sorted_rows
+from feedmart.sources.warehouse import Warehouse
+from tests.builders import RUN_TIME, frame, raw_message, rows, sorted_rows
 from tests.small_star import fill, raw_table
 
 
@@ -40,6 +40,7 @@ def test_the_calendar_puts_the_iso_week_beside_the_calendar_year(spark):
     assert rows(marts.dim_dates(spark, DateRange(day, day))) == [
         (day, 20230101, day, 2023, 1, "Jan", "January  ", 1, 0, "Sun", "Sunday   ", 52, 1, "2023-Q1", True, "2023-01")
     ]
+    assert rows(marts.dim_dates(spark, DateRange(date.min, date.min)), "date_pk", "date_id") == [(date.min, 10101)]
 
 
 def test_facts_and_channels(star):
@@ -150,35 +151,5 @@ def test_a_failed_build_leaves_all_earlier_marts(spark, warehouse, monkeypatch):
     warehouse["raw_messages"].append(frame(spark, schemas.RAW_MESSAGES, [raw_message(20, "new", message="hi")]))
     monkeypatch.setattr(marts, "attach_message_keys", fail)
     with pytest.raises(RuntimeError, match="stopped"):
-        build.build_star_schema(warehouse, RUN_TIME, widen_calendar=True)
+        build.build_star_schema(warehouse, RUN_TIME, build.StarSettings(widen_calendar=True))
     assert [mart.count() for mart in StoredMarts(warehouse).read_all().values()] == [3, 1_553, 7, 3]
-
-
-@pytest.mark.parametrize("key", [schemas.MESSAGE_KEY, schemas.CHANNEL_MESSAGE_KEY])
-def test_a_stopped_and_repeated_merge_equals_a_rebuild(spark, warehouse, monkeypatch, key):
-    def stored() -> list:
-        return [sorted_rows(warehouse[name].read().drop("loaded_at")) for name in ("fct_messages", "dim_channels")]
-
-    build.build_message_facts(fill(warehouse), RUN_TIME, key=key)
-    messages = [raw_message(9, "new", message="has an early image"), raw_message(10, "new but blank")]
-    images = [("e", 1, "alpha_med", None), ("f", 9, "new", None), ("g", 7, "beta", None), ("h", 8, None, None)]
-    warehouse["raw_messages"].append(frame(spark, schemas.RAW_MESSAGES, messages))
-    warehouse["raw_images"].append(frame(spark, schemas.RAW_IMAGES, images))
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(Table, "upsert", fail)
-        build.merge_message_facts(warehouse, RUN_TIME, key=key)
-
-    first, second = (build.merge_message_facts(warehouse, at("2026-02-02"), key=key) for _ in range(2))
-
-    assert first.counts == {"inserted": 1, "updated": 3 if key == schemas.MESSAGE_KEY else 2}
-    assert second.counts == {"inserted": 0, "updated": 0}
-    merged = stored()
-    build.build_message_facts(warehouse, RUN_TIME, key=key)
-    assert merged == stored()
-
-
-def test_a_merge_refuses_raw_messages_that_were_edited(spark, warehouse):
-    build.build_message_facts(fill(warehouse), RUN_TIME)
-    warehouse["raw_messages"].upsert(frame(spark, schemas.RAW_MESSAGES, [raw_message(1)]), schemas.MESSAGE_KEY)
-    with pytest.raises(ValueError, match="rebuild"):
-        build.merge_message_facts(warehouse, RUN_TIME)

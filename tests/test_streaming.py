@@ -84,7 +84,7 @@ def test_pictures_wait_for_their_messages(data, replay):
 
     replay(start, ["message_files", "image_files"], "raw_images")
     images = warehouse["raw_images"]
-    added = images.appended_between(images.version(1), images.version())
+    added = images.changed_between(images.version(1), images.version())
     assert_matches_sql(added, loading_sql.IMAGES_ADDED_AFTER_MESSAGES, data.folder)
 
 

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmart import schemas
-from feedmart.sources.warehouse import MAX_UPSERT_FOLDERS
+from feedmart.sources.warehouse import DELETED, MAX_UPSERT_FOLDERS
 from tests.builders import files_in, frame, raw_message, rows, sorted_rows
 
 
@@ -30,6 +30,16 @@ def test_replace_append_and_upsert(warehouse, pairs):
     assert len(table.unused_folders()) == 1
 
 
+def test_upserts_can_delete_and_take_a_null_key_for_a_key(warehouse, pairs):
+    table = warehouse["things"]
+    table.replace(pairs((None, "a"), (2, "b"), (3, "c")))
+    table.upsert(pairs((None, "A"), (2, "gone"), (3, "gone")).withColumn(DELETED, F.col("name") == "gone"), ["id"])
+    deleted = table.version()
+    table.upsert(pairs((3, "back")), ["id"])
+    assert sorted_rows(table.read()) == [(None, "A"), (3, "back")]
+    assert rows(table.changed_between(deleted, table.version())) == [(3, "back")]
+
+
 @pytest.mark.parametrize("write", ["replace", "append"])
 def test_a_write_that_fails_midway_changes_nothing(spark, warehouse, pairs, write):
     table = warehouse["things"]
@@ -88,8 +98,8 @@ def test_a_clone_never_changes_its_source(spark, warehouse, tmp_path):
     table.clone_from(source)
     cloned = table.version()
     table.append(frame(spark, schemas.RAW_MESSAGES, [raw_message(2)]))
-    assert rows(table.appended_between(cloned, table.version()), "message_id") == [(2,)]
+    assert rows(table.changed_between(cloned, table.version()), "message_id") == [(2,)]
     table.compact()
-    assert table.appended_between(cloned, table.version()) is None
+    assert table.changed_between(cloned, table.version()) is None
     assert sorted_rows(table.read(), "message_id") == [(1,), (2,)]
     assert files_in(source) == before and not any(source in folder for folder in table.unused_folders())
