@@ -1,10 +1,11 @@
 """Shaping the exported feed, which has one row for each post and each scrape run that fetched it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions import paths
 from feedmart.functions.times import utc_date, utc_text
+from feedmart.operators.joins import join_skewed
 from feedmart.operators.ranking import first_per_key, running_total, top_per_key
 
 POST_KEY = ("channel_id", "id")
@@ -17,6 +18,7 @@ DOCUMENT_FIELDS = {
     "media_type": "string",
     "file_path": "string",
 }
+# Ranking all posts goes by bands of about a million consecutive ids.
 _ID_BAND_BITS = 20
 
 
@@ -27,7 +29,11 @@ def with_channel(feed: DataFrame) -> DataFrame:
 
 def select_channels(feed: DataFrame, channels: DataFrame) -> DataFrame:
     """The posts whose `channel` is exactly one of the `channel_name`s."""
-    return with_channel(feed).join(channels.selectExpr("channel_name as channel"), "channel", "left_semi")
+    return join_skewed(with_channel(feed), _names(channels), ["channel"], "left_semi")
+
+
+def _names(channels: DataFrame) -> DataFrame:
+    return channels.selectExpr("channel_name as channel").distinct()
 
 
 def _placed(posts: DataFrame) -> DataFrame:
@@ -38,7 +44,7 @@ def _placed(posts: DataFrame) -> DataFrame:
     )
 
 
-def _latest_fetch_first() -> list:
+def _latest_fetch_first() -> list[Column]:
     return [F.desc("scraped_at"), F.desc("channel_id")]
 
 
@@ -69,13 +75,12 @@ def landing_summary(feed: DataFrame, channels: DataFrame) -> DataFrame:
     runs = feed.groupBy(utc_date("scraped_at")).agg(F.max("scraped_at").alias("scraped_at")).select("scraped_at")
     # The array has one run per calendar day, however large the feed is.
     expected = (
-        channels.selectExpr("channel_name as channel")
-        .distinct()
+        _names(channels)
         .withColumn("runs", runs.agg(F.collect_list("scraped_at")).scalar())
         .selectExpr("channel", "explode(runs) as scraped_at")
     )
     fetched = (
-        select_channels(feed, channels)
+        with_channel(feed)
         .groupBy("channel", "scraped_at")
         .agg(F.count_distinct(*POST_KEY).alias("messages_downloaded"))
     )
@@ -138,7 +143,7 @@ def channel_renames(feed: DataFrame, channels: DataFrame) -> DataFrame:
         F.count_distinct("id").alias("posts"),
     )
     renamed = spans.withColumn("names", F.count("*").over(Window.partitionBy("channel_id"))).where("names > 1")
-    listed = channels.selectExpr("channel_name as channel", "true as is_tracked").distinct()
+    listed = _names(channels).withColumn("is_tracked", F.lit(True))
     return renamed.join(listed, "channel", "left").select(*spans.columns, "is_tracked").fillna(False)
 
 

@@ -139,7 +139,7 @@ def classify_image_files(
     return classified.select(*listing.columns, *RAW_IMAGE_COLUMNS, "status")
 
 
-def image_load_audit(classed: DataFrame) -> DataFrame:
+def image_load_audit(classified: DataFrame) -> DataFrame:
     """The number and total size of the files of each status, 0 for a status that no file has."""
     totals = (
         F.expr(
@@ -148,4 +148,4 @@ def image_load_audit(classed: DataFrame) -> DataFrame:
         )
         for status in IMAGE_STATUSES
     )
-    return classed.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+    return classified.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))

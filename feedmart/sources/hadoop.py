@@ -30,15 +30,14 @@ class HadoopPath:
     def create_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def holds(self, name: str) -> bool:
-        return self._fs.exists(self._child(name))
-
-    def count(self, glob: str) -> int:
-        return len(self._fs.globStatus(self._child(glob)) or ())
-
     def names(self, glob: str) -> list[str]:
         return [status.getPath().getName() for status in self._fs.globStatus(self._child(glob)) or ()]
 
+    def last_name(self, glob: str) -> str | None:
+        """The greatest of `names`, which Hadoop sorts, without fetching each from the JVM."""
+        found = self._fs.globStatus(self._child(glob))
+        return found[-1].getPath().getName() if found else None
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -54,7 +53,7 @@ class HadoopPath:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.holds(name) or not self._fs.rename(partial, self._child(name)):
+        if self._fs.exists(self._child(name)) or not self._fs.rename(partial, self._child(name)):
             self._fs.delete(partial, False)
             raise FileExistsError(f"{self.location}/{name}")
 

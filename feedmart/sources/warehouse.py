@@ -26,6 +26,7 @@ from feedmart.sources.hadoop import HadoopPath
 # Readers merge this many folders of upserted rows at most; the next upsert first folds them into one.
 MAX_UPSERT_FOLDERS = 8
 DELETED = "_deleted"
+_VERSION_FILES = "_version-*.json"
 
 Note = Mapping[str, Any]
 
@@ -81,11 +82,13 @@ class Table:
 
     def version(self, number: int | None = None) -> Version:
         """The given version, or the current one."""
-        number = self._folder.count("_version-*.json") if number is None else number
-        return Version(**json.loads(self._folder.read_text(f"_version-{number}.json"))) if number else self._missing
+        name = self._folder.last_name(_VERSION_FILES) if number is None else _version_file(number)
+        if name is None or number == 0:
+            return self._missing
+        return Version(**json.loads(self._folder.read_text(name)))
 
     def exists(self) -> bool:
-        return self._folder.holds("_version-1.json")
+        return self._folder.last_name(_VERSION_FILES) is not None
 
     def read(self, version: Version | None = None) -> DataFrame:
         version = version or self.version()
@@ -130,7 +133,7 @@ class Table:
         return self.draft(rows, **options).commit()
 
     def append(self, rows: DataFrame, note: Note | None = None) -> Written:
-        """Add rows, creating the table if it is missing. Adding no rows leaves an existing table as it is."""
+        """Add rows with keys that are new to the table, creating it if need be. Adding none changes nothing."""
         current, folder = self.version(), _new_folder()
         return self._change(rows, current, folder, folders=[*current.folders, folder], note=note or current.note)
 
@@ -160,7 +163,7 @@ class Table:
 
     def commit(self, version: Version) -> None:
         """Make `version` current. Raises FileExistsError if another writer got there first."""
-        self._folder.create_text(f"_version-{version.number}.json", json.dumps(dataclasses.asdict(version)))
+        self._folder.create_text(_version_file(version.number), json.dumps(dataclasses.asdict(version)))
 
     def scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         """The rows in some of a version's folders, with no upserts applied."""
@@ -186,8 +189,8 @@ class Table:
 
     def _change(self, rows: DataFrame, current: Version, folder: str, **changes: Any) -> Written:
         schema = current.schema or rows.drop(DELETED).schema.jsonValue()
-        lacking = {(column.name, column.dataType.simpleString()) for column in StructType.fromJson(schema)}
-        if lacking := lacking - set(rows.dtypes):
+        needed = {(column.name, column.dataType.simpleString()) for column in StructType.fromJson(schema)}
+        if lacking := needed - set(rows.dtypes):
             raise ValueError(f"rows for {self.path} lack the columns {sorted(lacking)}")
         version = dataclasses.replace(current, number=current.number + 1, schema=schema, **changes)
         written = self._write(rows, version, folder)
@@ -226,5 +229,9 @@ class Warehouse:
         return f"{self.root}/checkpoints/{stream}"
 
 
+def _version_file(number: int) -> str:
+    return _VERSION_FILES.replace("*", f"{number:010d}")
+
+
 def _new_folder() -> str:
     return f"rows-{uuid.uuid4().hex}"
