@@ -16,6 +16,7 @@ from feedmart.detectors.tiles import colour_tile_model
 from feedmart.functions.payloads import to_document
 from feedmart.functions.times import DateRange
 from feedmart.jobs import build, deliver, enrich, land, load, merge, refresh
+from feedmart.jobs.index import WORD_INDEX, build_index, search_index
 from feedmart.jobs.outcome import Outcome
 from feedmart.jobs.refresh import RefreshOptions
 from feedmart.operators import reports
@@ -23,6 +24,8 @@ from feedmart.session import build_session
 from feedmart.sources.lake import FolderLake
 from feedmart.sources.star import StoredMarts
 from feedmart.sources.warehouse import Warehouse
+from feedmart.streaming.loads import load_arriving_files
+from feedmart.streaming.runner import arriving_image_files, arriving_message_files
 
 # Database credentials come from the environment, so that they appear in no process list.
 _CREDENTIALS = {"user": "FEEDMART_DB_USER", "password": "FEEDMART_DB_PASSWORD"}
@@ -56,6 +59,12 @@ class Commands:
         messages = load_files(files, self.warehouse, self.args.run_time, self.key)
         return [messages, load.load_images(self.lake.image_listing(), self.warehouse, self.key)]
 
+    def follow(self) -> list[Outcome]:
+        """Load the files that have landed since the last such run, as a stream."""
+        arriving = arriving_message_files(self.lake), arriving_image_files(self.lake)
+        load_arriving_files(*arriving, self.warehouse, self.args.run_time, self.key)
+        return []
+
     def detect(self) -> list[Outcome]:
         """Score the images that have no detection yet."""
         run_time, skip_empty = self.args.run_time, self.args.skip_empty
@@ -74,6 +83,10 @@ class Commands:
         """Copy the message files into a table of a few large files."""
         return [land.pack_messages(self.lake, self.warehouse["packed_messages"])]
 
+    def index(self) -> list[Outcome]:
+        """Rebuild the word index from the marts."""
+        return [build_index(StoredMarts(self.warehouse).messages(), self.warehouse[WORD_INDEX])]
+
     def check(self) -> list[Outcome | DataFrame]:
         """Run the data checks, list those that fail, and exit with status 1 if any does."""
         outcome = deliver.check_warehouse(self.warehouse, self.key)
@@ -97,6 +110,10 @@ class Commands:
         """Report the newest messages that contain a query."""
         return [reports.search_messages(self._marts().messages(), self.args.query, self.args.limit, self.args.literal)]
 
+    def best_matches(self) -> list[DataFrame]:
+        """Report the messages most relevant to some words, from the word index."""
+        return [search_index(self.warehouse[WORD_INDEX], self.args.query, self.args.limit)]
+
     def _read(self, path: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path)
 
@@ -130,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedmart", description=__doc__)
     parser.add_argument("--lake", default="lake", help="root folder of the file lake")
     parser.add_argument("--warehouse", default="warehouse", help="root folder of the tables")
-    parser.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(timezone.utc))
+    parser.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(timezone.utc), help="ISO time")
     parser.add_argument("--channel-key", action="store_true", help="identify a message by channel and id")
 
     feed = _option("--feed", required=True, help="Parquet table of fetched posts")
@@ -139,6 +156,8 @@ def _parser() -> argparse.ArgumentParser:
     skip_empty = _option("--skip-empty", action="store_true", help="skip images that showed nothing before")
     incremental = _option("--incremental", action="store_true", help="merge into the marts instead of rebuilding")
     dates = _option("--dates", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
+    query = _option("query")
+    query.add_argument("--limit", type=int, default=reports.SEARCH_LIMIT.default)
     model = argparse.ArgumentParser(add_help=False)
     models = model.add_mutually_exclusive_group(required=True)
     models.add_argument("--onnx-model", nargs=2, metavar=("URI", "NAMES"), help="a network and its file of class names")
@@ -149,22 +168,20 @@ def _parser() -> argparse.ArgumentParser:
         Commands.refresh: [model, since, skip_empty, incremental],
         Commands.land: [feed, channels],
         Commands.load: [dates, since, _option("--take-edits", action="store_true", help="replace edited messages")],
+        Commands.follow: [],
         Commands.detect: [model, skip_empty],
         Commands.build: [incremental],
         Commands.compact: [_option("table")],
         Commands.pack: [],
+        Commands.index: [],
         Commands.check: [],
         Commands.publish: [_option("location", help="a folder or a jdbc: address")],
         Commands.top_products: [dates, _option("--limit", type=int, default=reports.PRODUCT_LIMIT.default)],
         Commands.channel_activity: [dates, _option("pattern")],
-        Commands.search: [
-            dates,
-            _option("query"),
-            _option("--limit", type=int, default=reports.SEARCH_LIMIT.default),
-            _option("--literal", action="store_true", help="treat wildcards as ordinary characters"),
-        ],
+        Commands.search: [dates, query, _option("--literal", action="store_true", help="match wildcards as they are")],
+        Commands.best_matches: [query],
     }
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, parents in options.items():
         name = command.__name__.replace("_", "-")
         commands.add_parser(name, parents=parents, help=command.__doc__).set_defaults(command=command)
@@ -179,8 +196,12 @@ def _lines(result: Outcome | DataFrame) -> Iterable[str]:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
-    args = _parser().parse_args(argv)
-    results = args.command(Commands(spark or build_session(), args))
+    parser = _parser()
+    args = parser.parse_args(argv)
+    try:
+        results = args.command(Commands(spark or build_session(), args))
+    except (ValueError, FileNotFoundError) as error:
+        parser.exit(2, f"feedmart: {error}\n")
     for result in results:
         for line in _lines(result):
             print(line)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 _WORD = r"[\p{L}\p{N}]+"
 _SPELLED_WORD = r"(?<![\p{L}\p{N}])\p{L}{2,}+(?!\p{N})"
-# An amount followed by the currency. Possessive repeats keep long digit runs from backtracking.
-_PRICE = r"[0-9][0-9,]*+(?:\.[0-9]++)?(?= *+birr)"
+# An amount followed by the currency. A run of digits and commas is tried once, from its start, with no backtracking.
+_PRICE = r"(?<![0-9,]),*+([0-9][0-9,]*+(?:\.[0-9]++)?) *+birr"
 
 
 def has_content(text: Column | str) -> Column:
@@ -30,4 +30,5 @@ def _lower_matches(text: Column | str, regex: str) -> Column:
 
 def quoted_price(lower_text: Column) -> Column:
     """The first amount in birr that a lower-cased text quotes, or null."""
-    return F.translate(F.regexp_substr(lower_text, F.lit(_PRICE)), ",", "").cast("double")
+    amount = F.translate(F.regexp_extract(lower_text, _PRICE, 1), ",", "")
+    return F.nullif(amount, F.lit("")).cast("double")

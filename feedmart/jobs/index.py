@@ -9,6 +9,7 @@ from feedmart.operators.reports import SEARCH_LIMIT
 from feedmart.session import task_count
 from feedmart.sources.warehouse import Table
 
+WORD_INDEX = "word_index"
 WORD_BUCKET = "word_bucket"
 
 

@@ -61,7 +61,7 @@ def batch_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the word index, and read from it how widely and how often each word is used."""
     data = Inputs(spark, data_dir)
-    return search.word_totals(index.build_index(data.messages(), data.warehouse()["word_index"]).rows)
+    return search.word_totals(index.build_index(data.messages(), data.warehouse()[index.WORD_INDEX]).rows)
 
 
 def ranked_message_search(
@@ -76,6 +76,6 @@ def indexed_message_search(
 ) -> DataFrame:
     """Store the word index, and rank messages by BM25 from just the postings of the query's words."""
     data = Inputs(spark, data_dir)
-    table = data.warehouse()["word_index"]
+    table = data.warehouse()[index.WORD_INDEX]
     index.build_index(data.messages(), table)
     return index.search_index(table, query, limit)

@@ -3,7 +3,7 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -23,17 +23,20 @@ _SMALLEST_SPLIT = 4 * 2**20
 _WORTH_SPREADING = 2**19
 
 
-def build_session(app_name: str = "feedmart") -> SparkSession:
-    """A session with the settings the jobs are tuned for. Master and sizing come from `spark-submit`."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session tuned for the jobs, though no result depends on it. Master and sizing come from `spark-submit`."""
+    tuned = {
+        "spark.app.name": "feedmart",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Scans can skip data by timestamps of this type, but not by those of the default one.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # A refresh builds many plans, and more generated classes than the default cache holds.
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+    return SparkSession.builder.config(map={**tuned, **(settings or {})}).getOrCreate()
 
 
 def _is_single_machine(spark: SparkSession) -> bool:

@@ -97,6 +97,7 @@ def test_words_and_prices(spark):
     split = {"Élan_2x, МИР!💊ሰላም": ["élan", "2x", "мир", "ሰላም"], "...": [], None: []}
     assert evaluate(spark, text.words, split) == split
     prices = {"5mg 1,250.50  birr, 3 birr": 1250.5, "1.2.3birr": 2.3, "7, birr": 7.0, "7\nbirr": None, "birr": None}
+    prices |= {"tablets,,8birr": 8.0, "1," * 500_000 + " or 9 birr": 9.0}
     assert evaluate(spark, text.quoted_price, prices) == prices
 
 

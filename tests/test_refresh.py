@@ -126,6 +126,11 @@ def test_the_command_line_takes_a_feed_to_checked_reports(spark, lake, warehouse
     assert [day["total_messages"] for day in run("channel-activity", "ALPHA")] == [2]
     assert run("channel-activity", "ALPHA", "--dates", "2024-03-02", "2024-03-31") == []
     assert [found["message_id"] for found in run("search", "0% o", "--literal")] == [1]
+    assert run("index")[0]["messages"] == 2
+    assert [found["message_id"] for found in run("best-matches", "HELLO there")] == [2]
+    with pytest.raises(SystemExit, match="2"):
+        run("search", "x")
+    assert run("follow") == []
     assert run("check") == [{"job": "check_warehouse", "checks": 29, "failed": 0, "passed": True}]
     warehouse["raw_images"].append(warehouse["raw_images"].read())
     assert run("check", status=1)[0]["check_name"] == "unique"
