@@ -25,6 +25,8 @@ _BOX = pa.struct(
 
 
 class Box(NamedTuple):
+    """One object found in a picture. Where it lies is of no use to the warehouse, and is not kept."""
+
     box_index: int
     class_id: int
     class_name: str

@@ -14,4 +14,5 @@ def surrogate_key(*parts: Column) -> Column:
 
 
 def channel_key(name: Column) -> Column:
+    """A channel's key, which depends on its name alone and so is the same in every build."""
     return F.when(name.isNull(), UNKNOWN_CHANNEL).otherwise(surrogate_key(name))

@@ -25,6 +25,7 @@ def date_folder(file_path: Column) -> Column:
 
 
 def is_message_file(file_path: Column) -> Column:
+    """A JSON file two folders deep. A leading underscore marks a file that is about messages, not one of them."""
     return file_path.rlike(_TWO_FOLDERS + r"(?!_)[^/]*\.json\z")
 
 

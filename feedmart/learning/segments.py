@@ -14,6 +14,7 @@ _NO_SPREAD = 1e-12
 
 
 def channel_traits(messages: DataFrame) -> DataFrame:
+    """Each channel's `TRAITS`. Logarithms keep one viral or very long post from defining a channel."""
     return (
         in_channels(messages)
         .groupBy("channel_username")

@@ -94,4 +94,5 @@ def first_boxes(labelled: DataFrame) -> DataFrame:
 
 
 def as_raw_detections(findings: DataFrame, run_time: datetime) -> DataFrame:
+    """Findings as rows of the raw table, all stamped with the run time."""
     return findings.select(*DETECTION_KEY, "confidence_score", instant(run_time).alias("detection_timestamp"))

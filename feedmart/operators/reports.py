@@ -34,6 +34,7 @@ SEARCH_COLUMNS = (
 
 
 def in_channels(messages: DataFrame) -> DataFrame:
+    """The messages that have a channel; reports leave out the others."""
     return messages.where("channel_username is not null")
 
 

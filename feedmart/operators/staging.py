@@ -1,5 +1,6 @@
 """Typed views of the raw tables."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from feedmart.session import spread
 # Payloads come in two shapes, which name the text and the attachment differently. The first key with a value counts.
 TEXT_KEYS = ("message", "text")
 PATH_KEYS = ("media_path", "file_path")
+_NEVER_ESCAPED = re.compile(r"[a-z0-9 %_.,+-]+")
 
 
 def extract_message_fields(
@@ -58,6 +60,17 @@ def stage_messages(
     return kept.select(*leading, *(name for name in fields.columns if name not in leading))
 
 
+def may_mention(raw_messages: DataFrame, text: str) -> DataFrame:
+    """Drop, without parsing them, payloads in which no string can contain `text`, ignoring case.
+
+    JSON writes most ASCII characters as they are, unless it uses numeric escapes; payloads with those are all kept.
+    """
+    plain = max(_NEVER_ESCAPED.findall(text.lower()), key=len, default=None)
+    if plain is None:
+        return raw_messages
+    return raw_messages.where(F.lower("raw_json").contains(plain) | F.col("raw_json").contains("\\u"))
+
+
 def stage_images(raw_images: DataFrame) -> DataFrame:
     """The registered images that have a path."""
     with_path = raw_images.where("image_path is not null")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from feedmart.jobs.build import build_star_schema
 from feedmart.operators import marts
-from feedmart.operators.staging import stage_images, stage_messages
+from feedmart.operators.staging import may_mention, stage_images, stage_messages
 from feedmart.schemas import RAW_TABLES
 from feedmart.sources.snapshot import Snapshot
 from feedmart.sources.warehouse import Warehouse
@@ -18,8 +18,9 @@ RUN_TIME = datetime(2026, 2, 1, tzinfo=timezone.utc)
 class Inputs(Snapshot):
     """A snapshot with its staging and marts as unstored plans, from which Spark prunes what a query does not use."""
 
-    def messages(self) -> DataFrame:
-        return marts.with_keys(stage_messages(self["raw_messages"]))
+    def messages(self, mentioning: str = "") -> DataFrame:
+        """The keyed messages. A search can name text that all its matches contain, to spare parsing most others."""
+        return marts.with_keys(stage_messages(may_mention(self["raw_messages"], mentioning)))
 
     def images(self) -> DataFrame:
         return stage_images(self["raw_images"])

@@ -30,10 +30,12 @@ def fields(source: str, text: str = "coalesce(doc->>'message', doc->>'text')", p
 
 
 def staged(source: str, **keys: str) -> str:
+    """The rows of `source` that have text or media."""
     return f"SELECT * FROM ({fields(source, **keys)}) WHERE trim(message_text, ' ') <> '' OR has_media_attachment"
 
 
 def keyed(source: str) -> str:
+    """The staged rows of `source` with their UTC day and both foreign keys."""
     return f"""
     SELECT *, coalesce(md5(channel_username), '-1') AS channel_fk, timezone('UTC', message_timestamp)::DATE AS utc_day,
            CASE WHEN utc_day {IN_CALENDAR} THEN utc_day END AS date_fk
@@ -123,6 +125,7 @@ pictures AS (
 
 
 def loaded_messages(key: str = "message_id", order: str = "date_dir, channel_username, file_name") -> str:
+    """Defines `new_messages`, which a message load inserts, and `loaded_messages`, the table after it."""
     return f"""{MESSAGE_FILES},
 new_messages AS (
     SELECT * FROM valid ANTI JOIN raw_messages USING ({key})
@@ -135,6 +138,7 @@ loaded_messages AS (
 
 
 def loaded_images(parents: str, key: str = "message_id") -> str:
+    """Defines `new_images`, which an image load inserts, and `loaded_images`, the table after it."""
     return f"""{PICTURE_FILES},
 new_images AS (
     SELECT image_path, message_id, channel_username, image_date FROM pictures SEMI JOIN {parents} USING ({key})

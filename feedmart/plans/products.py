@@ -44,7 +44,7 @@ def keyword_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_prices_by_channel(spark: SparkSession, data_dir: str, keyword: str = "zorvexin") -> DataFrame:
     """The prices that each channel quotes in messages about one product."""
-    return keywords.keyword_prices_by_channel(Inputs(spark, data_dir).messages(), keyword)
+    return keywords.keyword_prices_by_channel(Inputs(spark, data_dir).messages(keyword), keyword)
 
 
 def frequent_words(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmart.functions.patterns import longest_literal
 from feedmart.jobs import index
 from feedmart.operators import reports, requests, search
 from feedmart.operators.reports import PRODUCT_LIMIT, SEARCH_LIMIT
@@ -24,14 +25,14 @@ def search_messages(
     spark: SparkSession, data_dir: str, query: str = "ZORVEXIN%birr", limit: int = SEARCH_LIMIT.default
 ) -> DataFrame:
     """The newest messages that contain the query, in which `%` and `_` are wildcards."""
-    return reports.search_messages(Inputs(spark, data_dir).messages(), query, limit)
+    return reports.search_messages(Inputs(spark, data_dir).messages(longest_literal(query)), query, limit)
 
 
 def search_messages_literal(
     spark: SparkSession, data_dir: str, query: str = "50% off", limit: int = SEARCH_LIMIT.maximum
 ) -> DataFrame:
     """The newest messages that contain the query, every character of which stands for itself."""
-    return reports.search_messages(Inputs(spark, data_dir).messages(), query, limit, literal=True)
+    return reports.search_messages(Inputs(spark, data_dir).messages(query), query, limit, literal=True)
 
 
 def validate_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from feedmart.sources.warehouse import Warehouse
 
 
 class Serving(Protocol):
+    """A place that holds tables by name."""
+
     def write(self, name: str, rows: DataFrame) -> None:
         """Store `rows` as the named table, in place of an earlier one."""
 

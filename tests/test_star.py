@@ -7,7 +7,7 @@ from feedmart.functions.times import DateRange
 from feedmart.jobs import build, deliver
 from feedmart.operators import marts, reports
 from feedmart.operators.records import REPORT_RECORDS, conform_records
-from feedmart.operators.staging import stage_messages
+from feedmart.operators.staging import may_mention, stage_messages
 from feedmart.sources.star import StoredMarts
 from feedmart.sources.warehouse import Warehouse
 from tests.builders import RUN_TIME, frame, raw_message, rows, sorted_rows
@@ -30,6 +30,15 @@ def test_staging_keys_are_parameters_and_strict_mode_refuses_unreadable_views(sp
         stage_messages(raw, strict=True).collect()
 
 
+def test_only_payloads_that_cannot_mention_a_text_are_left_unparsed(spark):
+    texts = ["DAY/NIGHT Kit", "day\\/night kit", "day/nigh\\u0074 kit", "day/night \N{KELVIN SIGN}it", "day kit"]
+    payloads = [(number, "c", None, '{"text": "%s"}' % text) for number, text in enumerate(texts)]
+    raw = frame(spark, schemas.RAW_MESSAGES, payloads)
+    matching = reports.match_text(stage_messages(raw), "Day/Night Kit")
+    assert sorted_rows(may_mention(raw, "Day/Night Kit"), "message_id") == sorted_rows(matching, "message_id")
+    assert (matching.count(), may_mention(raw, "ሰላም").count()) == (4, 5)
+
+
 def test_staging_views_are_published(spark, star):
     build.publish_staging_views(star.warehouse)
     assert (spark.table("stg_messages").count(), spark.table("stg_images").count()) == (7, 4)
