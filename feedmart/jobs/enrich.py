@@ -13,7 +13,7 @@ from feedmart.operators.detection import MIN_CONFIDENCE
 from feedmart.operators.joins import unseen
 from feedmart.operators.staging import stage_images
 from feedmart.schemas import DETECTION_KEY
-from feedmart.session import materialize, run_together, scratch_copy
+from feedmart.session import run_together, scratch_copy
 from feedmart.sources.lake import Lake
 from feedmart.sources.warehouse import Warehouse
 
@@ -44,13 +44,11 @@ def enrich_images(
     with scratch_copy(pending, "pending-images") as wanted:
         scored = detection.score_pictures(lake.attach_image_bytes(wanted), load_model, min_confidence)
         # Inference is the costliest work in the warehouse, so its result is stored where no lost executor repeats it.
-        scored = materialize(scored.observe(seen, *tallies("status", _STATUSES)), "scored-images")
-    appended, _ = run_together(
-        warehouse.spark,
-        lambda: detections.append(detection.as_raw_detections(detection.class_findings(scored), run_time)),
-        lambda: audit.upsert(detection.detection_audit(scored), ["image_path"]),
-    )
-    return finished("enrich_images", detection.detection_audit(scored), inserted=appended.row_count, **seen.get)
+        with scratch_copy(scored.observe(seen, *tallies("status", _STATUSES)), "scored-images") as results:
+            # The audit goes first: once its detections are stored, an image is never looked at again.
+            audited = audit.upsert(detection.detection_audit(results), ["image_path"])
+            appended = detections.append(detection.as_raw_detections(detection.class_findings(results), run_time))
+    return finished("enrich_images", audited.rows, inserted=appended.row_count, **seen.get)
 
 
 def store_boxes(

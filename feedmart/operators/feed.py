@@ -104,32 +104,6 @@ def limit_per_channel(feed: DataFrame, limit: int | None = None) -> DataFrame:
     return ranked.select(*feed.columns, F.col("running").cast("int").alias("recency_rank"))
 
 
-def edit_history(feed: DataFrame) -> DataFrame:
-    """Each post's successive versions of text and photo, valid from the fetch that first showed them.
-
-    Repeated rows are merged before the shuffle, which leaves a post's window with one row per scrape run at most.
-    """
-    fetches = feed.select(*POST_KEY, "scraped_at", "text", "photo_id").distinct()
-    post = Window.partitionBy(*POST_KEY)
-    in_order = post.orderBy("scraped_at")
-    content = F.struct("text", "photo_id")
-    starts = fetches.select(
-        "*",
-        content.eqNullSafe(F.lag(content).over(in_order)).alias("unchanged"),
-        F.row_number().over(in_order).alias("fetch_no"),
-        (F.count("*").over(post) + 1).alias("past_last"),
-    ).where("not unchanged")
-    return starts.select(
-        *POST_KEY,
-        F.row_number().over(in_order).alias("version_no"),
-        "text",
-        "photo_id",
-        F.col("scraped_at").alias("valid_from"),
-        F.lead("scraped_at").over(in_order).alias("valid_to"),
-        (F.coalesce(F.lead("fetch_no").over(in_order), "past_last") - F.col("fetch_no")).alias("fetches"),
-    )
-
-
 def channel_renames(feed: DataFrame, channels: DataFrame) -> DataFrame:
     """Each name of the channels that were fetched under several, with when it was seen and whether it is listed.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.paths import path_parts
 from feedmart.jobs import land
-from feedmart.operators import feed
+from feedmart.operators import feed, history
 from feedmart.plans.inputs import Inputs
 from feedmart.sources.lake import FolderLake
 
@@ -40,7 +40,7 @@ def newest_posts_per_channel(spark: SparkSession, data_dir: str, limit: int | No
 def message_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version that a post's text and photo went through between scrapes."""
     data = Inputs(spark, data_dir)
-    return data.warehouse()["post_history"].replace(feed.edit_history(data["feed_posts"])).rows
+    return data.warehouse()["post_history"].replace(history.edit_history(data["feed_posts"])).rows
 
 
 def channel_renames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from feedmart.operators.marts import image_counts
 from feedmart.operators.staging import extract_message_fields
 from feedmart.plans.inputs import RUN_TIME, Inputs
 from feedmart.schemas import CHANNEL_MESSAGE_KEY
+from feedmart.session import spread
 
 LAST_FULL_QUARTER = DateRange(date(2025, 10, 1), date(2025, 12, 31))
 
@@ -55,8 +56,8 @@ def upsert_edited_messages(spark: SparkSession, data_dir: str, run_time: datetim
     data = Inputs(spark, data_dir)
     warehouse = data.warehouse("raw_messages")
     actions = load.upsert_messages(data["message_files"], warehouse, run_time).rows.select("message_id", "action")
-    merged = extract_message_fields(warehouse["raw_messages"].read()).join(actions, "message_id", "left")
-    return merged.selectExpr(
+    merged = extract_message_fields(spread(warehouse["raw_messages"].read(), "message_id"))
+    return merged.join(actions, "message_id", "left").selectExpr(
         "message_id", "coalesce(action, 'unchanged') as action", "channel_username", "message_text", "message_views"
     )
 

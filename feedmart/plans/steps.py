@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmart.jobs.build import build_message_facts
 from feedmart.operators import detection, feed, loading, marts, reports, staging
 from feedmart.plans.inputs import RUN_TIME, Inputs
+from feedmart.session import spread
 from feedmart.sources.star import StoredMarts
 
 
@@ -30,7 +31,7 @@ def parse_image_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed payload fields of every raw message, including the blank ones that staging drops."""
-    return staging.extract_message_fields(Inputs(spark, data_dir)["raw_messages"])
+    return staging.extract_message_fields(spread(Inputs(spark, data_dir)["raw_messages"], "message_id"))
 
 
 def stage_images(spark: SparkSession, data_dir: str) -> DataFrame:

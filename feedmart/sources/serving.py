@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
 from feedmart.sources.star import StoredMarts
 from feedmart.sources.warehouse import Warehouse
@@ -36,18 +36,24 @@ class Database:
     def write(self, name: str, rows: DataFrame) -> None:
         options = {"batchsize": 10_000, "numPartitions": self.connections, **self.options}
         rows.write.format("jdbc").options(url=self.url, dbtable=name, **options).mode("overwrite").save()
+        # A task whose executor is lost just after its transaction commits is run again, and inserts its rows twice.
+        (stored,) = self._first_row(f"select count(*) as stored_rows from {name}")
+        if stored != rows.count():
+            raise RuntimeError(f"{name} does not hold exactly the rows that were sent; publish it again")
 
     def read(self, name: str) -> DataFrame:
         whole = self._reader().option("dbtable", name).load()
         if "message_id" not in whole.columns:
             return whole
-        bounds = f'select min("message_id") as low, max("message_id") as high from {name}'
-        low, high = self._reader().option("query", bounds).load().first()
+        low, high = self._first_row(f'select min("message_id") as low, max("message_id") as high from {name}')
         if low is None:
             return whole
         ranges = {"partitionColumn": "message_id", "lowerBound": low, "upperBound": high}
         return self._reader().options(dbtable=name, numPartitions=self.connections, **ranges).load()
 
+    def _first_row(self, query: str) -> Row:
+        return self._reader().option("query", query).load().first()
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(url=self.url, **{"fetchsize": 10_000, **self.options})
 

@@ -5,8 +5,12 @@ import pytest
 
 from feedmart import schemas
 from feedmart.jobs.land import land_feed, read_documents
-from feedmart.operators.feed import edit_history, limit_per_channel
+from feedmart.operators.feed import limit_per_channel
+from feedmart.operators.history import edit_history
+from feedmart.plans.inputs import Inputs
+from feedmart.plans.landing_sql import MESSAGE_EDIT_HISTORY
 from tests.builders import at, files_in, frame, post, put_files, sorted_rows
+from tests.crosscheck import assert_matches_sql
 
 
 @pytest.fixture
@@ -75,6 +79,11 @@ def test_without_a_limit_every_post_is_ranked(spark):
     assert limit_per_channel(feed).dtypes == limit_per_channel(feed, 2).dtypes
 
 
+def test_a_history_of_too_many_runs_for_one_task_is_the_same(spark, snapshot):
+    history = edit_history(Inputs(spark, snapshot)["feed_posts"], max_fetches_per_task=1)
+    assert_matches_sql(history, MESSAGE_EDIT_HISTORY, snapshot)
+
+
 def test_going_back_to_earlier_text_starts_a_new_version(spark):
     fetches = [post(1, text=text, scraped=f"2026-01-0{day}") for day, text in enumerate([None, None, "", None], 1)]
     history = edit_history(frame(spark, schemas.FEED_POSTS, fetches * 2))

@@ -2,7 +2,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from feedmart.session import materialize, run_together, scratch_folder
+from feedmart.session import materialize, run_together, scratch_copy, scratch_folder
+from feedmart.sources.hadoop import HadoopPath
 from tests.builders import sorted_rows
 
 
@@ -30,6 +31,14 @@ def test_materialized_rows_are_read_from_files(spark):
     assert stored.inputFiles() and sorted_rows(stored) == [(0,), (1,), (2,)]
 
 
+def test_a_scratch_copy_is_gone_after_its_block(spark):
+    with scratch_copy(spark.range(3), "numbers") as copy:
+        assert copy.count() == 3
+        folder = HadoopPath(spark, copy.inputFiles()[0].rpartition("/")[0])
+        assert folder.names("*")
+    assert not folder.names("*")
+
+
 def test_a_failed_action_is_raised_after_the_others_have_finished(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
