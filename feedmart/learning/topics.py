@@ -1,12 +1,12 @@
 """Discovering what messages are about.
 
-A post is a few lines about one thing, so messages are clustered by the cosine between their sets of words. Models
-that take every text for a mixture of topics have too few words per post to go on.
+A post is a few lines about one thing, so messages are clustered by the cosine between their sets of words, with
+rarer words weighing more. Models that take every text for a mixture of topics have too few words per post to go on.
 """
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import IDF, CountVectorizer, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,25 +28,29 @@ def discover_topics(
     Both are null for a message that has only numbers, filler and words too rare to tell anything.
     """
     texts = _telling_words(messages)
+    no_topic = ("message_id", "channel_username", "int(null) as topic", "string(null) as topic_words")
+    most_messages = MAX_WORD_SHARE * texts.count()
+    if most_messages < MIN_MESSAGES_PER_WORD:
+        return texts.selectExpr(*no_topic)
     counter = CountVectorizer(
         inputCol="words",
-        outputCol="features",
+        outputCol="counts",
         vocabSize=VOCABULARY_SIZE,
         minDF=MIN_MESSAGES_PER_WORD,
-        maxDF=max(MIN_MESSAGES_PER_WORD, MAX_WORD_SHARE * texts.count()),
+        maxDF=most_messages,
     ).fit(texts)
-    columns = ("message_id", "channel_username", "int(null) as topic", "string(null) as topic_words")
     vocabulary = counter.vocabulary
     if not vocabulary:
-        return texts.selectExpr(*columns)
+        return texts.selectExpr(*no_topic)
 
-    documents = materialize(counter.transform(texts).drop("words"), "topic-vectors")
-    has_words = F.size(F.unwrap_udt("features")["values"]) > 0
+    counted = materialize(counter.transform(texts).drop("words"), "topic-vectors")
+    documents = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
+    has_words = F.size(F.unwrap_udt("counts")["values"]) > 0
     clustering = KMeans(k=topics, distanceMeasure="cosine", solver="row", maxIter=iterations, tol=0.01, seed=seed)
-    model = clustering.setPredictionCol("topic").fit(documents.where(has_words))
+    model = clustering.setParams(initMode="random", predictionCol="topic").fit(documents.where(has_words))
     names = F.lit(_leading_words(np.array(model.clusterCenters()), vocabulary, leading_words))
     placed = model.transform(documents.where(has_words)).withColumn("topic_words", F.get(names, "topic"))
-    unplaced = documents.where(~has_words).selectExpr(*columns)
+    unplaced = documents.where(~has_words).selectExpr(*no_topic)
     return placed.select(unplaced.columns).union(unplaced)
 
 

@@ -9,6 +9,7 @@ from feedmart.operators.marts import CALENDAR, FINDING_KEY, detection_recency, w
 from feedmart.operators.reports import daily_activity, most_detected_first
 from feedmart.operators.requests import keyword_alerts
 from feedmart.operators.staging import stage_messages
+from feedmart.schemas import MESSAGE_KEY
 from feedmart.session import scratch_copy
 from feedmart.sources.warehouse import Warehouse
 from feedmart.streaming.runner import append_batches, for_each_batch
@@ -55,7 +56,8 @@ def update_product_counts(raw_detections: DataFrame, messages: DataFrame, wareho
 
     def update(batch: DataFrame, batch_name: str) -> None:
         classified = batch.where("detected_object_class is not null")
-        arrived = join_skewed(classified, staged, ["message_id"], "left").fillna(0, "counted")
+        parents = mentioned_in(classified, staged, MESSAGE_KEY)
+        arrived = join_skewed(classified, parents, MESSAGE_KEY, "left").fillna(0, "counted")
         current = mentioned_in(classified, findings.read_or_empty(arrived.schema), FINDING_KEY)
         with scratch_copy(_superseded(current, arrived), "findings") as latest:
             # The counts go first and note their batch. A replay skips them, and still stores the findings.
