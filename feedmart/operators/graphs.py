@@ -61,16 +61,22 @@ def _shorten_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
         ends = np.stack([pc.index_in(column, nodes).to_numpy() for column in batch.columns])
-        lowest = np.arange(len(nodes))
-        while (lowest[ends[0]] != lowest[ends[1]]).any():
-            roots = lowest[ends]
-            np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))
-            while (lowest != lowest[lowest]).any():
-                lowest = lowest[lowest]
+        lowest = merge_components(np.arange(len(nodes)), ends)
         moved = np.flatnonzero(lowest != np.arange(len(nodes)))
         yield pa.record_batch([nodes.take(moved), nodes.take(lowest[moved])], names=batch.schema.names)
 
 
+def merge_components(lowest: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Given each node's lowest connected node, the same after adding the edges from `ends[0]` to `ends[1]`."""
+    lowest = lowest.copy()
+    while (lowest[ends[0]] != lowest[ends[1]]).any():
+        roots = lowest[ends]
+        np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+    return lowest
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Each `node`'s `rank` after exactly `iterations` of weighted PageRank from an even start.
 

@@ -1,14 +1,15 @@
 """Session set-up, scratch space and small helpers for running Spark actions."""
 
+import atexit
 import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any
-from urllib.parse import unquote
 
+from py4j.protocol import Py4JError
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,10 +18,6 @@ from feedmart.sources.hadoop import HadoopPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_TASKS_PER_CORE = 4
-# Spark cuts a file into splits of at least the first size. Below the second, a shuffle costs more than it saves.
-_SMALLEST_SPLIT = 4 * 2**20
-_WORTH_SPREADING = 2**19
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -39,19 +36,23 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(map={**tuned, **(settings or {})}).getOrCreate()
 
 
-def _is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path below the folder that all executors share."""
+    """An unused path below the folder that all executors share. What is put there is removed when the program ends."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not _is_single_machine(spark):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="feedmart-"))
         shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/feedmart-{label}-{uuid.uuid4().hex}"
+    folder = f"{shared.rstrip('/')}/feedmart-{label}-{uuid.uuid4().hex}"
+    atexit.register(_remove_scratch, HadoopPath(spark, folder))
+    return folder
+
+
+def _remove_scratch(folder: HadoopPath) -> None:
+    # A JVM that has ended first leaves the folder behind, which harms no result.
+    with suppress(Py4JError, ConnectionError):
+        folder.delete()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -87,29 +88,16 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use where adaptive execution cannot choose: for state, and for work that is slow per row.
-
-    A cluster gets several per core, so that a lost one repeats little, and enough for executors that are yet to join.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if _is_single_machine(spark):
-        return cores
-    return max(_TASKS_PER_CORE * cores, int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)))
-
-
-def spread(rows: DataFrame, column: str) -> DataFrame:
-    """Share out a scan by a unique column if its files would keep half the cores idle, ahead of costly work per row.
-
-    Spark splits files by compressed size, and a few megabytes of payloads or pictures are seconds of parsing. Any
-    input large enough to occupy the cluster, and any too small to matter, is returned as it is, without a shuffle.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = [] if rows.isStreaming else rows.inputFiles()
-    if 2 * len(files) > cores:
-        return rows
-    size = sum(HadoopPath(spark, unquote(file)).size for file in files)
-    return rows.repartition(cores, column) if _WORTH_SPREADING < size < cores * _SMALLEST_SPLIT / 2 else rows
+    """How many tasks to use where adaptive execution cannot choose: for state, and for work that is slow per row."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)))
+
+
+def spread(scan: DataFrame, *columns: str) -> DataFrame:
+    """A scan in at least as many partitions as there are cores, ahead of costly work per row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores, *columns)
 
 
 def ship_with_tasks(module_name: str) -> None:
