@@ -7,7 +7,9 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
+from itertools import accumulate
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JError
 from pyspark import cloudpickle, inheritable_thread_target
@@ -18,6 +20,7 @@ from feedmart.sources.hadoop import HadoopPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_SMALLEST_SPLIT = 4 * 2**20
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -92,12 +95,14 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)))
 
 
-def spread(scan: DataFrame, *columns: str) -> DataFrame:
-    """A scan in at least as many partitions as there are cores, ahead of costly work per row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores, *columns)
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Give every core a share of rows whose files have too few splits for that, ahead of costly work per row."""
+    spark = rows.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, [] if rows.isStreaming else rows.inputFiles()
+    splits = accumulate(-(-HadoopPath(spark, unquote(file)).size // _SMALLEST_SPLIT) for file in files)
+    if 0 < len(files) < cores and all(so_far < cores for so_far in splits):
+        return rows.repartition(cores, *columns)
+    return rows
 
 
 def ship_with_tasks(module_name: str) -> None:
