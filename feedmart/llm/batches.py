@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 * 2**20
 
-type TextFunction = Callable[[list[bytes]], Sequence[Sequence | np.ndarray | pa.Array]]
+TextFunction = Callable[[list[bytes]], Sequence[Sequence | np.ndarray | pa.Array]]
 
 
 def slices(batches: Iterable[pa.RecordBatch], text: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.llm.batches import map_texts, offsets_of
+from feedmart.llm.batches import as_bytes, map_texts, offsets_of
 
 # What the public 50,000-token byte vocabularies split a text by before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -72,8 +72,7 @@ class BytePairTokenizer:
             symbols = [pre_token.encode().decode("latin-1").translate(_TO_SYMBOLS) for pre_token in new]
             merged = self._processor.encode(symbols, num_threads=1)
             self._known.update(zip(new, (struct.pack(f"<{len(ids)}i", *ids) for ids in merged)))
-        packed = [b"".join(map(self._known.__getitem__, of_text)) for of_text in pre_tokens]
-        return pa.ListArray.from_arrays(offsets_of(map(len, packed)) // 4, np.frombuffer(b"".join(packed), "<i4"))
+        return _unpack([b"".join(map(self._known.__getitem__, of_text)) for of_text in pre_tokens])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids stands for. Null is empty, and an id outside the vocabulary is an error."""
@@ -97,7 +96,7 @@ def encode_documents(
     def encode(texts: list[bytes]) -> Iterator[Sequence | pa.Array]:
         ids = tokenizer.encode(texts)
         yield ids.value_lengths()
-        yield _as_packed(ids) if packed else ids
+        yield _pack(ids) if packed else ids
         if round_trip:
             yield tokenizer.decode(ids)
 
@@ -106,20 +105,24 @@ def encode_documents(
 
 
 def decode_documents(encoded: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
-    """The rows with `decoded`, the bytes of their array `token_ids`: empty for a null array, null for a null id."""
+    """The rows with `decoded`, the bytes of their `token_ids` in either form: empty for null, null for a null id."""
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        return tokenizer.decode(ids)
+        return tokenizer.decode(ids if pa.types.is_nested(ids.type) else _unpack(as_bytes(ids)))
 
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
-def _as_packed(ids: pa.ListArray) -> list[bytes]:
+def _pack(ids: pa.ListArray) -> list[bytes]:
     values = ids.values.to_numpy().astype("<u4")
     return [values[start:stop].tobytes() for start, stop in pairwise(ids.offsets.to_pylist())]
 
 
+def _unpack(packed: list[bytes]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(offsets_of(map(len, packed)) // 4, np.frombuffer(b"".join(packed), "<i4"))
+
+
 def _serialise(tokens: Sequence[bytes]) -> bytes:
     """A sentencepiece `ModelProto`. The numbers are the fields of its public protocol buffer schema."""
     pieces = [

@@ -13,7 +13,7 @@ from feedmart.session import materialize, task_count
 
 _CELLS_PER_TASK = 4
 
-type Matcher = Callable[[pa.Table], Iterable[np.ndarray]]
+Matcher = Callable[[pa.Table], Iterable[np.ndarray]]
 
 
 def link_within_buckets(entries: DataFrame, entry_count: int, matches: Matcher, cell_rows: int) -> DataFrame:

@@ -5,7 +5,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm import byte_pairs, language_model, mixing, neighbours, sharding, simhash
+from feedmart.llm import (
+    byte_pairs,
+    language_model,
+    licenses,
+    mixing,
+    neighbours,
+    personal_data,
+    sharding,
+    simhash,
+    spot_signatures,
+    toxicity,
+)
 from feedmart.session import materialize, spread
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -27,6 +38,11 @@ def is_held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of the two thirds of the documents that a classifier may learn from."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out(3))
+
+
 def load_tokenizer(tokenizer_dir: str | None = None) -> byte_pairs.BytePairTokenizer:
     """The 50,000-token byte vocabulary from a folder, by default the one that `TOKENIZER_DIR` names."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
@@ -48,6 +64,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", taken, "source", "quality", "copies")
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's best matching license, how much of its template the text covers, and all matches."""
+    return licenses.scan_licenses(read_documents(spark, data_dir)).select("doc_id", "license", "coverage", "matches")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the patterns' matches, counted by kind and as a digest, and all spans as `kind:start:end`."""
+    found = personal_data.find_personal_data(read_documents(spark, data_dir), personal_data.default_model())
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    digest = F.sha2(listed("pattern_spans"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, personal_data.PATTERNS), digest, listed("spans").alias("spans"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 nearest neighbours among all embeddings of each one whose id is divisible by 100."""
     vectors = read_table(spark, data_dir, "embeddings")
@@ -76,5 +111,22 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     docs, tokenizer = read_documents(spark, data_dir), load_tokenizer(tokenizer_dir)
     encoded = byte_pairs.encode_documents(docs, tokenizer, packed=True, round_trip=True)
-    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    return encoded.select("doc_id", "n_tokens", *digests)
+    return encoded.select("doc_id", "n_tokens", *token_digests())
+
+
+def token_digests() -> tuple[Column, Column]:
+    """The SHA-256 of packed `token_ids` and of `decoded`. The second equals that of the text."""
+    return F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+
+
+def spot_signature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of those whose spot signatures are linked by a Jaccard similarity of 0.8 or more."""
+    return spot_signatures.group_similar(read_documents(spark, data_dir), threshold=0.8)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, from a model that has not seen the labels of the third that is `held_out`."""
+    model = toxicity.fit_toxicity_model(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    scores = toxicity.score_toxicity(read_documents(spark, data_dir), model)
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out(3).alias("held_out"), "score", predicted)
