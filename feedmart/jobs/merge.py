@@ -1,8 +1,9 @@
 """Bringing the stored marts up to date without rebuilding them.
 
 Each fact table notes which versions of the raw tables it reflects, in the same commit as its rows. A merge works out
-again just the facts that the raw rows written since can affect, and writes only those. It never adds to a stored
-count, so a stopped or repeated merge counts nothing twice. Apart from `loaded_at`, the result equals a rebuild.
+again just the facts that the raw rows written since can affect, and rewrites only the files that held them. It never
+adds to a stored count, so a stopped or repeated merge counts nothing twice. Apart from `loaded_at`, the result equals a
+rebuild.
 """
 
 from datetime import datetime
@@ -15,12 +16,10 @@ from feedmart.jobs.build import RawTables, StarSettings, build_star_schema, draf
 from feedmart.jobs.outcome import Outcome, finished, log, tallies
 from feedmart.operators import marts
 from feedmart.operators.joins import join_skewed, mentioned_in
-from feedmart.operators.marts import FINDING_KEY
-from feedmart.operators.ranking import first_per_key
 from feedmart.operators.staging import stage_messages
-from feedmart.session import scratch_copy
-from feedmart.sources.star import FACT_MONTH, with_fact_month
-from feedmart.sources.warehouse import DELETED, Warehouse
+from feedmart.session import materialize, scratch_copy
+from feedmart.sources.star import with_fact_month
+from feedmart.sources.warehouse import Warehouse
 
 Changes = dict[str, DataFrame]
 
@@ -61,18 +60,17 @@ def _merge_messages(raw: RawTables, changed: Changes, run_time: datetime, settin
     after = settings.message_facts(mentioned_in(touched, raw["raw_messages"], key), images, run_time)
     fact_key = marts.fact_key(key)
     before = mentioned_in(marts.as_fact_keys(touched), table.read(), fact_key)
-    changes = (
-        with_fact_month(marts.fact_changes(before, after, fact_key))
-        .withColumn(DELETED, F.col("change_type") == "deleted")
-        .observe(seen, *tallies("change_type", ("inserted", "updated", "deleted")))
-    )
+    changes = marts.fact_changes(before, after, fact_key)
+    changes = changes.observe(seen, *tallies("change_type", ("inserted", "updated", "deleted")))
+    changes = materialize(changes, "fact-changes")
 
     # Dimensions grow before the facts are committed and shrink after, so no fact ever lacks its rows.
     _extend_dimensions(raw.warehouse, changed["raw_messages"], settings)
-    merged = table.upsert(changes, fact_key, raw.note(settings))
+    successors = with_fact_month(changes.where("change_type != 'deleted'").select(after.columns))
+    table.upsert(successors, fact_key, raw.note(settings), replacing=changes)
     if seen.get["deleted"]:
         draft_channels(raw, table.read()).commit()
-    return finished("merge_message_facts", merged.rows.drop(FACT_MONTH, DELETED), **seen.get)
+    return finished("merge_message_facts", changes, **seen.get)
 
 
 def _merge_detections(raw: RawTables, changed: Changes, run_time: datetime, settings: StarSettings) -> int:
@@ -86,24 +84,18 @@ def _merge_detections(raw: RawTables, changed: Changes, run_time: datetime, sett
     with scratch_copy(paths.distinct(), "touched-images") as touched:
         latest = marts.latest_detections(join_skewed(detections, touched, ["image_path"], "left_semi"))
         after = settings.detection_facts(latest, raw["raw_images"], raw.warehouse["fct_messages"].read(), run_time)
-        # Every stored finding of these images is withdrawn, unless it has a successor.
-        withdrawn = mentioned_in(touched, table.read(), ["image_path"]).select(*FINDING_KEY, F.lit(True).alias(DELETED))
-        both = with_fact_month(after).unionByName(withdrawn, allowMissingColumns=True)
-        changes = first_per_key(both, FINDING_KEY, [F.asc_nulls_first(DELETED)])
-        return table.upsert(changes, FINDING_KEY, raw.note(settings)).row_count
+        return table.upsert(with_fact_month(after), ["image_path"], raw.note(settings), replacing=touched).row_count
 
 
 def _changes_since(raw: RawTables, mart: str, settings: StarSettings) -> Changes:
     """The rows of each raw table that were written after the mart was."""
-    note, changes = raw.warehouse[mart].version().note, {}
+    note = raw.warehouse[mart].version().note
     if note.get("settings") != settings.label():
         raise RebuildNeeded(f"{mart} has not been built {settings.label()}")
     for name, version in raw.versions.items():
-        table = raw.warehouse[name]
-        changes[name] = table.changed_between(table.version(note[name]), version)
-        if changes[name] is None:
+        if version.last_removal > note[name]:
             raise RebuildNeeded(f"{name} has been rewritten since {mart} was built")
-    return changes
+    return {name: raw.warehouse[name].read(version, after=note[name]) for name, version in raw.versions.items()}
 
 
 def _extend_dimensions(warehouse: Warehouse, raw_messages: DataFrame, settings: StarSettings) -> None:

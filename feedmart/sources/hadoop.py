@@ -1,6 +1,7 @@
 """Small metadata operations on the file systems that Spark itself reads and writes."""
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +19,7 @@ class HadoopPath:
         """The absolute path with its scheme, as Spark's readers take it."""
         return self._fs.makeQualified(self._path).toString()
 
-    @property
+    @cached_property
     def uri(self) -> str:
         """The location with special characters escaped, as libraries outside Spark take it."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
@@ -53,10 +54,19 @@ class HadoopPath:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(self._child(name)) or not self._fs.rename(partial, self._child(name)):
+        if self.has(name) or not self._fs.rename(partial, self._child(name)):
             self._fs.delete(partial, False)
             raise FileExistsError(f"{self.location}/{name}")
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a child a name that nothing has yet."""
+        self._fs.mkdirs(self._child(new_name).getParent())
+        if self.has(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"cannot rename {name} to {new_name} in {self.location}")
+
     def delete(self) -> None:
         """Remove the folder and all in it. Only for one that the caller has just made under a fresh name."""
         self._fs.delete(self._path, True)

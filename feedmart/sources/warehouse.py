@@ -2,8 +2,8 @@
 
 Plain Parquet offers no such write: `overwrite` deletes the old table first, and a stopped `append` can leave some of
 its files behind. So every write here goes to a new folder, and counts only once a small numbered version file lists
-that folder. Nothing that a version lists is ever changed or removed, which also keeps a DataFrame valid while its
-table is being written. Each table takes one writer at a time.
+it. Reading a table is a plain scan of what is listed. Nothing that a version lists is ever changed or removed, which
+also keeps a DataFrame valid while its table is being written. Each table takes one writer at a time.
 """
 
 import dataclasses
@@ -11,21 +11,21 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import Any
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedmart.operators.ranking import first_per_key
-from feedmart.schemas import RAW_TABLES
+from feedmart.schemas import SNAPSHOT_TABLES
 from feedmart.session import no_rows, scratch_folder
 from feedmart.sources.hadoop import HadoopPath
 
-# Readers merge this many folders of upserted rows at most; the next upsert first folds them into one.
-MAX_UPSERT_FOLDERS = 8
-DELETED = "_deleted"
+# Every row carries the number of the version that brought it, as a watermark for jobs that take only what is new.
+_WRITTEN_IN = "written_in"
+# Folders are named like partitions by this column, so that Spark reads those of many writes as one partitioned table.
+_FOLDER = "write_id"
 _VERSION_FILES = "_version-*.json"
 
 Note = Mapping[str, Any]
@@ -33,24 +33,20 @@ Note = Mapping[str, Any]
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of. Version 0 is the table that does not exist yet.
+    """The folders and files that a table consists of. Version 0 is the table that does not exist yet.
 
-    The `note` belongs to the writing job, which can so record its progress in the same step as its result.
+    `last_removal` is the latest version that took rows away without a successor. The `note` belongs to the writing
+    job, which can so record its progress in the same step as its result.
     """
 
     number: int = 0
     schema: Mapping[str, Any] | None = None
-    folders: Sequence[str] = ()
-    upserts: Sequence[str] = ()
-    key: Sequence[str] = ()
+    paths: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    last_removal: int = 0
     note: Note = field(default_factory=dict)
 
-    def partitions_of(self, folder: str) -> Sequence[str]:
-        """Upserts are not partitioned: they are small, and would leave a tiny file in every partition they touch."""
-        return () if folder in self.upserts else self.partition_by
-
 
 @dataclass(frozen=True)
 class Written:
@@ -58,14 +54,14 @@ class Written:
 
     table: "Table"
     version: Version
-    folders: Sequence[str]
+    paths: Sequence[str]
     schema: StructType
     row_count: int
 
     @property
     def rows(self) -> DataFrame:
         """The rows as they were given, including any columns beyond the table's own."""
-        return self.table.scan(dataclasses.replace(self.version, schema=self.schema.jsonValue()), self.folders)
+        return self.table.read(dataclasses.replace(self.version, schema=self.schema.jsonValue(), paths=self.paths))
 
     def commit(self, note: Note | None = None) -> "Written":
         self.table.commit(dataclasses.replace(self.version, note=note or self.version.note))
@@ -80,53 +76,36 @@ class Table:
         self._folder = HadoopPath(spark, path)
         self._missing = Version(schema=StructType.fromDDL(schema).jsonValue() if schema else None)
 
-    def version(self, number: int | None = None) -> Version:
-        """The given version, or the current one."""
-        name = self._folder.last_name(_VERSION_FILES) if number is None else _version_file(number)
-        if name is None or number == 0:
-            return self._missing
-        return Version(**json.loads(self._folder.read_text(name)))
+    def version(self) -> Version:
+        name = self._folder.last_name(_VERSION_FILES)
+        return Version(**json.loads(self._folder.read_text(name))) if name else self._missing
 
     def exists(self) -> bool:
         return self._folder.last_name(_VERSION_FILES) is not None
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        version = version or self.version()
-        rows = self.scan(version, version.folders)
-        if not version.upserts:
-            return rows
-        replaced = self.scan(version, version.upserts).select(*(F.col(name).alias(f"_{name}") for name in version.key))
-        kept = rows.join(replaced, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in version.key], "left_anti")
-        return kept.union(self._upserted(version).where(f"{DELETED} is not true").drop(DELETED))
+    def read(self, version: Version | None = None, after: int = 0) -> DataFrame:
+        """The rows of a version, by default the current one; with `after`, those that later versions brought."""
+        rows = self._scan(version or self.version())
+        return (rows.where(F.col(_WRITTEN_IN) > after) if after else rows).drop(_WRITTEN_IN)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         return self.read() if self.exists() else no_rows(self.spark, schema)
 
-    def changed_between(self, earlier: Version, later: Version) -> DataFrame | None:
-        """The rows of `later` that were written after `earlier`; None if the table was replaced in between."""
-        if set(earlier.folders) - set(later.folders):
-            return None
-        folders = [folder for folder in later.folders if folder not in earlier.folders]
-        upserts = [folder for folder in later.upserts if folder not in earlier.upserts]
-        return self.read(dataclasses.replace(later, folders=folders, upserts=upserts))
-
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and stopped writes, which may be expired while no job is running."""
-        current = self.version()
-        unused = set(self._folder.names("rows-*")) - {*current.folders, *current.upserts}
-        return [f"{self.path}/{folder}" for folder in sorted(unused)]
+        used = {path.partition("/")[0] for path in self.version().paths}
+        return [f"{self.path}/{folder}" for folder in sorted(set(self._folder.names(f"{_FOLDER}=*")) - used)]
 
     def clone_from(self, path: str) -> None:
         """Start as a copy of a Parquet table with the declared schema, sharing its files and never changing them."""
-        self.commit(dataclasses.replace(self._missing, number=1, folders=[HadoopPath(self.spark, path).location]))
+        self.commit(dataclasses.replace(self._missing, number=1, paths=[HadoopPath(self.spark, path).location]))
 
     def draft(
         self, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (), note: Note | None = None
     ) -> Written:
         """Write a replacement for the table, which readers see only once it is committed."""
-        number, folder = self.version().number + 1, _new_folder()
-        version = Version(number, rows.schema.jsonValue(), [folder], partition_by=partition_by, sort_by=sort_by)
-        return self._write(rows, dataclasses.replace(version, note=note or {}), folder)
+        number = self.version().number + 1
+        return self._add(rows, Version(number, rows.schema.jsonValue(), [], partition_by, sort_by, number, note or {}))
 
     def replace(self, rows: DataFrame, **options: Any) -> Written:
         """Replace the table whole. The options are those of `draft`."""
@@ -134,80 +113,102 @@ class Table:
 
     def append(self, rows: DataFrame, note: Note | None = None) -> Written:
         """Add rows with keys that are new to the table, creating it if need be. Adding none changes nothing."""
-        current, folder = self.version(), _new_folder()
-        return self._change(rows, current, folder, folders=[*current.folders, folder], note=note or current.note)
+        current = self.version()
+        added = self._add(rows, self._successor(current, rows))
+        return added.commit(note) if added.row_count or not current.number else added
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], note: Note | None = None) -> Written:
-        """Add rows in place of stored ones with the same key, which must be unique among `rows`. Null equals null.
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], note: Note | None = None, replacing: DataFrame | None = None
+    ) -> Written:
+        """Add rows in place of the stored ones with their keys, or with the keys of `replacing`. Null equals null.
 
-        A row in which the optional column `DELETED` is true only removes the stored one. Nothing but `rows` is
-        written; readers drop the replaced rows with an anti-join until `compact` is called.
+        Only the files that hold such a key are written again, without it.
         """
         current = self.version()
-        if not current.number and DELETED not in rows.columns:
-            return self.append(rows, note)
-        if current.upserts and list(current.key) != list(key):
-            raise ValueError(f"{self.path} is upserted by {current.key}; compact it before changing the key")
-        if len(current.upserts) >= MAX_UPSERT_FOLDERS:
-            folded = _new_folder()
-            current = self._change(self._upserted(current), current, folded, upserts=[folded]).version
-        folder = _new_folder()
-        upserts = [*current.upserts, folder]
-        return self._change(rows, current, folder, upserts=upserts, key=key, note=note or current.note)
+        added = self._add(rows, self._successor(current, rows))
+        kept = self._paths_without(current, (added.rows if replacing is None else replacing).select(*key))
+        merged = dataclasses.replace(added, version=dataclasses.replace(added.version, paths=[*kept, *added.paths]))
+        return merged.commit(note) if merged.version.paths != current.paths else merged
+
+    def delete(self, keys: DataFrame) -> None:
+        """Take out the rows that agree with a row of `keys` in all its columns, rewriting only their files."""
+        current = self.version()
+        if (kept := self._paths_without(current, keys)) != list(current.paths):
+            number = current.number + 1
+            self.commit(dataclasses.replace(current, number=number, paths=kept, last_removal=number))
 
     def compact(self) -> Written:
-        """Rewrite the table as one folder of evenly sized files, with all upserts applied."""
+        """Rewrite the table as one folder of evenly sized files."""
         current = self.version()
-        rows = self.read(current) if current.partition_by else self.read(current).hint("rebalance")
-        return self.replace(rows, partition_by=current.partition_by, sort_by=current.sort_by, note=current.note)
+        rows = self._scan(current)
+        version = dataclasses.replace(current, number=current.number + 1, paths=[])
+        return self._add(rows if current.partition_by else rows.hint("rebalance"), version).commit()
 
     def commit(self, version: Version) -> None:
         """Make `version` current. Raises FileExistsError if another writer got there first."""
-        self._folder.create_text(_version_file(version.number), json.dumps(dataclasses.asdict(version)))
+        name = _VERSION_FILES.replace("*", f"{version.number:010d}")
+        self._folder.create_text(name, json.dumps(dataclasses.asdict(version)))
 
-    def scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of a version's folders, with no upserts applied."""
+    def _scan(self, version: Version) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         schema = StructType.fromJson(version.schema).toNullable()
-        paths = [folder if "/" in folder else f"{self.path}/{folder}" for folder in folders]
-        if not paths:
+        if _WRITTEN_IN not in schema.names:
+            schema = schema.add(_WRITTEN_IN, "long")
+        if not version.paths:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema)
-        if not any(map(version.partitions_of, folders)):
-            return reader.parquet(*paths)
-        return reduce(DataFrame.union, map(reader.parquet, paths)).select(schema.names)
-
-    def _upserted(self, version: Version) -> DataFrame:
-        """The last upserted row of each key, with `DELETED`."""
-        schema = StructType.fromJson(version.schema).add(DELETED, "boolean").jsonValue()
-        writes = [self.scan(dataclasses.replace(version, schema=schema), [folder]) for folder in version.upserts]
-        if len(writes) == 1:
-            return writes[0]
-        numbered = (rows.withColumn("_write", F.lit(number)) for number, rows in enumerate(writes))
-        return first_per_key(reduce(DataFrame.union, numbered), version.key, [F.desc("_write")]).drop("_write")
-
-    def _change(self, rows: DataFrame, current: Version, folder: str, **changes: Any) -> Written:
-        schema = current.schema or rows.drop(DELETED).schema.jsonValue()
+        paths = [f"{self.path}/{path}" if path.startswith(_FOLDER) else path for path in version.paths]
+        if version.partition_by:
+            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(schema.names)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _successor(self, current: Version, rows: DataFrame) -> Version:
+        schema = current.schema or rows.schema.jsonValue()
         needed = {(column.name, column.dataType.simpleString()) for column in StructType.fromJson(schema)}
         if lacking := needed - set(rows.dtypes):
             raise ValueError(f"rows for {self.path} lack the columns {sorted(lacking)}")
-        version = dataclasses.replace(current, number=current.number + 1, schema=schema, **changes)
-        written = self._write(rows, version, folder)
-        if current.number and not written.row_count:
-            HadoopPath(self.spark, f"{self.path}/{folder}").delete()
-            return dataclasses.replace(written, version=current, folders=[])
-        return written.commit()
-
-    def _write(self, rows: DataFrame, version: Version, folder: str) -> Written:
-        partitions, seen = version.partitions_of(folder), Observation()
+        return dataclasses.replace(current, number=current.number + 1, schema=schema)
+
+    def _paths_without(self, version: Version, keys: DataFrame) -> list[str]:
+        """The version's paths, in which the files that hold one of the keys give way to a copy of their other rows."""
+        if not version.paths:
+            return []
+        unwanted = keys.toDF(*(f"_{name}" for name in keys.columns))
+        is_unwanted = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns]
+        stored = self._scan(version).select(*keys.columns, F.col("_metadata.file_path").alias("stored_in"))
+        holders = stored.join(unwanted, is_unwanted, "left_semi").select("stored_in").distinct()
+        touched = {self._listed_as(uri) for (uri,) in holders.collect()}
+        if not touched:
+            return list(version.paths)
+
+        opened = {file.partition("/")[0] for file in touched}
+        whole = {path for path in version.paths if "/" not in path} - opened
+        files = {file for file in map(self._listed_as, stored.inputFiles()) if file.partition("/")[0] not in whole}
+        others = self._scan(dataclasses.replace(version, paths=sorted(touched))).join(unwanted, is_unwanted, "left_anti")
+        rest = dataclasses.replace(version, paths=sorted(whole | files - touched))
+        return list(self._add(others if version.partition_by else others.orderBy(keys.columns), rest).version.paths)
+
+    def _listed_as(self, uri: str) -> str:
+        """How a version names a file: relative to the table if it is the table's own."""
+        parts, own = urlsplit(uri), unquote(urlsplit(self._folder.uri).path) + "/"
+        path = unquote(parts.path)
+        return path.removeprefix(own) if path.startswith(own) else f"{parts.scheme}://{parts.netloc}{path}"
+
+    def _add(self, rows: DataFrame, version: Version) -> Written:
+        """Write rows to a new folder, and extend the version by it unless there are none."""
+        folder, seen = f"{_FOLDER}=w{uuid.uuid4().hex}", Observation()
+        arranged = rows if _WRITTEN_IN in rows.columns else rows.withColumn(_WRITTEN_IN, F.expr(f"{version.number}L"))
         # Unlike a repartition, a rebalance splits a partition value that holds too many rows.
-        arranged = rows.hint("rebalance", *partitions) if partitions else rows
+        arranged = arranged.hint("rebalance", *version.partition_by) if version.partition_by else arranged
         arranged = arranged.observe(seen, F.expr("count(1) as row_count"))
         if version.sort_by:
-            arranged = arranged.sortWithinPartitions(*partitions, *version.sort_by)
-        arranged.write.partitionBy(*partitions).parquet(f"{self.path}/{folder}")
-        return Written(self, version, [folder], rows.schema, seen.get["row_count"])
+            arranged = arranged.sortWithinPartitions(*version.partition_by, *version.sort_by)
+        arranged.write.partitionBy(*version.partition_by).parquet(f"{self.path}/{folder}")
+        paths = [folder] if seen.get["row_count"] else []
+        if not paths:
+            HadoopPath(self.spark, f"{self.path}/{folder}").delete()
+        version = dataclasses.replace(version, paths=[*version.paths, *paths])
+        return Written(self, version, paths, rows.schema, seen.get["row_count"])
 
 
 class Warehouse:
@@ -222,16 +223,8 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def __getitem__(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", RAW_TABLES.get(name))
+        return Table(self.spark, f"{self.root}/{name}", SNAPSHOT_TABLES.get(name))
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream that feeds this warehouse keeps its progress."""
         return f"{self.root}/checkpoints/{stream}"
-
-
-def _version_file(number: int) -> str:
-    return _VERSION_FILES.replace("*", f"{number:010d}")
-
-
-def _new_folder() -> str:
-    return f"rows-{uuid.uuid4().hex}"

@@ -84,5 +84,7 @@ def test_other_settings_or_a_rewritten_raw_table_mean_a_rebuild(warehouse):
     with pytest.raises(RebuildNeeded, match="widened"):
         merge_message_facts(warehouse, NEXT_RUN, StarSettings(widen_calendar=True))
     warehouse["raw_images"].compact()
+    assert merge_message_facts(warehouse, NEXT_RUN).counts == {"inserted": 0, "updated": 0, "deleted": 0}
+    warehouse["raw_images"].delete(warehouse["raw_images"].read().select("image_path").where("image_path = 'a'"))
     with pytest.raises(RebuildNeeded, match="raw_images has been rewritten"):
         merge_message_facts(warehouse, NEXT_RUN)

@@ -83,8 +83,7 @@ def test_pictures_wait_for_their_messages(data, replay):
         loads.load_arriving_files(messages, pictures, warehouse, RUN_TIME)
 
     replay(start, ["message_files", "image_files"], "raw_images")
-    images = warehouse["raw_images"]
-    added = images.changed_between(images.version(1), images.version())
+    added = warehouse["raw_images"].read(after=1)
     assert_matches_sql(added, loading_sql.IMAGES_ADDED_AFTER_MESSAGES, data.folder)
 
 

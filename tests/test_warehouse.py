@@ -2,7 +2,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmart import schemas
-from feedmart.sources.warehouse import DELETED, MAX_UPSERT_FOLDERS
 from tests.builders import files_in, frame, raw_message, rows, sorted_rows
 
 
@@ -27,17 +26,17 @@ def test_replace_append_and_upsert(warehouse, pairs):
     table.upsert(pairs((2, "BB"), (4, "d")), ["id"])
     assert sorted_rows(table.read()) == [(1, "a"), (2, "BB"), (3, "c"), (4, "d")]
     assert rows(earlier) == [(1, "gone")]
-    assert len(table.unused_folders()) == 1
+    assert earlier.inputFiles()[0].split("/")[-2] in {folder.split("/")[-1] for folder in table.unused_folders()}
 
 
 def test_upserts_can_delete_and_take_a_null_key_for_a_key(warehouse, pairs):
     table = warehouse["things"]
     table.replace(pairs((None, "a"), (2, "b"), (3, "c")))
-    table.upsert(pairs((None, "A"), (2, "gone"), (3, "gone")).withColumn(DELETED, F.col("name") == "gone"), ["id"])
+    table.upsert(pairs((None, "A")), ["id"], replacing=pairs((None, ""), (2, ""), (3, "")))
     deleted = table.version()
     table.upsert(pairs((3, "back")), ["id"])
     assert sorted_rows(table.read()) == [(None, "A"), (3, "back")]
-    assert rows(table.changed_between(deleted, table.version())) == [(3, "back")]
+    assert rows(table.read(after=deleted.number)) == [(3, "back")]
 
 
 @pytest.mark.parametrize("write", ["replace", "append"])
@@ -68,38 +67,50 @@ def test_adding_no_rows_leaves_no_trace(warehouse, pairs):
     assert files_in(table.path) == before
 
 
-def test_rows_of_another_shape_or_key_are_refused(warehouse, pairs):
+def test_rows_of_another_shape_are_refused(warehouse, pairs):
     table = warehouse["things"]
     table.replace(pairs((1, "a")))
     with pytest.raises(ValueError, match="lack the columns"):
         table.append(pairs((2, "b")).withColumn("name", F.lit(1)))
-    table.upsert(pairs((1, "b")), ["id"])
-    with pytest.raises(ValueError, match="before changing the key"):
-        table.upsert(pairs((1, "c")), ["name"])
 
 
-def test_many_upserts_are_folded_and_compaction_keeps_rows_and_note(warehouse, pairs):
-    table, last = warehouse["things"], MAX_UPSERT_FOLDERS + 1
+def test_each_of_many_upserts_brings_one_row_and_compaction_keeps_rows_and_note(warehouse, pairs):
+    table = warehouse["things"]
     table.replace(pairs((0, "first"), (100, None)), partition_by=["name"], note={"seen": 3})
-    for number in range(1, last + 1):
-        table.upsert(pairs((0, f"take {number}"), (number, "new")), ["id"])
-    expected = [(0, f"take {last}"), *((number, "new") for number in range(1, last + 1)), (100, None)]
-    assert len(table.version().upserts) == 2
+    for number in range(20):
+        before = table.version().number
+        table.upsert(pairs((number % 3, f"take: {number}%")), ["id"])
+        assert rows(table.read(after=before)) == [(number % 3, f"take: {number}%")]
+    expected = [(0, "take: 18%"), (1, "take: 19%"), (2, "take: 17%"), (100, None)]
     assert sorted_rows(table.read()) == expected
     table.compact()
-    assert (len(table.version().folders), table.version().upserts, table.version().note) == (1, [], {"seen": 3})
+    assert (len(table.version().paths), table.version().note) == (1, {"seen": 3})
     assert sorted_rows(table.read()) == expected
 
 
+@pytest.mark.parametrize("partition_by", [[], ["name"]])
+def test_an_upsert_rewrites_only_the_files_it_touches_and_leaves_a_plain_scan(spark, warehouse, settings, partition_by):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table, stored = warehouse["things"], spark.range(400, numPartitions=4).selectExpr("id", "string(id div 100) as name")
+    table.replace(stored.withColumn("value", F.lit(0)), partition_by=partition_by)
+    before = set(table.read().inputFiles())
+    table.upsert(stored.where("id in (150, 160)").withColumn("value", F.lit(1)), ["id"])
+    plan = table.read()._jdf.queryExecution().executedPlan().toString()
+    assert len(before) == 4 and len(before & set(table.read().inputFiles())) == 3
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Join" not in plan
+    assert rows(table.read().agg(F.count("*"), F.sum("value"))) == [(400, 2)]
+
+
 def test_a_clone_never_changes_its_source(spark, warehouse, tmp_path):
     source, table = str(tmp_path / "source"), warehouse["raw_messages"]
-    frame(spark, schemas.RAW_MESSAGES, [raw_message(1)]).write.parquet(source)
+    frame(spark, schemas.RAW_MESSAGES, [raw_message(1), raw_message(3)]).write.parquet(source)
     before = files_in(source)
     table.clone_from(source)
     cloned = table.version()
     table.append(frame(spark, schemas.RAW_MESSAGES, [raw_message(2)]))
-    assert rows(table.changed_between(cloned, table.version()), "message_id") == [(2,)]
+    table.delete(frame(spark, "message_id bigint", [(3,)]))
+    assert sorted_rows(table.read(), "message_id") == [(1,), (2,)]
     table.compact()
-    assert table.changed_between(cloned, table.version()) is None
+    assert rows(table.read(after=cloned.number), "message_id") == [(2,)]
     assert sorted_rows(table.read(), "message_id") == [(1,), (2,)]
     assert files_in(source) == before and not any(source in folder for folder in table.unused_folders())
