@@ -9,24 +9,30 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 
 def text_fields(keys: Sequence[str]) -> str:
-    """The type of a payload whose top-level `keys` are read as text, whatever their JSON type."""
-    fields = ("`{}` string".format(key.replace("`", "``")) for key in dict.fromkeys(keys))
+    """The type of a payload whose top-level `keys` are read as text, whatever their JSON type.
+
+    Strings and integers come as they are. Other numbers are respelled: `1.50` reads as `1.5` and `1e3` as `1000.0`.
+    """
+    fields = ("`{}` string".format(key.replace("`", "``")) for key in dict.fromkeys([*keys, "_seal"]))
     return f"struct<{', '.join(fields)}>"
 
 
 def with_payload(rows: DataFrame, text: Column, payload_type: str, name: str = "payload") -> DataFrame:
     """Add `text` parsed as `payload_type`, or null unless the whole text is exactly one valid JSON object.
 
-    `from_json` stops after the first value and keeps what it could read of a broken one. Parsing the text inside
-    an envelope exposes both. The result goes through a one-row generator because filters cannot be pushed below
-    one; they would otherwise parse the text again for every field they mention.
+    The type is a map of strings or comes from `text_fields`. `from_json` stops after the first value and keeps what it
+    could read of a broken one, so the text is parsed as the middle of three elements of an array. The other two hold a
+    hash of the text, which no text can supply for itself. The result goes through a one-row generator because filters
+    cannot be pushed below one; they would otherwise parse the text again for every field they mention.
     """
+    seal, items = F.xxhash64(text).cast("string"), F.col("_json.items")
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
-        f"items array<{payload_type}>, closed boolean, corrupt string",
+        F.concat(F.lit('{"items":[{"_seal":"'), seal, F.lit('"},'), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}')),
+        f"items array<{payload_type}>, corrupt string",
         _STRICT_JSON,
     )
-    payload = F.expr("if(_json.closed and _json.corrupt is null and size(_json.items) = 1, get(_json.items, 0), null)")
+    is_sealed = (F.get(items, 0)["_seal"] == seal) & (F.get(items, 2)["_seal"] == seal)
+    payload = F.when(F.isnull("_json.corrupt") & is_sealed, F.get(items, 1))
     return rows.select("*", F.explode(F.array(envelope)).alias("_json")).withColumn(name, payload).drop("_json")
 
 

@@ -22,10 +22,20 @@ def test_a_payload_is_exactly_one_valid_object(spark):
         "{}": {"id": None},
         **dict.fromkeys([None, "", " ", "null", "7", '"id"', '[{"id": 1}]', "{'id': 1}", '{"id": NaN}', '{"id": 01}']),
         **dict.fromkeys(['{"id": 1,}', '{"id": 1', '{"id": 1} x', '{"id": 1}}', '{"id": 1}]}', '{"id": 1},{"id": 2}']),
+        **dict.fromkeys(['{"id": 1}],"closed":true} junk', '{"id": 2}],"x":[1', '{"id": 1},{"_seal": "0"}]} junk']),
+        **dict.fromkeys(['{}],"items":[{"_seal": "0"},{"id": 1}', '{"id": 1},{"x": [1']),
         **dict.fromkeys(['{"id": "line\nbreak"}', '{"id": "cut\n}', '{"id": {"a": tru}}']),
     }
     given = frame(spark, "text string", [(value,) for value in cases])
-    assert dict(rows(payloads.with_payload(given, F.col("text"), payloads.text_fields(["id"])))) == cases
+    parsed = payloads.with_payload(given, F.col("text"), payloads.text_fields(["id"]))
+    assert dict(rows(parsed.select("text", F.col("payload").dropFields("_seal")))) == cases
+
+
+def test_strings_and_integers_keep_their_spelling_and_other_numbers_do_not(spark):
+    cases = {'"1.50"': "1.50", "-7": "-7", "9" * 30: "9" * 30, "true": "true", "1.50": "1.5", "1e3": "1000.0"}
+    given = frame(spark, "value string", [(value,) for value in cases])
+    parsed = payloads.with_payload(given, F.format_string('{"id": %s}', "value"), payloads.text_fields(["id"]))
+    assert dict(rows(parsed, "value", "payload.id")) == cases
 
 
 def test_whole_numbers(spark):
