@@ -1,6 +1,8 @@
 """What a detector must offer, and how a task applies one to Arrow batches of pictures."""
 
 import logging
+import struct
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple, Protocol
 
@@ -61,14 +63,30 @@ def score_batches(
 
 
 def _detect_isolated(model: Detector, pictures: list[bytes]) -> list[Sequence[Box] | None]:
-    """Halve a batch that the model chokes on until the pictures at fault stand alone."""
+    """Halve a batch that the model chokes on until the pictures at fault stand alone.
+
+    A picture is blamed only if the model can still score a blank one, and never for a lack of resources or modules.
+    """
     if not pictures:
         return []
     try:
         return list(model.detect(pictures))
-    except Exception:
+    except (MemoryError, ImportError):
+        raise
+    except Exception as error:
+        if isinstance(error, OSError) and error.errno is not None:
+            raise
         if len(pictures) == 1:
+            model.detect([_blank_picture()])
             logging.getLogger(__name__).warning("the detector failed on a picture", exc_info=True)
             return [None]
     middle = len(pictures) // 2
     return _detect_isolated(model, pictures[:middle]) + _detect_isolated(model, pictures[middle:])
+
+
+def _blank_picture(side: int = 32) -> bytes:
+    """A black RGB PNG."""
+    header, pixels = struct.pack(">II5B", side, side, 8, 2, 0, 0, 0), zlib.compress(bytes(side * (3 * side + 1)))
+    chunks = (b"IHDR" + header, b"IDAT" + pixels, b"IEND")
+    framed = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks)
+    return b"\x89PNG\r\n\x1a\n" + b"".join(framed)

@@ -14,18 +14,28 @@ ship_with_tasks(__name__)
 
 # The grey with which such networks are trained to see the margins of a picture that is not square.
 _MARGIN_GREY = 114
+# How JPEG, GIF, WebP and TIFF files begin.
+_OTHER_FORMATS = (b"\xff\xd8\xff", b"GIF8", b"RIFF", b"II*\0", b"MM\0*")
 
 
 class OnnxDetector:
     """A network from [1, 3, side, side] RGB in 0 to 1, to [1, 4 + classes, candidates]: a box, then class scores.
 
-    The warehouse keeps one box per class and image, so only each class's most confident candidate is reported, most
-    confident first. Suppressing overlapping boxes would never remove that one, and is not needed.
+    A box is its centre, width and height. Candidates above `min_score` are reported most confident first, except
+    those whose intersection over union with a reported box of their class is `max_overlap` or more.
 
-    Give a job `functools.partial(OnnxDetector, uri, names)` as its model loader.
+    Give a job `functools.partial(OnnxDetector, uri, names)` as its model loader. Passing the job's confidence
+    threshold as `min_score` saves time and changes no detection.
     """
 
-    def __init__(self, model_uri: str, class_names: Sequence[str], side: int = 640):
+    def __init__(
+        self,
+        model_uri: str,
+        class_names: Sequence[str],
+        side: int = 640,
+        min_score: float = 0.0,
+        max_overlap: float = 0.7,
+    ):
         import onnxruntime
 
         folder, _, name = model_uri.rpartition("/")
@@ -37,27 +47,38 @@ class OnnxDetector:
         options.intra_op_num_threads = 1
         self._session = onnxruntime.InferenceSession(weights, options)
         self._class_names, self._side = class_names, side
+        self._min_score, self._max_overlap = min_score, max_overlap
         # A network that does not fit must fail here, where it ends the run, and not once for every picture.
-        classes = len(self._scores(np.zeros((1, 1, 3), np.uint8)))
+        classes = len(self._candidates(np.zeros((1, 1, 3), np.uint8))) - 4
         if classes != len(class_names):
             raise ValueError(f"the network has {classes} classes, but {len(class_names)} names were given")
 
     def detect(self, pictures: Sequence[bytes]) -> list[list[Box] | None]:
         found: list[list[Box] | None] = [None] * len(pictures)
         for position, pixels in _decode(pictures):
-            scores = self._scores(pixels)
-            best = np.zeros(len(scores))
-            np.maximum.at(best, scores.argmax(axis=0), scores.max(axis=0))
-            ranked = np.argsort(-best, kind="stable")[: np.count_nonzero(best)].tolist()
+            boxes, scores = np.split(self._candidates(pixels), [4])
+            kinds, confidences = scores.argmax(axis=0), scores.max(axis=0)
             found[position] = [
-                Box(index, kind, self._class_names[kind], float(best[kind])) for index, kind in enumerate(ranked)
+                Box(index, int(kinds[kept]), self._class_names[kinds[kept]], float(confidences[kept]))
+                for index, kept in enumerate(self._without_overlaps(boxes, kinds, confidences))
             ]
         return found
 
-    def _scores(self, pixels: np.ndarray) -> np.ndarray:
-        """scores[class, candidate] for one picture."""
+    def _without_overlaps(self, boxes: np.ndarray, kinds: np.ndarray, confidences: np.ndarray) -> Iterator[int]:
+        low, high, area = boxes[:2] - boxes[2:] / 2, boxes[:2] + boxes[2:] / 2, boxes[2:].prod(axis=0)
+        left = np.argsort(-confidences, kind="stable")[: np.count_nonzero(confidences > self._min_score)]
+        while len(left):
+            best, left = left[:1], left[1:]
+            sides = np.minimum(high[:, best], high[:, left]) - np.maximum(low[:, best], low[:, left])
+            shared = sides.clip(0).prod(axis=0)
+            is_apart = shared < self._max_overlap * (area[best] + area[left] - shared)
+            left = left[is_apart | (kinds[left] != kinds[best])]
+            yield best[0]
+
+    def _candidates(self, pixels: np.ndarray) -> np.ndarray:
+        """A column per candidate in one picture: its box, then its score for each class."""
         planes = _letterboxed(pixels, self._side).transpose(2, 0, 1)[None] / np.float32(255)
-        return self._session.run(None, {self._session.get_inputs()[0].name: planes})[0][0, 4:]
+        return self._session.run(None, {self._session.get_inputs()[0].name: planes})[0][0]
 
 
 def _decode(pictures: Sequence[bytes]) -> Iterator[tuple[int, np.ndarray]]:
@@ -65,6 +86,8 @@ def _decode(pictures: Sequence[bytes]) -> Iterator[tuple[int, np.ndarray]]:
     try:
         from PIL import Image
     except ImportError:
+        if any(picture.startswith(_OTHER_FORMATS) for picture in pictures):
+            raise
         for positions, stack in decode_pictures(pictures):
             yield from zip(positions, stack)
         return

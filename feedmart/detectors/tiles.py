@@ -15,8 +15,6 @@ ship_with_tasks(__name__)
 TILE_SIDE = 8
 # The colour distance at which confidence falls to zero.
 ZERO_CONFIDENCE_DISTANCE = 64
-# The classes are the model's weights and travel with every task, so their number is limited.
-MAX_CLASSES = 100_000
 
 
 class ColourTileDetector:
@@ -35,7 +33,6 @@ class ColourTileDetector:
                 found[position] = [
                     Box(tile, *self._classes[choice][:2], score)
                     for tile, (choice, score) in enumerate(zip(choices, scores))
-                    if score >= 0
                 ]
         return found
 
@@ -56,9 +53,12 @@ def _tile_means(pixels: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.moveaxis(sums, -1, 0)) / TILE_SIDE**2
 
 
-def colour_tile_model(object_classes: DataFrame) -> Callable[[], ColourTileDetector]:
-    """The loader of a detector whose weights are a table of classes and their colours."""
-    rows = object_classes.select("class_id", "class_name", "red", "green", "blue").limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"a colour tile model takes at most {MAX_CLASSES} classes")
+def colour_tile_model(object_classes: DataFrame, max_classes: int = 100_000) -> Callable[[], ColourTileDetector]:
+    """The loader of a detector whose weights are a table of classes and their colours.
+
+    The weights travel with every task, so a table of more than `max_classes` rows is refused.
+    """
+    rows = object_classes.select("class_id", "class_name", "red", "green", "blue").limit(max_classes + 1).collect()
+    if len(rows) > max_classes:
+        raise ValueError(f"a colour tile model takes at most {max_classes} classes")
     return partial(ColourTileDetector, [tuple(row) for row in rows])

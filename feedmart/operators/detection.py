@@ -20,9 +20,9 @@ MIN_CONFIDENCE = 0.01
 
 
 def pending_images(images: DataFrame, raw_detections: DataFrame) -> DataFrame:
-    """The `message_id` and `image_path` of the registered images that have no detection at all."""
+    """The distinct `message_id` and `image_path` of the registered images that have no detection at all."""
     scored = raw_detections.select("image_path").distinct()
-    return images.join(scored, "image_path", "left_anti").select("message_id", "image_path")
+    return images.join(scored, "image_path", "left_anti").select("message_id", "image_path").distinct()
 
 
 def score_pictures(
@@ -30,7 +30,7 @@ def score_pictures(
 ) -> DataFrame:
     """Replace `file_bytes` by a `status` (missing, failed, empty or detected) and the `boxes` above the threshold.
 
-    Each task calls `load_model` once. If that fails, the job fails; a picture that fails affects no other.
+    Each task calls `load_model` once. A fault of the model fails the job; a picture that fails affects no other.
     """
     schema = StructType([*pictures.drop("file_bytes").schema, *StructType.fromDDL(RESULT_FIELDS)])
     return pictures.mapInArrow(partial(score_batches, load_model, min_confidence), schema)

@@ -68,9 +68,9 @@ def test_tiles_are_numbered_by_row_and_ties_take_the_lowest_class():
     pixels[8:16, 8:16] = (108, 0, 0)
     pixels[8, 8, 0] = 109
     model = ColourTileDetector([(7, "high", 108, 0, 0), (3, "low", 92, 0, 0)])
-    tiny = png(pixels[:7])
+    tiny, white = png(pixels[:7]), [Box(tile, 7, "high", 1 - 657 / 64) for tile in (0, 1)]
     assert model.detect([png(pixels), tiny, b""]) == [
-        [Box(2, 3, "low", 0.875), Box(3, 7, "high", 1 - 1 / 4096)],
+        [*white, Box(2, 3, "low", 0.875), Box(3, 7, "high", 1 - 1 / 4096)],
         [],
         None,
     ]
@@ -86,6 +86,21 @@ def test_a_picture_that_makes_the_model_raise_fails_alone():
     assert scored["status"].to_pylist() == ["detected", "failed", "missing", "detected", "empty"]
 
 
+@pytest.mark.parametrize(
+    ("error", "only_on"),
+    [(MemoryError(), b"a"), (ImportError(), b"a"), (OSError(28, "no space"), b"a"), (RuntimeError("no device"), None)],
+)
+def test_a_fault_of_the_model_is_not_blamed_on_the_pictures(error, only_on):
+    class Faulty:
+        def detect(self, pictures):
+            if only_on is None or only_on in pictures:
+                raise error
+            return [[] for _ in pictures]
+
+    with pytest.raises(type(error)):
+        list(score_batches(Faulty, 0.5, iter([pa.record_batch({"file_bytes": [b"a", b"b"]})])))
+
+
 @pytest.fixture
 def pending(spark, lake, warehouse):
     """Five registered images: one already scored, and one each that shows something, is empty, is cut or is gone."""

@@ -1,3 +1,4 @@
+import sys
 from functools import partial
 
 import numpy as np
@@ -81,3 +82,18 @@ def test_missing_weights_and_wrong_names_fail_when_loading(model_uri):
         OnnxDetector(model_uri + ".gone", NAMES)
     with pytest.raises(ValueError, match="3 classes"):
         OnnxDetector(model_uri, NAMES[:2], side=16)
+
+
+def test_boxes_of_one_class_are_all_reported_unless_they_overlap(model_uri, monkeypatch):
+    detector = OnnxDetector(model_uri, NAMES, side=16)
+    candidates = [[5, 5, 4, 4, 0.5, 0, 0], [5, 5.1, 4, 4, 0.75, 0, 0], [12, 5, 4, 4, 0.25, 0, 0], [5, 5, 4, 4, 0, 1, 0]]
+    monkeypatch.setattr(detector, "_candidates", lambda _: np.array(candidates).T)
+    assert detector.detect([png(np.zeros((1, 1, 3), np.uint8))]) == [
+        [(0, 1, "green", 1), (1, 0, "red", 0.75), (2, 0, "red", 0.25)]
+    ]
+
+
+def test_a_picture_whose_decoder_is_not_installed_ends_the_run(model_uri, monkeypatch):
+    monkeypatch.setitem(sys.modules, "PIL", None)
+    with pytest.raises(ImportError):
+        OnnxDetector(model_uri, NAMES, side=16).detect([b"\xff\xd8\xff\xe0"])
