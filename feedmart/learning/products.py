@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +15,6 @@ from feedmart.operators.marts import message_link
 from feedmart.operators.ranking import first_per_key
 from feedmart.session import materialize
 
-# The model has a weight per class and word, so the vocabulary bounds its size however much text there is.
-VOCABULARY_SIZE = 2**15
-MIN_MESSAGES_PER_WORD = 5
-
 
 def with_labels(messages: DataFrame, detections: DataFrame) -> DataFrame:
     """Add `actual_class`, the class of each message's most confident detection; null if it has none."""
@@ -29,20 +25,20 @@ def with_labels(messages: DataFrame, detections: DataFrame) -> DataFrame:
 
 
 def with_words(messages: DataFrame) -> DataFrame:
-    """Add the `words` that the model reads. All messages share an empty one, so the vocabulary is never empty."""
-    return messages.withColumn("words", F.array_append(F.array_distinct(words("message_text")), ""))
+    """Add the `words` that the model reads."""
+    return messages.withColumn("words", F.array_distinct(words("message_text")))
+
 
+def fit_product_model(training: DataFrame, dimensions: int = 2**15) -> PipelineModel:
+    """Naive Bayes from `words` to `predicted_class`. It learns by counting, with no iterations over the messages.
 
-def fit_product_model(training: DataFrame) -> PipelineModel:
-    """Naive Bayes from `words` to `predicted_class`. It learns by counting, with no iterations over the messages."""
-    size = training.count()
-    if not size:
+    Every word counts: words are hashed into `dimensions` features, so the model's size is fixed however many there are.
+    """
+    if training.isEmpty():
         raise ValueError("there is no labelled message to learn from")
     classes = StringIndexer(inputCol="actual_class", outputCol="label").fit(training)
     stages = [
-        CountVectorizer(
-            inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=min(size, MIN_MESSAGES_PER_WORD)
-        ),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=dimensions),
         NaiveBayes(modelType="complement"),
         IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes.labels),
     ]

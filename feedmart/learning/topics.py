@@ -4,67 +4,54 @@ A post is a few lines about one thing, so messages are clustered by the cosine b
 rarer words weighing more. Models that take every text for a mixture of topics have too few words per post to go on.
 """
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, HashingTF
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.text import spelled_words
+from feedmart.operators.ranking import top_per_key
 from feedmart.session import materialize
 
-# The model has a weight per topic and word, so the vocabulary bounds its size however much text there is.
-VOCABULARY_SIZE = 2**13
-MIN_MESSAGES_PER_WORD = 3
-# A word in more than this share of the messages is filler, in whichever language the channels write.
-MAX_WORD_SHARE = 0.5
-
 
 def discover_topics(
-    messages: DataFrame, topics: int = 16, leading_words: int = 8, iterations: int = 15, seed: int = 1
+    messages: DataFrame,
+    topics: int = 16,
+    leading_words: int = 8,
+    iterations: int = 15,
+    dimensions: int = 2**15,
+    seed: int = 1,
 ) -> DataFrame:
     """Each message's `topic`, and the comma-separated `topic_words` that most set that topic apart from the others.
 
-    Both are null for a message that has only numbers, filler and words too rare to tell anything.
+    Every word counts: words are hashed into `dimensions` features, so the model's size is fixed however many there
+    are. Both columns are null for a message that has no words, or only ones that all messages have.
     """
-    texts = _telling_words(messages)
+    words = F.array_distinct(spelled_words("message_text")).alias("words")
+    texts = materialize(messages.select("message_id", "channel_username", words), "topic-words")
     no_topic = ("message_id", "channel_username", "int(null) as topic", "string(null) as topic_words")
-    most_messages = MAX_WORD_SHARE * texts.count()
-    if most_messages < MIN_MESSAGES_PER_WORD:
-        return texts.selectExpr(*no_topic)
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="counts",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=MIN_MESSAGES_PER_WORD,
-        maxDF=most_messages,
-    ).fit(texts)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
+    if texts.isEmpty():
         return texts.selectExpr(*no_topic)
-
-    counted = materialize(counter.transform(texts).drop("words"), "topic-vectors")
+    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=dimensions).transform(texts)
     documents = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
-    has_words = F.size(F.unwrap_udt("counts")["values"]) > 0
-    clustering = KMeans(k=topics, distanceMeasure="cosine", solver="row", maxIter=iterations, tol=0.01, seed=seed)
-    model = clustering.setParams(initMode="random", predictionCol="topic").fit(documents.where(has_words))
-    names = F.lit(_leading_words(np.array(model.clusterCenters()), vocabulary, leading_words))
-    placed = model.transform(documents.where(has_words)).withColumn("topic_words", F.get(names, "topic"))
-    unplaced = documents.where(~has_words).selectExpr(*no_topic)
-    return placed.select(unplaced.columns).union(unplaced)
+    tells = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
+    unplaced = documents.where(~tells).selectExpr(*no_topic)
+    if documents.where(tells).isEmpty():
+        return unplaced
 
-
-def _telling_words(messages: DataFrame) -> DataFrame:
-    spelled = F.array_distinct(spelled_words("message_text"))
-    remover = StopWordsRemover(inputCol="spelled", outputCol="words", caseSensitive=True)
-    texts = remover.transform(messages.select("message_id", "channel_username", spelled.alias("spelled")))
-    return materialize(texts.drop("spelled"), "topic-words")
-
-
-def _leading_words(centres: np.ndarray, vocabulary: list[str], count: int) -> list[str]:
-    """For each topic, the words that are both frequent in it and more frequent there than in the average topic."""
-    lift = np.divide(centres, centres.mean(axis=0), out=np.zeros_like(centres), where=centres > 0)
-    return [
-        ",".join(vocabulary[index] for index in np.argsort(-scores, kind="stable")[:count] if scores[index] > 0)
-        for scores in centres * np.log1p(lift)
-    ]
+    clustering = KMeans(k=topics, distanceMeasure="cosine", solver="row", maxIter=iterations, tol=0.01, seed=seed)
+    model = clustering.setParams(initMode="random", predictionCol="topic").fit(documents.where(tells))
+    placed = materialize(model.transform(documents.where(tells)).select(*texts.columns, "topic"), "topics")
+    names = F.broadcast(_leading_words(placed, leading_words))
+    return placed.join(names, "topic").select(unplaced.columns).union(unplaced)
+
+
+def _leading_words(placed: DataFrame, count: int) -> DataFrame:
+    """One row per topic, with the words that are both frequent in it and more frequent there than by chance."""
+    sizes = placed.groupBy("topic").agg((F.count("*") / placed.count()).alias("share"))
+    uses = placed.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    by_chance = F.col("share") * F.sum("count").over(Window.partitionBy("word"))
+    scored = uses.join(F.broadcast(sizes), "topic").withColumn("score", uses["count"] * F.ln(uses["count"] / by_chance))
+    best = top_per_key(scored, ["topic"], [F.desc("score"), "word"], count)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return best.groupBy("topic").agg(F.array_join(in_order, ",").alias("topic_words"))

@@ -142,7 +142,8 @@ def test_planted_themes_are_found(spark):
     for parity, vocabulary in enumerate(themes):
         (leading,) = set(result.topic_words.iloc[parity:600:2])
         assert set(leading.split(",")) <= set(vocabulary)
-    assert rows(topics.discover_topics(messages.limit(2)), "topic") == [(None,), (None,)]
+    assert topics.discover_topics(messages.limit(2), topics=2).where("topic is null").isEmpty()
+    assert [rows(topics.discover_topics(messages.limit(count)), "topic") for count in (0, 1)] == [[], [(None,)]]
 
 
 def test_topics_follow_the_products_that_pictures_show(spark, data, known):
@@ -150,3 +151,17 @@ def test_topics_follow_the_products_that_pictures_show(spark, data, known):
     assert result.index.equals(known.index)
     shown = pd.crosstab(result.topic, known.label)
     assert shown.max(axis=1).sum() > 2.5 * shown.sum().max()
+
+
+def test_both_text_models_use_every_word_of_a_large_vocabulary(spark):
+    # Each message has 25 made-up words that no other has: 50,000 in all.
+    word = "translate(string(1000000 + id * 25 + n), '0123456789', 'abcdefghij')"
+    messages = spark.range(2_000).selectExpr(
+        "id as message_id",
+        "'c' as channel_username",
+        f"array_join(transform(sequence(0, 24), n -> {word}), ' ') as message_text",
+        "string(id % 2) as actual_class",
+    )
+    assert topics.discover_topics(messages, 2, iterations=1).where("topic is null or topic_words = ''").isEmpty()
+    texts = products.with_words(messages)
+    assert products.fit_product_model(texts).transform(texts).where("predicted_class != actual_class").isEmpty()
