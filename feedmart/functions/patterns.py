@@ -44,10 +44,10 @@ def longest_literal(pattern: str) -> str:
 
 
 def to_regex(pattern: str) -> str:
-    """The Java regular expression for a whole text that matches `pattern`."""
+    """A regular expression, valid in Java and Python alike, for a whole text that matches `pattern`."""
     wildcards = {"%": ")(?>.*?", "_": ".", "": ""}
     body = "".join(re.escape(run) + wildcards[wildcard] for run, wildcard in _pieces(pattern))
-    return r"(?s)\A(?>" + (body.removesuffix(".*?") if body.endswith("(?>.*?") else body + r"\z") + ")"
+    return r"(?s)\A(?>" + (body.removesuffix(".*?") if body.endswith("(?>.*?") else body + "(?!.)") + ")"
 
 
 def matches(text: Column, pattern: str) -> Column:

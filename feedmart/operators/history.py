@@ -1,6 +1,6 @@
 """The versions that a post's text and photo went through, which the first-write-wins load does not keep."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.times import SECONDS_PER_HOUR
@@ -8,19 +8,22 @@ from feedmart.operators.feed import POST_KEY
 from feedmart.operators.ranking import running_total
 from feedmart.session import materialize
 
-MAX_FETCHES_PER_TASK = 100_000
 
-
-def edit_history(feed: DataFrame, max_fetches_per_task: int = MAX_FETCHES_PER_TASK) -> DataFrame:
+def edit_history(feed: DataFrame) -> DataFrame:
     """Each post's successive versions, valid from the fetch that first showed one until the fetch that ended it.
 
-    Once repeated rows are merged, a post has one fetch per scrape run at most. While the feed has few enough runs,
-    one window per post does all the work. Beyond that, no task sees a whole post.
+    Rows are numbered hour by hour and find their neighbours by joining on the next number, so no task sees a whole
+    post, however often it was fetched.
     """
     fetches = feed.select(*POST_KEY, "scraped_at", F.struct("text", "photo_id").alias("content")).distinct()
-    runs = feed.select("scraped_at").distinct().count()
-    versions = _by_window(fetches) if runs <= max_fetches_per_task else _by_joins(fetches)
-    return versions.selectExpr(
+    numbered = _numbered(fetches, "fetch_no", "all_fetches")
+    before = numbered.selectExpr(*POST_KEY, "fetch_no + 1 as fetch_no", "content as content_before")
+    starts = numbered.join(before, [*POST_KEY, "fetch_no"], "left").where("not content <=> content_before")
+    versions = _numbered(starts.drop("content_before"), "version_no", "all_versions")
+    after = versions.selectExpr(
+        *POST_KEY, "version_no - 1 as version_no", "scraped_at as valid_to", "fetch_no as next_fetch_no"
+    )
+    return versions.join(after, [*POST_KEY, "version_no"], "left").selectExpr(
         *POST_KEY,
         "int(version_no) as version_no",
         "content.*",
@@ -30,39 +33,6 @@ def edit_history(feed: DataFrame, max_fetches_per_task: int = MAX_FETCHES_PER_TA
     )
 
 
-def _starts_version() -> Column:
-    return ~F.col("content").eqNullSafe(F.col("content_before"))
-
-
-def _by_window(fetches: DataFrame) -> DataFrame:
-    post = Window.partitionBy(*POST_KEY)
-    in_order = post.orderBy("scraped_at")
-    numbered = fetches.select(
-        "*",
-        F.row_number().over(in_order).alias("fetch_no"),
-        F.lag("content").over(in_order).alias("content_before"),
-        F.count("*").over(post).alias("all_fetches"),
-    )
-    return numbered.where(_starts_version()).select(
-        "*",
-        F.row_number().over(in_order).alias("version_no"),
-        F.lead("scraped_at").over(in_order).alias("valid_to"),
-        F.lead("fetch_no").over(in_order).alias("next_fetch_no"),
-    )
-
-
-def _by_joins(fetches: DataFrame) -> DataFrame:
-    """Rows are numbered hour by hour, and find their neighbours by joining on the next number."""
-    numbered = _numbered(fetches, "fetch_no", "all_fetches")
-    before = numbered.selectExpr(*POST_KEY, "fetch_no + 1 as fetch_no", "content as content_before")
-    starts = numbered.join(before, [*POST_KEY, "fetch_no"], "left").where(_starts_version()).drop("content_before")
-    versions = _numbered(starts, "version_no", "all_versions")
-    after = versions.selectExpr(
-        *POST_KEY, "version_no - 1 as version_no", "scraped_at as valid_to", "fetch_no as next_fetch_no"
-    )
-    return versions.join(after, [*POST_KEY, "version_no"], "left")
-
-
 def _numbered(rows: DataFrame, number: str, total: str) -> DataFrame:
     hour = F.floor(F.unix_seconds("scraped_at") / SECONDS_PER_HOUR)
     counted = running_total(rows, POST_KEY, F.col("scraped_at"), hour, F.lit(1))

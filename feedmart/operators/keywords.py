@@ -8,7 +8,6 @@ from feedmart.functions.times import year_month
 from feedmart.operators.matching import match_patterns
 from feedmart.operators.ranking import median_per_key
 from feedmart.operators.reports import MIN_QUERY_LENGTH, in_channels, on_calendar
-from feedmart.schemas import CHANNEL_MESSAGE_KEY
 from feedmart.session import materialize
 
 
@@ -23,7 +22,7 @@ def keyword_monthly_trend(keywords: DataFrame, messages: DataFrame) -> DataFrame
     escaped = F.regexp_replace("keyword", r"[\\%_]", r"\\$0")
     wanted = keywords.selectExpr("lower(keyword) as keyword").withColumn("pattern", F.format_string("%%%s%%", escaped))
     months = (
-        match_patterns(on_calendar(messages), CHANNEL_MESSAGE_KEY, "message_text", wanted)
+        match_patterns(on_calendar(messages), "message_text", wanted)
         .groupBy("pattern", year_month("date_fk").alias("year_month"))
         .agg(
             F.count("*").alias("messages"),

@@ -1,66 +1,58 @@
 """Matching every row against every pattern of a table, without pairing them all."""
 
+import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
+import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.functions.patterns import longest_literal, matches, to_regex
+from feedmart.functions.patterns import escape, longest_literal, to_regex
 from feedmart.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_INLINE_PATTERNS = 128
-_ANCHOR_LENGTHS = (8, 4, 2, 1, 0)
 
-
-def match_patterns(
-    rows: DataFrame, key: Sequence[str], text: str, patterns: DataFrame, max_inline: int = MAX_INLINE_PATTERNS
-) -> DataFrame:
+def match_patterns(rows: DataFrame, text: str, patterns: DataFrame, block_size: int = 50_000) -> DataFrame:
     """Repeat each row for every distinct lower-case `pattern` that its lower-cased `text` matches whole.
 
-    Up to `max_inline` patterns become expressions in a single pass with no shuffle. More than that stay a table,
-    and meet their candidate rows in an equi-join. `key` identifies a row and must not be null.
+    Texts are matched where they lie, and only hits come out. The patterns travel with the tasks, in blocks of at most
+    `block_size`; a block takes one pass over the rows, at a cost that hardly grows with its number of patterns.
     """
-    distinct = patterns.select("pattern").distinct()
-    lowered = rows.where(F.isnotnull(text)).withColumn("_lower", F.lower(text))
-    few = [row.pattern for row in distinct.limit(max_inline + 1).collect()]
-    if len(few) <= max_inline:
-        return _match_inline(lowered, sorted(few)).select(*rows.columns, "pattern")
-    return _match_by_anchor(lowered, key, distinct).select(*rows.columns, "pattern")
-
-
-def _match_inline(rows: DataFrame, patterns: list[str]) -> DataFrame:
-    text = F.col("_lower")
-    hits = F.array(*(F.when(matches(text, pattern), pattern) for pattern in patterns)).cast("array<string>")
-    return rows.withColumn("pattern", F.explode(hits)).where("pattern is not null")
-
-
-def _match_by_anchor(rows: DataFrame, key: Sequence[str], patterns: DataFrame) -> DataFrame:
-    """A pattern's anchor is a short piece of text that all its matches contain, so no match can be missed."""
-    anchored = materialize(patterns.mapInArrow(_add_anchors, "pattern string, regex string, anchor string"), "patterns")
-    lengths = [length for (length,) in anchored.select(F.length("anchor")).distinct().collect()]
-    pieces = F.array_distinct(F.concat(*(_substrings(F.col("_lower"), length) for length in lengths)))
-    candidates = rows.select(*key, F.explode(pieces).alias("anchor")).join(anchored, "anchor")
-    return candidates.join(rows, list(key)).where(F.rlike("_lower", "regex"))
-
-
-def _substrings(text: Column, length: int) -> Column:
-    if not length:
-        return F.array(F.lit(""))
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
-
-
-def _add_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        patterns = batch["pattern"].to_pylist()
-        regexes, anchors = (pa.array(map(derive, patterns), pa.string()) for derive in (to_regex, _anchor))
-        yield batch.append_column("regex", regexes).append_column("anchor", anchors)
-
-
-def _anchor(pattern: str) -> str:
-    literal = longest_literal(pattern)
-    length = next(length for length in _ANCHOR_LENGTHS if length <= len(literal))
-    start = (len(literal) - length) // 2
-    return literal[start : start + length]
+    distinct, found = patterns.select("pattern").dropna().distinct(), []
+    remaining = distinct
+    while len(block := [row.pattern for row in remaining.orderBy("pattern").head(block_size)]) == block_size:
+        found.append(materialize(_hits(rows, text, block), "pattern-hits"))
+        remaining = distinct.where(F.col("pattern") > block[-1])
+    return reduce(DataFrame.union, found, _hits(rows, text, block))
+
+
+def _hits(rows: DataFrame, text: str, patterns: Sequence[str]) -> DataFrame:
+    @F.arrow_udf("array<string>")
+    def matching_patterns(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matcher = _Matcher(patterns)
+        for texts in batches:
+            yield pa.array(map(matcher.patterns_of, texts.to_pylist()), pa.list_(pa.string()))
+
+    return rows.where(F.isnotnull(text)).withColumn("pattern", F.explode(matching_patterns(F.lower(text))))
+
+
+class _Matcher:
+    """One automaton finds which patterns' longest literals a text contains, and only those patterns are tried."""
+
+    def __init__(self, patterns: Sequence[str]):
+        self._automaton, self._by_literal = ahocorasick.Automaton(), defaultdict(list)
+        for pattern in patterns:
+            literal = longest_literal(pattern)
+            rest = None if pattern == f"%{escape(literal)}%" else re.compile(to_regex(pattern))
+            self._by_literal[literal].append((pattern, rest))
+            self._automaton.add_word(literal, literal)
+        self._automaton.make_automaton()
+
+    def patterns_of(self, text: str) -> list[str]:
+        literals = {"", *(literal for _, literal in self._automaton.iter(text))} if len(self._automaton) else {""}
+        tried = (entry for literal in literals for entry in self._by_literal[literal])
+        return [pattern for pattern, rest in tried if rest is None or rest.match(text)]

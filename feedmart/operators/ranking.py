@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Spark's default bound on the rank filters that it applies before the shuffle as well as after it.
-_MAP_SIDE_LIMIT = 1_000
-_SALTS = 1_024
+# Up to this rank, Spark applies a filter on it before the shuffle as well as after.
+_MAP_SIDE_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 _BANDS_PER_DOUBLING = 256
 
 
@@ -16,17 +15,12 @@ def top_per_key(
 ) -> DataFrame:
     """The first `limit` rows of each key, numbered from 1 in the column `rank`.
 
-    Each map task forwards only its own first `limit` rows of a key. Where the limit is too large for Spark to do
-    that by itself, a salted pass does the same.
+    Each map task forwards only its own first `limit` rows of a key. The session's bound on that is raised to fit.
     """
-
-    def first(candidates: DataFrame, *group: Column | str) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return candidates.withColumn(rank, position).where(F.col(rank) <= limit)
-
-    if limit >= _MAP_SIDE_LIMIT:
-        rows = first(rows, *key, F.pmod(F.xxhash64(*rows.columns), _SALTS))
-    return first(rows, *key)
+    settings = rows.sparkSession.conf
+    settings.set(_MAP_SIDE_LIMIT, max(limit + 1, int(settings.get(_MAP_SIDE_LIMIT))))
+    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn(rank, position).where(F.col(rank) <= limit)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

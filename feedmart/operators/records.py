@@ -1,5 +1,6 @@
 """The record types that consumers are promised, and shaping rows to them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -51,10 +52,10 @@ REPORT_RECORDS = (
 )
 
 
-def conform_records(rows: DataFrame, record: RecordType) -> DataFrame:
+def conform_records(rows: DataFrame, record: RecordType, keep: Sequence[str] = ()) -> DataFrame:
     """The declared fields with their types, and `missing_fields`: the required ones that are null, comma-separated."""
     fields = StructType.fromDDL(record.fields)
     required = sorted(field.name for field in fields if not field.nullable)
     missing = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in required))
-    typed = rows.select(*(F.col(field.name).try_cast(field.dataType) for field in fields))
+    typed = rows.select(*keep, *(F.col(field.name).try_cast(field.dataType) for field in fields))
     return typed.withColumn("missing_fields", missing)

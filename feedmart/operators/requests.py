@@ -1,5 +1,7 @@
 """A table of report requests, validated and answered together in one pass over the facts."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,9 +9,12 @@ from feedmart.functions.patterns import is_complete
 from feedmart.operators import reports
 from feedmart.operators.joins import join_skewed
 from feedmart.operators.matching import match_patterns
-from feedmart.operators.ranking import top_per_key
+from feedmart.operators.ranking import running_total, top_per_key
+from feedmart.operators.records import REPORT_RECORDS, conform_records
 from feedmart.operators.reports import MIN_QUERY_LENGTH, PRODUCT_LIMIT, SEARCH_LIMIT
-from feedmart.schemas import CHANNEL_MESSAGE_KEY
+from feedmart.session import materialize
+
+_RESPONSE_KEY = ("request_id", "row_no", "report_name")
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -43,7 +48,7 @@ def _searches(requests: DataFrame) -> DataFrame:
 def answer_searches(requests: DataFrame, messages: DataFrame) -> DataFrame:
     """The ranked answer to every valid search. Equal queries are matched and ranked once, then cut to each limit."""
     searches = _searches(requests)
-    found = match_patterns(reports.in_channels(messages), CHANNEL_MESSAGE_KEY, "message_text", searches)
+    found = match_patterns(reports.in_channels(messages), "message_text", searches)
     newest = top_per_key(found, ["pattern"], reports.newest_message_first(), SEARCH_LIMIT.maximum, "result_rank")
     answers = newest.join(searches, "pattern").where("result_rank <= effective_limit")
     return answers.selectExpr("request_id", "result_rank", *reports.SEARCH_COLUMNS)
@@ -53,7 +58,7 @@ def answer_activity_requests(requests: DataFrame, messages: DataFrame) -> DataFr
     """The answer to every valid activity request. Patterns meet the daily totals, not the messages."""
     asked = _valid(requests, "channel_activity").selectExpr("request_id", "lower(argument) as pattern")
     activity = reports.daily_activity(messages)
-    found = match_patterns(activity, ["channel_username", "date_fk"], "channel_username", asked)
+    found = match_patterns(activity, "channel_username", asked)
     return join_skewed(found, asked, ["pattern"]).select("request_id", *activity.columns)
 
 
@@ -67,9 +72,39 @@ def answer_product_requests(requests: DataFrame, detections: DataFrame) -> DataF
     return places.join(ranked, "product_rank").select("request_id", "product_rank", *ranking.columns)
 
 
+def respond(requests: DataFrame, messages: DataFrame, detections: DataFrame) -> DataFrame:
+    """Every request's rows, numbered from 1 in `row_no`, with a `status` and the typed fields of all three reports.
+
+    A row that lacks a required field is a `bad_record` and the others are `ok`. A request without rows gets one with
+    `row_no` 0 and its refusal as status, or else `not_found`; an empty list of products is `ok`.
+    """
+    days = answer_activity_requests(requests, messages)
+    answers = {
+        "top_products": answer_product_requests(requests, detections).withColumnRenamed("product_rank", "row_no"),
+        "channel_activity": _numbered_by_day(materialize(days, "activity-answers")),
+        "search_messages": answer_searches(requests, messages).withColumnRenamed("result_rank", "row_no"),
+    }
+    typed = (
+        conform_records(answers[record.source].withColumn("report_name", F.lit(record.source)), record, _RESPONSE_KEY)
+        for record in REPORT_RECORDS
+    )
+    records = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), typed), "answers")
+    records = records.withColumn("status", F.when(F.col("missing_fields") == "", "ok").otherwise("bad_record"))
+
+    unanswered = validate_requests(requests).join(records.select("request_id").distinct(), "request_id", "left_anti")
+    outcome = "if(status = 'ok' and report_name != 'top_products', 'not_found', status) as status"
+    notices = unanswered.selectExpr("request_id", "0 as row_no", "report_name", outcome)
+    return notices.unionByName(records.drop("missing_fields"), allowMissingColumns=True)
+
+
+def _numbered_by_day(activity: DataFrame) -> DataFrame:
+    numbered = running_total(activity, ["request_id"], F.col("channel_username"), F.col("date_fk"), F.lit(1))
+    return numbered.withColumn("row_no", F.col("running").cast("int"))
+
+
 def keyword_alerts(requests: DataFrame, messages: DataFrame) -> DataFrame:
     """One row for each saved search and each message that it matches. A saved search has no limit."""
     searches = _searches(requests.withColumn("row_limit", F.lit(None).cast("int")))
-    found = match_patterns(reports.in_channels(messages), CHANNEL_MESSAGE_KEY, "message_text", searches)
+    found = match_patterns(reports.in_channels(messages), "message_text", searches)
     alerts = join_skewed(found, searches, ["pattern"])
     return alerts.select("request_id", "message_id", "channel_username", "message_timestamp")

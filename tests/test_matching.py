@@ -20,8 +20,8 @@ def is_match(text: str, pattern: str) -> bool:
     return bool(text) and pattern[0] in ("_", text[0]) and is_match(text[1:], pattern[1:])
 
 
-@pytest.mark.parametrize("max_inline", [1_000, 0], ids=["inline", "joined"])
-def test_random_patterns_match_as_a_brute_force_matcher_says(spark, max_inline):
+@pytest.mark.parametrize("block_size", [1_000, 40], ids=["one block", "several blocks"])
+def test_random_patterns_match_as_a_brute_force_matcher_says(spark, block_size):
     chance = random.Random(5)
     tokens = ["a", "a", "b", "%", "%", "%", "_", "\\%", "\\_", "\\\\", "\\a", ".", "(", "💊", "\n", " "]
     texts = ["".join(chance.choices("aaAAbB%_\\.(💊\n ", k=chance.randint(0, 9))) for _ in range(400)]
@@ -31,7 +31,7 @@ def test_random_patterns_match_as_a_brute_force_matcher_says(spark, max_inline):
     given = frame(spark, "id bigint, text string", [*enumerate(texts), (-1, None)])
     table = frame(spark, "pattern string", [(pattern,) for pattern in wanted] * 2)
 
-    found = match_patterns(given, ["id"], "text", table, max_inline)
+    found = match_patterns(given, "text", table, block_size)
 
     expected = [(n, pattern) for n, text in enumerate(texts) for pattern in wanted if is_match(text.lower(), pattern)]
     assert sorted_rows(found, "id", "pattern") == sorted(expected)
@@ -39,7 +39,7 @@ def test_random_patterns_match_as_a_brute_force_matcher_says(spark, max_inline):
 
 def test_no_patterns_match_nothing(spark):
     given = frame(spark, "id bigint, text string", [(1, "a")])
-    assert rows(match_patterns(given, ["id"], "text", frame(spark, "pattern string", []))) == []
+    assert rows(match_patterns(given, "text", frame(spark, "pattern string", []))) == []
 
 
 def test_many_wildcards_do_not_backtrack_through_a_long_text(spark):
