@@ -1,9 +1,9 @@
 """Dates and instants. Days are computed from epoch seconds, so they are UTC in every session."""
 
 from dataclasses import dataclass
-from datetime import date, datetime, time, timezone
+from datetime import date, datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3_600
@@ -16,36 +16,50 @@ _FOLDER_DATE = r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"
 
 @dataclass(frozen=True)
 class DateRange:
-    """The days from `first` to `last`, both included."""
+    """The days from `first` to `last`, both included.
 
-    first: date
-    last: date
+    Both may be given as dates and are kept as days since 1970, since a payload can name a year that Python cannot.
+    """
+
+    first: date | int
+    last: date | int
 
     def __post_init__(self) -> None:
-        if self.first > self.last:
+        if _epoch_day(self.first) > _epoch_day(self.last):
             raise ValueError(f"the range starts on {self.first}, after its end on {self.last}")
+        for end in ("first", "last"):
+            object.__setattr__(self, end, _epoch_day(getattr(self, end)))
+
+    @property
+    def ends(self) -> tuple[Column, Column]:
+        return F.date_from_unix_date(F.lit(self.first)), F.date_from_unix_date(F.lit(self.last))
 
     def holds(self, day: Column) -> Column:
-        return day.between(day_literal(self.first), day_literal(self.last))
+        return day.between(*self.ends)
 
     def holds_instant(self, timestamp: Column) -> Column:
         """Whether an instant's UTC day is in the range, as comparisons that a Parquet scan can use to skip data."""
-        start, end = datetime.combine(self.first, time.min), datetime.combine(self.last, time.max)
-        return timestamp.between(instant(start), instant(end))
+        start, end = (F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY)) for day in (self.first, self.last + 1))
+        return (timestamp >= start) & (timestamp < end)
 
-    def covering(self, *days: date | None) -> "DateRange":
+    def covering(self, *days: date | int | None) -> "DateRange":
         """This range, widened to hold every given day that is not None."""
-        ends = [self.first, self.last, *filter(None, days)]
+        ends = [self.first, self.last, *(_epoch_day(day) for day in days if day is not None)]
         return DateRange(min(ends), max(ends))
 
+    def covering_all(self, rows: DataFrame, day: Column | str) -> "DateRange":
+        """This range, widened to hold the `day` of every row."""
+        return self.covering(*rows.agg(F.min(F.unix_date(day)), F.max(F.unix_date(day))).first())
+
 
-def day_literal(day: date) -> Column:
-    """A date literal. It goes through text, since `lit` fails on the early years that a bad payload can name."""
-    return F.expr(f"date'{day.isoformat()}'")
+def _epoch_day(day: date | int) -> int:
+    return day if isinstance(day, int) else (day - date(1970, 1, 1)).days
 
 
-def instant(moment: datetime) -> Column:
-    """A timestamp literal. A moment without a zone is taken as UTC."""
+def instant(moment: datetime | Column) -> Column:
+    """A timestamp literal, unless the moment is a column already. A moment without a zone is taken as UTC."""
+    if isinstance(moment, Column):
+        return moment
     zoned = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
     return F.expr(f"timestamp_ltz'{zoned.isoformat()}'")
 

@@ -2,10 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedmart.functions.times import DateRange
 from feedmart.jobs.outcome import Outcome, finished
@@ -26,8 +25,7 @@ class StarSettings:
     widen_calendar: bool = False
 
     def message_facts(self, raw_messages: DataFrame, raw_images: DataFrame, run_time: datetime) -> DataFrame:
-        days = DateRange(date.min, date.max) if self.widen_calendar else self.calendar
-        messages = marts.with_keys(stage_messages(raw_messages), days)
+        messages = marts.with_keys(stage_messages(raw_messages), None if self.widen_calendar else self.calendar)
         return marts.fct_messages(messages, stage_images(raw_images), run_time, self.key)
 
     def detection_facts(self, latest: DataFrame, images: DataFrame, facts: DataFrame, run_time: datetime) -> DataFrame:
@@ -36,7 +34,7 @@ class StarSettings:
         return marts.attach_message_keys(latest, facts, run_time)
 
     def label(self) -> str:
-        days = f"{self.calendar.first} to {self.calendar.last}{' widened' if self.widen_calendar else ''}"
+        days = f"days {self.calendar.first} to {self.calendar.last}{' widened' if self.widen_calendar else ''}"
         return f"by {', '.join(self.key)}; {days}"
 
 
@@ -104,7 +102,7 @@ def draft_channels(raw: RawTables, facts: DataFrame) -> Written:
 def _draft_dates(warehouse: Warehouse, facts: DataFrame, settings: StarSettings) -> Written:
     calendar = settings.calendar
     if settings.widen_calendar:
-        calendar = calendar.covering(*facts.agg(F.min("date_fk"), F.max("date_fk")).first())
+        calendar = calendar.covering_all(facts, "date_fk")
     return draft_mart(warehouse["dim_dates"], marts.dim_dates(warehouse.spark, calendar))
 
 

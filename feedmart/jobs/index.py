@@ -21,7 +21,7 @@ def build_index(messages: DataFrame, target: Table, buckets: int | None = None)
     """Replace the index. Words are hashed into `buckets` folders, whose default number grows with the cluster."""
     buckets = buckets or 2 * task_count(target.spark)
     postings = search.postings(messages).withColumn(WORD_BUCKET, _bucket(F.col("word"), buckets))
-    draft = target.draft(postings, [WORD_BUCKET])
+    draft = target.draft(postings, [WORD_BUCKET], sort_by=["word"])
     messages, words = draft.rows.agg(F.count_if("is_first_word"), F.zeroifnull(F.sum("occurrences"))).first()
     draft.commit(note={"buckets": buckets, "messages": messages, "words": words})
     return finished("build_index", draft.rows, postings=draft.row_count, messages=messages, words=words)

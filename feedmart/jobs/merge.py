@@ -10,7 +10,6 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 
 from feedmart.jobs.build import RawTables, StarSettings, build_star_schema, draft_channels
 from feedmart.jobs.outcome import Outcome, finished, log, tallies
@@ -104,7 +103,7 @@ def _extend_dimensions(warehouse: Warehouse, raw_messages: DataFrame, settings:
     strangers = join_skewed(raw_messages, channels.read(), ["channel_username"], "left_anti")
     channels.append(marts.dim_channels(stage_messages(strangers)))
     if settings.widen_calendar and dates.exists():
-        stored = settings.calendar.covering(*dates.read().agg(F.min("date_pk"), F.max("date_pk")).first())
+        stored = settings.calendar.covering_all(dates.read(), "date_pk")
         needed = marts.calendar_covering(stage_messages(raw_messages), stored)
         if needed != stored:
             dates.replace(marts.dim_dates(warehouse.spark, needed))

@@ -18,10 +18,12 @@ from feedmart.schemas import MESSAGE_KEY
 
 # The days that the date dimension covers unless it is widened.
 CALENDAR = DateRange(date(2021, 10, 1), date(2025, 12, 31))
-MARTS = ("dim_channels", "dim_dates", "fct_messages", "fct_image_detections")
+FACTS = ("fct_messages", "fct_image_detections")
+MARTS = ("dim_channels", "dim_dates", *FACTS)
 FINDING_KEY = ("image_path", "detected_object_class")
 # Full month and day names are padded to the length of the longest.
 _PADDED_NAME_LENGTH = 9
+_DAYS_PER_TASK = 100_000
 
 
 def dim_channels(messages: DataFrame) -> DataFrame:
@@ -32,12 +34,12 @@ def dim_channels(messages: DataFrame) -> DataFrame:
 
 def dim_dates(spark: SparkSession, calendar: DateRange = CALENDAR) -> DataFrame:
     """One row per day. Sunday is weekday 0, weeks are ISO weeks, and full names are padded with spaces."""
-    offsets = spark.range((calendar.last - calendar.first).days + 1, numPartitions=1)
-    day = F.col("date_pk")
-    days = offsets.select(F.date_add(times.day_literal(calendar.first), F.col("id").cast("int")).alias("date_pk"))
+    day, tasks = F.col("date_pk"), 1 + (calendar.last - calendar.first) // _DAYS_PER_TASK
+    numbers = spark.range(calendar.first, calendar.last + 1, numPartitions=tasks)
+    days = numbers.select(F.date_from_unix_date(F.col("id").cast("int")).alias("date_pk"))
     return days.select(
         day,
-        F.date_format(day, "yyyyMMdd").cast("int").alias("date_id"),
+        (F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)).alias("date_id"),
         day.alias("full_date"),
         F.year(day).alias("year"),
         F.month(day).alias("month"),
@@ -58,17 +60,16 @@ def dim_dates(spark: SparkSession, calendar: DateRange = CALENDAR) -> DataFrame:
 def calendar_covering(messages: DataFrame, calendar: DateRange = CALENDAR) -> DateRange:
     """The calendar, widened to the dates of all messages. Only those outside it need to be staged for this."""
     outside = messages.where(~calendar.holds_instant(F.col("message_timestamp")))
-    day = times.utc_date("message_timestamp")
-    return calendar.covering(*outside.agg(F.min(day), F.max(day)).first())
+    return calendar.covering_all(outside, times.utc_date("message_timestamp"))
 
 
-def with_keys(messages: DataFrame, calendar: DateRange = CALENDAR) -> DataFrame:
-    """Add `channel_fk` and `date_fk` to staged messages. A day outside the calendar has no key."""
+def with_keys(messages: DataFrame, calendar: DateRange | None = CALENDAR) -> DataFrame:
+    """Add `channel_fk` and `date_fk` to staged messages. A day outside the calendar, if there is one, has no key."""
     day = times.utc_date("message_timestamp")
     return messages.withColumns(
         {
             "channel_fk": channel_key(F.col("channel_username")),
-            "date_fk": F.when(calendar.holds(day), day),
+            "date_fk": F.when(calendar.holds(day), day) if calendar else day,
         }
     )
 
@@ -134,9 +135,13 @@ def message_link(detections: DataFrame) -> list[str]:
 
 
 def with_image_channel(detections: DataFrame, images: DataFrame) -> DataFrame:
-    """Give detections the `channel_fk` of their image, for warehouses whose message key includes the channel."""
+    """Give detections the `channel_fk` of their image, for warehouses whose message key includes the channel.
+
+    An image that was never registered belongs to the channel whose folder it lies in.
+    """
     channels = images.select("image_path", channel_key(F.col("channel_username")).alias("channel_fk"))
-    return detections.join(channels, "image_path")
+    by_folder = channel_key(F.try_element_at(F.split("image_path", "/"), F.lit(-2)))
+    return detections.join(channels, "image_path", "left").withColumn("channel_fk", F.coalesce("channel_fk", by_folder))
 
 
 def attach_message_keys(detections: DataFrame, messages: DataFrame, run_time: datetime) -> DataFrame:

@@ -17,12 +17,12 @@ def channel_freshness(spark: SparkSession, data_dir: str, run_time: datetime = R
 def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store activity by day, month, quarter and year, with all-channel totals, for dashboards."""
     data = Inputs(spark, data_dir)
-    return data.warehouse()["activity_rollup"].replace(channels.activity_rollup(data.messages())).rows
+    return data.warehouse()["activity_rollup"].replace(channels.activity_rollup(data.calendar_messages())).rows
 
 
 def activity_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unbroken daily series of posts for each channel, with weekly and running totals."""
-    return channels.activity_daily_trend(Inputs(spark, data_dir).messages())
+    return channels.activity_daily_trend(Inputs(spark, data_dir).calendar_messages())
 
 
 def posting_hours_profile(spark: SparkSession, data_dir: str) -> DataFrame:

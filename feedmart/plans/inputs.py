@@ -3,6 +3,7 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedmart.jobs.build import build_star_schema
 from feedmart.operators import marts
@@ -22,6 +23,10 @@ class Inputs(Snapshot):
         """The keyed messages. A search can name text that all its matches contain, to spare parsing most others."""
         return marts.with_keys(stage_messages(may_mention(self["raw_messages"], mentioning)))
 
+    def calendar_messages(self) -> DataFrame:
+        """The keyed messages that have a date key, for reports by day. The scan skips the others."""
+        return self.messages().where(marts.CALENDAR.holds_instant(F.col("message_timestamp")))
+
     def images(self) -> DataFrame:
         return stage_images(self["raw_images"])
 

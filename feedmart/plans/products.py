@@ -39,7 +39,7 @@ def top_messages_per_channel(spark: SparkSession, data_dir: str, limit: int = 10
 def keyword_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each keyword that somebody searched for is mentioned, month by month."""
     data = Inputs(spark, data_dir)
-    return keywords.keyword_monthly_trend(keywords.searched_keywords(data["report_requests"]), data.messages())
+    return keywords.keyword_monthly_trend(keywords.searched_keywords(data["report_requests"]), data.calendar_messages())
 
 
 def keyword_prices_by_channel(spark: SparkSession, data_dir: str, keyword: str = "zorvexin") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.times import DateRange
 from feedmart.operators.marts import MARTS, star_join
+from feedmart.operators.reports import match_channel
 from feedmart.sources.warehouse import Table, Warehouse, Written
 
 # Facts are partitioned by the first day of their month. The column is storage only, and readers do not see it.
@@ -39,8 +42,8 @@ class StoredMarts:
     def read(self, name: str) -> DataFrame:
         rows = self.warehouse[name].read()
         if self.dates and FACT_MONTH in rows.columns:
-            months = DateRange(self.dates.first.replace(day=1), self.dates.last)
-            rows = rows.where(months.holds(F.col(FACT_MONTH)) & self.dates.holds(F.col("date_fk")))
+            months = (F.trunc(day, "month") for day in self.dates.ends)
+            rows = rows.where(F.col(FACT_MONTH).between(*months) & self.dates.holds(F.col("date_fk")))
         return rows.drop(FACT_MONTH)
 
     def read_all(self) -> dict[str, DataFrame]:
@@ -50,5 +53,15 @@ class StoredMarts:
         """The keyed messages that the reports take."""
         return star_join(self.read("fct_messages"), self.read("dim_channels"))
 
+    def channel_messages(self, pattern: str) -> DataFrame:
+        """The keyed messages of the channels that match a pattern.
+
+        The scan is told which keys to look for, as at most 16 ranges however many match, and skips the other facts.
+        """
+        channels = match_channel(self.read("dim_channels"), pattern)
+        spans = channels.groupBy(F.substring("channel_sk", 1, 1)).agg(F.min("channel_sk"), F.max("channel_sk"))
+        wanted = reduce(or_, (F.col("channel_fk").between(low, high) for _, low, high in spans.collect()), F.lit(False))
+        return match_channel(star_join(self.read("fct_messages").where(wanted), channels), pattern)
+
     def detections(self) -> DataFrame:
         return self.read("fct_image_detections")

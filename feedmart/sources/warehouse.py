@@ -184,7 +184,8 @@ class Table:
         opened = {file.partition("/")[0] for file in touched}
         whole = {path for path in version.paths if "/" not in path} - opened
         files = {file for file in map(self._listed_as, stored.inputFiles()) if file.partition("/")[0] not in whole}
-        others = self._scan(dataclasses.replace(version, paths=sorted(touched))).join(unwanted, is_unwanted, "left_anti")
+        rewritten = self._scan(dataclasses.replace(version, paths=sorted(touched)))
+        others = rewritten.join(unwanted, is_unwanted, "left_anti")
         rest = dataclasses.replace(version, paths=sorted(whole | files - touched))
         return list(self._add(others if version.partition_by else others.orderBy(keys.columns), rest).version.paths)
 

@@ -91,7 +91,7 @@ def test_each_of_many_upserts_brings_one_row_and_compaction_keeps_rows_and_note(
 @pytest.mark.parametrize("partition_by", [[], ["name"]])
 def test_an_upsert_rewrites_only_the_files_it_touches_and_leaves_a_plain_scan(spark, warehouse, settings, partition_by):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    table, stored = warehouse["things"], spark.range(400, numPartitions=4).selectExpr("id", "string(id div 100) as name")
+    table, stored = warehouse["things"], spark.range(0, 400, 1, 4).selectExpr("id", "string(id div 100) as name")
     table.replace(stored.withColumn("value", F.lit(0)), partition_by=partition_by)
     before = set(table.read().inputFiles())
     table.upsert(stored.where("id in (150, 160)").withColumn("value", F.lit(1)), ["id"])
