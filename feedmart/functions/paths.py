@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Where the two folders lie below a lake's root, unless the lake says otherwise.
 MESSAGE_FOLDER = "data/raw/messages"
 IMAGE_FOLDER = "data/raw/images"
 SUMMARY_NAME = "_scrape_metadata.json"
@@ -24,6 +25,12 @@ def date_folder(file_path: Column) -> Column:
     return F.substring_index(file_path, "/", 1)
 
 
+def channel_folder(file_path: Column) -> Column:
+    """The second segment of a path that has at least three, else null."""
+    segments = F.split(file_path, "/")
+    return F.when(F.size(segments) >= 3, F.get(segments, 1))
+
+
 def is_message_file(file_path: Column) -> Column:
     """A JSON file two folders deep. A leading underscore marks a file that is about messages, not one of them."""
     return file_path.rlike(_TWO_FOLDERS + r"(?!_)[^/]*\.json\z")
@@ -43,19 +50,27 @@ def is_picture(file_path: Column) -> Column:
     return file_path.endswith(".jpg") | file_path.endswith(".png")
 
 
-def image_path(file_path: Column) -> Column:
+def can_name_file(path: Column) -> Column:
+    """Whether a relative path stays below its folder, and has only segments that a file system accepts."""
+    are_names = F.forall(F.split(path, "/"), lambda name: ~name.isin("", ".", "..") & (F.octet_length(name) < 256))
+    return are_names & ~path.contains("\0")
+
+
+def image_path(file_path: Column, folder: str = IMAGE_FOLDER) -> Column:
     """The path by which payloads and tables name a file of the image folder."""
-    return F.concat(F.lit(IMAGE_FOLDER + "/"), file_path)
+    return F.concat(F.lit(folder + "/"), file_path)
 
 
 def without_leading_slashes(path: Column) -> Column:
     return F.ltrim(path, F.lit("/"))
 
 
-def image_file_path(stored_path: Column) -> Column:
-    """Where a stored image path lies below the image folder; null if it points elsewhere."""
-    path, prefix = without_leading_slashes(stored_path), IMAGE_FOLDER + "/"
-    return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1)))
+def moved_path(stored_path: Column, old_folder: str, new_folder: str) -> Column:
+    """A stored path with `new_folder` in place of a leading `old_folder`. Slashes before it, and other paths, stay."""
+    path = without_leading_slashes(stored_path)
+    start = F.length(stored_path) - F.length(path) + 1
+    moved = F.overlay(stored_path, F.lit(new_folder), start, len(old_folder))
+    return F.when(path.startswith(old_folder + "/"), moved).otherwise(stored_path)
 
 
 def message_id_in_name(file_name: Column) -> Column:

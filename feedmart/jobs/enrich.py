@@ -40,7 +40,6 @@ def enrich_images(
     pending = detection.pending_images(stage_images(warehouse["raw_images"].read()), detections.read())
     if skip_empty and audit.exists():
         pending = unseen(pending, audit.read().where("status = 'empty'"), ["image_path"])
-    # Once stored, the pending paths have a known size, and if few, go to the pictures instead of the reverse.
     with scratch_copy(pending, "pending-images") as wanted:
         scored = detection.score_pictures(lake.attach_image_bytes(wanted), load_model, min_confidence)
         # Inference is the costliest work in the warehouse, so its result is stored where no lost executor repeats it.

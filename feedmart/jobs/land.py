@@ -14,48 +14,48 @@ from feedmart.sources.lake import FOLDER_MONTH, FolderLake, Lake, folder_date, s
 from feedmart.sources.warehouse import Table
 
 
-def land_feed(feed: DataFrame, channels: DataFrame, lake: FolderLake) -> Outcome:
+def land_feed(feed: DataFrame, channels: DataFrame, lake: FolderLake, limit: int | None = None) -> Outcome:
     """Write the listed channels' photos and documents, then the run summaries. `rows` is the photo manifest.
 
-    Every file is put in place whole. Landing a post again replaces its files and touches no others, so a stopped or
-    repeated landing needs no cleaning up.
+    With a `limit`, only so many of the highest ids are taken from each run and channel. Every file is put in place
+    whole. Landing a post again replaces its files if they differ and touches no others, so a stopped or repeated
+    landing needs no cleaning up.
     """
     lake.create()
-    posts = feeds.select_channels(feed, channels)
+    posts = feeds.select_channels(feeds.limit_per_run(feed, limit), channels)
     photos, documents = run_together(
         lake.spark,
         lambda: write_image_lake(feeds.photo_files(posts), lake),
-        lambda: write_message_lake(feeds.normalize_feed(posts), lake),
+        lambda: write_message_lake(feeds.normalize_feed(posts, lake.images_at), lake),
     )
-    summaries = write_summaries(feeds.landing_summary(feed, channels), lake)
+    summaries = write_summaries(feeds.landing_summary(feed, channels, limit), lake)
     return finished("land_feed", photos.rows, documents=documents, summaries=summaries, **photos.counts)
 
 
 def write_message_lake(documents: DataFrame, lake: FolderLake) -> int:
     """Write each document to `<date_dir>/<channel>/<id>.json`, and return their number."""
-    folder = "if(contains(channel, '/'), raise_error(concat('no folder can have the name ', channel)), channel)"
-    files = documents.select(
-        F.expr(f"concat(date_dir, '/', {folder}, '/', string(id), '.json') as file_path"),
-        to_document(*feeds.DOCUMENT_FIELDS).cast("binary").alias("file_bytes"),
-    )
+    files = feeds.as_message_files(documents).selectExpr("file_path", "binary(file_text) as file_bytes")
     return write_files(files, lake.message_folder).count()
 
 
 def write_summaries(summaries: DataFrame, lake: FolderLake) -> int:
-    """Write each summary into the folder of its run date and channel, and return their number."""
-    document = to_document("channel", utc_text("scrape_date").alias("scrape_date"), "messages_downloaded")
-    files = summaries.select(
-        F.concat_ws("/", F.col("run_date").cast("string"), "channel", F.lit(paths.SUMMARY_NAME)).alias("file_path"),
+    """Write each summary into the folder of its run date and channel, and return their number.
+
+    A listed name that cannot be a folder has landed nothing and gets none. Any other failure fails the job.
+    """
+    channel = F.col("channel")
+    document = to_document(channel, utc_text("scrape_date").alias("scrape_date"), "messages_downloaded")
+    files = summaries.where(paths.can_name_file(channel) & ~channel.contains("/")).select(
+        F.concat_ws("/", F.col("run_date").cast("string"), channel, F.lit(paths.SUMMARY_NAME)).alias("file_path"),
         document.cast("binary").alias("file_bytes"),
     )
-    # A listed name that cannot be a folder has landed nothing, and must not fail the run.
-    return write_files(files, lake.message_folder, keep_going=True).where("write_error is null").count()
+    return write_files(files, lake.message_folder).count()
 
 
 def write_image_lake(photos: DataFrame, lake: FolderLake) -> Outcome:
     """Write each photo that has bytes. `rows` is a manifest with the size and digest of the saved ones.
 
-    A photo that was not downloaded or cannot be written is marked as failed, and stops no other.
+    A photo that was not downloaded or cannot be written in three tries is marked as failed, and stops no other.
     """
     described = photos.selectExpr("*", "bigint(length(file_bytes)) as byte_count", "sha2(file_bytes, 256) as sha256")
     saved, seen = F.isnull("write_error"), Observation()
@@ -63,7 +63,7 @@ def write_image_lake(photos: DataFrame, lake: FolderLake) -> Outcome:
         write_files(described, lake.image_folder, keep_going=True)
         .observe(seen, F.count_if(saved).alias("photos_saved"), F.count("write_error").alias("photos_failed"))
         .select(
-            paths.image_path(F.col("file_path")).alias("image_path"),
+            paths.image_path(F.col("file_path"), lake.images_at).alias("image_path"),
             F.when(saved, "saved").otherwise("failed").alias("status"),
             F.when(saved, F.col("byte_count")).alias("byte_count"),
             F.when(saved, F.col("sha256")).alias("sha256"),

@@ -8,14 +8,16 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from feedmart.functions.paths import IMAGE_FOLDER
 from feedmart.functions.times import DateRange
 from feedmart.jobs.outcome import Outcome, finished, tallies
 from feedmart.operators import loading
 from feedmart.operators.edits import message_changes
-from feedmart.operators.joins import unseen
+from feedmart.operators.joins import join_skewed, mentioned_in, unseen
+from feedmart.operators.ranking import first_per_key
 from feedmart.schemas import MESSAGE_KEY
 from feedmart.session import run_together, scratch_copy
 from feedmart.sources.lake import Lake
@@ -32,27 +34,40 @@ def append_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> Written:
 def load_messages(
     files: DataFrame,
     warehouse: Warehouse,
-    run_time: datetime,
+    run_time: datetime | Column,
     key: Sequence[str] = MESSAGE_KEY,
     order: Sequence[str] = loading.FOLDER_ORDER,
     strict: bool = False,
 ) -> Outcome:
     """Add the messages of `files` whose key is not stored yet, and set bad files aside. Stored rows never change.
 
-    `files` is a lake's `message_files()` or any table like it. `rows` are the inserted messages, each with the
-    `file_path` it came from. With `strict`, a single bad file fails the load before anything is stored.
+    `files` is a lake's `message_files()` or any table like it. Those of stored messages are dropped as they are read,
+    and only the others are copied. `rows` are the inserted messages, each with the `file_path` it came from. With
+    `strict`, a single bad file fails the load before anything is stored.
     """
-    table, seen = warehouse["raw_messages"], Observation()
-    with _parsed_once(files) as (parsed, counts):
+    with _parsed_once(files, known=warehouse["raw_messages"].read().select(*key)) as (parsed, counts):
         if strict and counts["rejected"]:
             bad = loading.rejected_files(parsed).first()
             raise ValueError(f"{counts['rejected']} files cannot be loaded, such as {bad.file_path}: {bad.reason}")
-        new = (
-            loading.new_messages(parsed, table.read(), run_time, key, order)
-            .observe(seen, F.count_if("timestamp_replaced").alias("timestamps_replaced"))
-            .select(*loading.RAW_MESSAGE_COLUMNS, "file_path")
-        )
-        inserted, _ = run_together(warehouse.spark, lambda: table.append(new), lambda: _set_aside(parsed, warehouse))
+        return _insert(loading.first_messages(parsed, run_time, key, order), parsed, counts, warehouse)
+
+
+def load_arrivals(files: DataFrame, warehouse: Warehouse, run_time: datetime, key: Sequence[str]) -> Outcome:
+    """`load_messages` for files that have just arrived, of which the first wins.
+
+    They are copied first, so that their keys can be sent to the stored table instead of shuffling all of its keys.
+    """
+    with _parsed_once(files) as (parsed, counts):
+        known = mentioned_in(loading.valid_files(parsed), warehouse["raw_messages"].read(), key)
+        first = loading.first_messages(parsed, run_time, key, loading.ARRIVAL_ORDER)
+        return _insert(unseen(first, known, key), parsed, counts, warehouse)
+
+
+def _insert(new: DataFrame, parsed: DataFrame, counts: Mapping[str, int], warehouse: Warehouse) -> Outcome:
+    table, seen = warehouse["raw_messages"], Observation()
+    observed = new.observe(seen, F.count_if("timestamp_replaced").alias("timestamps_replaced"))
+    rows = observed.select(*loading.RAW_MESSAGE_COLUMNS, "file_path")
+    inserted, _ = run_together(warehouse.spark, lambda: table.append(rows), lambda: _set_aside(parsed, warehouse))
     return finished(
         "load_messages",
         inserted.rows,
@@ -84,14 +99,17 @@ def upsert_messages(
     return finished("upsert_messages", changed.rows, rejected=counts["rejected"], **seen.get)
 
 
-def load_images(listing: DataFrame, warehouse: Warehouse, key: Sequence[str] = MESSAGE_KEY) -> Outcome:
+def load_images(
+    listing: DataFrame, warehouse: Warehouse, key: Sequence[str] = MESSAGE_KEY, images_at: str = IMAGE_FOLDER
+) -> Outcome:
     """Register the listed pictures that are well named, new, and belong to a stored message.
 
-    `listing` is a lake's `image_listing()` or any table with `file_path`. Every status is counted, and `rows` are
-    the inserted images.
+    `listing` is a lake's `image_listing()` or any table with `file_path`, and `images_at` what goes before that in
+    a stored path. Every status is counted, and `rows` are the inserted images.
     """
     messages, images = warehouse["raw_messages"].read(), warehouse["raw_images"].read()
-    return register_images(loading.classify_image_files(listing.select("file_path"), messages, images, key), warehouse)
+    classified = loading.classify_image_files(listing.select("file_path"), messages, images, key, images_at)
+    return register_images(classified, warehouse)
 
 
 def register_images(classified: DataFrame, warehouse: Warehouse, waiting: Table | None = None) -> Outcome:
@@ -106,13 +124,21 @@ def register_images(classified: DataFrame, warehouse: Warehouse, waiting: Table
 
 
 @contextmanager
-def _parsed_once(files: DataFrame) -> Iterator[tuple[DataFrame, Mapping[str, int]]]:
-    """The parsed files, stored so that no lost executor means opening them all again, and their counts."""
+def _parsed_once(files: DataFrame, known: DataFrame | None = None) -> Iterator[tuple[DataFrame, Mapping[str, int]]]:
+    """The counts of all files, and those whose key is not `known`, stored so that none is opened again."""
     seen = Observation()
     counts = (F.expr("count(message_id) as valid"), F.expr("count_if(problem != 'ignored') as rejected"))
-    with scratch_copy(loading.parse_message_files(files).observe(seen, *counts), "parsed-files") as parsed:
-        yield parsed, seen.get
+    parsed = loading.parse_message_files(files).observe(seen, *counts).where("not problem <=> 'ignored'")
+    needed = parsed if known is None else join_skewed(parsed, known, known.columns, "left_anti")
+    with scratch_copy(needed, "parsed-files") as copy:
+        yield copy, seen.get
 
 
 def _set_aside(parsed: DataFrame, warehouse: Warehouse) -> None:
-    append_unseen(warehouse[REJECTS], loading.rejected_files(parsed).distinct(), ["file_path", "modified_at"])
+    """Record each bad file once for each text it has had, however often it is written or loaded again."""
+    rejected, same = loading.rejected_files(parsed), ["file_path", "digest"]
+    found, recorded = (
+        rows.withColumn("digest", F.md5(F.coalesce("file_text", F.lit(""))))
+        for rows in (rejected, warehouse[REJECTS].read_or_empty(rejected.schema))
+    )
+    warehouse[REJECTS].append(unseen(first_per_key(found, same, ["modified_at"]), recorded, same).drop("digest"))

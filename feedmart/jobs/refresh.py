@@ -48,7 +48,7 @@ def refresh_stages(
     Detection comes before the marts, so a photo is registered, scored and counted in the run that it arrives in.
     """
     yield load_messages(lake.message_files(landed_since=options.landed_since), warehouse, run_time, options.key)
-    yield load_images(lake.image_listing(), warehouse, options.key)
+    yield load_images(lake.image_listing(), warehouse, options.key, lake.images_at)
     yield enrich_images(lake, warehouse, load_model, run_time, skip_empty=options.skip_empty)
     build = update_star_schema if options.incremental else build_star_schema
     yield build(warehouse, run_time, StarSettings(options.key, widen_calendar=True))

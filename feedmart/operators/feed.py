@@ -1,9 +1,12 @@
 """Shaping the exported feed, which has one row for each post and each scrape run that fetched it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions import paths
+from feedmart.functions.payloads import to_document
 from feedmart.functions.times import utc_date, utc_text
 from feedmart.operators.joins import join_skewed
 from feedmart.operators.ranking import first_per_key, running_total, top_per_key
@@ -18,8 +21,8 @@ DOCUMENT_FIELDS = {
     "media_type": "string",
     "file_path": "string",
 }
-# Ranking all posts goes by bands of about a million consecutive ids.
-_ID_BAND_BITS = 20
+# Ranking all posts goes by bands of about 16,000 consecutive ids.
+_ID_BAND_BITS = 14
 
 
 def with_channel(feed: DataFrame) -> DataFrame:
@@ -48,29 +51,56 @@ def _latest_fetch_first() -> list[Column]:
     return [F.desc("scraped_at"), F.desc("channel_id")]
 
 
-def normalize_feed(posts: DataFrame) -> DataFrame:
-    """One document per `date_dir`, `channel` and `id`, from its latest fetch. Only a saved photo counts as media."""
+def normalize_feed(posts: DataFrame, images_at: str = paths.IMAGE_FOLDER, per: Sequence[str] = ()) -> DataFrame:
+    """One document per `date_dir`, `channel` and `id`, from its latest fetch. Only a saved photo counts as media.
+
+    With `per`, there is one for each value of those columns as well.
+    """
     fetches = _placed(posts).withColumns(
         {
             "date": utc_text("posted_at"),
             "media_type": F.when(F.col("downloaded"), "photo"),
-            "file_path": F.when(F.col("downloaded"), paths.image_path(F.col("photo_file"))),
+            "file_path": F.when(F.col("downloaded"), paths.image_path(F.col("photo_file"), images_at)),
         }
     )
-    latest = first_per_key(fetches, ["date_dir", "channel", "id"], _latest_fetch_first())
-    return latest.select("date_dir", "channel", *DOCUMENT_FIELDS)
+    latest = first_per_key(fetches, ["date_dir", "channel", "id", *per], _latest_fetch_first())
+    return latest.select("date_dir", "channel", *DOCUMENT_FIELDS, *per)
+
+
+def as_message_files(documents: DataFrame) -> DataFrame:
+    """Each document as the `file_path`, `<date_dir>/<channel>/<id>.json`, and the `file_text` that it lands as."""
+    folder = "if(contains(channel, '/'), raise_error(concat('no folder can have the name ', channel)), channel)"
+    return documents.select(
+        F.expr(f"concat(date_dir, '/', {folder}, '/', string(id), '.json') as file_path"),
+        to_document(*DOCUMENT_FIELDS).alias("file_text"),
+        *documents.drop("date_dir", "channel", *DOCUMENT_FIELDS).columns,
+    )
 
 
-def photo_files(posts: DataFrame) -> DataFrame:
-    """Each photo's `file_path` and the `file_bytes` of its latest successful download; null if none succeeded."""
+def photo_files(posts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Each photo's `file_path` and the `file_bytes` of its latest successful download; null if none succeeded.
+
+    With `per`, there is a row for each value of those columns as well.
+    """
     fetches = _placed(posts.where("photo_id is not null")).selectExpr(
         "photo_file as file_path", "if(downloaded, photo, null) as file_bytes", "downloaded", "scraped_at", "channel_id"
     )
-    best = first_per_key(fetches, ["file_path"], [F.desc("downloaded"), *_latest_fetch_first()])
-    return best.select("file_path", "file_bytes")
+    best = first_per_key(fetches, ["file_path", *per], [F.desc("downloaded"), *_latest_fetch_first()])
+    return best.select("file_path", "file_bytes", *per)
+
+
+def limit_per_run(feed: DataFrame, limit: int | None) -> DataFrame:
+    """What the runs would have fetched had each stopped after a channel's `limit` highest ids; all for None."""
+    if limit is None:
+        return feed
+    if limit < 0:
+        raise ValueError(f"the limit must not be negative, got {limit}")
+    fetch = [*POST_KEY, "scraped_at"]
+    newest = top_per_key(feed.select(fetch).distinct(), ["channel_id", "scraped_at"], [F.desc("id")], limit)
+    return join_skewed(feed, newest, fetch, "left_semi").select(feed.columns)
 
 
-def landing_summary(feed: DataFrame, channels: DataFrame) -> DataFrame:
+def landing_summary(feed: DataFrame, channels: DataFrame, limit: int | None = None) -> DataFrame:
     """How many posts the last run of each day fetched from each listed channel, 0 where it fetched none."""
     runs = feed.groupBy(utc_date("scraped_at")).agg(F.max("scraped_at").alias("scraped_at")).select("scraped_at")
     # The array has one run per calendar day, however large the feed is.
@@ -80,7 +110,7 @@ def landing_summary(feed: DataFrame, channels: DataFrame) -> DataFrame:
         .selectExpr("channel", "explode(runs) as scraped_at")
     )
     fetched = (
-        with_channel(feed)
+        with_channel(limit_per_run(feed, limit))
         .groupBy("channel", "scraped_at")
         .agg(F.count_distinct(*POST_KEY).alias("messages_downloaded"))
     )

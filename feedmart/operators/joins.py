@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,3 +29,19 @@ def join_skewed(many: DataFrame, one: DataFrame, key: Sequence[str], how: str =
     """
     left, right = (side.withColumn("_key_hash", F.xxhash64(*key)) for side in (many, one))
     return left.join(right, [*key, "_key_hash"], how).drop("_key_hash")
+
+
+def may_be_among(keys: DataFrame, column: str, max_bytes: int = 32 * 2**20) -> Column:
+    """A Bloom filter: true where `column` has a value that it has in `keys`, and for about one other row in 200.
+
+    The filter is sent to every task. It takes two bytes a key but never over `max_bytes`, beyond which it only lets
+    more rows through. `keys` is read twice, so it should be stored.
+    """
+    words, digest = min(keys.count() // 4 + 1, max_bytes // 8), F.xxhash64(column)
+    word = F.pmod(F.shiftrightunsigned(digest, 24), F.lit(words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({column}) >> {shift} & 63))" for shift in (0, 6, 12, 18)))
+    blank = keys.sparkSession.range(words).selectExpr("id as word", "0L as bits")
+    marks = blank.union(keys.select(word, bits))
+    merged = marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    table = merged.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    return F.get(table, word.cast("int")).bitwiseAND(bits) == bits

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedmart.functions import paths
 from feedmart.functions.payloads import text_fields, whole_number, with_payload
 from feedmart.functions.times import instant, parse_folder_date, parse_instant
-from feedmart.operators.joins import join_skewed, mentioned_in, unseen
+from feedmart.operators.joins import join_skewed, unseen
 from feedmart.operators.ranking import first_per_key
 from feedmart.schemas import MESSAGE_KEY
 from feedmart.session import materialize, spread
@@ -28,7 +28,7 @@ def resolve_message_id(payload: Column) -> Column:
     return F.coalesce(*given)
 
 
-def resolve_message_timestamp(messages: DataFrame, run_time: datetime) -> DataFrame:
+def resolve_message_timestamp(messages: DataFrame, run_time: datetime | Column) -> DataFrame:
     """Turn `date_text` into `message_timestamp`. An unusable date becomes the run time, and is flagged as replaced."""
     return messages.withColumn("message_timestamp", parse_instant(F.col("date_text"))).withColumns(
         {
@@ -76,17 +76,11 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
     )
 
 
-def new_messages(
-    parsed: DataFrame,
-    stored: DataFrame,
-    run_time: datetime,
-    key: Sequence[str] = MESSAGE_KEY,
-    order: Sequence[str] = FOLDER_ORDER,
+def first_messages(
+    parsed: DataFrame, run_time: datetime | Column, key: Sequence[str], order: Sequence[str] = FOLDER_ORDER
 ) -> DataFrame:
-    """For each key that is not stored, the first valid file by `order`, with its timestamp."""
-    valid = valid_files(parsed)
-    winners = unseen(first_per_key(valid, key, order), mentioned_in(valid, stored, key), key)
-    return resolve_message_timestamp(winners, run_time)
+    """For each key, the first valid file by `order`, with its timestamp."""
+    return resolve_message_timestamp(first_per_key(valid_files(parsed), key, order), run_time)
 
 
 def message_load_audit(files: DataFrame, stored: DataFrame, key: Sequence[str] = MESSAGE_KEY) -> DataFrame:
@@ -104,12 +98,12 @@ def message_load_audit(files: DataFrame, stored: DataFrame, key: Sequence[str] =
     )
 
 
-def parse_image_listing(listing: DataFrame) -> DataFrame:
+def parse_image_listing(listing: DataFrame, images_at: str = paths.IMAGE_FOLDER) -> DataFrame:
     """Add each file's raw image columns, and its `problem` if it has one: ignored, bad_date or bad_name."""
     path = F.col("file_path")
     named = listing.select("*", *paths.path_parts(path)).withColumns(
         {
-            "image_path": paths.image_path(path),
+            "image_path": paths.image_path(path, images_at),
             "message_id": paths.message_id_in_name(F.col("file_name")),
             "image_date": parse_folder_date(F.col("date_dir")),
         }
@@ -129,11 +123,15 @@ def images_with_parent(images: DataFrame, raw_messages: DataFrame, key: Sequence
 
 
 def classify_image_files(
-    listing: DataFrame, raw_messages: DataFrame, raw_images: DataFrame, key: Sequence[str] = MESSAGE_KEY
+    listing: DataFrame,
+    raw_messages: DataFrame,
+    raw_images: DataFrame,
+    key: Sequence[str] = MESSAGE_KEY,
+    images_at: str = paths.IMAGE_FOLDER,
 ) -> DataFrame:
     """Add each file's raw image columns and its `status`, the first of `IMAGE_STATUSES` that applies."""
     registered = raw_images.selectExpr("image_path", "true as stored")
-    known = parse_image_listing(listing).join(registered, "image_path", "left")
+    known = parse_image_listing(listing, images_at).join(registered, "image_path", "left")
     outcome = F.when(~F.col("has_parent"), "orphan").when(F.col("stored"), "duplicate").otherwise("inserted")
     classified = images_with_parent(known, raw_messages, key).withColumn("status", F.coalesce("problem", outcome))
     return classified.select(*listing.columns, *RAW_IMAGE_COLUMNS, "status")

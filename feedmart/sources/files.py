@@ -7,6 +7,7 @@ paths are rows here and tasks open them through `pyarrow.fs`.
 
 import errno
 import posixpath
+import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -37,6 +38,7 @@ _OBJECT_STORES = ("s3", "gcs")
 _REQUESTS_IN_FLIGHT = 16
 _ENTRIES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 256
+_RETRY_PAUSES = (0.05, 0.5)
 
 
 class FileTree:
@@ -75,18 +77,22 @@ class FileTree:
             return None
 
     def write(self, path: str, content: bytes) -> str | None:
-        """Put a file in place whole, and return why that failed, if it did."""
+        """Put a file in place whole, and return why that failed, if it did at every try.
+
+        A file that has the content already is left alone, so its time still tells when it last changed.
+        """
         if not _stays_below_root(path):
             return "the path names no file below the root"
-        target = self._root + path
-        try:
-            if self._fs.type_name in _OBJECT_STORES:
-                self._put(target, content)
-            else:
-                self._put_and_rename(target, content)
-        except OSError as error:
-            return str(error)
-        return None
+        put = self._put if self._fs.type_name in _OBJECT_STORES else self._put_and_rename
+        for pause in (*_RETRY_PAUSES, None):
+            try:
+                if self._fs.get_file_info(self._root + path).size != len(content) or self.read(path) != content:
+                    put(self._root + path, content)
+                return None
+            except OSError as error:
+                if pause is None:
+                    return str(error)
+                time.sleep(pause)
 
     def _put(self, target: str, content: bytes) -> None:
         with self._fs.open_output_stream(target, compression=None) as stream:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from feedmart.functions import paths
 from feedmart.functions.times import DateRange, instant, parse_folder_date, year_month
-from feedmart.session import scratch_folder, spread
+from feedmart.operators.joins import may_be_among
+from feedmart.session import scratch_folder, task_count
 from feedmart.sources.files import list_files, read_files
 from feedmart.sources.hadoop import HadoopPath
 
@@ -20,6 +21,9 @@ FOLDER_MONTH = "folder_month"
 class Lake(Protocol):
     """What the loads need of a lake. Every `file_path` is relative to the message folder or the image folder."""
 
+    # What stored image paths have before the `file_path`.
+    images_at: str
+
     def message_files(self, dates: DateRange | None = None, landed_since: datetime | None = None) -> DataFrame:
         """`file_path`, `file_text` and `modified_at` of every file.
 
@@ -44,10 +48,12 @@ def _since(files: DataFrame, moment: datetime | None) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderLake:
-    """A lake of real files. Stored image paths are relative to `root`."""
+    """A lake of real files. Its two folders, and all stored image paths, are relative to `root`."""
 
     spark: SparkSession
     root: str
+    messages_at: str = paths.MESSAGE_FOLDER
+    images_at: str = paths.IMAGE_FOLDER
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "FolderLake":
@@ -56,11 +62,11 @@ class FolderLake:
 
     @property
     def message_folder(self) -> str:
-        return f"{self.root}/{paths.MESSAGE_FOLDER}"
+        return f"{self.root}/{self.messages_at}"
 
     @property
     def image_folder(self) -> str:
-        return f"{self.root}/{paths.IMAGE_FOLDER}"
+        return f"{self.root}/{self.images_at}"
 
     def create(self) -> None:
         """Make both folders if they are missing. Reading a lake without them is an error, not an empty result."""
@@ -69,14 +75,14 @@ class FolderLake:
 
     def message_files(self, dates: DateRange | None = None, landed_since: datetime | None = None) -> DataFrame:
         listing = list_files(self.spark, self.message_folder, dates.holds(folder_date()) if dates else None)
-        return _read_texts(_since(listing, landed_since), self.message_folder)
+        return read_texts(_since(listing, landed_since), self.message_folder)
 
     def image_listing(self) -> DataFrame:
         return list_files(self.spark, self.image_folder)
 
     def attach_image_bytes(self, images: DataFrame) -> DataFrame:
         """Only the paths are shuffled; each picture is opened by the task that goes on to use it."""
-        return read_files(images, self.image_folder, paths.image_file_path(F.col("image_path")))
+        return read_files(images, self.root, paths.without_leading_slashes(F.col("image_path")))
 
 
 @dataclass(frozen=True)
@@ -85,12 +91,12 @@ class TableLake:
 
     messages: DataFrame
     images: DataFrame
+    images_at: str = paths.IMAGE_FOLDER
 
     def message_files(self, dates: DateRange | None = None, landed_since: datetime | None = None) -> DataFrame:
         files = self.messages
         if dates and FOLDER_MONTH in files.columns:
-            months = (year_month(F.lit(day)) for day in (dates.first, dates.last))
-            files = files.where(F.col(FOLDER_MONTH).between(*months))
+            files = files.where(F.col(FOLDER_MONTH).between(*map(year_month, dates.ends)))
         if dates:
             files = files.where(dates.holds(folder_date()))
         return _since(files, landed_since).select("file_path", "file_text", "modified_at")
@@ -99,15 +105,16 @@ class TableLake:
         return self.images.selectExpr("file_path", "bigint(length(file_bytes)) as byte_count", "modified_at")
 
     def attach_image_bytes(self, images: DataFrame) -> DataFrame:
-        """An outer join would always move the bytes. An inner join can send a small `images` to them instead."""
-        wanted = images.withColumn("file_path", paths.image_file_path(F.col("image_path")))
-        found = wanted.join(spread(self.images, "file_path").select("file_path", "file_bytes"), "file_path")
-        missing = wanted.join(self.images.select("file_path"), "file_path", "left_anti")
-        return found.unionByName(missing, allowMissingColumns=True).drop("file_path")
+        """A Bloom filter at the scan drops the pictures that are not wanted, so only the others are shuffled."""
+        wanted = images.withColumn("_path", paths.without_leading_slashes(F.col("image_path")))
+        held = self.images.select(paths.image_path(F.col("file_path"), self.images_at).alias("_path"), "file_bytes")
+        tasks, likely = task_count(images.sparkSession), held.where(may_be_among(wanted, "_path"))
+        attached = wanted.repartition(tasks, "_path").join(likely.repartition(tasks, "_path"), "_path", "left")
+        return attached.drop("_path")
 
 
-def _read_texts(listing: DataFrame, folder: str) -> DataFrame:
-    """Files of other kinds than JSON, which may be of any size, are not opened and have no text."""
+def read_texts(listing: DataFrame, folder: str) -> DataFrame:
+    """The listed files with their `file_text`. Other kinds than JSON may be of any size, so they are not opened."""
     path = F.col("file_path")
     files = read_files(listing.select(path, "modified_at"), folder, F.when(path.endswith(".json"), path))
     return files.selectExpr("file_path", "string(file_bytes) as file_text", "modified_at")
@@ -116,7 +123,7 @@ def _read_texts(listing: DataFrame, folder: str) -> DataFrame:
 def scan_message_lake(spark: SparkSession, folder: str) -> DataFrame:
     """One row per `<date>/<channel>/<name>.json` below `folder`, with the file's whole text, valid JSON or not."""
     path = F.col("file_path")
-    documents = _read_texts(list_files(spark, folder).where(paths.is_message_file(path)), folder)
+    documents = read_texts(list_files(spark, folder).where(paths.is_message_file(path)), folder)
     return documents.select(*paths.path_parts(path, "channel"), F.col("file_text").alias("raw_json"))
 
 

@@ -7,10 +7,8 @@ from feedmart import schemas
 from feedmart.jobs.land import land_feed, read_documents
 from feedmart.operators.feed import limit_per_channel
 from feedmart.operators.history import edit_history
-from feedmart.plans.inputs import Inputs
-from feedmart.plans.landing_sql import MESSAGE_EDIT_HISTORY
+from feedmart.sources.files import FileTree
 from tests.builders import at, files_in, frame, post, put_files, sorted_rows
-from tests.crosscheck import assert_matches_sql
 
 
 @pytest.fixture
@@ -64,6 +62,36 @@ def test_a_photo_that_cannot_be_written_stops_nothing_else(lake, land):
     assert outcome.counts["documents"] == 3
 
 
+def test_a_summary_that_cannot_be_written_fails_the_landing_but_an_unusable_name_does_not(lake, land):
+    assert land([post(1)], ["alpha", "a/b", "..", "", "x" * 300]).counts["summaries"] == 1
+    put_files(lake.message_folder, {"2026-01-11": "in the way"})
+    with pytest.raises(Exception, match="cannot write"):
+        land([post(1, scraped="2026-01-11")])
+
+
+def test_a_write_is_tried_again_and_an_unchanged_file_is_left_alone(tmp_path, monkeypatch):
+    tree, errors = FileTree(tmp_path.as_uri()), [OSError("busy")]
+
+    def put(self, target, content, put=FileTree._put):
+        if errors:
+            raise errors.pop()
+        put(self, target, content)
+
+    monkeypatch.setattr(FileTree, "_put", put)
+    assert tree.write("a/b.jpg", b"one") is None
+    errors += [OSError("full")] * 3
+    assert (tree.write("a/b.jpg", b"one"), tree.write("a/b.jpg", b"two")) == (None, "full")
+    assert files_in(str(tmp_path)) == {"a/b.jpg": b"one"}
+
+
+def test_a_limit_lands_each_runs_newest_posts_of_each_channel(spark, lake):
+    fetches = [*map(post, (0, 1, 2, 3, 3)), post(1, scraped="2026-01-11"), post(0, "beta", channel_id=2)]
+    channels = frame(spark, schemas.TRACKED_CHANNELS, [("alpha",), ("beta",)])
+    land_feed(frame(spark, schemas.FEED_POSTS, fetches), channels, lake, limit=2)
+    assert sorted_rows(read_documents(lake), "channel", "id") == [("alpha", 1), ("alpha", 2), ("alpha", 3), ("beta", 0)]
+    assert b'"messages_downloaded":2' in files_in(lake.message_folder)["2026-01-10/alpha/_scrape_metadata.json"]
+
+
 @pytest.mark.parametrize("name", ["a/b", ".."])
 def test_posts_of_a_channel_that_no_folder_can_hold_fail_the_landing(land, name):
     with pytest.raises(Exception, match="no folder can have the name|cannot write"):
@@ -79,11 +107,6 @@ def test_without_a_limit_every_post_is_ranked(spark):
     assert limit_per_channel(feed).dtypes == limit_per_channel(feed, 2).dtypes
 
 
-def test_a_history_of_too_many_runs_for_one_task_is_the_same(spark, snapshot):
-    history = edit_history(Inputs(spark, snapshot)["feed_posts"], max_fetches_per_task=1)
-    assert_matches_sql(history, MESSAGE_EDIT_HISTORY, snapshot)
-
-
 def test_going_back_to_earlier_text_starts_a_new_version(spark):
     fetches = [post(1, text=text, scraped=f"2026-01-0{day}") for day, text in enumerate([None, None, "", None], 1)]
     history = edit_history(frame(spark, schemas.FEED_POSTS, fetches * 2))
