@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.detectors.inference import Detector
-from feedmart.functions.paths import image_path, is_picture
+from feedmart.functions.paths import IMAGE_FOLDER, image_path, is_picture
 from feedmart.operators.detection import MIN_CONFIDENCE, class_findings, score_pictures
 from feedmart.sources.warehouse import Warehouse
 from feedmart.streaming.runner import append_batches
@@ -19,13 +19,14 @@ def score_arriving_pictures(
     warehouse: Warehouse,
     load_model: Callable[[], Detector],
     min_confidence: float = MIN_CONFIDENCE,
+    images_at: str = IMAGE_FOLDER,
 ) -> DataFrame:
     """Score each arriving picture once, and return the findings so far: a row per picture and class.
 
     The stored table has every picture with its status and boxes, so unreadable ones are on record too.
     """
     path = F.col("file_path")
-    pictures = image_files.where(is_picture(path)).select(image_path(path).alias("image_path"), "file_bytes")
+    pictures = image_files.where(is_picture(path)).select(image_path(path, images_at).alias("image_path"), "file_bytes")
     scored = append_batches(
         pictures, warehouse, SCORED_PICTURES, lambda batch: score_pictures(batch, load_model, min_confidence)
     )

@@ -5,10 +5,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from feedmart.jobs.load import load_messages, register_images
+from feedmart.functions.paths import IMAGE_FOLDER
+from feedmart.jobs.load import load_arrivals, register_images
 from feedmart.operators.joins import mentioned_in
-from feedmart.operators.loading import ARRIVAL_ORDER, classify_image_files, parse_image_listing
+from feedmart.operators.loading import classify_image_files, parse_image_listing
 from feedmart.schemas import MESSAGE_KEY
+from feedmart.session import scratch_copy
 from feedmart.sources.warehouse import Warehouse
 from feedmart.streaming.runner import for_each_batch
 
@@ -19,11 +21,8 @@ def load_arriving_messages(
     files: DataFrame, warehouse: Warehouse, run_time: datetime, key: Sequence[str] = MESSAGE_KEY
 ) -> None:
     """Add the unseen messages of a stream of message files. Of files with one key, the first to arrive wins."""
-    for_each_batch(
-        files,
-        warehouse.checkpoint("load_messages"),
-        lambda batch, _: load_messages(batch, warehouse, run_time, key, ARRIVAL_ORDER),
-    )
+    progress = warehouse.checkpoint("load_messages")
+    for_each_batch(files, progress, lambda batch, _: load_arrivals(batch, warehouse, run_time, key))
 
 
 def load_arriving_files(
@@ -32,6 +31,7 @@ def load_arriving_files(
     warehouse: Warehouse,
     run_time: datetime,
     key: Sequence[str] = MESSAGE_KEY,
+    images_at: str = IMAGE_FOLDER,
 ) -> None:
     """Load both streams, holding a picture back for as long as it takes its message to arrive.
 
@@ -41,13 +41,13 @@ def load_arriving_files(
     waiting = warehouse[WAITING_IMAGES]
 
     def load(batch: DataFrame, _: str) -> None:
-        load_messages(batch.where("not is_image").drop("is_image"), warehouse, run_time, key, ARRIVAL_ORDER)
+        load_arrivals(batch.where("not is_image").drop("is_image"), warehouse, run_time, key)
         arrived = batch.where("is_image").select("file_path")
-        pictures = arrived.union(waiting.read_or_empty(arrived.schema))
-        named = parse_image_listing(pictures)
-        parents = mentioned_in(named, warehouse["raw_messages"].read(), key)
-        registered = mentioned_in(named, warehouse["raw_images"].read(), ["image_path"])
-        register_images(classify_image_files(pictures.distinct(), parents, registered, key), warehouse, waiting)
+        with scratch_copy(arrived.union(waiting.read_or_empty(arrived.schema)).distinct(), "pictures") as pictures:
+            named = parse_image_listing(pictures, images_at)
+            parents = mentioned_in(named, warehouse["raw_messages"].read(), key)
+            registered = mentioned_in(named, warehouse["raw_images"].read(), ["image_path"])
+            register_images(classify_image_files(pictures, parents, registered, key, images_at), warehouse, waiting)
 
     messages = message_files.selectExpr("file_path", "file_text", "modified_at", "false as is_image")
     both = messages.unionByName(image_files.selectExpr("file_path", "true as is_image"), allowMissingColumns=True)

@@ -6,44 +6,64 @@ No stream here has a watermark: a message or picture may arrive years late and m
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedmart.functions import paths
+from feedmart.operators.joins import unseen
 from feedmart.session import SHUFFLE_PARTITIONS_SETTING, no_rows, task_count
+from feedmart.sources.files import list_files, read_files
 from feedmart.sources.hadoop import HadoopPath
-from feedmart.sources.lake import FolderLake
+from feedmart.sources.lake import FolderLake, read_texts
 from feedmart.sources.warehouse import Warehouse
 
+# Spark skips for good a file that is older than the newest by more than this, and by default that is a week.
+_ANY_AGE = "100000000d"
+_MANIFEST = "file_path string, modified_at timestamp"
+_STATE_OFF_HEAP = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def arriving_rows(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that appear below `folder`, oldest file first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    """The rows of the Parquet files that appear below `folder`, oldest file first, however old that is."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
 def arriving_message_files(lake: FolderLake) -> DataFrame:
-    """The documents that land in a lake of files, as `file_path`, `file_text` and `modified_at`."""
-    files = _arriving_files(lake.spark, lake.message_folder, "*.json")
-    return files.selectExpr("file_path", "string(file_bytes) as file_text", "modified_at")
+    """The documents that have landed or changed in a lake of files, as `file_path`, `file_text` and `modified_at`."""
+    listed = _arrivals(lake, lake.messages_at, paths.is_message_file, ["file_path", "modified_at"])
+    return read_texts(listed, lake.message_folder)
+
+
+def arriving_image_listing(lake: FolderLake) -> DataFrame:
+    """The `file_path` and `modified_at` of the pictures that have landed in a lake of files, each once."""
+    return _arrivals(lake, lake.images_at, paths.is_picture, ["file_path"])
 
 
 def arriving_image_files(lake: FolderLake) -> DataFrame:
-    """The pictures that land in a lake of files. `file_bytes` is read only if the stream uses it."""
-    return _arriving_files(lake.spark, lake.image_folder, "*.{jpg,png}")
+    """`arriving_image_listing` with each picture's `file_bytes`."""
+    return read_files(arriving_image_listing(lake), lake.image_folder, F.col("file_path"))
 
 
-def _arriving_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
-    """Spark's file stream passes over empty files and names that start with `_` or `.`; the batch loads do not."""
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, pathGlobFilter=names)
-        .load(folder)
-    )
-    below_folder = f"substr(path, {len(HadoopPath(spark, folder).location) + 2}) as file_path"
-    return files.selectExpr(below_folder, "content as file_bytes", "modificationTime as modified_at")
+def _arrivals(lake: FolderLake, folder: str, is_wanted: Callable[[Column], Column], key: list[str]) -> DataFrame:
+    """Add a folder's new files to its manifests, and stream those.
+
+    Spark's file stream would hold the whole listing in one process, and pass over empty files and names that start
+    with `_` or `.`. Here tasks list the folder, as for a batch load, and Spark only tracks a few manifests per run.
+    """
+    spark, manifests = lake.spark, f"{lake.root}/manifests/{folder}"
+    HadoopPath(spark, manifests).create_folder()
+    listed = list_files(spark, f"{lake.root}/{folder}").where(is_wanted(F.col("file_path"))).drop("byte_count")
+    unseen(listed, spark.read.schema(_MANIFEST).parquet(manifests), key).write.mode("append").parquet(manifests)
+    return arriving_rows(spark, manifests, _MANIFEST)
 
 
 def for_each_batch(
@@ -67,13 +87,19 @@ def for_each_batch(
 
 
 def _start_with_state(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """A stream keeps for good as many state stores as there are shuffle partitions at the moment it first starts."""
-    before = spark.conf.get(SHUFFLE_PARTITIONS_SETTING)
-    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, task_count(spark))
+    """A stream keeps for good the kind and number of state stores that the session names when it first starts."""
+    wanted = _STATE_OFF_HEAP | {SHUFFLE_PARTITIONS_SETTING: task_count(spark)}
+    before = {name: spark.conf.get(name, None) for name in wanted}
     try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
         return writer.outputMode("update").start()
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def append_batches(

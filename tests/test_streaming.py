@@ -1,7 +1,10 @@
 """Each stream gets a whole table in shuffled deliveries, is stopped in the middle of a batch, and is resumed."""
 
+import os
 import random
+import time
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,14 +12,14 @@ from pyspark.errors import StreamingQueryException
 
 from feedmart import schemas
 from feedmart.detectors.tiles import colour_tile_model
-from feedmart.jobs.load import REJECTS
+from feedmart.jobs.load import REJECTS, load_messages
 from feedmart.plans import landing_sql, loading_sql, reports_sql, steps_sql
 from feedmart.plans.inputs import Inputs
-from feedmart.sources.warehouse import Table
+from feedmart.sources.warehouse import Table, Warehouse
 from feedmart.streaming import detections, loads, posts, reports
 from feedmart.streaming.runner import arriving_image_files, arriving_message_files, arriving_rows
 from tests import brute_force
-from tests.builders import RED, RUN_TIME, at, frame, load_model, picture, put_files, rows, sorted_rows
+from tests.builders import RED, RUN_TIME, at, frame, load_model, picture, put_files, raw_message, rows, sorted_rows
 from tests.crosscheck import assert_matches_sql, assert_same_rows
 
 
@@ -161,3 +164,33 @@ def test_streams_over_a_lake_of_real_files(lake, warehouse):
     assert rows(warehouse["raw_messages"].read(), "message_id") == [(1,)]
     assert rows(warehouse[loads.WAITING_IMAGES].read()) == []
     assert score() == [(f"data/raw/images/{name}", "bottle", 1, 1.0)]
+
+
+def make_old(folder, days: int = 400) -> None:
+    for path in Path(folder).rglob("*"):
+        os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
+def test_a_year_old_delivery_is_taken_after_a_restart(spark, warehouse, tmp_path):
+    def arrive(message_id: int, age: int) -> list[tuple]:
+        parcel = tmp_path / "inbox" / str(message_id)
+        frame(spark, schemas.RAW_MESSAGES, [raw_message(message_id, message="hi")]).write.parquet(str(parcel))
+        make_old(parcel, age)
+        stream = arriving_rows(spark, str(parcel.parent), schemas.RAW_MESSAGES)
+        return rows(reports.update_channel_activity(stream, warehouse), "total_messages")
+
+    assert [arrive(1, 0), arrive(2, 400)] == [[(1,)], [(2,)]]
+
+
+def test_old_hidden_empty_and_mended_files_end_as_in_a_batch_load(spark, lake, warehouse):
+    def contents(place: Warehouse) -> list:
+        return [sorted_rows(place[name].read()) for name in ("raw_messages", REJECTS)]
+
+    batch = Warehouse(spark, f"{warehouse.root} in batches")
+    late = {"2019-01-01/_c/3.json": '{"id": 3}', "2019-01-01/c/.4.json": '{"id": 4}', "2019-01-01/c/5.json": ""}
+    for files, age in [({"d/c/1.json": '{"id": 1}', "d/c/2.json": "{"}, 0), (late | {"d/c/2.json": '{"id": 2}'}, 400)]:
+        put_files(lake.message_folder, files)
+        make_old(lake.message_folder, age)
+        loads.load_arriving_messages(arriving_message_files(lake), warehouse, RUN_TIME)
+        load_messages(lake.message_files(), batch, RUN_TIME)
+    assert contents(warehouse) == contents(batch) and [len(table) for table in contents(batch)] == [4, 2]
