@@ -1,13 +1,16 @@
 """Where the report service reads the marts: a relational database or a folder."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
-from feedmart.sources.star import StoredMarts
-from feedmart.sources.warehouse import Warehouse
+from feedmart.sources.hadoop import HadoopPath
+
+# Where a serving folder keeps tables that are being written, and those that later ones have replaced.
+STAGING, REPLACED = "_staging", "_replaced"
 
 
 class Serving(Protocol):
@@ -20,12 +23,34 @@ class Serving(Protocol):
         """The named table with the types it was written with."""
 
 
+@dataclass(frozen=True)
+class Folder:
+    """Plain Parquet tables that any reader can open, each in the subfolder of its name.
+
+    A table is written elsewhere and then renamed into place. The one it replaces moves below `REPLACED`, from where
+    it can be restored or expired.
+    """
+
+    spark: SparkSession
+    location: str
+
+    def write(self, name: str, rows: DataFrame) -> None:
+        folder, copy = HadoopPath(self.spark, self.location), f"{name}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.location}/{STAGING}/{copy}")
+        if folder.has(name):
+            folder.rename(name, f"{REPLACED}/{copy}")
+        folder.rename(f"{STAGING}/{copy}", name)
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.location}/{name}")
+
+
 @dataclass(frozen=True)
 class Database:
     """Tables behind a JDBC address. `options` are Spark's JDBC options, such as the user and password.
 
-    Writes and reads of facts use up to `connections` at once. JDBC cannot swap a table in one step, so a table is
-    incomplete while it is being written; publishing again repairs a stopped write.
+    Writes and reads of facts use up to `connections` at once. Rows go to a staging table, and one transaction then
+    puts them in place of the live ones, so readers never see half a table.
     """
 
     spark: SparkSession
@@ -34,12 +59,18 @@ class Database:
     connections: int = 8
 
     def write(self, name: str, rows: DataFrame) -> None:
-        options = {"batchsize": 10_000, "numPartitions": self.connections, **self.options}
-        rows.write.format("jdbc").options(url=self.url, dbtable=name, **options).mode("overwrite").save()
-        # A task whose executor is lost just after its transaction commits is run again, and inserts its rows twice.
-        (stored,) = self._first_row(f"select count(*) as stored_rows from {name}")
-        if stored != rows.count():
-            raise RuntimeError(f"{name} does not hold exactly the rows that were sent; publish it again")
+        options = {"url": self.url, "batchsize": 10_000, "numPartitions": self.connections, **self.options}
+        staging = f"{name}_{uuid.uuid4().hex[:8]}"
+        rows.limit(0).write.save(format="jdbc", dbtable=staging, **options)
+        try:
+            rows.write.save(format="jdbc", mode="append", dbtable=staging, **options)
+            # A task whose executor is lost just after it commits is run again, and inserts its rows twice.
+            if self._first_row(f"select count(*) as stored_rows from {staging}")[0] != rows.count():
+                raise RuntimeError(f"{name} did not arrive exactly once and was left as it was; publish it again")
+            rows.limit(0).write.save(format="jdbc", mode="ignore", dbtable=name, **options)
+            self._in_one_transaction(f"delete from {name}", f"insert into {name} select * from {staging}")
+        finally:
+            self._in_one_transaction(f"drop table {staging}")
 
     def read(self, name: str) -> DataFrame:
         whole = self._reader().option("dbtable", name).load()
@@ -51,6 +82,20 @@ class Database:
         ranges = {"partitionColumn": "message_id", "lowerBound": low, "upperBound": high}
         return self._reader().options(dbtable=name, numPartitions=self.connections, **ranges).load()
 
+    def _in_one_transaction(self, *statements: str) -> None:
+        properties = self.spark._jvm.java.util.Properties()
+        for option, value in self.options.items():
+            properties.setProperty(option, str(value))
+        connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        connection.setAutoCommit(False)
+        try:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
     def _first_row(self, query: str) -> Row:
         return self._reader().option("query", query).load().first()
 
@@ -62,4 +107,4 @@ def open_serving(spark: SparkSession, location: str, options: Mapping[str, str]
     """The database at a `jdbc:` address, or else the folder of that name."""
     if location.startswith("jdbc:"):
         return Database(spark, location, options or {})
-    return StoredMarts(Warehouse(spark, location))
+    return Folder(spark, location.rstrip("/"))

@@ -1,16 +1,19 @@
+import hashlib
 from datetime import date
 
+import duckdb
 import pytest
 
 from feedmart import schemas
 from feedmart.functions.times import DateRange
 from feedmart.jobs import build, deliver
+from feedmart.jobs.load import load_messages
 from feedmart.operators import marts, reports
 from feedmart.operators.records import REPORT_RECORDS, conform_records
 from feedmart.operators.staging import may_mention, stage_messages
 from feedmart.sources.star import StoredMarts
 from feedmart.sources.warehouse import Warehouse
-from tests.builders import RUN_TIME, frame, raw_message, rows, sorted_rows
+from tests.builders import RUN_TIME, frame, message_file, raw_message, rows, sorted_rows
 from tests.small_star import fill, raw_table
 
 
@@ -149,6 +152,27 @@ def test_marts_published_twice_come_back_once_and_unchanged(spark, star, tmp_pat
     for name, mart in star.read_all().items():
         published = serving.read(name)
         assert published.dtypes == mart.dtypes and sorted_rows(published) == sorted_rows(mart)
+        if kind == "folder":
+            assert duckdb.sql(f"SELECT count(*) FROM '{location}/{name}/**/*.parquet'").fetchall() == [(mart.count(),)]
+
+
+@pytest.mark.parametrize(
+    ("posted", "known", "date_id"),
+    [("0001-01-01T00:00:00+03:00", date.min, 1231), ("9999-12-31T23:00:00-03:00", date.max, 100_000_101)],
+)
+def test_a_day_beyond_the_years_that_python_has_gets_a_key(spark, warehouse, posted, known, date_id):
+    settings = build.StarSettings(calendar=DateRange(known, known), widen_calendar=True)
+    files = frame(spark, schemas.MESSAGE_FILES, [message_file("d/c/1.json", id=1, date=posted, message="hi")])
+    load_messages(files, warehouse, RUN_TIME)
+    assert build.build_star_schema(warehouse, RUN_TIME, settings).counts["dim_dates"] == 2
+    assert rows(marts.message_overview(StoredMarts(warehouse).read_all()), "date_id") == [(date_id,)]
+
+
+def test_under_the_channel_key_an_unregistered_image_belongs_to_its_folder(spark):
+    found = frame(spark, "image_path string", [("x/d/alpha/1.jpg",), ("x/d/alpha/2.jpg",), ("bare",)])
+    images = frame(spark, "image_path string, channel_username string", [("x/d/alpha/2.jpg", None)])
+    keys = sorted_rows(marts.with_image_channel(found, images))
+    assert [key for _, key in keys] == ["-1", hashlib.md5(b"alpha").hexdigest(), "-1"]
 
 
 def fail(*_, **__):
