@@ -4,28 +4,33 @@ import argparse
 import json
 import os
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedmart import schemas
 from feedmart.detectors.inference import Detector
 from feedmart.detectors.neural import OnnxDetector
 from feedmart.detectors.tiles import colour_tile_model
+from feedmart.functions import paths
 from feedmart.functions.payloads import to_document
 from feedmart.functions.times import DateRange
-from feedmart.jobs import build, deliver, enrich, land, load, merge, refresh
+from feedmart.jobs import build, deliver, enrich, land, load, maintain, merge, refresh
+from feedmart.jobs.catch_up import catch_up
 from feedmart.jobs.index import WORD_INDEX, build_index, search_index
 from feedmart.jobs.outcome import Outcome
 from feedmart.jobs.refresh import RefreshOptions
 from feedmart.operators import reports
 from feedmart.session import build_session
+from feedmart.sources.files import read_files
 from feedmart.sources.lake import FolderLake
 from feedmart.sources.star import StoredMarts
 from feedmart.sources.warehouse import Warehouse
 from feedmart.streaming.loads import load_arriving_files
-from feedmart.streaming.runner import arriving_image_files, arriving_message_files
+from feedmart.streaming.runner import arriving_image_listing, arriving_message_files
 
 # Database credentials come from the environment, so that they appear in no process list.
 _CREDENTIALS = {"user": "FEEDMART_DB_USER", "password": "FEEDMART_DB_PASSWORD"}
@@ -36,33 +41,38 @@ class Commands:
 
     def __init__(self, spark: SparkSession, args: argparse.Namespace):
         self.spark, self.args = spark, args
-        self.lake, self.warehouse = FolderLake(spark, args.lake), Warehouse(spark, args.warehouse)
+        self.lake = FolderLake(spark, args.lake, args.messages_at, args.images_at)
+        self.warehouse = Warehouse(spark, args.warehouse)
         self.key = schemas.CHANNEL_MESSAGE_KEY if args.channel_key else schemas.MESSAGE_KEY
 
     def daily(self) -> list[Outcome]:
         """Land the feed, load the lake, detect objects and rebuild the marts."""
-        run_time = self.args.run_time
-        return refresh.daily_run(*self._feed(), self.lake, self.warehouse, self._model(), run_time, self._options())
+        return [*self.land(), *self.refresh()]
 
     def refresh(self) -> list[Outcome]:
         """Load the lake, detect objects and rebuild the marts."""
         return refresh.refresh_warehouse(self.lake, self.warehouse, self._model(), self.args.run_time, self._options())
 
+    def catch_up(self) -> list[Outcome | DataFrame]:
+        """Land and load all runs of the feed, as if each had happened on time."""
+        outcome = catch_up(*self._feed(), self.lake, self.warehouse, self._model(), self.args.limit, self.key)
+        return [outcome.rows.orderBy("run_at"), outcome]
+
     def land(self) -> list[Outcome]:
         """Write the feed's documents, photos and run summaries to the lake."""
-        return [land.land_feed(*self._feed(), self.lake)]
+        return [land.land_feed(*self._feed(), self.lake, self.args.limit)]
 
     def load(self) -> list[Outcome]:
         """Add the lake's new messages and images to the raw tables."""
         files = self.lake.message_files(self._dates(), self.args.landed_since)
         load_files = load.upsert_messages if self.args.take_edits else load.load_messages
         messages = load_files(files, self.warehouse, self.args.run_time, self.key)
-        return [messages, load.load_images(self.lake.image_listing(), self.warehouse, self.key)]
+        return [messages, load.load_images(self.lake.image_listing(), self.warehouse, self.key, self.lake.images_at)]
 
     def follow(self) -> list[Outcome]:
         """Load the files that have landed since the last such run, as a stream."""
-        arriving = arriving_message_files(self.lake), arriving_image_files(self.lake)
-        load_arriving_files(*arriving, self.warehouse, self.args.run_time, self.key)
+        arriving = arriving_message_files(self.lake), arriving_image_listing(self.lake)
+        load_arriving_files(*arriving, self.warehouse, self.args.run_time, self.key, self.lake.images_at)
         return []
 
     def detect(self) -> list[Outcome]:
@@ -92,6 +102,22 @@ class Commands:
         outcome = deliver.check_warehouse(self.warehouse, self.key)
         return [outcome.rows.where("not passed"), outcome]
 
+    def release(self) -> list[Outcome]:
+        """Copy the marts to another warehouse, quarantining the facts that fail a check."""
+        return [deliver.release_marts(self.warehouse, Warehouse(self.spark, self.args.location), self.key)]
+
+    def answer(self) -> list[DataFrame]:
+        """Answer a table of report requests from the marts."""
+        requests = self._read(self.args.requests, schemas.REPORT_REQUESTS)
+        return [deliver.serve_reports(self.warehouse, requests).orderBy("request_id", "row_no")]
+
+    def relocate(self) -> list[Outcome]:
+        """Copy the pictures to another folder of the lake, repoint the stored paths and go on detecting there."""
+        source, target = self.lake, replace(self.lake, images_at=self.args.folder)
+        pictures = read_files(source.image_listing(), source.image_folder, F.col("file_path"))
+        arguments = (source.images_at, target, self.warehouse, self._model(), self.args.run_time)
+        return [maintain.relocate_images(pictures, *arguments)]
+
     def publish(self) -> list[Outcome]:
         """Copy the marts to a folder or a JDBC database."""
         options = {option: os.environ[name] for option, name in _CREDENTIALS.items() if name in os.environ}
@@ -104,7 +130,7 @@ class Commands:
 
     def channel_activity(self) -> list[DataFrame]:
         """Report the daily activity of the channels that match a pattern."""
-        return [reports.channel_activity(self._marts().messages(), self.args.pattern)]
+        return [reports.channel_activity(self._marts().channel_messages(self.args.pattern), self.args.pattern)]
 
     def search(self) -> list[DataFrame]:
         """Report the newest messages that contain a query."""
@@ -146,11 +172,14 @@ def _option(*names: str, **settings: object) -> argparse.ArgumentParser:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedmart", description=__doc__)
     parser.add_argument("--lake", default="lake", help="root folder of the file lake")
+    parser.add_argument("--messages-at", default=paths.MESSAGE_FOLDER, help="the message folder, below the lake")
+    parser.add_argument("--images-at", default=paths.IMAGE_FOLDER, help="the image folder, below the lake")
     parser.add_argument("--warehouse", default="warehouse", help="root folder of the tables")
     parser.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(timezone.utc), help="ISO time")
     parser.add_argument("--channel-key", action="store_true", help="identify a message by channel and id")
 
     feed = _option("--feed", required=True, help="Parquet table of fetched posts")
+    feed.add_argument("--limit", type=int, help="land only so many of the newest posts of each run and channel")
     channels = _option("--channels", required=True, help="Parquet table of the channel names to land")
     since = _option("--landed-since", type=datetime.fromisoformat, help="open no message file older than this")
     skip_empty = _option("--skip-empty", action="store_true", help="skip images that showed nothing before")
@@ -166,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     options = {
         Commands.daily: [feed, channels, model, since, skip_empty, incremental],
         Commands.refresh: [model, since, skip_empty, incremental],
+        Commands.catch_up: [feed, channels, model],
         Commands.land: [feed, channels],
         Commands.load: [dates, since, _option("--take-edits", action="store_true", help="replace edited messages")],
         Commands.follow: [],
@@ -175,6 +205,9 @@ def _parser() -> argparse.ArgumentParser:
         Commands.pack: [],
         Commands.index: [],
         Commands.check: [],
+        Commands.release: [_option("location", help="root folder of the released tables")],
+        Commands.answer: [_option("requests", help="Parquet table of report requests")],
+        Commands.relocate: [model, _option("folder", help="the new image folder, below the lake")],
         Commands.publish: [_option("location", help="a folder or a jdbc: address")],
         Commands.top_products: [dates, _option("--limit", type=int, default=reports.PRODUCT_LIMIT.default)],
         Commands.channel_activity: [dates, _option("pattern")],

@@ -7,15 +7,21 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedmart.jobs.outcome import Outcome, finished
-from feedmart.operators.quality import quality_report, warehouse_checks
+from feedmart.operators.marts import FACTS
+from feedmart.operators.quality import quality_report, warehouse_checks, with_failure_reasons
 from feedmart.operators.records import ENTITIES, conform_records
+from feedmart.operators.requests import respond
 from feedmart.schemas import MESSAGE_KEY, RAW_TABLES
 from feedmart.session import run_together
 from feedmart.sources.serving import Serving, open_serving
-from feedmart.sources.star import StoredMarts
+from feedmart.sources.star import StoredMarts, draft_mart
 from feedmart.sources.warehouse import Warehouse
 
 
+class ChecksFailed(Exception):
+    """Marts were not released, because they fail checks that no quarantine of single facts can mend."""
+
+
 def check_warehouse(warehouse: Warehouse, key: Sequence[str] = MESSAGE_KEY) -> Outcome:
     """Run every declared check and store the report as `rows`. The count `passed` says whether all of them passed."""
     tables = {name: warehouse[name].read() for name in RAW_TABLES} | StoredMarts(warehouse).read_all()
@@ -24,6 +30,32 @@ def check_warehouse(warehouse: Warehouse, key: Sequence[str] = MESSAGE_KEY) -> O
     return finished("check_warehouse", report.rows, checks=report.row_count, **seen.get)
 
 
+def release_marts(warehouse: Warehouse, release: Warehouse, key: Sequence[str] = MESSAGE_KEY) -> Outcome:
+    """Copy the marts to `release` without the facts that fail a check, which go whole to `quarantined_<mart>` there.
+
+    The cleaned marts are checked before any table is committed. If a check still fails, this raises `ChecksFailed`
+    and the earlier release stays as it was. The counts are the rows of each table written.
+    """
+    tables, held = StoredMarts(warehouse).read_all(), {}
+    for name, judged in zip(FACTS, with_failure_reasons(*(tables[name] for name in FACTS))):
+        tables[name] = judged.where("reasons = ''").drop("reasons")
+        held[f"quarantined_{name}"] = judged.where("reasons != ''")
+    writes = {name: partial(release[name].draft, rows) for name, rows in held.items()}
+    writes |= {name: partial(draft_mart, release[name], rows) for name, rows in tables.items()}
+    drafts = dict(zip(writes, run_together(warehouse.spark, *writes.values())))
+
+    checks = [check for check in warehouse_checks(key) if check.table in tables]
+    if failed := quality_report({name: drafts[name].rows for name in tables}, checks).where("not passed").collect():
+        raise ChecksFailed(", ".join(f"{row.check_name} of {row.table_name}.{row.column_name}" for row in failed))
+    return finished("release_marts", **{name: draft.commit().row_count for name, draft in drafts.items()})
+
+
+def serve_reports(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """The response to every report request, as `requests.respond` gives it, from the stored marts alone."""
+    marts = StoredMarts(warehouse)
+    return respond(requests, marts.messages(), marts.detections())
+
+
 def publish_marts(warehouse: Warehouse, location: str, options: Mapping[str, str] | None = None) -> Serving:
     """Copy the four marts to a folder or a `jdbc:` address, and return the place from which to read them by name."""
     serving = open_serving(warehouse.spark, location, options)

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.functions.keys import UNKNOWN_CHANNEL
+from feedmart.operators.joins import join_skewed
 from feedmart.operators.marts import fact_key
 from feedmart.schemas import MESSAGE_KEY
 
@@ -81,6 +83,18 @@ RAW_LINKS = (
     Link("raw_detections", "message_id", "raw_messages", "message_id"),
     Link("raw_detections", "image_path", "raw_images", "image_path"),
 )
+# Why a single fact is held back from a release.
+MESSAGE_FAILURES = {
+    "no_channel": f"channel_fk = '{UNKNOWN_CHANNEL}'",
+    "no_date": "date_fk is null",
+    "negative_views": "message_views < 0",
+    "photo_without_image": f"not ({PHOTO_RULE.condition})",
+}
+DETECTION_FAILURES = {
+    "no_class": "detected_object_class is null",
+    "no_confidence": "confidence_score is null",
+    "parent_failed": "parent_failed",
+}
 
 
 def warehouse_checks(key: Sequence[str] = MESSAGE_KEY) -> list[Check]:
@@ -126,6 +140,18 @@ def check_image_consistency(message_facts: DataFrame) -> DataFrame:
     return check_expression(message_facts, F.expr(PHOTO_RULE.condition)).select("message_id")
 
 
+def with_failure_reasons(message_facts: DataFrame, detection_facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both kinds of fact with their `reasons` for failing the checks, sorted and comma-separated; empty for none."""
+
+    def reasons(conditions: Mapping[str, str]) -> Column:
+        return F.concat_ws(",", *(F.when(F.expr(condition), name) for name, condition in sorted(conditions.items())))
+
+    link, messages = ["message_id", "channel_fk"], message_facts.withColumn("reasons", reasons(MESSAGE_FAILURES))
+    failed = messages.where("reasons != ''").selectExpr(*link, "true as parent_failed")
+    detections = join_skewed(detection_facts, failed, link, "left").withColumn("reasons", reasons(DETECTION_FAILURES))
+    return messages, detections.select(*detection_facts.columns, "reasons")
+
+
 def repeated_values(tables: Mapping[str, DataFrame], checks: Iterable[Unique]) -> DataFrame:
     """Every value that breaks one of the uniqueness checks, as text."""
     return _stacked(

@@ -1,8 +1,11 @@
 """Queries that check the warehouse and reconcile it with the lake."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedmart.jobs.deliver import check_warehouse
+from feedmart.jobs.deliver import check_warehouse, release_marts
 from feedmart.operators import marts, quality, reconcile
 from feedmart.operators.quality import Unique
 from feedmart.plans.inputs import RUN_TIME, Inputs
@@ -22,6 +25,20 @@ def run_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_warehouse(Inputs(spark, data_dir).built_warehouse()).rows
 
 
+def quarantine_failing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the marts without their failing facts, and list every fact with its reasons, none if it was released."""
+    data = Inputs(spark, data_dir)
+    release = data.warehouse()
+    release_marts(data.built_warehouse(), release)
+    facts = (
+        release[prefix + name].read().withColumn("table_name", F.lit(name))
+        for name in marts.FACTS
+        for prefix in ("", "quarantined_")
+    )
+    listed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
+    return listed.select("table_name", *DETECTION_KEY, "reasons").fillna("", "reasons")
+
+
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that occur more than once in the stored keys and in the feed's ids."""
     data = Inputs(spark, data_dir)

@@ -141,3 +141,20 @@ SELECT channel_username AS channel, count(*) FILTER (is_message) AS message_coun
             WHEN message_count > reported THEN 'surplus' ELSE 'match' END AS status
 FROM usable GROUP BY channel
 """
+
+QUARANTINE_FAILING_FACTS = f"""
+WITH {STAR},
+judged AS (
+    SELECT message_id,
+           concat_ws(',', if(message_views < 0, 'negative_views', NULL), if(channel_fk = '-1', 'no_channel', NULL),
+                     if(date_fk IS NULL, 'no_date', NULL),
+                     if(has_image_attachment AND num_images_attached = 0, 'photo_without_image', NULL)) AS reasons
+    FROM fct_messages
+)
+SELECT 'fct_image_detections' AS table_name, message_id, image_path, detected_object_class,
+       concat_ws(',', if(detected_object_class IS NULL, 'no_class', NULL),
+                 if(confidence_score IS NULL, 'no_confidence', NULL),
+                 if(reasons <> '', 'parent_failed', NULL)) AS reasons
+FROM fct_image_detections JOIN judged USING (message_id)
+UNION ALL SELECT 'fct_messages', message_id, NULL, NULL, reasons FROM judged
+"""

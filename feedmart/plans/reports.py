@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.functions.patterns import longest_literal
-from feedmart.jobs import index
+from feedmart.jobs import deliver, index
 from feedmart.operators import reports, requests, search
 from feedmart.operators.reports import PRODUCT_LIMIT, SEARCH_LIMIT
 from feedmart.plans.inputs import Inputs
@@ -18,7 +18,7 @@ def top_products(spark: SparkSession, data_dir: str, limit: int = PRODUCT_LIMIT.
 
 def channel_activity(spark: SparkSession, data_dir: str, pattern: str = "ORVANE_MEDS") -> DataFrame:
     """Daily messages, views, photos and text length of every channel whose name matches the pattern."""
-    return reports.channel_activity(Inputs(spark, data_dir).messages(), pattern)
+    return reports.channel_activity(Inputs(spark, data_dir).calendar_messages(), pattern)
 
 
 def search_messages(
@@ -50,7 +50,7 @@ def batch_search_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_channel_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all channel activity requests, from one pass over the messages."""
     data = Inputs(spark, data_dir)
-    return requests.answer_activity_requests(data["report_requests"], data.messages())
+    return requests.answer_activity_requests(data["report_requests"], data.calendar_messages())
 
 
 def batch_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,12 @@ def batch_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.answer_product_requests(data["report_requests"], data.detection_facts())
 
 
+def serve_reports_from_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the marts, and answer every report request from them with typed records or with why there are none."""
+    data = Inputs(spark, data_dir)
+    return deliver.serve_reports(data.built_warehouse(), data["report_requests"])
+
+
 def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the word index, and read from it how widely and how often each word is used."""
     data = Inputs(spark, data_dir)

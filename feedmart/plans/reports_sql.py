@@ -115,3 +115,20 @@ FROM scored ORDER BY result_rank LIMIT 100
 """
 
 INDEXED_MESSAGE_SEARCH = RANKED_MESSAGE_SEARCH
+
+SERVE_REPORTS_FROM_MARTS = f"""
+WITH answers AS (
+    SELECT * RENAME (product_rank AS row_no) FROM ({BATCH_TOP_PRODUCTS})
+    UNION ALL BY NAME
+    SELECT *, (row_number() OVER (PARTITION BY request_id ORDER BY date_fk, channel_username))::INTEGER AS row_no
+    FROM ({BATCH_CHANNEL_ACTIVITY})
+    UNION ALL BY NAME
+    SELECT * RENAME (result_rank AS row_no) FROM ({BATCH_SEARCH_MESSAGES})
+)
+SELECT request_id, coalesce(row_no, 0) AS row_no, report_name,
+       CASE WHEN message_id IS NOT NULL AND full_message_timestamp IS NULL THEN 'bad_record'
+            WHEN row_no IS NULL AND status = 'ok' AND report_name <> 'top_products' THEN 'not_found'
+            ELSE status END AS status,
+       answers.* EXCLUDE (request_id, row_no)
+FROM report_requests JOIN ({VALIDATE_REPORT_REQUESTS}) USING (request_id) LEFT JOIN answers USING (request_id)
+"""

@@ -8,10 +8,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart import session
+from feedmart.functions.paths import image_path
 from feedmart.functions.times import DateRange
 from feedmart.jobs.index import build_index, search_index
 from feedmart.jobs.land import pack_messages
 from feedmart.operators.joins import join_skewed, mentioned_in
+from feedmart.operators.matching import match_patterns
+from feedmart.operators.reports import match_channel
 from feedmart.plans import channels, detection, landing, products, quality, reports, star
 from feedmart.plans.inputs import Inputs
 from feedmart.session import spread, task_count
@@ -21,7 +25,8 @@ from feedmart.sources.star import StoredMarts
 
 
 @pytest.fixture(autouse=True)
-def as_if_large(settings):
+def as_if_large(settings, monkeypatch):
+    monkeypatch.setattr(session, "_SMALLEST_SPLIT", 1)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
 
 
@@ -113,7 +118,38 @@ def test_a_batch_is_sent_to_the_stored_table_only_if_it_is_small(spark, data_roo
         assert join in plan(mentioned_in(spark.range(size).toDF("message_id"), stored, ["message_id"]))
 
 
-def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, data_root):
-    tiny, small = (Inputs(spark, str(data_root / scale))["raw_messages"] for scale in ("sf0.001", "sf0.1"))
-    assert "Exchange" not in plan(spread(tiny, "message_id"))
-    assert ("Exchange" in plan(spread(small, "message_id"))) == (spark.sparkContext.defaultParallelism > 1)
+def test_only_a_scan_with_fewer_splits_than_cores_is_spread(spark, snapshot, monkeypatch):
+    scan = Inputs(spark, snapshot)["raw_messages"]
+    assert "Exchange" not in plan(spread(scan, "message_id"))
+    monkeypatch.undo()
+    assert ("Exchange" in plan(spread(scan, "message_id"))) == (spark.sparkContext.defaultParallelism > 1)
+
+
+def test_dates_and_channel_keys_reach_the_scans(spark, snapshot):
+    pushed = r"PushedFilters: \[[^\]]*GreaterThanOrEqual\("
+    assert re.search(pushed + "message_timestamp", plan(reports.channel_activity(spark, snapshot)))
+    marts = StoredMarts(Inputs(spark, snapshot).built_warehouse())
+    assert re.search(pushed + "channel_fk", plan(marts.channel_messages("orvane%")))
+    for pattern in ("orvane%", "%", "no such channel"):
+        assert marts.channel_messages(pattern).count() == match_channel(marts.messages(), pattern).count()
+
+
+def test_few_and_many_patterns_take_one_plan_with_one_parse(spark, snapshot):
+    def operators(count: int) -> list[str]:
+        patterns = spark.range(count).selectExpr("concat('%', id, ' birr%') as pattern")
+        text = plan(match_patterns(Inputs(spark, snapshot).messages(), "message_text", patterns))
+        assert text.count("from_json(") == 1 and "Exchange" not in text
+        return re.findall(r"\+- (?:\*\(\d+\) )?(\w+)", text)
+
+    assert operators(10) == operators(1_000)
+
+
+def test_hardly_any_picture_but_the_wanted_ones_is_shuffled(spark, data_root):
+    lake = Inputs(spark, str(data_root / "sf0.1")).lake()
+    some = lake.images.where("xxhash64(file_path) % 100 = 0")
+    wanted = some.select(image_path(F.col("file_path")).alias("image_path"))
+    attached = lake.attach_image_bytes(wanted)
+    assert all(row.file_bytes is not None for row in attached.collect())
+    formatted = attached._sc._jvm.PythonSQLUtils.explainString(attached._jdf.queryExecution(), "formatted")
+    shuffled = [float(count) for count in re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", formatted)]
+    assert wanted.count() <= max(shuffled) < lake.images.count() / 25

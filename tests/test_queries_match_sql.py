@@ -7,10 +7,11 @@ import pytest
 
 from tests.crosscheck import assert_matches_sql
 
-AREAS = ("landing", "loading", "star", "detection", "reports", "quality", "products", "channels", "steps")
+AREAS = "landing loading star detection reports quality products channels steps maintenance".split()
 ORDERED = {"top_products", "channel_activity", "search_messages", "search_messages_literal", "pending_images"}
-# SQL cannot decode pictures. These are compared with a brute-force version in test_detection.py.
+# SQL cannot decode pictures. These are compared with a brute-force version elsewhere.
 WITHOUT_SQL = {"detect_objects", "enrich_pending_images", "detection_audit"}
+WITHOUT_SQL |= {"catch_up_missed_runs", "relocate_image_lake"}
 # These are held to their allowed error in test_estimates.py.
 ESTIMATES = {"approx_distinct_senders", "approx_view_quantiles"}
 

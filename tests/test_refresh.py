@@ -5,11 +5,12 @@ import pytest
 
 from feedmart import schemas
 from feedmart.cli import main
-from feedmart.jobs.refresh import refresh_warehouse
+from feedmart.jobs import load
+from feedmart.jobs.refresh import daily_run, refresh_warehouse
 from feedmart.operators.marts import MARTS
 from feedmart.plans import refresh, star_sql
 from feedmart.plans.inputs_sql import STAR
-from feedmart.sources.lake import TableLake
+from feedmart.sources.lake import FolderLake, TableLake
 from feedmart.sources.warehouse import Table, Warehouse
 from tests import brute_force
 from tests.builders import (
@@ -101,6 +102,24 @@ def test_runs_stopped_between_writing_and_committing_end_like_an_unbroken_one(sm
     assert contents(warehouse) == contents(unbroken)
 
 
+def test_a_second_daily_run_changes_no_table_and_copies_no_stored_payload(spark, tmp_path, warehouse, monkeypatch):
+    def run() -> tuple:
+        daily_run(feed, frame(spark, schemas.TRACKED_CHANNELS, [("alpha",)]), lake, warehouse, load_model, RUN_TIME)
+        tables = {name: sorted_rows(warehouse[name].read()) for name in (*TABLES, load.REJECTS, "detection_audit")}
+        return tables, sorted_rows(lake.message_files())
+
+    def watched_copy(given, label, copy=load.scratch_copy):
+        copied.extend(sorted_rows(given, "file_name") if "raw_json" in given.columns else ())
+        return copy(given, label)
+
+    lake, copied = FolderLake(spark, str(tmp_path / "lake"), "in/posts", "in/our photos"), []
+    feed = frame(spark, schemas.FEED_POSTS, [post(0), post(1, photo_id=7, photo=picture(RED))])
+    first = run()
+    monkeypatch.setattr(load, "scratch_copy", watched_copy)
+    assert run() == first and copied == [("0.json",)] and len(first[0][load.REJECTS]) == 1
+    assert [row[1] for row in first[0]["raw_detections"]] == ["in/our photos/2024-03-01/alpha/message_1_7.jpg"]
+
+
 def test_the_command_line_takes_a_feed_to_checked_reports(spark, lake, warehouse, tmp_path, capsys):
     def run(*arguments: str, status: int = 0) -> list[dict]:
         assert main(["--lake", lake.root, "--warehouse", warehouse.root, *arguments], spark) == status
@@ -132,5 +151,9 @@ def test_the_command_line_takes_a_feed_to_checked_reports(spark, lake, warehouse
         run("search", "x")
     assert run("follow") == []
     assert run("check") == [{"job": "check_warehouse", "checks": 29, "failed": 0, "passed": True}]
+    assert run("release", str(tmp_path / "release"))[0]["fct_messages"] == 2
+    requests = table("requests", schemas.REPORT_REQUESTS, [(1, "top_products", None, None)])[1]
+    assert [answer["detected_object_class"] for answer in run("answer", requests)] == ["bottle"]
+    assert run("relocate", "photos", *inputs[-2:])[0]["copied"] == 1
     warehouse["raw_images"].append(warehouse["raw_images"].read())
     assert run("check", status=1)[0]["check_name"] == "unique"
