@@ -27,7 +27,8 @@ def link_within_buckets(entries: DataFrame, entry_count: int, matches: Matcher,
     missed. A tile emits a spanning forest of what it found, never all its pairs.
     """
     tasks = task_count(entries.sparkSession)
-    entries = entries.withColumn("cell", F.pmod("bucket", F.lit(max(_CELLS_PER_TASK * tasks, entry_count // cell_rows))))
+    cells = max(_CELLS_PER_TASK * tasks, entry_count // cell_rows)
+    entries = entries.withColumn("cell", F.pmod("bucket", F.lit(cells)))
     sizes = entries.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).alias("slices"))
     entries = join_skewed(entries, materialize(sizes.where("slices > 2"), "crowded-cells"), ["cell"], "left")
     slices = F.coalesce("slices", F.lit(1))

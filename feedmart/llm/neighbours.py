@@ -46,7 +46,8 @@ class Hashing(NamedTuple):
     def directions(self, dimensions: int) -> np.ndarray:
         """Random directions of the length of a Gaussian vector, in orthogonal sets, whose counts scatter less."""
         random, at_once = np.random.default_rng(self.seed), min(dimensions, self.projections)
-        sets = [np.linalg.qr(random.normal(size=(dimensions, at_once))).Q.T for _ in range(0, self.projections, at_once)]
+        draws = random.normal(size=(-(-self.projections // at_once), dimensions, at_once))
+        sets = np.linalg.qr(draws).Q.mT
         return np.concatenate(sets)[: self.projections] * math.sqrt(dimensions)
 
 

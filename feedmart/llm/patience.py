@@ -22,9 +22,11 @@ def align(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[Pair]:
         if not in_text or not in_template:
             continue
         once = _unique_words(template, in_template)
-        found = longest_increasing([(at, once[word]) for word, at in _unique_words(text, in_text).items() if word in once])
+        anchors = [(at, once[word]) for word, at in _unique_words(text, in_text).items() if word in once]
+        found = longest_increasing(anchors)
         if not found:
-            beside = [(in_text[0], in_template[0])] * (before != start) + [(in_text[-1], in_template[-1])] * (after != end)
+            sides = [side for side, neighbour in ((0, before), (-1, after)) if neighbour not in (start, end)]
+            beside = [(in_text[side], in_template[side]) for side in sides]
             found = [(at, to) for at, to in beside if text[at] == template[to]][:1]
         if found:
             aligned += found

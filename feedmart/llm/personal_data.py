@@ -73,7 +73,8 @@ def mask_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, at):
             texts, field = as_bytes(batch.column(at)), batch.schema.field(at)
-            masked = [_masked(text, spans) if spans else None for text, spans in zip(texts, find_spans(texts, model)[1])]
+            _, found = find_spans(texts, model)
+            masked = [_masked(text, spans) if spans else None for text, spans in zip(texts, found)]
             yield batch.set_column(at, field, pc.coalesce(pa.array(masked, field.type), batch.column(at)))
 
     return docs.mapInArrow(mask, docs.schema)

@@ -55,9 +55,9 @@ _HARMLESS = (
     ("|version |Version |v|release |section |CC BY-NC |License, version ", "#|#.#|#.##|#.#.#|##.#.##|#.#.####.###"),
     ("||page |about |No. |total: |$", "<count>|<count>|#,###|##,###,###|###.##|##%|<count> <word>|<count> <Word>|#-##"),
     ("|order |invoice |id=|ISBN |ref ", "<digit*6>|<digit*9>|<digit*12>|<no_card>|<no_card>|978-#-###-#####-#|^^-####"),
-    ("|commit |sha256: |md5 |checksum = \"|build ", "<hex*7>|<hex*32>|<hex*40>|<hex*8>-<hex*4>-<hex*4>-<hex*4>-<hex*12>"),
-    ("|see |follow ", "https://<host>/<word>/<count>|@<word>|<word>#|<word>_#.<domain>|3##.###.<count>.9##|<count> ## ### #"),
-    ("the |a |my |", "<cue> <word>|<cue> <word> <word>|<cue>. <Word> <word>|<cue>, <word>|<cue> is <word>|<cue>. <Word>."),
+    ('|commit |sha256: |checksum = "|build ', "<hex*7>|<hex*32>|<hex*40>|<hex*8>-<hex*4>-<hex*4>-<hex*4>-<hex*12>"),
+    ("|see |follow ", "https://<host>/<word>/<count>|@<word>|<word>#|<word>_#.<domain>|3##.###.##.9##|### ## ### #"),
+    ("the |a |my |", "<cue> <word> <word>|<cue>. <Word> <word>|<cue>, <word>|<cue> is <word>|<cue>. <Word>."),
     ("", "Dear <word>|Dear <Word>,|Name: <word>|Dr. <Word> <word>|Ms <word>|at <word>|dot <word>"),
 )
 _FUNCTION_WORDS = "the of and to in a is that it for on was as with be by at from or an de la que der die und".split()
@@ -101,7 +101,7 @@ class _Writer:
     def line(self) -> Example:
         draw, text, spans = self._draw, "", []
         style = draw.choices(("plain", "shouted", "strewn"), (8, 1, 1))[0]
-        pieces = [self._filler() for _ in range(draw.randint(0, 6))] + [self._value() for _ in range(draw.randint(1, 3))]
+        pieces = [make() for make in [self._filler] * draw.randint(0, 6) + [self._value] * draw.randint(1, 3)]
         for kind, lead, value in draw.sample(pieces, len(pieces)):
             noise = {"plain": draw.choice(("", "", "", ",", ".")), "shouted": "!!", "strewn": draw.choice("#$%&*") * 3}
             if kind:
@@ -121,7 +121,10 @@ class _Writer:
         return self._fill(self._draw.choice(formats.split("|")))
 
     def _fill(self, layout: str) -> str:
-        return _SLOT.sub(lambda slot: "".join(self._parts[slot[1] or slot[0]]() for _ in range(int(slot[2] or 1))), layout)
+        def drawn(slot: re.Match) -> str:
+            return "".join(self._parts[slot[1] or slot[0]]() for _ in range(int(slot[2] or 1)))
+
+        return _SLOT.sub(drawn, layout)
 
     def _card(self, error: int) -> str:
         number = self._one_of("<digit*15>|<digit*15>|<digit*14>|#### #### #### ###|####-####-####-###|#### ###### ####")

@@ -43,7 +43,9 @@ def logits(weights: Weights, inputs: np.ndarray, windows: np.ndarray) -> np.ndar
     return _pool(heads)[1] + weights["prior"]
 
 
-def gradients(weights: Weights, vectors: np.ndarray, windows: np.ndarray, labels: np.ndarray) -> tuple[Weights, np.ndarray]:
+def gradients(
+    weights: Weights, vectors: np.ndarray, windows: np.ndarray, labels: np.ndarray
+) -> tuple[Weights, np.ndarray]:
     """The gradients of the windows' mean cross-entropy by the weights and by the word vectors."""
     inputs = gate_inputs(weights, vectors)
     traces = [
@@ -102,7 +104,7 @@ def _pool(heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return attention, (attention * heads[..., 1]).sum(axis=0)
 
 
-def _back_through_time(by_states: np.ndarray, recurrent: np.ndarray, *trace: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _back_through_time(by_states: np.ndarray, recurrent: np.ndarray, *trace: np.ndarray) -> tuple[np.ndarray, ...]:
     """The gradients by each step's gate inputs and by the recurrent weights."""
     states, reset, update, candidate, recalled = trace
     before = np.concatenate([np.zeros_like(states[:1]), states[:-1]])

@@ -77,12 +77,13 @@ class SpanModel:
 
     @classmethod
     def fit(cls, examples: Sequence[Example], epochs: int = 2, rate: float = 0.3) -> "SpanModel":
-        """Maximise the likelihood of single lines and their spans with AdaGrad, ignoring spans that are no candidates."""
+        """Maximise the likelihood of single lines and their spans by AdaGrad. Only spans that are candidates count."""
         kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
         if not kinds or any("\n" in line for line, _ in examples):
             raise ValueError("examples must be single lines, and some must have spans")
         line, start, length, features, truth = _training_candidates(examples, kinds)
-        frequent = np.concatenate([codes[seen >= _LEAST_OCCURRENCES] for codes, seen in map(np.unique_counts, features)])
+        counted = map(np.unique_counts, features)
+        frequent = np.concatenate([codes[seen >= _LEAST_OCCURRENCES] for codes, seen in counted])
         known = np.union1d(frequent, features[:, truth != OUTSIDE])
         model = cls(kinds, known, np.zeros((len(known) + 1, len(kinds)), np.float32), np.zeros((len(kinds) + 1,) * 2))
 

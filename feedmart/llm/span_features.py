@@ -70,7 +70,8 @@ class Tokens:
         after_cue = np.convolve(traits.is_cue, np.ones(_CUE_REACH + 1, np.uint32))[: len(place)]
         is_anchor = (traits.digits > 0) | (traits.sign == 1 << _SIGNS.index("@")) | (after_cue > 0)
         self._next_anchor, self._next_break = (
-            np.minimum.accumulate(np.where(marked, place, len(place))[::-1])[::-1] for marked in (is_anchor, traits.is_break)
+            np.minimum.accumulate(np.where(marked, place, len(place))[::-1])[::-1]
+            for marked in (is_anchor, traits.is_break)
         )
 
     @property

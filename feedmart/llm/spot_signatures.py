@@ -49,8 +49,10 @@ class Spots(NamedTuple):
         is_common = pc.is_in(vocabulary, anchors).to_numpy(zero_copy_only=False)[numbers]
         unanchored = np.diff(offsets_of(is_common)[words.first]) == 0
 
-        spots, content = np.flatnonzero(is_common | np.repeat(unanchored, np.diff(words.first))), np.flatnonzero(~is_common)
-        following, end = content.searchsorted(spots, "right"), content.searchsorted(words.first)[words.text_of(spots) + 1]
+        spots = np.flatnonzero(is_common | np.repeat(unanchored, np.diff(words.first)))
+        content = np.flatnonzero(~is_common)
+        following = content.searchsorted(spots, "right")
+        end = content.searchsorted(words.first)[words.text_of(spots) + 1]
         signatures = hashes[spots]
         for link in range(1, self.chain + 1):
             at = following + link * self.distance - 1

@@ -46,7 +46,7 @@ class Training(NamedTuple):
 
 
 class _Reading(NamedTuple):
-    """Texts as windows of word numbers. Word `w` has the features `features[feature_starts[w]:feature_starts[w + 1]]`."""
+    """Texts as windows of word numbers. Word `w` has `features[feature_starts[w]:feature_starts[w + 1]]`."""
 
     windows: np.ndarray
     first_window: np.ndarray

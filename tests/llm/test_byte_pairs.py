@@ -37,7 +37,8 @@ def test_digests_of_odd_rows(spark, tmp_path):
     encode, expected = independent_encoder(Path(os.environ["TOKENIZER_DIR"], queries.VOCABULARY_FILE)), []
     for doc_id, text, _ in ODD_ROWS:
         ids = encode(text or "")
-        digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), (text or "").encode()))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = (hashlib.sha256(data).hexdigest() for data in (packed, (text or "").encode()))
         expected.append((doc_id, len(ids), *digests))
     assert sorted_rows(queries.token_round_trip(spark, str(tmp_path))) == in_order(expected)
 
@@ -47,7 +48,8 @@ def test_stored_ids_decode_in_a_later_step(spark, packed):
     tokenizer = queries.load_tokenizer()
     encoded = encode_documents(odd_documents(spark), tokenizer, keep=("text", "n_tokens"), packed=packed)
     assert encoded.columns == ["text", "n_tokens", "token_ids"]
-    assert all((text or "").encode() == back for text, back in rows(decode_documents(encoded, tokenizer), "text", "decoded"))
+    decoded = rows(decode_documents(encoded, tokenizer), "text", "decoded")
+    assert len(decoded) == len(ODD_ROWS) and all((text or "").encode() == back for text, back in decoded)
 
 
 def test_empty_tables_and_null_ids(spark):

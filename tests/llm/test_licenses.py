@@ -23,7 +23,8 @@ def scan(text: str) -> list[tuple]:
 @given(st.lists(st.integers(0, 20), unique=True, max_size=9))
 def test_the_increasing_subsequence_is_as_long_as_any(values):
     found = [value for _, value in longest_increasing(list(enumerate(values)))]
-    rising = [part for size in range(len(values) + 1) for part in combinations(values, size) if list(part) == sorted(part)]
+    parts = (part for size in range(len(values) + 1) for part in combinations(values, size))
+    rising = [part for part in parts if list(part) == sorted(part)]
     assert tuple(found) in rising and len(found) == len(rising[-1])
 
 
@@ -66,7 +67,7 @@ def test_a_notice_does_not_reach_from_one_text_into_the_next():
 
 
 def test_odd_rows_and_a_notice_at_the_end_of_a_long_text(spark):
-    text = f"All rights reserved. {prose(4, 100_000)} This work is licensed under the GNU General Public License, version 3."
+    text = f"All rights reserved. {prose(4, 100_000)} It is licensed under the GNU General Public License, version 3."
     found = scan_licenses(odd_documents(spark, [(99, text)]))
     expected = [(doc_id, None, 0.0, 0) for doc_id, *_ in ODD_ROWS] + [(99, "GPL-3.0", 1.0, 2)]
     assert sorted_rows(found.selectExpr("doc_id", "license", "coverage", "size(matches)")) == in_order(expected)

@@ -72,7 +72,8 @@ def test_the_mix_repeats_whole_odd_rows_as_planned(spark):
     assert Counter(rows(mixed, "doc_id", "source")) == +planned
     assert mixed.dtypes == docs.dtypes and set(rows(mixed)) <= set(rows(docs))
     words = [(doc_id, len((text or "").encode().split())) for doc_id, text, _ in ODD_ROWS]
-    assert sorted_rows(sized.where("not doc_id between 100 and 150 or doc_id is null"), "doc_id", "size") == in_order(words)
+    odd = sized.where("not doc_id between 100 and 150 or doc_id is null")
+    assert sorted_rows(odd, "doc_id", "size") == in_order(words)
 
 
 def test_junk_has_a_lower_quality_than_prose(spark):

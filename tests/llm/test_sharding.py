@@ -32,7 +32,8 @@ def test_shards_are_equal_consecutive_ranges_and_only_a_hot_key_is_cut(spark):
 def test_ranges_that_a_thin_sample_leaves_overfull_are_subdivided(spark, monkeypatch):
     monkeypatch.setattr(sharding, "_SAMPLES_PER_RANGE", 1)
     position = sharding.position_of(F.col("key"), F.col("id"))
-    loads = [load for (load,) in rows(sharding.split_ranges(skewed_records(spark), position, F.lit(1), 200).loads, "load")]
+    ranges = sharding.split_ranges(skewed_records(spark), position, F.lit(1), 200)
+    loads = [load for (load,) in rows(ranges.loads, "load")]
     assert sum(loads) == 30_000 and max(loads) <= 2 * 150 + 1
 
 
@@ -43,7 +44,8 @@ def test_odd_rows_are_each_placed_once(spark, tmp_path):
     expected = [(doc_id, len(text) + 1, zlib.crc32(text), "bytes", None) for doc_id, text in texts]
     assert sorted_rows(placed.drop("shard", "slot")) == in_order(expected)
     places = set(rows(placed, "shard", "slot"))
-    assert len(places) == len(ODD_ROWS) and all(0 <= shard < 8 and (shard, max(0, slot - 1)) in places for shard, slot in places)
+    assert len(places) == len(ODD_ROWS)
+    assert all(0 <= shard < 8 and (shard, max(0, slot - 1)) in places for shard, slot in places)
     assert not re.search("Python|Arrow|Pandas", placed._jdf.queryExecution().executedPlan().toString())
 
 

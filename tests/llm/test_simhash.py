@@ -36,7 +36,8 @@ def test_fingerprints_of_short_and_long_texts(length):
 def test_bit_sliced_comparison_finds_exactly_the_near_pairs_of_each_bucket(radius):
     draw = np.random.default_rng(radius)
     flips = np.packbits(draw.random((400, 64)) < (radius + 1) / 100, axis=1).view(np.int64).ravel()
-    prints, buckets = flips ^ draw.integers(-(2**63), 2**63), np.sort(draw.choice(5, 400, p=[0.01, 0.5, 0.3, 0.01, 0.18]))
+    prints = flips ^ draw.integers(-(2**63), 2**63)
+    buckets = np.sort(draw.choice(5, 400, p=[0.01, 0.5, 0.3, 0.01, 0.18]))
     found = np.concatenate(list(simhash._near_pairs(pa.table({"node": prints, "bucket": buckets}), radius)), axis=1)
     distance = np.bitwise_count((prints[:, None] ^ prints).view(np.uint64))
     near = [[a, b] for a, b in combinations(range(400), 2) if buckets[a] == buckets[b] and distance[a, b] <= radius]

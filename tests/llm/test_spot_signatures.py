@@ -12,7 +12,8 @@ def brute_force_signatures(text: str | None, spots: Spots = Spots()) -> set[tupl
     words = re.findall(r"[^\W_]+", (text or "").lower())
     anchors = [at for at, word in enumerate(words) if word in spots.anchors] or range(len(words))
     following = ([word for word in words[at + 1 : at + 99] if word not in spots.anchors] for at in anchors)
-    return {(words[at], *rest[spots.distance - 1 :: spots.distance][: spots.chain]) for at, rest in zip(anchors, following)}
+    chains = (rest[spots.distance - 1 :: spots.distance][: spots.chain] for rest in following)
+    return {(words[at], *chain) for at, chain in zip(anchors, chains)}
 
 
 def jaccard(first: set, second: set) -> float:
@@ -22,7 +23,8 @@ def jaccard(first: set, second: set) -> float:
 @pytest.mark.parametrize("spots", [Spots(), Spots(("the", "is"), chain=3, distance=2)], ids=["default", "long chains"])
 def test_likeness_is_the_jaccard_similarity_of_the_signatures(spark, spots):
     pairs = [(prose(n), edited(prose(n), n, n)) for n in range(30)]
-    pairs += [(None, ""), ("?!", None), ("no common words here", "no common words there"), ("The CAT, sat", "the cat sat")]
+    pairs += [(None, ""), ("?!", None), ("The CAT, sat", "the cat sat")]
+    pairs += [("no common words here", "no common words there")]
     given = frame(spark, "first string, second string", pairs)
     found = rows(given.select(likeness(fingerprint(F.col("first"), spots), fingerprint(F.col("second"), spots))))
     assert found == [(jaccard(*(brute_force_signatures(text, spots) for text in pair)),) for pair in pairs]

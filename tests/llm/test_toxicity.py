@@ -22,7 +22,7 @@ def model(spark):
 
 def test_gradients_equal_finite_differences():
     draw = np.random.default_rng(0)
-    weights = {name: draw.normal(0, 0.5, values.shape) for name, values in recurrent.initial_weights(3, 2, draw).items()}
+    weights = {name: draw.normal(0, 0.5, own.shape) for name, own in recurrent.initial_weights(3, 2, draw).items()}
     vectors, windows, labels = draw.normal(size=(6, 3)), draw.integers(6, size=(5, 4)), np.array([0, 1, 1, 0])
 
     def loss() -> float:
@@ -68,7 +68,8 @@ def test_a_model_without_examples_finds_nothing_toxic(spark):
 
 
 def test_accuracy_on_the_held_out_labelled_documents(spark, data_root):
-    labels = dict(zip(*pq.read_table(data_root / "sf0.1" / "labels.parquet", columns=["doc_id", "toxic"]).to_pydict().values()))
+    labels = {row["doc_id"]: row["toxic"] for row in pq.read_table(data_root / "sf0.1" / "labels.parquet").to_pylist()}
     scores = queries.toxicity_scores(spark, str(data_root / "sf0.1")).where("held_out")
-    truth, guess = np.array([(labels[doc_id], guess) for doc_id, guess in rows(scores, "doc_id", "predicted") if doc_id in labels]).T
+    guesses = rows(scores, "doc_id", "predicted")
+    truth, guess = np.array([(labels[doc_id], guess) for doc_id, guess in guesses if doc_id in labels]).T
     assert 2 * (truth & guess).sum() / (truth.sum() + guess.sum()) > 0.9
