@@ -26,7 +26,7 @@ class Hashing(NamedTuple):
     """How collisions are counted.
 
     At radius `r`, a vector collides under a projection if it falls within `half_width * r` of the query. The radius
-    grows by at least `growth` in a round. `miss_rate` bounds the chance that a vector within the radius collides too
+    grows by at least `growth` at each step. `miss_rate` bounds the chance that a vector within the radius collides too
     seldom to be verified. More `projections` verify fewer far vectors at the same miss rate.
     """
 

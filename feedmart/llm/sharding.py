@@ -11,7 +11,7 @@ from feedmart.session import materialize, task_count
 _SAMPLES_PER_RANGE = 16
 _RANGES_PER_TASK = 4
 _OVERFULL = 2
-_MOST_ROUNDS = 5
+_MOST_ATTEMPTS = 5
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ def split_ranges(records: DataFrame, position: Column, size: Column, count: int,
     target = max(1, sized.agg(F.sum("size")).first()[0] or 0) / count
     kind = ArrayType(sized.schema["position"].dataType)
     splitters, crowded = F.array().cast(kind), sized.withColumn("range", F.lit(0))
-    for attempt in range(_MOST_ROUNDS):
+    for attempt in range(_MOST_ATTEMPTS):
         cuts = _quantile_cuts(crowded, target, target * count * key_share, attempt)
         merged = cuts.agg(F.array_union(splitters, F.collect_set("cut")).alias("all"))
         text, found = merged.select(F.to_json("all"), F.size("all")).first()

@@ -35,7 +35,7 @@ class Training(NamedTuple):
     least_lift: float = 2.0
     least_evidence: float = 3.5
     common_share: float = 0.1
-    rounds: int = 3
+    passes: int = 3
     steps: int = 100
     batch: int = 64
     toxic_share: float = 0.25
@@ -89,8 +89,8 @@ class ToxicityModel:
     def fit(cls, texts: Sequence[bytes], toxic: Sequence[bool], training: Training = Training()) -> "ToxicityModel":
         """Learn from whole texts. The empty text is always among the clean ones, so no examples at all will also do.
 
-        A label does not say which window earned it. Each round therefore takes the worst window of every toxic text,
-        against the worst windows that clean texts have shown so far. The first round goes by the features' evidence.
+        A label does not say which window earned it. Each pass therefore takes the worst window of every toxic text,
+        against the worst windows that clean texts have shown so far. The first pass goes by the features' evidence.
         """
         words, toxic = split_on_punctuation([*texts, b""]), np.array([*toxic, False])
         known, evidence = _choose_features(words, toxic, training)
@@ -103,12 +103,12 @@ class ToxicityModel:
         optimiser, clean = recurrent.Adam(model.weights, training.decay), np.empty(0, np.int64)
         toxic_count = round(training.batch * training.toxic_share) if toxic.any() else 0
         labels = (np.arange(training.batch) < toxic_count).astype(np.float32)
-        rates = np.linspace(training.rate, training.rate / 10, training.rounds * training.steps)
-        for number, round_rates in enumerate(rates.reshape(training.rounds, -1)):
+        rates = np.linspace(training.rate, training.rate / 10, training.passes * training.steps)
+        for number, pass_rates in enumerate(rates.reshape(training.passes, -1)):
             scores = model._window_logits(reading) if number else reading.sum_by_word(evidence)[reading.windows].sum(1)
             worst = reading.worst_windows(scores)
             clean = np.append(clean, worst[~toxic])
-            for rate in round_rates:
+            for rate in pass_rates:
                 drawn = [random.choice(worst[toxic], toxic_count), random.choice(clean, training.batch - toxic_count)]
                 optimiser.step(model._gradients(reading, np.concatenate(drawn), labels, random), rate)
         return model
