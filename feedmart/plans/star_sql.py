@@ -53,8 +53,10 @@ BUILD_STAR_WITH_CHANNEL_KEY = f"""
 WITH {loaded_messages(CHANNEL_KEY)}, {loaded_images("loaded_messages", CHANNEL_KEY)},
 attached AS (SELECT {CHANNEL_KEY}, count(*) AS n FROM loaded_images GROUP BY ALL),
 found AS (
-    SELECT coalesce(md5(channel_username), '-1') AS channel_fk, d.message_id, count(*) AS n
-    FROM ({latest_detections()}) d JOIN loaded_images USING (image_path) GROUP BY ALL
+    SELECT coalesce(md5(if(i.message_id IS NULL, string_split(image_path, '/')[-2], channel_username)), '-1')
+               AS channel_fk,
+           d.message_id, count(*) AS n
+    FROM ({latest_detections()}) d LEFT JOIN loaded_images i USING (image_path) GROUP BY ALL
 )
 SELECT channel_username, strftime(date_fk, '%Y-%m') AS year_month, count(*) AS messages,
        sum(message_views)::BIGINT AS total_views, coalesce(sum(attached.n), 0)::BIGINT AS images,

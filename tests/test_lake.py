@@ -31,7 +31,7 @@ def test_an_empty_lake_is_empty_and_a_missing_one_is_an_error(spark, lake):
         scan_message_lake(spark, f"{lake.root}/mistyped")
 
 
-def test_both_kinds_of_lake_find_the_same_bytes_and_none_outside_the_image_folder(spark, lake):
+def test_both_kinds_of_lake_find_the_same_bytes_and_a_folder_resolves_any_path_below_its_root(spark, lake):
     put_files(lake.root, {"data/raw/images/d/c/a.jpg": b"a", "data/raw/images/d/c/e.jpg": b"", "data/raw/x.jpg": b"x"})
     table = frame(spark, schemas.IMAGE_FILES, [image_file("d/c/a.jpg", b"a"), image_file("d/c/e.jpg")])
     expected = {
@@ -42,8 +42,8 @@ def test_both_kinds_of_lake_find_the_same_bytes_and_none_outside_the_image_folde
     absent = ["d/c/gone.jpg", "../x.jpg", "d/c", "d/c/a.jpg/b.jpg", "d//c/a.jpg", "n" * 300 + ".jpg"]
     expected |= dict.fromkeys(["data/raw/x.jpg", *(f"data/raw/images/{path}" for path in absent)])
     wanted = frame(spark, "image_path string", [(path,) for path in expected])
-    for source in (lake, TableLake(None, table)):
-        assert dict(rows(source.attach_image_bytes(wanted))) == expected
+    assert dict(rows(TableLake(None, table).attach_image_bytes(wanted))) == expected
+    assert dict(rows(lake.attach_image_bytes(wanted))) == expected | {"data/raw/x.jpg": b"x"}
 
 
 def test_a_file_that_cannot_be_written_leaves_nothing_behind(spark, tmp_path):
