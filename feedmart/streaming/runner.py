@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedmart.functions import paths
 from feedmart.operators.joins import unseen
-from feedmart.session import SHUFFLE_PARTITIONS_SETTING, no_rows, task_count
+from feedmart.session import SHUFFLE_PARTITIONS_SETTING, no_rows, task_count, temporary_settings
 from feedmart.sources.files import list_files, read_files
 from feedmart.sources.hadoop import HadoopPath
 from feedmart.sources.lake import FolderLake, read_texts
@@ -88,18 +88,8 @@ def for_each_batch(
 
 def _start_with_state(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """A stream keeps for good the kind and number of state stores that the session names when it first starts."""
-    wanted = _STATE_OFF_HEAP | {SHUFFLE_PARTITIONS_SETTING: task_count(spark)}
-    before = {name: spark.conf.get(name, None) for name in wanted}
-    try:
-        for name, value in wanted.items():
-            spark.conf.set(name, value)
+    with temporary_settings(spark, _STATE_OFF_HEAP | {SHUFFLE_PARTITIONS_SETTING: task_count(spark)}):
         return writer.outputMode("update").start()
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
 
 def append_batches(
