@@ -3,6 +3,9 @@
 import json
 import struct
 import zlib
+from functools import cache
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -109,3 +112,36 @@ def landed(folder: str, scratch: Path) -> str:
     photos = [(path.removeprefix(IMAGES), photo, RUN_TIME) for path, photo in dict(query(saved, folder)).items()]
     empty = dict.fromkeys(RAW_TABLES, [])
     return _derive(folder, scratch / "landed", message_files=documents, image_files=photos, **empty)
+
+
+def caught_up(folder: str) -> list[tuple]:
+    """The messages that the feed adds to the raw tables, from playing its runs one after the other."""
+    tracked = {row["channel_name"] for row in read(folder, "tracked_channels")}
+    known, classes = {row["message_id"] for row in read(folder, "raw_messages")}, read(folder, "object_classes")
+    images = {row["image_path"]: row["message_id"] for row in read(folder, "raw_images")}
+    found = list(map(itemgetter("message_id", "image_path", "detection_timestamp"), read(folder, "raw_detections")))
+    feed = sorted(read(folder, "feed_posts"), key=itemgetter("scraped_at", "channel_id"))
+    documents, photos, added = {}, {}, {}
+    shown_in = cache(lambda content: {box[2] for box in boxes(content, classes) or []})
+
+    for run, fetches in groupby(feed, itemgetter("scraped_at")):
+        for row in fetches:
+            day, channel = str(row["posted_at"].date()), row["channel_handle"] or str(row["channel_id"])
+            if channel in tracked:
+                documents[day, channel, row["id"]] = (row["posted_at"].replace(microsecond=0), row["text"])
+                if row["photo_saved"] and None not in (row["photo_id"], row["photo"]):
+                    photos[f"{IMAGES}{day}/{channel}/message_{row['id']}_{row['photo_id']}.jpg"] = row
+        for (_, channel, message_id), (posted, text) in sorted(documents.items()):
+            if message_id and message_id not in known:
+                known.add(message_id)
+                added[message_id] = (channel, posted, run, text)
+        images = {path: row["id"] for path, row in photos.items() if row["id"] >= 0 and row["id"] in known} | images
+        for path in images.keys() - {path for _, path, _ in found}:
+            if path.lstrip("/") in photos:
+                found += [(images[path], path, run)] * len(shown_in(photos[path.lstrip("/")]["photo"]))
+
+    def attached(message_id: int) -> tuple:
+        times = [time for owner, _, time in found if owner == message_id]
+        return list(images.values()).count(message_id), len(times), max(filter(None, times), default=None)
+
+    return [(message_id, *stored, *attached(message_id)) for message_id, stored in added.items()]

@@ -78,6 +78,10 @@ def test_catching_up_ends_like_runs_on_time(spark, lake, warehouse, tmp_path):
     assert again.counts == {"messages": 0, "images": 0, "detections": 0}
 
 
+def test_catching_up_on_a_whole_feed_equals_brute_force(spark, snapshot):
+    assert sorted_rows(maintenance.catch_up_missed_runs(spark, snapshot)) == sorted(brute_force.caught_up(snapshot))
+
+
 def test_a_stopped_purge_is_finished_and_leaves_nothing_dependent(spark, warehouse, monkeypatch):
     files = [message_file(path) for path in ("d/alpha_med/1.json", "d/beta/old/6.json", "d/loose.json")]
     fill(warehouse)["message_files"].append(frame(spark, schemas.MESSAGE_FILES, files))
