@@ -49,8 +49,12 @@ def link_within_buckets(entries: DataFrame, entry_count: int, matches: Matcher,
 
 
 def label_groups(members: DataFrame, links: DataFrame) -> DataFrame:
-    """`members`, a stored table of `doc_id` and `node`, with the smallest id linked to each as `component_id`."""
+    """`members` with the `component` of each one's `node`, stored: the lowest node that links lead to."""
     labelled = join_skewed(members, connected_components(links), ["node"], "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")), "group-members")
+    return materialize(labelled.withColumn("component", F.coalesce("component", "node")), "group-members")
+
+
+def with_smallest_ids(labelled: DataFrame) -> DataFrame:
+    """Add `component_id`, the smallest `doc_id` in each `component`."""
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return join_skewed(labelled, smallest, ["component"])

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.llm.batches import expand_runs, map_texts
-from feedmart.llm.linking import label_groups, link_within_buckets
+from feedmart.llm.linking import label_groups, link_within_buckets, with_smallest_ids
+from feedmart.operators.joins import join_skewed, may_be_among
 from feedmart.session import materialize
 
 _BITS = 64
@@ -55,16 +56,25 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     that share an id are grouped by their own texts. `cell_rows` bounds what a task compares at once.
     """
     groups = _groups(docs.select("doc_id", "text"), shingle_words, radius, cell_rows)
-    return groups.select("doc_id", F.col("node").alias("fingerprint"), "component_id")
+    return with_smallest_ids(groups).select("doc_id", F.col("node").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, cell_rows: int = 4096) -> DataFrame:
-    """Exactly one row of each group of `group_near_duplicates`, with all its columns: one with the smallest id."""
-    identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    groups = _groups(docs.select("doc_id", identity.alias("identity"), "text"), shingle_words, radius, cell_rows)
-    kept = groups.groupBy("component").agg(F.min("identity").alias("identity"))
-    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row")).dropDuplicates(["identity"])
-    return rows.join(kept, "identity", "left_semi").select("row.*")
+    """Exactly one row of each group of `group_near_duplicates`, with all its columns: one with the smallest id.
+
+    A Bloom filter lets nearly all rows that are alone in their group pass without a shuffle.
+    """
+    identity = F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("identity")
+    groups = _groups(docs.select("doc_id", identity, "text"), shingle_words, radius, cell_rows)
+    first = F.min_by("identity", F.struct(F.isnull("doc_id"), "doc_id", "identity")).alias("kept")
+    keepers = groups.groupBy("component").agg(first, F.count("*").alias("members"))
+    fates = join_skewed(groups, keepers, ["component"]).selectExpr("identity", "members", "identity = kept as stays")
+    fates = materialize(fates, "duplicate-fates")
+
+    rows = docs.select(identity, F.struct("*").alias("row"))
+    contested = may_be_among(fates.where("members > 1"), "identity")
+    winners = rows.where(contested).dropDuplicates(["identity"]).join(fates.where("stays"), "identity", "left_semi")
+    return rows.where(~contested).union(winners).select("row.*")
 
 
 def _groups(docs: DataFrame, shingle_words: int, radius: int, cell_rows: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.llm.batches import as_bytes, offsets_of, slices, starts_run
-from feedmart.llm.linking import label_groups, link_within_buckets
+from feedmart.llm.linking import label_groups, link_within_buckets, with_smallest_ids
 from feedmart.llm.words import chain_hashes, hash_words, number_words, split_on_punctuation
 from feedmart.operators.joins import join_skewed
 from feedmart.session import materialize
@@ -108,7 +108,7 @@ def group_similar(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spots(
     buckets = materialize(_buckets(sets, threshold), "signature-buckets")
     entries = join_skewed(buckets, sets, ["node"])
     links = link_within_buckets(entries, buckets.count(), partial(_similar_pairs, threshold=threshold), cell_rows)
-    return label_groups(prints.drop("signatures"), links).select("doc_id", "component_id")
+    return with_smallest_ids(label_groups(prints.drop("signatures"), links)).select("doc_id", "component_id")
 
 
 def _buckets(sets: DataFrame, threshold: float) -> DataFrame:
