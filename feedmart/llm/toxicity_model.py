@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 from feedmart.llm import recurrent
 from feedmart.llm.batches import expand_runs, offsets_of, starts_run
-from feedmart.llm.words import Words, hash_words, number_words, split_on_punctuation
+from feedmart.llm.words import hash_words, number_words, split_on_punctuation
 
 _NEUTRAL = 0
 _SHORTEST_GRAM, _LONGEST_GRAM = 3, 7
@@ -45,6 +45,26 @@ class Training(NamedTuple):
     seed: int = 0
 
 
+class _Numbered(NamedTuple):
+    """Texts as the `numbers` of their words in a `vocabulary`. Text `i` is `numbers[first[i]:first[i + 1]]`."""
+
+    numbers: np.ndarray
+    vocabulary: pa.Array
+    first: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[bytes]) -> "_Numbered":
+        words = split_on_punctuation(texts)
+        return cls(*number_words(words.values), words.first)
+
+    def texts_per_word(self, chosen: np.ndarray) -> np.ndarray:
+        counts = np.zeros(len(self.vocabulary), np.int32)
+        for text in np.flatnonzero(chosen):
+            # An index that is repeated adds only once.
+            counts[self.numbers[self.first[text] : self.first[text + 1]]] += 1
+        return counts
+
+
 class _Reading(NamedTuple):
     """Texts as windows of word numbers. Word `w` has `features[feature_starts[w]:feature_starts[w + 1]]`."""
 
@@ -76,7 +96,7 @@ class ToxicityModel:
 
     def score(self, texts: Sequence[bytes]) -> np.ndarray:
         """Each text's probability of being toxic. One without words is a single neutral window."""
-        reading = _read(split_on_punctuation(texts), self.known, self.training)
+        reading = _read(_Numbered.of(texts), self.known, self.training)
         worst = np.maximum.reduceat(self._window_logits(reading), reading.first_window[:-1])
         return recurrent.sigmoid(worst.astype(np.float64))
 
@@ -92,7 +112,7 @@ class ToxicityModel:
         A label does not say which window earned it. Each pass therefore takes the worst window of every toxic text,
         against the worst windows that clean texts have shown so far. The first pass goes by the features' evidence.
         """
-        words, toxic = split_on_punctuation([*texts, b""]), np.array([*toxic, False])
+        words, toxic = _Numbered.of([*texts, b""]), np.array([*toxic, False])
         known, evidence = _choose_features(words, toxic, training)
         reading, random = _read(words, known, training), np.random.default_rng(training.seed)
         embedding = random.normal(0, 0.02, (len(known), training.dimensions))
@@ -131,42 +151,40 @@ class ToxicityModel:
 def _features(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of word numbers and feature codes: first the words' hashes, then the bytes of each n-gram of ` word `."""
     yield np.arange(len(words)), hash_words(words)
-    marked = b"".join(b" %b " % word for word in words.to_numpy(zero_copy_only=False))
+    marked = b"  ".join([b"", *words.to_numpy(zero_copy_only=False), b""])[1:-1]
     owner = np.repeat(np.arange(len(words), dtype=np.int32), pc.binary_length(words).to_numpy() + 2)
-    grams = letters = np.frombuffer(marked, np.uint8).astype(np.uint64)
+    letters = np.frombuffer(marked, np.uint8)
+    grams = letters.astype(np.uint64)
     for size in range(2, _LONGEST_GRAM + 1):
         grams = grams[:-1] << np.uint64(8) | letters[size - 1 :]
         if size >= _SHORTEST_GRAM:
-            in_one_word = np.flatnonzero(owner[: len(grams)] == owner[size - 1 :])
-            yield owner[in_one_word], grams[in_one_word]
+            in_one_word = owner[: len(grams)] == owner[size - 1 :]
+            yield owner[size - 1 :][in_one_word], grams[in_one_word]
 
 
-def _choose_features(words: Words, toxic: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
+def _choose_features(words: _Numbered, toxic: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
     """The codes that get a vector, and for each the root of the likelihood ratio statistic of its lift."""
-    numbers, vocabulary = number_words(words.values)
-    uses = np.sort(numbers.astype(np.int64) * len(toxic) + words.text_of(np.arange(len(numbers))))
-    word, text = np.divmod(uses[starts_run(uses)], len(toxic))
-    in_toxic, in_clean = (np.bincount(word[side[text]], minlength=len(vocabulary)) for side in (toxic, ~toxic))
+    in_toxic, in_clean = words.texts_per_word(toxic), words.texts_per_word(~toxic)
     lifted = training.least_lift * (in_toxic.sum() + 1)
     expected = lifted / (lifted + in_clean.sum() + 1)
 
     known, evidence = [], []
-    for kind, (owner, codes) in enumerate(_features(vocabulary)):
-        codes, feature = np.unique(codes, return_inverse=True)
-        hits, misses = (np.bincount(feature, counts[owner]) for counts in (in_toxic, in_clean))
+    for kind, (owner, codes) in enumerate(_features(words.vocabulary)):
+        owner, codes = owner[np.argsort(codes)], np.sort(codes)
+        starts = np.flatnonzero(starts_run(codes))
+        hits, misses = (np.add.reduceat(counts[owner], starts) for counts in (in_toxic, in_clean))
         share = np.clip(hits / (hits + misses), expected, 1 - 1e-12)
         ratio = hits * np.log(share / expected) + misses * np.log((1 - share) / (1 - expected))
         deviations = np.sqrt(2 * np.maximum(ratio, 0))
         telling = deviations >= training.least_evidence
         chosen = telling | (kind == 0) & (hits + misses >= training.common_share * len(toxic))
-        known.append(codes[chosen])
+        known.append(codes[starts[chosen]])
         evidence.append((deviations * telling)[chosen])
     return np.concatenate(known), np.concatenate(evidence)
 
 
-def _read(words: Words, known: np.ndarray, training: Training) -> _Reading:
-    numbers, vocabulary = number_words(words.values)
-    matches = []
+def _read(words: _Numbered, known: np.ndarray, training: Training) -> _Reading:
+    (numbers, vocabulary, _), matches = words, []
     for owner, codes in _features(vocabulary):
         feature = pc.index_in(codes, pa.array(known)).fill_null(-1).to_numpy()
         matches.append(np.stack([owner[feature >= 0], feature[feature >= 0]]))
