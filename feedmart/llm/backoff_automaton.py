@@ -10,8 +10,8 @@ from feedmart.llm.batches import starts_run
 from feedmart.llm.words import chain_hashes, hash_words, number_words, split_on_spaces
 
 ROOT, END = 0, 1
-# The lowest bit of a key says that it names a single token, so that counting shards can size the vocabulary.
-SINGLE_TOKEN = np.uint64(1)
+# Only single tokens have odd keys, so that the shards that add up counts can size the vocabulary.
+_SINGLE_TOKEN = np.uint64(1)
 _LANE_TOKENS = 128
 
 
@@ -58,7 +58,7 @@ def build_trie(texts: Sequence[bytes], training: np.ndarray, order: int) -> Trie
     counted = np.concatenate([[False], np.repeat(training, np.diff(bounds))])
 
     width = len(vocabulary) + END + 1
-    key = np.concatenate([np.zeros(END + 1, np.uint64), hash_words(vocabulary)]) | SINGLE_TOKEN
+    key = np.concatenate([np.zeros(END + 1, np.uint64), hash_words(vocabulary)]) | _SINGLE_TOKEN
     levels, counts = [ROOT, END, width], [np.bincount(tokens[counted], minlength=width)]
     links = [np.stack([np.full(width, ROOT), np.arange(width), np.full(width, ROOT)], dtype=np.int32)]
     ending, extensible = tokens, np.ones(len(tokens), bool)
@@ -70,7 +70,7 @@ def build_trie(texts: Sequence[bytes], training: np.ndarray, order: int) -> Trie
         shown_at, node = places[is_new], np.cumsum(is_new, dtype=np.int32) - 1
         links.append(np.stack([ending[shown_at - 1], tokens[shown_at], ending[shown_at]]))
         counts.append(np.bincount(node[counted[places]], minlength=len(shown_at)))
-        key = np.concatenate([key, chain_hashes(key[links[-1][0]], key[links[-1][1]]) & ~SINGLE_TOKEN])
+        key = np.concatenate([key, chain_hashes(key[links[-1][0]], key[links[-1][1]]) & ~_SINGLE_TOKEN])
         ending = np.full(len(tokens), ROOT, np.int32)
         ending[places] = node + levels[-1]
         extensible = (ending != ROOT) & (tokens != END)

@@ -1,7 +1,7 @@
 """Scoring a corpus with an n-gram model of itself, to tell fluent text from junk.
 
 The model keeps every n-gram of the training texts, so it grows with the corpus and is never in one place. Texts are
-stored in blocks. Each block sends its distinct n-grams, as 64-bit keys with its own counts, to the shards that own
+stored in blocks. Each block sends its distinct n-grams, as hashed keys with its own counts, to the shards that own
 those keys, and gets their corpus counts back. From these it builds its part of the backoff automaton and runs its
 texts through it. The texts are never shuffled, and however common an n-gram is, it travels once per block.
 """
@@ -9,20 +9,17 @@ texts through it. The texts are never shuffled, and however common an n-gram is,
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.llm.backoff_automaton import SINGLE_TOKEN, BackoffAutomaton, Smoothing, Trie, build_trie
-from feedmart.llm.batches import as_bytes, offsets_of, slices, starts_run
+from feedmart.llm import count_exchange
+from feedmart.llm.backoff_automaton import BackoffAutomaton, Smoothing, Trie, build_trie
+from feedmart.llm.batches import as_bytes, slices
 from feedmart.session import materialize, scratch_folder, task_count
 
-_REQUEST = "shard long, block long, keys binary, counts binary"
-_REPLY = "shard long, block long, counts binary, tokens long, distinct_tokens long"
 _SCORES = "in_training boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -47,14 +44,25 @@ def score_documents(
         raise ValueError("order must be at least 1")
     blocks, text_bytes = _store_blocks(docs, training, block_bytes)
     shards = max(task_count(docs.sparkSession), text_bytes // block_bytes)
-    requests = blocks.drop("doc_id").mapInArrow(partial(_requests, order=order, shards=shards), _REQUEST)
-    replies = materialize(requests.groupBy("shard").applyInArrow(_replies, _REPLY), "ngram-counts")
-    tokens, distinct = (total or 0 for total in replies.agg(F.sum("tokens"), F.sum("distinct_tokens")).first())
+    # Keys widen with the corpus. About one n-gram in 10**8 shares its key with another, or one in 10**6 at 100 TB.
+    key_bits = min(64, max(56, text_bytes.bit_length() + 26))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, block in enumerate(batch["block"].to_pylist()):
+                trie = _trie_of(batch, row, order)
+                nodes, keys = _request_order(trie, key_bits)
+                yield count_exchange.requests(block, keys, trie.training_count[nodes], shards, key_bits)
+
+    requests = blocks.drop("doc_id").mapInArrow(ask, count_exchange.REQUEST)
+    replies = requests.groupBy("shard").applyInArrow(count_exchange.replies, count_exchange.REPLY)
+    replies = materialize(replies, "ngram-counts")
+    tokens, distinct = (total or 0 for total in replies.agg(F.sum("odd_total"), F.sum("odd_keys")).first())
 
     def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         trie = _trie_of(block, 0, order)
         count = np.zeros(len(trie.key), np.int64)
-        count[_request_order(trie)] = np.concatenate(_unpack_all(answers.sort_by("shard")["counts"]))
+        count[_request_order(trie, key_bits)[0]] = count_exchange.counts_of(answers.sort_by("shard"))
         automaton = BackoffAutomaton(trie, count, tokens, distinct, smoothing)
         per_text = partial(np.add.reduceat, indices=trie.bounds[:-1])
         return pa.table(
@@ -68,7 +76,7 @@ def score_documents(
             }
         )
 
-    answers = replies.select("block", "shard", "counts").groupBy("block")
+    answers = replies.drop("odd_total", "odd_keys").groupBy("block")
     schema = f"doc_id {blocks.schema['doc_id'].dataType.elementType.simpleString()}, {_SCORES}"
     scores = blocks.groupBy("block").cogroup(answers).applyInArrow(score_block, schema)
     perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
@@ -103,63 +111,8 @@ def _trie_of(blocks: pa.Table | pa.RecordBatch, row: int, order: int) -> Trie:
     return build_trie(as_bytes(blocks["text"][row].values), training, order)
 
 
-def _request_order(trie: Trie) -> np.ndarray:
-    """All nodes but the root by rising key. Replies keep this order, so they need not repeat the keys."""
-    return np.argsort(trie.key[1:]) + 1
-
-
-def _requests(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """One message from each block to each shard: its keys in that shard's range, as gaps, and their counts."""
-    for blocks in batches:
-        for row, block in enumerate(blocks["block"].to_pylist()):
-            trie = _trie_of(blocks, row, order)
-            nodes = _request_order(trie)
-            keys, counts = trie.key[nodes], trie.training_count[nodes]
-            owner = (keys // np.uint64((2**64 - 1) // shards)).astype(np.int64)
-            starts = np.flatnonzero(starts_run(owner))
-            yield pa.record_batch(
-                {
-                    "shard": owner[starts],
-                    "block": np.full(len(starts), block),
-                    "keys": [_pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, starts[1:])],
-                    "counts": [_pack(part) for part in np.split(counts, starts[1:])],
-                }
-            )
-
-
-def _replies(requests: pa.Table) -> pa.Table:
-    """Answer each of a shard's messages with the summed counts of its keys. The first carries the shard's totals."""
-    gaps = _unpack_all(requests["keys"])
-    bounds = offsets_of(map(len, gaps))
-    keys = np.concatenate([np.cumsum(part) for part in gaps])
-    by_key = np.argsort(keys)
-    is_new = starts_run(keys[by_key])
-    sums = np.add.reduceat(np.concatenate(_unpack_all(requests["counts"]))[by_key], np.flatnonzero(is_new))
-    answers = np.empty_like(keys)
-    answers[by_key] = sums[np.cumsum(is_new) - 1]
-
-    token_counts = sums[keys[by_key[is_new]] & SINGLE_TOKEN != 0]
-    is_first = np.arange(len(requests)) == 0
-    return pa.table(
-        {
-            "shard": requests["shard"],
-            "block": requests["block"],
-            "counts": [_pack(answers[start:stop]) for start, stop in pairwise(bounds)],
-            "tokens": is_first * int(token_counts.sum()),
-            "distinct_tokens": is_first * np.count_nonzero(token_counts),
-        }
-    )
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Compress integers byte position by byte position, so that their leading zeros cost nothing."""
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=8 * len(values))
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    parts = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join(parts) + stream.flush()
-
-
-def _unpack_all(messages: pa.ChunkedArray) -> list[np.ndarray]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    planes = (np.frombuffer(decompress(message.as_buffer()), np.uint8).reshape(8, -1) for message in messages)
-    return [np.ascontiguousarray(message.T).view("<u8").ravel() for message in planes]
+def _request_order(trie: Trie, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """All nodes but the root by rising key, and those keys."""
+    keys = trie.key & np.uint64(2**key_bits - 1)
+    nodes = np.argsort(keys[1:]) + 1
+    return nodes, keys[nodes]
