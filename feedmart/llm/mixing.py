@@ -19,6 +19,7 @@ from feedmart.session import materialize, task_count
 
 LEAST_QUALITY = 0.01
 _BANDS_PER_TASK = 8
+_BANDS_PER_SECTION = 64
 _NOT_PROSE = (string.punctuation + string.digits).encode()
 
 
@@ -107,12 +108,20 @@ def _targets(sources: DataFrame, total: float, max_epochs: float) -> Column:
 
 
 def _with_total_before(rows: DataFrame, group: list[str], order: Column) -> DataFrame:
-    """Add `before`, the `size` of a group's earlier rows. Each `band`, which rises with `order`, is sorted alone."""
-    in_group, in_band = Window.partitionBy(*group).orderBy("band"), Window.partitionBy(*group, "band").orderBy(order)
-    bands = rows.groupBy(*group, "band").agg(F.sum("size").alias("size"))
-    bands = bands.select(*group, "band", (F.sum("size").over(in_group) - F.col("size")).alias("before_band"))
-    before = F.col("before_band") + F.sum("size").over(in_band) - F.col("size")
-    return rows.join(bands, [*group, "band"]).withColumn("before", before)
+    """Add `before`, the `size` of a group's earlier rows, where `band` is a whole number that rises with `order`.
+
+    Rows are summed within bands, bands within sections, and only the sections within a whole group.
+    """
+
+    def earlier(order: Column | str, *within: str) -> Column:
+        return F.sum("size").over(Window.partitionBy(*group, *within).orderBy(order)) - F.col("size")
+
+    section = F.floor(F.col("band") / _BANDS_PER_SECTION).alias("section")
+    bands = rows.groupBy(*group, section, "band").agg(F.sum("size").alias("size"))
+    sections = bands.groupBy(*group, "section").agg(F.sum("size").alias("size"))
+    bands = bands.join(sections.select(*group, "section", earlier("section").alias("before")), [*group, "section"])
+    bands = bands.select(*group, "band", (F.col("before") + earlier("band", "section")).alias("before"))
+    return rows.join(bands, [*group, "band"]).withColumn("before", F.col("before") + earlier(order, "band"))
 
 
 def _origin() -> Column:
