@@ -31,9 +31,15 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
-def column_index(rows: DataFrame, name: str) -> int:
-    """The position of a column, whose name may be in any case, as everywhere in Spark."""
-    return [column.lower() for column in rows.columns].index(name.lower())
+def map_rows(docs: DataFrame, change: Callable[[pa.RecordBatch, int], pa.RecordBatch]) -> DataFrame:
+    """The rows that `change` makes of each slice, given the position of `text`. All columns stay, whatever they are."""
+    text = [name.lower() for name in docs.columns].index("text")
+    numbered = docs.toDF(*(f"column_{number}" for number in range(len(docs.columns))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (change(batch, text) for batch in slices(batches, text))
+
+    return numbered.mapInArrow(run, numbered.schema).toDF(*docs.columns)
 
 
 def map_texts(docs: DataFrame, compute: TextFunction, fields: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -5,7 +5,7 @@ phone numbers. Their matches always stand. A semi-Markov model adds what takes j
 four, names, street addresses, birth dates, account and identity numbers, and secrets.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from feedmart.llm.batches import as_bytes, column_index, map_texts, offsets_of, slices
+from feedmart.llm.batches import as_bytes, map_rows, map_texts, offsets_of
 from feedmart.llm.personal_data_examples import made_up_examples
 from feedmart.llm.semi_markov import Span, SpanModel
 from feedmart.llm.span_features import ANCHOR_PATTERN, luhn_sum
@@ -68,16 +68,13 @@ def mask_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     Texts without a span, null ones too, and all other columns stay as they are. Nothing is shuffled.
     """
-    at = column_index(docs, "text")
 
-    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, at):
-            texts, field = as_bytes(batch.column(at)), batch.schema.field(at)
-            _, found = find_spans(texts, model)
-            masked = [_masked(text, spans) if spans else None for text, spans in zip(texts, found)]
-            yield batch.set_column(at, field, pc.coalesce(pa.array(masked, field.type), batch.column(at)))
+    def mask(batch: pa.RecordBatch, at: int) -> pa.RecordBatch:
+        texts, field = as_bytes(batch.column(at)), batch.schema.field(at)
+        masked = [_masked(text, spans) if spans else None for text, spans in zip(texts, find_spans(texts, model)[1])]
+        return batch.set_column(at, field, pc.coalesce(pa.array(masked, field.type), batch.column(at)))
 
-    return docs.mapInArrow(mask, docs.schema)
+    return map_rows(docs, mask)
 
 
 def find_spans(texts: Sequence[bytes], model: SpanModel) -> tuple[list[list[Span]], list[list[Span]]]:

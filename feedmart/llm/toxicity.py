@@ -1,12 +1,11 @@
 """Finding and dropping toxic documents with a recurrent network that is trained here, on a sample of labelled ones."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.llm.batches import as_bytes, column_index, map_texts, slices
+from feedmart.llm.batches import as_bytes, map_rows, map_texts
 from feedmart.llm.toxicity_model import ToxicityModel, Training
 
 THRESHOLD = 0.7
@@ -44,10 +43,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] =
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below `threshold`, unchanged and with all their columns. Nothing is shuffled."""
-    text = column_index(docs, "text")
-
-    def keep_clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
-            yield batch.filter(model.score(as_bytes(batch.column(text))) < threshold)
-
-    return docs.mapInArrow(keep_clean, docs.schema)
+    return map_rows(docs, lambda batch, text: batch.filter(model.score(as_bytes(batch.column(text))) < threshold))

@@ -17,7 +17,7 @@ _COMMON = ("the", "of", "and", "is", "a")
 CLASHING = (
     "score size key tie band bucket node cell tile block shard slot range position row record identity origin quality "
     "copies target epochs weight measures component component_id fingerprint signatures spans matches license "
-    "training n_tokens token_ids decoded toxic _utf8 _key_hash"
+    "training n_tokens token_ids decoded toxic _utf8 _key_hash column_1 row.text"
 ).split()
 
 
