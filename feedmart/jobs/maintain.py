@@ -73,7 +73,7 @@ def relocate_images(
 
     `pictures` has `file_path` and `file_bytes`, and its source is left as it is. Raises ValueError, before anything is
     written, if two stored paths would become equal. Each table notes the move in the commit that makes it, so a run
-    after a stop moves no path twice. `rows` is the audit of the detection run.
+    after a stop moves no path twice. The marts follow at their next build. `rows` is the audit of the detection run.
     """
     move = [old_folder.strip("/"), lake.images_at.strip("/")]
     moved = paths.moved_path(F.col("image_path"), *move)

@@ -35,7 +35,7 @@ Note = Mapping[str, Any]
 class Version:
     """The folders and files that a table consists of. Version 0 is the table that does not exist yet.
 
-    `last_removal` is the latest version that took rows away without a successor. The `note` belongs to the writing
+    `last_removal` is the latest version that replaced the table or deleted from it. The `note` belongs to the writing
     job, which can so record its progress in the same step as its result.
     """
 
