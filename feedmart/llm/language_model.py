@@ -18,9 +18,14 @@ from pyspark.sql import functions as F
 from feedmart.llm import count_exchange
 from feedmart.llm.backoff_automaton import BackoffAutomaton, Smoothing, Trie, build_trie
 from feedmart.llm.batches import as_bytes, slices
-from feedmart.session import materialize, scratch_folder, task_count
+from feedmart.session import materialize, scratch_folder, task_count, temporary_settings
 
 _SCORES = "in_training boolean, n_tokens long, n_known long, base_score double, score double"
+# The requests are the largest thing on disk, and of no further use once the replies are stored.
+_SPARE_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def score_documents(
@@ -56,7 +61,8 @@ def score_documents(
 
     requests = blocks.drop("doc_id").mapInArrow(ask, count_exchange.REQUEST)
     replies = requests.groupBy("shard").applyInArrow(count_exchange.replies, count_exchange.REPLY)
-    replies = materialize(replies, "ngram-counts")
+    with temporary_settings(docs.sparkSession, _SPARE_DISK):
+        replies = materialize(replies, "ngram-counts")
     tokens, distinct = (total or 0 for total in replies.agg(F.sum("odd_total"), F.sum("odd_keys")).first())
 
     def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
