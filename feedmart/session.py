@@ -34,6 +34,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # A refresh builds many plans, and more generated classes than the default cache holds.
         "spark.sql.codegen.cache.maxEntries": "1000",
+        # The jobs add no code to a session, so every stream can share one class loader and its generated classes.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.config(map={**tuned, **(settings or {})}).getOrCreate()

@@ -8,6 +8,8 @@ import pytest
 
 from feedmart import schemas
 from feedmart.operators.channels import activity_daily_trend
+from feedmart.operators.reconcile import payload_key_profile
+from feedmart.operators.staging import stage_messages
 from feedmart.plans import channels, detection, landing, loading, products, quality, reports
 from tests.builders import at, frame, image_file, message_file, post, raw_message, rows, sorted_rows
 from tests.crosscheck import assert_same_rows
@@ -269,3 +271,10 @@ def test_a_day_counts_in_its_week_then_in_the_week_before_and_then_no_more(spark
     messages = frame(spark, "channel_username string, date_fk date", [("a", date(2024, 3, day)) for day in (1, 1, 15)])
     trend = sorted_rows(activity_daily_trend(messages), "date_fk", "messages_7d", "previous_7d")
     assert [row[1:] for row in trend] == [(2, 0)] * 7 + [(0, 2)] * 7 + [(1, 0)]
+
+
+def test_a_payload_that_tries_to_close_the_text_around_it_is_neither_staged_nor_profiled(spark):
+    # Both texts are malformed on purpose.
+    texts = ['{"id":1,"message":"a"}],"closed":true} junk', '{"id":2,"message":"b"}],"x":[1']
+    raw = frame(spark, schemas.RAW_MESSAGES, [(number, "a", None, text) for number, text in enumerate(texts)])
+    assert rows(stage_messages(raw)) == rows(payload_key_profile(raw)) == []
