@@ -25,6 +25,16 @@ from feedmart.llm.batches import as_bytes, map_texts, offsets_of
 # What the public 50,000-token byte vocabularies split a text by before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points that became letters or numbers after Unicode 16, by whose classes these vocabularies split a text.
+_NEWER_LETTERS_AND_NUMBERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), f"[{_NEWER_LETTERS_AND_NUMBERS}]")
+
 # Bytes map to the characters from U+0100 on, to none of which sentencepiece gives a meaning.
 _TO_SYMBOLS = {byte: 0x100 + byte for byte in range(256)}
 _TO_BYTES = {symbol: byte for byte, symbol in _TO_SYMBOLS.items()}
@@ -64,8 +74,7 @@ class BytePairTokenizer:
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
         """The ids of each UTF-8 text. A pre-token that was met lately is not merged again."""
-        split = regex.compile(self._pattern).findall
-        pre_tokens = [split(text.decode(errors="replace"), concurrent=False) for text in texts]
+        pre_tokens = list(self._split(texts))
         if len(self._known) > _REMEMBERED_PRE_TOKENS:
             self._known.clear()
         if new := list(set(chain.from_iterable(pre_tokens)).difference(self._known)):
@@ -79,6 +88,18 @@ class BytePairTokenizer:
         bounds = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
         return pc.binary_join(pa.ListArray.from_arrays(bounds, self._token_bytes.take(ids.flatten())), b"")
 
+    def _split(self, texts: Sequence[bytes]) -> Iterator[list[str]]:
+        """The pre-tokens of each text. The pattern sees a character that Unicode 16 lacks as a symbol."""
+        pattern = regex.compile(self._pattern)
+        newer = pc.match_substring_regex(pa.array(texts, pa.large_binary()).view(pa.large_string()), _NEWER)
+        for utf8, has_newer in zip(texts, newer.to_pylist()):
+            text = utf8.decode(errors="replace")
+            if has_newer:
+                matches = pattern.finditer(regex.sub(_NEWER, "\N{REPLACEMENT CHARACTER}", text))
+                yield [text[match.start() : match.end()] for match in matches]
+            else:
+                yield pattern.findall(text, concurrent=False)
+
 
 def encode_documents(
     docs: DataFrame,

@@ -3,9 +3,12 @@ import hashlib
 import os
 import random
 import struct
+import sys
+from itertools import batched
 from pathlib import Path
 
 import pytest
+import regex
 import tiktoken
 
 from feedmart.llm import byte_pairs, queries
@@ -32,6 +35,20 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(vocabulary, monkeypa
         assert tokenizer.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_assigned_character_is_split_as_tiktoken_splits_it():
+    encode = independent_encoder(Path(os.environ["TOKENIZER_DIR"], queries.VOCABULARY_FILE))
+    assigned = regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = [" ".join(f"a{sign}'s {sign}1" for sign in signs) for signs in batched(assigned, 16)]
+    found = queries.load_tokenizer().encode([text.encode() for text in texts]).to_pylist()
+    assert [text for text, ids in zip(texts, found, strict=True) if ids != encode(text)] == []
+
+
+def test_broken_utf8_is_read_as_replacement_characters():
+    # The bytes are corrupted on purpose, and made up for the test.
+    tokenizer, broken = queries.load_tokenizer(), b"\xff\xc3 cut \xe0\xa2" + "\u088f's".encode()
+    assert tokenizer.encode([broken]) == tokenizer.encode([broken.decode(errors="replace").encode()])
+
+
 def test_digests_of_odd_rows(spark, tmp_path):
     odd_documents(spark).write.parquet(str(tmp_path / "documents.parquet"))
     encode, expected = independent_encoder(Path(os.environ["TOKENIZER_DIR"], queries.VOCABULARY_FILE)), []
