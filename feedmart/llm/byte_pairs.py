@@ -7,9 +7,9 @@ leftmost among equals, which is byte-level BPE, and its piece ids are the ranks.
 
 import base64
 import struct
-from collections.abc import Iterator, Sequence
-from functools import cached_property
-from itertools import chain, pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property, partial
+from itertools import accumulate, batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -40,10 +40,16 @@ _TO_SYMBOLS = {byte: 0x100 + byte for byte in range(256)}
 _TO_BYTES = {symbol: byte for byte, symbol in _TO_SYMBOLS.items()}
 _UNKNOWN_PIECE, _BPE_MODEL = 2, 2
 _REMEMBERED_PRE_TOKENS = 400_000
+_STRETCH_CHARACTERS, _STRETCHES_AT_ONCE = 4096, 256
+# How many pre-tokens before a cut may change with what follows it: "'l" is two, and "'ll" is one.
+_UNSETTLED = 2
 
 
 class BytePairTokenizer:
-    """Encodes and decodes with `tokens`, whose positions are their ranks and ids. There are no special tokens."""
+    """Encodes and decodes with `tokens`, whose positions are their ranks and ids. There are no special tokens.
+
+    The matches of `pattern` must cover every text without gaps.
+    """
 
     def __init__(self, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN):
         if not {bytes([byte]) for byte in range(256)} <= set(tokens):
@@ -67,38 +73,59 @@ class BytePairTokenizer:
     def _processor(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self.model)
 
+    @cached_property
+    def _findall(self) -> Callable[..., list[str]]:
+        return partial(regex.compile(self._pattern).findall, concurrent=False)
+
     @cached_property
     def _token_bytes(self) -> pa.Array:
         pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
         return pa.array([piece.translate(_TO_BYTES).encode("latin-1") for piece in pieces])
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
-        """The ids of each UTF-8 text. A pre-token that was met lately is not merged again."""
-        pre_tokens = list(self._split(texts))
-        if len(self._known) > _REMEMBERED_PRE_TOKENS:
-            self._known.clear()
-        if new := list(set(chain.from_iterable(pre_tokens)).difference(self._known)):
-            symbols = [pre_token.encode().decode("latin-1").translate(_TO_SYMBOLS) for pre_token in new]
-            merged = self._processor.encode(symbols, num_threads=1)
-            self._known.update(zip(new, (struct.pack(f"<{len(ids)}i", *ids) for ids in merged)))
-        return _unpack([b"".join(map(self._known.__getitem__, of_text)) for of_text in pre_tokens])
+        """The ids of each UTF-8 text. However long one is, only a bounded number of its pre-tokens is held at once."""
+        packed = [bytearray() for _ in texts]
+        for stretches in batched(self._split(texts), _STRETCHES_AT_ONCE):
+            self._merge(chain.from_iterable(pre_tokens for _, pre_tokens in stretches))
+            for number, pre_tokens in stretches:
+                packed[number] += b"".join(map(self._known.__getitem__, pre_tokens))
+        return _unpack(packed)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids stands for. Null is empty, and an id outside the vocabulary is an error."""
         bounds = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
         return pc.binary_join(pa.ListArray.from_arrays(bounds, self._token_bytes.take(ids.flatten())), b"")
 
-    def _split(self, texts: Sequence[bytes]) -> Iterator[list[str]]:
-        """The pre-tokens of each text. The pattern sees a character that Unicode 16 lacks as a symbol."""
-        pattern = regex.compile(self._pattern)
+    def _split(self, texts: Sequence[bytes]) -> Iterator[tuple[int, list[str]]]:
+        """Stretches of pre-tokens, each with the number of its text. A character that Unicode 16 lacks is a symbol."""
         newer = pc.match_substring_regex(pa.array(texts, pa.large_binary()).view(pa.large_string()), _NEWER)
-        for utf8, has_newer in zip(texts, newer.to_pylist()):
-            text = utf8.decode(errors="replace")
-            if has_newer:
-                matches = pattern.finditer(regex.sub(_NEWER, "\N{REPLACEMENT CHARACTER}", text))
-                yield [text[match.start() : match.end()] for match in matches]
-            else:
-                yield pattern.findall(text, concurrent=False)
+        for number, has_newer in enumerate(newer.to_pylist()):
+            text = texts[number].decode(errors="replace")
+            shown = regex.sub(_NEWER, "\N{REPLACEMENT CHARACTER}", text) if has_newer else text
+            for start, pre_tokens in _stretches(self._findall, shown):
+                if has_newer:
+                    pre_tokens = [text[at:to] for at, to in pairwise(accumulate(map(len, pre_tokens), initial=start))]
+                yield number, pre_tokens
+
+    def _merge(self, pre_tokens: Iterable[str]) -> None:
+        """Make the packed ids of these pre-tokens known. One that was met lately is not merged again."""
+        if len(self._known) > _REMEMBERED_PRE_TOKENS:
+            self._known.clear()
+        if new := list(set(pre_tokens).difference(self._known)):
+            symbols = [pre_token.encode().decode("latin-1").translate(_TO_SYMBOLS) for pre_token in new]
+            merged = self._processor.encode(symbols, num_threads=1)
+            self._known.update(zip(new, (struct.pack(f"<{len(ids)}i", *ids) for ids in merged)))
+
+
+def _stretches(findall: Callable[..., list[str]], text: str) -> Iterator[tuple[int, list[str]]]:
+    """All of a pattern's matches, a stretch at a time, each with the position that it starts at."""
+    start, stop = 0, _STRETCH_CHARACTERS
+    while stop < len(text):
+        matches = findall(text, start, stop)
+        yield start, matches[:-_UNSETTLED]
+        unsettled = sum(map(len, matches[-_UNSETTLED:]))
+        start, stop = stop - unsettled, stop + max(_STRETCH_CHARACTERS, unsettled)
+    yield start, findall(text, start)
 
 
 def encode_documents(
@@ -140,7 +167,7 @@ def _pack(ids: pa.ListArray) -> list[bytes]:
     return [values[start:stop].tobytes() for start, stop in pairwise(ids.offsets.to_pylist())]
 
 
-def _unpack(packed: list[bytes]) -> pa.ListArray:
+def _unpack(packed: Sequence[bytes | bytearray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(map(len, packed)) // 4, np.frombuffer(b"".join(packed), "<i4"))
 
 

@@ -22,8 +22,10 @@ def independent_encoder(path: Path):
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
+@pytest.mark.parametrize("stretch", [1, 5, 4096])
 @pytest.mark.parametrize("vocabulary", [queries.VOCABULARY_FILE, "byte_bpe_multi_50k.tiktoken"])
-def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(vocabulary, monkeypatch):
+def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(vocabulary, stretch, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "_STRETCH_CHARACTERS", stretch)
     monkeypatch.setattr(byte_pairs, "_REMEMBERED_PRE_TOKENS", 100)
     path, draw = Path(os.environ["TOKENIZER_DIR"], vocabulary), random.Random(3)
     tokenizer, encode = BytePairTokenizer.from_rank_file(str(path)), independent_encoder(path)
