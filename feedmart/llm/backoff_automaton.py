@@ -1,18 +1,20 @@
 """The n-grams of one block of texts, and the weighted automaton that they form once their corpus counts are known."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from feedmart.llm.batches import starts_run
+from feedmart.llm.batches import expand_runs, starts_run
 from feedmart.llm.words import chain_hashes, hash_words, number_words, split_on_spaces
 
 ROOT, END = 0, 1
 # Only single tokens have odd keys, so that the shards that add up counts can size the vocabulary.
 _SINGLE_TOKEN = np.uint64(1)
 _LANE_TOKENS = 128
+_SPACE = re.compile(rb"\s")
 
 
 class Smoothing(NamedTuple):
@@ -30,16 +32,36 @@ class Smoothing(NamedTuple):
         return novel / (seen + novel)
 
 
+class Piece(NamedTuple):
+    """Part of a text. Its first `lead` words repeat the part before, and only the last part `closes` the text."""
+
+    lead: int
+    closes: bool
+    text: bytes
+
+
+def cut_text(text: bytes, size: int, order: int) -> Iterator[Piece]:
+    """Pieces of about `size` bytes or fewer, which overlap just so far that every n-gram lies whole in one."""
+    start, lead = 0, []
+    while space := _SPACE.search(text, start + size):
+        words = b" ".join([*lead, text[start : space.start()]])
+        yield Piece(len(lead), False, words)
+        start, lead = space.start(), words.rsplit(maxsplit=order)[1 - order :] if order > 1 else []
+    yield Piece(len(lead), True, b" ".join([*lead, text[start:]]))
+
+
 class Trie(NamedTuple):
     """The distinct n-grams of some texts as numbered nodes: the root, then single tokens, then pairs, and so on.
 
     `tokens` holds all the texts as nodes of single tokens. Each text is followed by `END`, which is also the context
     that the next one starts from, and text `i` is `tokens[bounds[i]:bounds[i + 1]]`. A node extends its `parent` by
     its `label`, `suffix` is the same n-gram without its first token, and `key` names it throughout the corpus.
-    The nodes of n-grams of length `n` are `levels[n]` up to `levels[n + 1]`.
+    The nodes of n-grams of length `n` are `levels[n]` up to `levels[n + 1]`. Tokens that are not `own` are only context:
+    a piece's lead, and the `END` after a piece that does not close its text.
     """
 
     tokens: np.ndarray
+    own: np.ndarray
     bounds: np.ndarray
     levels: list[int]
     parent: np.ndarray
@@ -49,13 +71,15 @@ class Trie(NamedTuple):
     training_count: np.ndarray
 
 
-def build_trie(texts: Sequence[bytes], training: np.ndarray, order: int) -> Trie:
-    """Number the n-grams of up to `order` tokens in all texts, and count those in the texts marked for `training`."""
+def build_trie(texts: Sequence[bytes], training: np.ndarray, lead: np.ndarray, closes: np.ndarray, order: int) -> Trie:
+    """Number the n-grams of up to `order` tokens in some pieces, and count those in the ones marked for `training`."""
     words = split_on_spaces(texts)
     numbers, vocabulary = number_words(words.values)
     tokens = np.insert(numbers + END + 1, words.first, END)
     bounds = words.first + np.arange(len(words.first)) + 1
-    counted = np.concatenate([[False], np.repeat(training, np.diff(bounds))])
+    own = np.ones(len(tokens), bool)
+    own[expand_runs(bounds[:-1], lead)[1]], own[bounds[1:] - 1] = False, closes
+    counted = own & np.concatenate([[False], np.repeat(training, np.diff(bounds))])
 
     width = len(vocabulary) + END + 1
     key = np.concatenate([np.zeros(END + 1, np.uint64), hash_words(vocabulary)]) | _SINGLE_TOKEN
@@ -75,7 +99,7 @@ def build_trie(texts: Sequence[bytes], training: np.ndarray, order: int) -> Trie
         ending[places] = node + levels[-1]
         extensible = (ending != ROOT) & (tokens != END)
         levels.append(len(key))
-    return Trie(tokens, bounds, levels, *np.concatenate(links, axis=1), key, np.concatenate(counts))
+    return Trie(tokens, own, bounds, levels, *np.concatenate(links, axis=1), key, np.concatenate(counts))
 
 
 class BackoffAutomaton:

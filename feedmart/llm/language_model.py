@@ -3,12 +3,12 @@
 The model keeps every n-gram of the training texts, so it grows with the corpus and is never in one place. Texts are
 stored in blocks. Each block sends its distinct n-grams, as hashed keys with its own counts, to the shards that own
 those keys, and gets their corpus counts back. From these it builds its part of the backoff automaton and runs its
-texts through it. The texts are never shuffled, and however common an n-gram is, it travels once per block.
+texts through it. The texts are never shuffled, and however common an n-gram is, it travels once per block. A text
+that is longer than a block is cut into overlapping pieces, whose scores add up to exactly its own.
 """
 
 import uuid
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.llm import count_exchange
-from feedmart.llm.backoff_automaton import BackoffAutomaton, Smoothing, Trie, build_trie
+from feedmart.llm.backoff_automaton import BackoffAutomaton, Piece, Smoothing, Trie, build_trie, cut_text
 from feedmart.llm.batches import as_bytes, slices
 from feedmart.session import materialize, scratch_folder, task_count, temporary_settings
 
-_SCORES = "in_training boolean, n_tokens long, n_known long, base_score double, score double"
+_SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 # The requests are the largest thing on disk, and of no further use once the replies are stored.
 _SPARE_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -45,9 +45,9 @@ def score_documents(
     and scored, and without training rows every score is 0. A task needs about 50 times `block_bytes` of memory;
     larger blocks make fewer and longer messages, and change no score.
     """
-    if order < 1:
-        raise ValueError("order must be at least 1")
-    blocks, text_bytes = _store_blocks(docs, training, block_bytes)
+    if order < 1 or block_bytes < 1:
+        raise ValueError("order and block_bytes must be at least 1")
+    blocks, text_bytes = _store_blocks(docs, training, order, block_bytes)
     shards = max(task_count(docs.sparkSession), text_bytes // block_bytes)
     # Keys widen with the corpus. About one n-gram in 10**8 shares its key with another, or one in 10**6 at 100 TB.
     key_bits = min(64, max(56, text_bytes.bit_length() + 26))
@@ -59,7 +59,7 @@ def score_documents(
                 nodes, keys = _request_order(trie, key_bits)
                 yield count_exchange.requests(block, keys, trie.training_count[nodes], shards, key_bits)
 
-    requests = blocks.drop("doc_id").mapInArrow(ask, count_exchange.REQUEST)
+    requests = blocks.drop("row", "doc_id").mapInArrow(ask, count_exchange.REQUEST)
     replies = requests.groupBy("shard").applyInArrow(count_exchange.replies, count_exchange.REPLY)
     with temporary_settings(docs.sparkSession, _SPARE_DISK):
         replies = materialize(replies, "ngram-counts")
@@ -70,40 +70,54 @@ def score_documents(
         count = np.zeros(len(trie.key), np.int64)
         count[_request_order(trie, key_bits)[0]] = count_exchange.counts_of(answers.sort_by("shard"))
         automaton = BackoffAutomaton(trie, count, tokens, distinct, smoothing)
-        per_text = partial(np.add.reduceat, indices=trie.bounds[:-1])
+
+        def per_piece(values: np.ndarray | int) -> np.ndarray:
+            return np.add.reduceat(values * trie.own, trie.bounds[:-1])
+
         return pa.table(
             {
+                "row": block["row"][0].values,
                 "doc_id": block["doc_id"][0].values,
                 "in_training": block["training"][0].values,
-                "n_tokens": np.diff(trie.bounds),
-                "n_known": per_text(np.sign(count[trie.tokens])),
-                "base_score": per_text(automaton.root_weight[trie.tokens]),
-                "score": per_text(automaton.traverse(trie.tokens)),
+                "n_tokens": per_piece(1),
+                "n_known": per_piece(np.sign(count[trie.tokens])),
+                "base_score": per_piece(automaton.root_weight[trie.tokens]),
+                "score": per_piece(automaton.traverse(trie.tokens)),
             }
         )
 
     answers = replies.drop("odd_total", "odd_keys").groupBy("block")
-    schema = f"doc_id {blocks.schema['doc_id'].dataType.elementType.simpleString()}, {_SCORES}"
-    scores = blocks.groupBy("block").cogroup(answers).applyInArrow(score_block, schema)
+    kinds = {"row": "long", "doc_id": dict(docs.select("doc_id").dtypes)["doc_id"], "in_training": "boolean"}
+    schema = ", ".join(map(" ".join, (kinds | _SUMS).items()))
+    pieces = blocks.groupBy("block").cogroup(answers).applyInArrow(score_block, schema)
+    scores = pieces.groupBy(*kinds).agg(*(F.sum(name).alias(name) for name in _SUMS)).drop("row")
     perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
     return scores.withColumns({"train_tokens": F.lit(tokens).cast("long"), "perplexity": perplexity})
 
 
-def _store_blocks(docs: DataFrame, training: Column, block_bytes: int) -> tuple[DataFrame, int]:
-    """The texts as one row per block in the shared folder, and their total size.
+def _store_blocks(docs: DataFrame, training: Column, order: int, block_bytes: int) -> tuple[DataFrame, int]:
+    """The texts' pieces as one row per block in the shared folder, and their total size. `row` numbers the texts.
 
     Storing fixes what each block holds, whatever tasks are repeated later, and bucketing lets the replies come to it.
     Spark buckets only catalog tables, so one is registered for as long as it takes to get a DataFrame over the files.
     """
     spark, name = docs.sparkSession, f"feedmart_blocks_{uuid.uuid4().hex}"
-    rows = docs.select("doc_id", F.coalesce(training, F.lit(False)).alias("training"), F.col("text").cast("binary"))
+    training, row = F.coalesce(training, F.lit(False)).alias("training"), F.monotonically_increasing_id().alias("row")
+    rows = docs.select(row, "doc_id", training, F.col("text").cast("binary"))
+
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = enumerate(as_bytes(batch["text"]))
+        owners, pieces = zip(*((at, piece) for at, text in texts for piece in cut_text(text, block_bytes, order)))
+        others = batch.drop_columns("text").take(list(owners))
+        return pa.record_batch([*others.columns, *map(pa.array, zip(*pieces))], [*others.schema.names, *Piece._fields])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in slices(batches, -1, block_bytes):
+        for block in slices(map(cut, filter(len, batches)), -1, block_bytes):
             columns = [pa.ListArray.from_arrays([0, len(block)], column) for column in block.columns]
             yield pa.record_batch([*columns, [block.nbytes]], names=[*block.schema.names, "bytes"])
 
-    blocks = rows.mapInArrow(pack, "".join(f"{column} array<{kind}>, " for column, kind in rows.dtypes) + "bytes long")
+    packed = [*rows.dtypes[:-1], *zip(Piece._fields, ("long", "boolean", "binary"))]
+    blocks = rows.mapInArrow(pack, "".join(f"{column} array<{kind}>, " for column, kind in packed) + "bytes long")
     buckets = min(task_count(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     writer = blocks.withColumn("block", F.monotonically_increasing_id()).write.bucketBy(buckets, "block")
     writer.saveAsTable(name, format="parquet", path=scratch_folder(spark, "text-blocks"), compression="zstd")
@@ -113,8 +127,8 @@ def _store_blocks(docs: DataFrame, training: Column, block_bytes: int) -> tuple[
 
 
 def _trie_of(blocks: pa.Table | pa.RecordBatch, row: int, order: int) -> Trie:
-    training = blocks["training"][row].values.to_numpy(zero_copy_only=False)
-    return build_trie(as_bytes(blocks["text"][row].values), training, order)
+    marks = (blocks[name][row].values.to_numpy(zero_copy_only=False) for name in ("training", "lead", "closes"))
+    return build_trie(as_bytes(blocks["text"][row].values), *marks, order)
 
 
 def _request_order(trie: Trie, key_bits: int) -> tuple[np.ndarray, np.ndarray]:

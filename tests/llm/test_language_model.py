@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmart.llm import queries
-from feedmart.llm.backoff_automaton import END, BackoffAutomaton, Smoothing, build_trie
+from feedmart.llm.backoff_automaton import END, BackoffAutomaton, Smoothing, build_trie, cut_text
 from feedmart.llm.language_model import score_documents
 from tests.builders import rows
 from tests.crosscheck import assert_same_rows
@@ -58,6 +59,18 @@ def test_scores_equal_brute_force_whatever_the_blocks(spark, order, block_bytes)
     assert_same_rows(rows(scores, *COLUMNS), expected)
 
 
+@pytest.mark.parametrize("order", [1, 2, 3, 5])
+def test_each_piece_leads_with_the_words_before_it_and_none_is_lost(order):
+    draw = random.Random(order)
+    for _ in range(300):
+        text, before = b"".join(draw.choices([b"a", b"bc", b"d" * 9, b" ", b"\n", b"\t" * 9], k=30)), []
+        pieces = list(cut_text(text, draw.randint(1, 12), order))
+        for lead, _, part in pieces:
+            assert part.split()[:lead] == before[max(0, len(before) - order + 1) :]
+            before += part.split()[lead:]
+        assert before == text.split() and [piece.closes for piece in pieces] == [False] * (len(pieces) - 1) + [True]
+
+
 def test_one_score_worked_out_by_hand(spark):
     scores = score_documents(documents(spark, [(1, "a A"), (2, "b")]), F.col("doc_id") == 1, 2, Smoothing(1, 0))
     # The unigrams are a 2.5, end 1.5 and unknown 0.5, of 4.5. The start, seen once, hands half of its mass down.
@@ -67,7 +80,7 @@ def test_one_score_worked_out_by_hand(spark):
 
 def test_after_any_history_the_next_tokens_add_up_to_one():
     texts = [prose(seed, 40).encode() for seed in range(30)] + [b"unseen"]
-    trie = build_trie(texts, np.arange(31) < 30, 3)
+    trie = build_trie(texts, np.arange(31) < 30, np.zeros(31, int), np.ones(31, bool), 3)
     singles = trie.training_count[: trie.levels[2]]
     automaton = BackoffAutomaton(trie, trie.training_count, singles.sum(), np.count_nonzero(singles), Smoothing())
     for history in (trie.tokens[:2], trie.tokens[5:7], [END, END], [len(singles) - 1, 3]):
