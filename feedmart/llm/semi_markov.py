@@ -4,7 +4,7 @@ A segmentation scores the sum of its spans' feature weights and of the transitio
 outside any span are segments of length one with score zero. Boundaries and types are chosen together.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from operator import attrgetter
 from typing import NamedTuple
@@ -31,7 +31,7 @@ class Span(NamedTuple):
 
 
 class Segment(NamedTuple):
-    """Tokens `start` up to `stop` under the label numbered `label`."""
+    """The tokens from position `start` up to the one at `stop`, under the label numbered `label`."""
 
     start: int
     stop: int
@@ -60,18 +60,14 @@ class SpanModel:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def find(self, text: str) -> list[Span]:
-        """The spans of the best segmentation of each line of the text."""
-        tokens, segments = Tokens(text), []
-        entering = (self.transitions - self.transitions[:, OUTSIDE, None]).max(axis=0)
-        leaving = (self.transitions - self.transitions[OUTSIDE]).max(axis=1)
-        for starts, length, features in tokens.candidates():
-            scores = self._scores(self._rows_of(features))
-            # Whatever its neighbours, a span below this bound loses to leaving its tokens outside.
-            for at, label in np.argwhere(scores > -(entering + leaving)[:OUTSIDE]).tolist():
-                segments.append(Segment(int(starts[at]), int(starts[at]) + length, label, float(scores[at, label])))
+    def find(self, text: str, window: int = 2**15) -> list[Span]:
+        """The spans of the best segmentation of each line of the text.
+
+        Candidates are scored for `window` tokens at a time, which bounds memory and changes no span.
+        """
+        segments = (found for tokens in Tokens.in_windows(text, window) for found in sorted(self._contenders(tokens)))
         return [
-            Span(self.kinds[label], int(tokens.starts[start]), int(tokens.ends[stop - 1]))
+            Span(self.kinds[label], start, start + len(text[start:stop].rstrip()))
             for start, stop, label, _ in best_segmentation(segments, self.transitions)
         ]
 
@@ -101,6 +97,16 @@ class SpanModel:
                 values.flat[changed] -= rate * slope.flat[changed] / np.sqrt(square.flat[changed])
         return model
 
+    def _contenders(self, tokens: Tokens) -> Iterator[Segment]:
+        """The labelled candidates, but for those that lose to leaving their tokens outside beside any neighbours."""
+        entering = (self.transitions - self.transitions[:, OUTSIDE, None]).max(axis=0)
+        leaving = (self.transitions - self.transitions[OUTSIDE]).max(axis=1)
+        for starts, length, features in tokens.candidates():
+            scores = self._scores(self._rows_of(features))
+            at, label = np.nonzero(scores > -(entering + leaving)[:OUTSIDE])
+            columns = tokens.starts[starts[at]], tokens.starts[starts[at] + length], label, scores[at, label]
+            yield from map(Segment, *(column.tolist() for column in columns))
+
     def _rows_of(self, features: np.ndarray) -> np.ndarray:
         rows = pc.index_in(features.ravel(), pa.array(self.known)).fill_null(len(self.known))
         return rows.to_numpy().reshape(features.shape)
@@ -128,14 +134,14 @@ class SpanModel:
 
 
 def best_segmentation(segments: Iterable[Segment], transitions: np.ndarray) -> list[Segment]:
-    """The segments, none overlapping, with the highest total of scores and transitions: the Viterbi path."""
+    """The Viterbi path: of segments in order of start, the disjoint ones whose scores and transitions total most."""
     total = attrgetter("total")
 
     def then(path: _Path, label: int) -> _Path:
         return path._replace(total=path.total + transitions[path.last.label, label])
 
     outside, recent = _Path(0.0, None, None), []
-    for segment in sorted(segments):
+    for segment in segments:
         outside = max([outside, *(then(path, OUTSIDE) for path in recent if path.last.stop < segment.start)], key=total)
         recent = [path for path in recent if path.last.stop >= segment.start]
         entered = outside._replace(total=outside.total + transitions[OUTSIDE, segment.label])
@@ -173,7 +179,7 @@ def marginals(
 
 def _training_candidates(examples: Sequence[Example], kinds: Sequence[str]) -> tuple[np.ndarray, ...]:
     """Of every candidate: its line, its first token within that, its length, its features and its true label."""
-    tokens = Tokens("\n".join(line for line, _ in examples))
+    tokens = Tokens.of("\n".join(line for line, _ in examples))
     found = list(tokens.candidates())
     first = np.concatenate([group.starts for group in found])
     length = np.concatenate([np.full(len(group.starts), group.length) for group in found])

@@ -7,8 +7,9 @@ within a line that includes an anchor: a token with a digit, an `@`, or a cue wo
 import re
 import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +21,10 @@ ANCHOR_PATTERN = rf"[0-9@]|(?i:(^|[^a-z])({'|'.join(CUE_WORDS)})($|[^a-z]))"
 
 _TOKEN = re.compile(r"[^\W_]+|\S|\n")
 _CUE_REACH = 3
+_WORD_REACH = 8
+# How many tokens to either side of a candidate's first one its features can depend on.
+_MARGIN = max(2 * _WORD_REACH, LONGEST_SEGMENT + 2)
 _SIGNS = "@.-:/()+,_[]\"'=!"
-_STARTS_AT_ONCE = 2**15
 _PADDING = "\n\n"
 
 
@@ -54,40 +57,56 @@ def luhn_sum(digits: str) -> int:
 
 
 class Tokens:
-    """The tokens of a text, with their code point offsets in `starts` and `ends`. Line breaks surround them."""
+    """Consecutive tokens of a text that line breaks surround, with their code point offsets in `starts` and `ends`.
 
-    def __init__(self, text: str):
-        padded, numbers = _PADDING + text + _PADDING, {}
-        found = ((*match.span(), numbers.setdefault(match[0], len(numbers))) for match in _TOKEN.finditer(padded))
+    Candidates start at the `own` tokens. The others are their context.
+    """
+
+    def __init__(self, matches: Iterable[re.Match], own: slice = slice(None)):
+        self._own, numbers = own, {}
+        found = ((*match.span(), numbers.setdefault(match[0], len(numbers))) for match in matches)
         starts, ends, number = np.fromiter(found, (np.int32, 3)).T
         self.starts, self.ends = starts - len(_PADDING), ends - len(_PADDING)
         self._traits = traits = _Traits(*np.array([_traits_of(token) for token in numbers], np.uint32).T[:, number])
         self._glued = np.append(False, starts[1:] == ends[:-1]) & (traits.is_break + np.roll(traits.is_break, 1) == 0)
 
-        # Indexes of the last word or line break before each token, and of the first anchor and line break from it on.
         place = np.arange(len(number), dtype=np.int32)
-        self._word_before = np.append(0, np.maximum.accumulate(place * (traits.sign == 0))[:-1])
-        after_cue = np.convolve(traits.is_cue, np.ones(_CUE_REACH + 1, np.uint32))[: len(place)]
-        is_anchor = (traits.digits > 0) | (traits.sign == 1 << _SIGNS.index("@")) | (after_cue > 0)
+        last_word, last_cue, last_break = (
+            np.maximum.accumulate(place * marked) for marked in (traits.sign == 0, traits.is_cue, traits.is_break)
+        )
+        after_cue = (last_cue > last_break) & (place - last_cue <= _CUE_REACH)
+        is_anchor = (traits.digits > 0) | (traits.sign == 1 << _SIGNS.index("@")) | after_cue
+        # Indexes of the last word or line break before each token, and of the first anchor and line break from it on.
+        self._word_before = np.maximum(np.append(0, last_word[:-1]), place - _WORD_REACH)
         self._next_anchor, self._next_break = (
             np.minimum.accumulate(np.where(marked, place, len(place))[::-1])[::-1]
             for marked in (is_anchor, traits.is_break)
         )
 
+    @classmethod
+    def of(cls, text: str) -> "Tokens":
+        """All tokens of the text at once."""
+        return cls(_TOKEN.finditer(_PADDING + text + _PADDING))
+
+    @classmethod
+    def in_windows(cls, text: str, size: int) -> Iterator["Tokens"]:
+        """Overlapping windows of about `size` tokens, whose candidates together are exactly those of the text."""
+        matches = _TOKEN.finditer(_PADDING + text + _PADDING)
+        window, first = list(islice(matches, size + 2 * _MARGIN)), 0
+        while more := list(islice(matches, size)):
+            yield cls(window, slice(first, -_MARGIN))
+            window, first = window[-2 * _MARGIN :] + more, _MARGIN
+        yield cls(window, slice(first, None))
+
     @property
     def line_breaks(self) -> np.ndarray:
         """The indexes of the tokens that lie between lines: one before each line and one after the last."""
         return np.flatnonzero(self._traits.is_break)[1:-1]
 
     def candidates(self) -> Iterator[Candidates]:
-        """All candidate segments, a bounded number at a time."""
-        limit = np.minimum(self._next_break, np.arange(len(self.starts)) + LONGEST_SEGMENT)
-        starts = np.flatnonzero(self._next_anchor < limit)
-        for at in range(0, len(starts), _STARTS_AT_ONCE):
-            yield from self._grow(starts[at : at + _STARTS_AT_ONCE])
-
-    def _grow(self, starts: np.ndarray) -> Iterator[Candidates]:
-        """Lengthen segments token by token, carrying along what their features need of the whole span."""
+        """The candidates of each length. They grow token by token, carrying what features need of the whole span."""
+        place = np.arange(len(self.starts))[self._own]
+        starts = place[self._next_anchor[place] < np.minimum(self._next_break[place], place + LONGEST_SEGMENT)]
         traits, inside = self._traits, np.zeros((9, len(starts)), np.uint32)
         for length in range(1, LONGEST_SEGMENT + 1):
             fits = starts + length <= self._next_break[starts]
