@@ -43,7 +43,7 @@ def _is_phone(match: str) -> bool:
 PATTERNS: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
     "email": (regex.compile(r"[A-Za-z0-9._%+-]+(*SKIP)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), bool),
     "ip": (regex.compile(r"[0-9]+(*SKIP)(?:\.[0-9]+){3}"), _is_ip),
-    "card": (regex.compile(r"[0-9](?:[ -]?[0-9]+)+"), _is_card),
+    "card": (regex.compile(r"[0-9](?:[ -]?[0-9]++)++"), _is_card),
     "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 }
 

@@ -4,8 +4,10 @@ A segmentation scores the sum of its spans' feature weights and of the transitio
 outside any span are segments of length one with score zero. Boundaries and types are chosen together.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -135,20 +137,27 @@ class SpanModel:
 
 def best_segmentation(segments: Iterable[Segment], transitions: np.ndarray) -> list[Segment]:
     """The Viterbi path: of segments in order of start, the disjoint ones whose scores and transitions total most."""
-    total = attrgetter("total")
-
-    def then(path: _Path, label: int) -> _Path:
-        return path._replace(total=path.total + transitions[path.last.label, label])
-
-    outside, recent = _Path(0.0, None, None), []
-    for segment in segments:
-        outside = max([outside, *(then(path, OUTSIDE) for path in recent if path.last.stop < segment.start)], key=total)
-        recent = [path for path in recent if path.last.stop >= segment.start]
-        entered = outside._replace(total=outside.total + transitions[OUTSIDE, segment.label])
-        adjoining = (then(path, segment.label) for path in recent if path.last.stop == segment.start)
-        best = max([entered, *adjoining], key=total)
-        recent.append(_Path(best.total + segment.score, segment, best))
-    path, chosen = max([outside, *(then(path, OUTSIDE) for path in recent)], key=total), []
+    passing, outside = transitions.tolist(), _Path(0.0, None, None)
+    ending: dict[int, list[_Path]] = {}
+
+    def enter(label: int, adjoining: Iterable[_Path]) -> tuple[float, _Path]:
+        """The best total on reaching a label, from outside or directly from one of the paths, and the path taken."""
+        total, best = outside.total + passing[OUTSIDE][label], outside
+        for path in adjoining:
+            if (rival := path.total + passing[path.last.label][label]) > total:
+                total, best = rival, path
+        return total, best
+
+    def outside_before(position: float) -> _Path:
+        total, best = enter(OUTSIDE, [path for stop in sorted(ending) if stop < position for path in ending.pop(stop)])
+        return _Path(total, best.last, best.earlier)
+
+    for start, starting in groupby(segments, attrgetter("start")):
+        outside = outside_before(start)
+        for segment in starting:
+            total, best = enter(segment.label, ending.get(start, ()))
+            ending.setdefault(segment.stop, []).append(_Path(total + segment.score, segment, best))
+    path, chosen = outside_before(math.inf), []
     while path.last:
         chosen.append(path.last)
         path = path.earlier
