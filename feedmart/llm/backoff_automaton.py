@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from feedmart.llm.batches import expand_runs, starts_run
+from feedmart.llm.batches import expand_runs, sorting_order, starts_run
 from feedmart.llm.words import chain_hashes, hash_words, number_words, split_on_spaces
 
 ROOT, END = 0, 1
@@ -89,7 +89,7 @@ def build_trie(texts: Sequence[bytes], training: np.ndarray, lead: np.ndarray, c
     for _ in range(1, order):
         places = np.flatnonzero(extensible[:-1]) + 1
         codes = ending[places - 1].astype(np.int64) * width + tokens[places]
-        by_code = np.argsort(codes)
+        by_code = sorting_order(codes)
         places, is_new = places[by_code], starts_run(codes[by_code])
         shown_at, node = places[is_new], np.cumsum(is_new, dtype=np.int32) - 1
         links.append(np.stack([ending[shown_at - 1], tokens[shown_at], ending[shown_at]]))
@@ -124,6 +124,8 @@ class BackoffAutomaton:
         arcs = np.flatnonzero((count > 0) | (trie.parent == ROOT))[1:]
         self._arc_code = trie.parent[arcs].astype(np.int64) * self._width + trie.label[arcs]
         self._arc_weight = np.log10(probability[arcs])
+        leaving = np.bincount(trie.parent[arcs], minlength=len(handed_down))
+        self._last_arc, self._branches = np.cumsum(leaving, dtype=np.int32) - 1, leaving > 1
         reached = np.where(trie.label[arcs] == END, END, arcs)
         self._arc_target = np.where(reached < trie.levels[-2], reached, trie.suffix[reached])
 
@@ -140,10 +142,16 @@ class BackoffAutomaton:
             waiting = np.arange(len(state))
             while len(waiting):
                 here = state[waiting]
-                wanted = here * self._width + token[waiting]
-                arc = np.searchsorted(self._arc_code, wanted, side="right") - 1
-                taken = self._arc_code[arc] == wanted
+                arc, taken = self._arcs_from(here, token[waiting])
                 weight[waiting] += np.where(taken, self._arc_weight[arc], self._failure_weight[here])
                 state[waiting] = np.where(taken, self._arc_target[arc], self._failure_target[here])
                 waiting = waiting[~taken]
         return weights[self._memory :].T.ravel()[: len(tokens)]
+
+    def _arcs_from(self, states: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each state's arc for its token, and whether it has one. The root and states with one arc need no search."""
+        wanted, at_root = states * self._width + tokens, states == ROOT
+        arcs = np.where(at_root, tokens - END, self._last_arc[states])
+        searched = np.flatnonzero(self._branches[states] & ~at_root)
+        arcs[searched] = np.searchsorted(self._arc_code, wanted[searched], side="right") - 1
+        return arcs, self._arc_code[arcs] == wanted

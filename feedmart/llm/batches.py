@@ -73,6 +73,21 @@ def expand_runs(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np
     return run, np.arange(len(run)) + (starts - offsets_of(lengths)[:-1])[run]
 
 
+def sorting_order(values: np.ndarray) -> np.ndarray:
+    """A stable `argsort` of integers that are not negative, by way of the much faster plain sort.
+
+    Each value carries its position in its lowest bits. If bits had to make room, a pass over the result settles them.
+    """
+    place_bits = len(values).bit_length()
+    dropped = max(0, int(values.max(initial=0)).bit_length() + place_bits - 64)
+    packed = values.astype(np.uint64) >> dropped << place_bits
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    packed &= 2**place_bits - 1
+    order = packed.view(np.int64)
+    return order[np.argsort(values[order], kind="stable")] if dropped else order
+
+
 def starts_run(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     starts = np.ones(len(values), bool)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from feedmart.llm.batches import offsets_of, starts_run
+from feedmart.llm.batches import offsets_of, sorting_order, starts_run
 
 REQUEST = "shard long, block long, gap_bytes long, gaps binary, counts binary, large_counts array<long>"
 REPLY = "shard long, block long, counts binary, large_counts array<long>, odd_total long, odd_keys long"
@@ -45,7 +45,7 @@ def replies(asked: pa.Table) -> pa.Table:
     reached = np.cumulative_sum(gaps.view("<u8").ravel(), include_initial=True)
     keys = reached[1:] - np.repeat(reached[bounds[:-1]], np.diff(bounds))
 
-    by_key = np.argsort(keys)
+    by_key = sorting_order(keys)
     is_new = starts_run(keys[by_key])
     totals = np.add.reduceat(counts_of(asked)[by_key], np.flatnonzero(is_new))
     answers = np.empty(len(keys), np.int64)

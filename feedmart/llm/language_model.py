@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedmart.llm import count_exchange
 from feedmart.llm.backoff_automaton import BackoffAutomaton, Piece, Smoothing, Trie, build_trie, cut_text
-from feedmart.llm.batches import as_bytes, slices
+from feedmart.llm.batches import as_bytes, slices, sorting_order
 from feedmart.session import materialize, scratch_folder, task_count, temporary_settings
 
 _SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
@@ -134,5 +134,5 @@ def _trie_of(blocks: pa.Table | pa.RecordBatch, row: int, order: int) -> Trie:
 def _request_order(trie: Trie, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """All nodes but the root by rising key, and those keys."""
     keys = trie.key & np.uint64(2**key_bits - 1)
-    nodes = np.argsort(keys[1:]) + 1
+    nodes = sorting_order(keys[1:]) + 1
     return nodes, keys[nodes]
