@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.llm.batches import as_bytes
+from feedmart.llm.words import stretches
 from feedmart.operators.joins import join_skewed
 from feedmart.session import materialize, task_count
 
@@ -150,8 +151,12 @@ def _measures() -> Column:
 
 
 def _size_and_quality(text: bytes) -> tuple[int, float]:
-    words = text.split()
-    if not words:
+    size, changes, words = 0, 0, [b""]
+    for stretch in stretches(text):
+        words = words[-1:] + stretch.split()
+        size += len(words) - 1
+        changes += sum(map(ne, words, words[1:]))
+    if not size:
         return 0, 0.0
     prose = len(text.translate(None, _NOT_PROSE)) / len(text)
-    return len(words), prose * (1 + sum(map(ne, words, words[1:]))) / len(words)
+    return size, prose * changes / size

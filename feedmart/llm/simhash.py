@@ -1,6 +1,5 @@
 """Near-duplicate detection by 64-bit SimHash fingerprints, compared bit plane by bit plane."""
 
-import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, pairwise, repeat
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedmart.llm.batches import expand_runs, map_texts
 from feedmart.llm.linking import label_groups, link_within_buckets, with_smallest_ids
+from feedmart.llm.words import stretches
 from feedmart.operators.joins import join_skewed, may_be_among
 from feedmart.session import materialize
 
@@ -22,8 +22,6 @@ _KEY_PARTS = 3
 _PLANES_PER_LOOK = 8
 _BLOCKS_AT_ONCE = 2**14
 _ALL = ~np.uint64(0)
-# A stretch of text that ends at the end of a word, so that a long text's words are never all in memory.
-_STRETCH = re.compile(rb".{1,262144}\S*", re.DOTALL)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -39,8 +37,8 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 def _shingles(text: bytes, length: int) -> Iterator[Iterator[bytes]]:
     words: list[bytes] = []
     is_short = True
-    for stretch in _STRETCH.finditer(text):
-        words = words[max(0, len(words) - length + 1) :] + stretch[0].lower().split()
+    for stretch in stretches(text):
+        words = words[max(0, len(words) - length + 1) :] + stretch.lower().split()
         is_short &= len(words) < length
         yield map(b" ".join, zip(*(words[shift:] for shift in range(length))))
     if is_short and words:

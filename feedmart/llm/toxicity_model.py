@@ -13,8 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from feedmart.llm import recurrent
-from feedmart.llm.batches import expand_runs, offsets_of, starts_run
-from feedmart.llm.words import hash_words, number_words, split_on_punctuation
+from feedmart.llm.batches import SLICE_BYTES, expand_runs, offsets_of, starts_run
+from feedmart.llm.words import hash_words, number_words, split_on_punctuation, window_pieces
 
 _NEUTRAL = 0
 _SHORTEST_GRAM, _LONGEST_GRAM = 3, 7
@@ -94,12 +94,22 @@ class ToxicityModel:
     weights: recurrent.Weights
     training: Training
 
-    def score(self, texts: Sequence[bytes]) -> np.ndarray:
-        """Each text's probability of being toxic. One without words is a single neutral window."""
-        reading = _read(_Numbered.of(texts), self.known, self.training)
-        worst = np.maximum.reduceat(self._window_logits(reading), reading.first_window[:-1])
+    def score(self, texts: Sequence[bytes], piece_bytes: int = SLICE_BYTES) -> np.ndarray:
+        """Each text's probability of being toxic. One without words is a single neutral window.
+
+        A long text is read `piece_bytes` at a time, which bounds the memory it takes and changes none of its windows.
+        """
+        pieces = [window_pieces(text, self.training.window, self.training.stride, piece_bytes) for text in texts]
+        worst = self._worst_logits([next(of_text) for of_text in pieces])
+        for text, further in enumerate(pieces):
+            for piece in further:
+                worst[text] = max(worst[text], *self._worst_logits([piece]))
         return recurrent.sigmoid(worst.astype(np.float64))
 
+    def _worst_logits(self, texts: Sequence[bytes]) -> np.ndarray:
+        reading = _read(_Numbered.of(texts), self.known, self.training)
+        return np.maximum.reduceat(self._window_logits(reading), reading.first_window[:-1])
+
     def _window_logits(self, reading: _Reading) -> np.ndarray:
         inputs = recurrent.gate_inputs(self.weights, reading.sum_by_word(self.weights["embedding"]))
         parts = np.split(reading.windows, range(_WINDOWS_AT_ONCE, len(reading.windows), _WINDOWS_AT_ONCE))

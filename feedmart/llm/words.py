@@ -2,7 +2,7 @@
 
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +14,7 @@ from feedmart.llm.batches import offsets_of
 _SPACE = ord(" ")
 # The UTF-8 of the General Punctuation block and of the Latin-1 signs: curly quotes, dashes, no-break spaces.
 _WIDE_PUNCTUATION = ((re.compile(rb"\xe2[\x80\x81][\x80-\xbf]"), b"   "), (re.compile(rb"\xc2[\x80-\xbf]"), b"  "))
+_STRETCH = re.compile(rb".{1,262144}\S*", re.DOTALL)
 
 
 def _folding(separators: str) -> bytes:
@@ -66,6 +67,32 @@ def _split(texts: Sequence[bytes], joined: bytes) -> Words:
     return Words(values, np.searchsorted(edges[:, 0], text_starts), edges, text_starts)
 
 
+def stretches(text: bytes) -> Iterator[bytes]:
+    """A text in parts that end before ASCII white space, so that a long text's words are never all in memory."""
+    return (stretch[0] for stretch in _STRETCH.finditer(text))
+
+
+def window_pieces(text: bytes, window: int, stride: int, size: int) -> Iterator[bytes]:
+    """Overlapping pieces of a text, which together have exactly its windows of the words of `split_on_punctuation`.
+
+    A window of `window` words starts every `stride` words, until one reaches the end. There is at least one piece, and
+    none is longer than `size` bytes unless a single window nearly fills that.
+    """
+    if not 0 < stride <= window or size < 1:
+        raise ValueError("stride must be from 1 to the window's length, and size positive")
+    start, reach = 0, size
+    while start + reach < len(text):
+        # The last word may be cut short, and one more must be left over for the next piece to have a window.
+        whole_words = split_on_punctuation([text[start : start + reach]]).edges[:-1]
+        last_window = (len(whole_words) - 1 - window) // stride * stride
+        if last_window < 0:
+            reach *= 2
+        else:
+            yield text[start : start + whole_words[last_window + window - 1, 1]]
+            start, reach = start + whole_words[last_window + stride, 0], size
+    yield text[start:]
+
+
 def number_words(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Each word's number, and the distinct words in the order of those numbers."""
     coded = words.dictionary_encode()

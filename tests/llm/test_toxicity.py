@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -54,6 +56,22 @@ def test_a_score_does_not_depend_on_the_neighbouring_texts(model):
     assert model.score(texts) == pytest.approx([model.score([text])[0] for text in texts], rel=1e-4)
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 1_500, 4_000])
+def test_a_score_does_not_depend_on_the_pieces_that_a_text_is_read_in(model, piece_bytes):
+    texts = [text.encode() for text in ("", prose(1, 20), prose(2, 3_000), insulting(3, 3_000), insulting(4, 900))]
+    assert model.score(texts, piece_bytes) == pytest.approx(model.score(texts), rel=1e-4)
+
+
+def test_a_long_text_is_scored_in_less_memory_than_it_takes_itself(model):
+    text = f"{prose(1, 1_000)} ".encode() * 1_500
+    tracemalloc.start()
+    try:
+        model.score([text], piece_bytes=2**17)
+        assert tracemalloc.get_traced_memory()[1] < len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def test_odd_rows_are_scored_and_kept_whole(spark, model):
     docs, nothing = odd_documents(spark, [(99, insulting(1))]), documents(spark, [])
     scores = sorted(score for (score,) in rows(score_toxicity(docs, model), "score"))
