@@ -28,15 +28,15 @@ class Training(NamedTuple):
     standard deviations to spare. So does a word found in `common_share` of all texts, as context. Others are neutral.
     """
 
-    window: int = 64
-    stride: int = 48
+    window: int = 128
+    stride: int = 96
     dimensions: int = 16
     hidden: int = 16
     least_lift: float = 2.0
     least_evidence: float = 3.5
     common_share: float = 0.1
     passes: int = 3
-    steps: int = 100
+    steps: int = 60
     batch: int = 64
     toxic_share: float = 0.25
     rate: float = 0.01
