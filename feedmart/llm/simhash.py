@@ -60,7 +60,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, cell_rows: int = 4096) -> DataFrame:
     """Exactly one row of each group of `group_near_duplicates`, with all its columns: one with the smallest id.
 
-    A Bloom filter lets nearly all rows that are alone in their group pass without a shuffle.
+    One Bloom filter lets nearly all rows that are alone in their group pass where they lie, and a second drops nearly
+    all that lose. Only the rest, about one text of each larger group, is shuffled to be decided exactly.
     """
     identity = F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("identity")
     groups = _groups(docs.select("doc_id", identity, "text"), shingle_words, radius, cell_rows)
@@ -71,7 +72,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     rows = docs.select(identity, F.struct("*").alias("row"))
     contested = may_be_among(fates.where("members > 1"), "identity")
-    winners = rows.where(contested).dropDuplicates(["identity"]).join(fates.where("stays"), "identity", "left_semi")
+    staying = materialize(fates.where(contested & F.col("stays")).select("identity"), "contested-keepers")
+    hopeful = rows.where(contested & may_be_among(staying, "identity"))
+    winners = hopeful.dropDuplicates(["identity"]).join(staying, "identity", "left_semi")
     return rows.where(~contested).union(winners).select("row.*")
 
 
