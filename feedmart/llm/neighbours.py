@@ -2,10 +2,12 @@
 
 After Gan et al., "Locality-sensitive hashing scheme based on dynamic collision counting" (2012), with the windows
 centred on the query as in Huang et al., "Query-aware locality-sensitive hashing" (2015). The vectors are divided into
-blocks, each block is indexed by the task that searches it, and the blocks' best are merged.
+shares. A task indexes its share a block at a time, and each query takes its best so far along to the next block, where
+they tell it at once how wide its windows must be. The shares' best are then merged.
 """
 
 import math
+from collections.abc import Sequence
 from statistics import NormalDist
 from typing import NamedTuple
 
@@ -21,6 +23,10 @@ _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score",
 _QUERIES_AT_ONCE = 256
 _LARGEST_LEAP = 4.0
 
+# The ids and distances of a query's nearest vectors so far, nearest first.
+_Best = tuple[np.ndarray, np.ndarray]
+_NOTHING: _Best = (np.empty(0, np.int64), np.empty(0))
+
 
 class Hashing(NamedTuple):
     """How collisions are counted.
@@ -57,6 +63,7 @@ def nearest_neighbours(
     k: int = 10,
     hashing: Hashing = Hashing(),
     block_rows: int = 8192,
+    share_rows: int = 131072,
     block_queries: int = 65536,
 ) -> DataFrame:
     """Each query's `k` nearest vectors that were found, as `query_id`, `rank` from 1, `vec_id` and `score`.
@@ -66,39 +73,56 @@ def nearest_neighbours(
     if there are at most `k`. Rows take no part if their id is null or their vector is null, empty, zero, or holds a
     null or non-finite component. Rows that share an id are one item, as near as the nearest of them.
 
-    A task holds `block_rows` vectors and `block_queries` queries at a time.
+    A task holds about `share_rows` vectors and `block_queries` queries, and the index of `block_rows` vectors. Every
+    query travels once to each share, so larger shares shuffle less. Shares are made smaller to occupy all cores.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     vectors, queries = materialize(_usable(vectors), "vectors"), materialize(_usable(queries), "query-vectors")
-    blocks, groups = max(1, -(-vectors.count() // block_rows)), max(1, -(-queries.count() // block_queries))
-    vectors = vectors.withColumn("block", _one_of(blocks)).withColumn("group", _each_of(groups))
-    queries = queries.withColumn("block", _each_of(blocks)).withColumn("group", _one_of(groups))
+    spark, rows = vectors.sparkSession, vectors.count()
+    shares = max(1, -(-rows // share_rows), min(spark.sparkContext.defaultParallelism, rows // block_rows))
+    groups = max(1, -(-queries.count() // block_queries))
+    vectors = vectors.withColumn("share", _one_of(shares)).withColumn("group", _each_of(groups))
+    queries = queries.withColumn("share", _each_of(shares)).withColumn("group", _one_of(groups))
 
     def search(indexed: pa.Table, asked: pa.Table) -> pa.Table:
-        if not len(indexed) or not len(asked):
-            return _FOUND.empty_table()
-        index = _CollisionIndex(*_as_arrays(indexed), hashing)
-        parts = (asked.slice(at, _QUERIES_AT_ONCE) for at in range(0, len(asked), _QUERIES_AT_ONCE))
-        return pa.concat_tables(index.search(*_as_arrays(part), k) for part in parts)
+        return _search_share(indexed, asked, k, hashing, block_rows)
 
-    tile, tasks = ("block", "group", "dimensions"), task_count(vectors.sparkSession)
+    tile, tasks = ("share", "group", "dimensions"), task_count(spark)
     indexed, asked = (side.repartition(tasks, *tile).groupBy(*tile) for side in (vectors, queries))
     found = indexed.cogroup(asked).applyInArrow(search, "query_id long, vec_id long, score double")
-    found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _search_share(indexed: pa.Table, asked: pa.Table, k: int, hashing: Hashing, block_rows: int) -> pa.Table:
+    """At most `k` rows for each query, however many blocks the vectors fill."""
+    if not len(indexed) or not len(asked):
+        return _FOUND.empty_table()
+    indexed, (query_ids, queries), best = indexed.combine_chunks(), _as_arrays(asked), [_NOTHING] * len(asked)
+    # In the order of their digests, every block is a fair sample, and a repeated task forms the same blocks.
+    order = np.argsort(indexed["digest"].to_numpy())
+    for block in np.array_split(order, -(-len(order) // block_rows)):
+        index = _CollisionIndex(*_as_arrays(indexed.take(block)), hashing)
+        for at in range(0, len(asked), _QUERIES_AT_ONCE):
+            part = slice(at, at + _QUERIES_AT_ONCE)
+            best[part] = index.search(query_ids[part], queries[part], k, best[part])
+    ids, distances = zip(*best)
+    found = [np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(distances)]
+    return pa.table(found, schema=_FOUND)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
     has_length = F.exists("embedding", lambda component: component != 0)
     usable = vectors.where(F.col("vec_id").isNotNull() & is_finite & has_length)
-    return usable.select(F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("dimensions")).distinct()
+    distinct = usable.select(F.col("vec_id").cast("long"), "embedding").distinct()
+    return distinct.withColumns({"dimensions": F.size("embedding"), "digest": F.xxhash64("vec_id", "embedding")})
 
 
 def _one_of(count: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(count)).cast("int")
+    return F.pmod("digest", F.lit(count)).cast("int")
 
 
 def _each_of(count: int) -> Column:
@@ -120,16 +144,18 @@ class _CollisionIndex:
         self._rows = np.argsort(projected, axis=1)
         self._values = np.take_along_axis(projected, self._rows, axis=1)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, so_far: Sequence[_Best] = ()) -> list[_Best]:
         """Widen each query's windows until `k` verified vectors lie within its radius, or all are verified.
 
-        Nothing is hashed again for a larger radius: only the entries that a window newly covers are counted.
+        Nothing is hashed again for a larger radius: only the entries that a window newly covers are counted. A query
+        that has found `k` vectors `so_far` starts at the distance of the last, and so needs a single step.
         """
         threshold, centres = self._hashing.threshold, self._project(queries)
         low = high = self._positions(centres, "left")
-        radius, waiting = self._first_radius(centres, low), np.arange(len(queries))
+        best, waiting = list(so_far) or [_NOTHING] * len(queries), np.arange(len(queries))
+        known = [distances[-1] if len(distances) == k else 0.0 for _, distances in best]
+        radius = np.maximum(self._first_radius(centres, low), known)
         collisions = np.zeros((len(queries), len(self._ids)), np.int16)
-        best = [(np.empty(0, np.int64), np.empty(0))] * len(queries)
         while len(waiting):
             reach = self._hashing.half_width * radius[waiting]
             lower = self._positions(centres[:, waiting] - reach, "left")
@@ -147,9 +173,7 @@ class _CollisionIndex:
                 leap = min(_LARGEST_LEAP, threshold / max(1, counts[counts < threshold].max(initial=0)))
                 radius[query] = min(enough, radius[query] * max(self._hashing.growth, leap))
             waiting, low, high = waiting[goes_on], lower[goes_on], higher[goes_on]
-        ids, distances = zip(*best)
-        found = [np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(distances)]
-        return pa.table(found, schema=_FOUND)
+        return best
 
     def _project(self, vectors: np.ndarray) -> np.ndarray:
         return np.nan_to_num(self._directions @ vectors.T)

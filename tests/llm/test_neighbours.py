@@ -1,11 +1,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from feedmart.llm import queries
-from feedmart.llm.neighbours import Hashing, _CollisionIndex, nearest_neighbours
+from feedmart.llm.neighbours import Hashing, _CollisionIndex, _search_share, nearest_neighbours
 from tests.builders import frame, rows, sorted_rows
 from tests.llm.corpus import with_clashing_columns
 
@@ -45,6 +46,34 @@ def test_most_vectors_are_never_verified(monkeypatch):
     assert len(verified) < 0.2 * 10 * 4_000
 
 
+def share_of(vectors: np.ndarray) -> pa.Table:
+    digests = np.random.default_rng(0).permutation(len(vectors))
+    return pa.table({"vec_id": np.arange(len(vectors)), "embedding": vectors.tolist(), "digest": digests})
+
+
+def test_a_share_of_many_blocks_answers_each_query_once_whatever_the_order_of_its_rows():
+    vectors = np.random.default_rng(2).normal(size=(6_000, 32))
+    share = share_of(vectors)
+    found = _search_share(share, share[:40], 10, Hashing(), 100)
+    unranked = [(row["query_id"], None, row["vec_id"], row["score"]) for row in found.to_pylist()]
+    assert len(found) == 400 and recall(unranked, vectors) >= 0.95
+    assert _search_share(share[::-1], share[:40], 10, Hashing(), 100) == found
+
+
+def test_a_query_that_brings_its_best_along_widens_its_windows_once(monkeypatch):
+    vectors, steps, count = np.random.default_rng(3).normal(size=(2_000, 32)), [], _CollisionIndex._count
+    first, second = (_CollisionIndex(ids, vectors[ids], Hashing()) for ids in np.split(np.arange(2_000), 2))
+    so_far = first.search(np.arange(10), vectors[:10], 10)
+    monkeypatch.setattr(_CollisionIndex, "_count", lambda *given: steps.append(given) or count(*given))
+    second.search(np.arange(10), vectors[:10], 10, so_far)
+    assert len(steps) == 10
+
+
+def test_copies_with_smaller_ids_in_later_blocks_displace_earlier_ones():
+    share = share_of(np.tile([0.1, 0.2, 0.3], (300, 1)))
+    assert _search_share(share, share[2:3], 3, Hashing(), 7)["vec_id"].to_pylist() == [0, 1, 3]
+
+
 def test_ties_unusable_vectors_and_repeated_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     data = [(0, [1.0, 0.0])] * 2 + [(9, [1.0, 0.0]), (5, [1.0, 2.0]), (4, [1.0, -2.0]), (4, [50.0, 0.0])]
