@@ -43,6 +43,11 @@ def test_every_source_comes_within_half_a_document_of_its_capped_target(spark):
     assert sorted(mixing.mix_sources(sized.repartition(5), weights).collect()) == sorted(mix)
 
 
+def test_a_long_text_is_measured_across_its_stretches(spark):
+    measured = mixing.measure_documents(documents(spark, [(1, "same " * 200_000), (2, "to fro " * 100_000)]))
+    assert sorted_rows(measured, "doc_id", "size", "quality") == [(1, 200_000, 1 / 200_000), (2, 200_000, 1.0)]
+
+
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     sized = frame(spark, SIZED, [(n, "a", 1, (0.2, 0.8)[n % 2]) for n in range(20_000)])
     mix = mixing.mix_sources(sized, frame(spark, WEIGHTS, [("a", 1.0)]), share=0.5)
