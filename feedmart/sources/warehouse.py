@@ -9,6 +9,7 @@ also keeps a DataFrame valid while its table is being written. Each table takes
 import dataclasses
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -31,6 +32,10 @@ _VERSION_FILES = "_version-*.json"
 Note = Mapping[str, Any]
 
 
+def _version_file(number: int) -> str:
+    return _VERSION_FILES.replace("*", f"{number:010d}")
+
+
 @dataclass(frozen=True)
 class Version:
     """The folders and files that a table consists of. Version 0 is the table that does not exist yet.
@@ -77,11 +82,11 @@ class Table:
         self._missing = Version(schema=StructType.fromDDL(schema).jsonValue() if schema else None)
 
     def version(self) -> Version:
-        name = self._folder.last_name(_VERSION_FILES)
+        name = self._latest_file()
         return Version(**json.loads(self._folder.read_text(name))) if name else self._missing
 
     def exists(self) -> bool:
-        return self._folder.last_name(_VERSION_FILES) is not None
+        return self._latest_file() is not None
 
     def read(self, version: Version | None = None, after: int = 0) -> DataFrame:
         """The rows of a version, by default the current one; with `after`, those that later versions brought."""
@@ -146,8 +151,20 @@ class Table:
 
     def commit(self, version: Version) -> None:
         """Make `version` current. Raises FileExistsError if another writer got there first."""
-        name = _VERSION_FILES.replace("*", f"{version.number:010d}")
-        self._folder.create_text(name, json.dumps(dataclasses.asdict(version)))
+        self._folder.create_text(_version_file(version.number), json.dumps(dataclasses.asdict(version)))
+
+    def _latest_file(self) -> str | None:
+        """Versions have no gaps, so bisection finds the last. The folder is listed only if it lacks the first."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.has(_version_file(number))
+
+        if is_missing(1):
+            return self._folder.last_name(_VERSION_FILES)
+        known = 1
+        while not is_missing(2 * known):
+            known *= 2
+        return _version_file(known + bisect_left(range(known + 1, 2 * known), True, key=is_missing))
 
     def _scan(self, version: Version) -> DataFrame:
         if version.schema is None:

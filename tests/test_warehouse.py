@@ -2,6 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmart import schemas
+from feedmart.sources.hadoop import HadoopPath
+from feedmart.sources.warehouse import Version
 from tests.builders import files_in, frame, raw_message, rows, sorted_rows
 
 
@@ -59,6 +61,21 @@ def test_a_draft_is_invisible_and_cannot_overwrite_a_later_commit(warehouse, pai
     assert sorted_rows(table.read()) == [(1, "a"), (2, "b")]
 
 
+def test_the_current_version_is_found_without_listing_the_others(warehouse, monkeypatch):
+    monkeypatch.delattr(HadoopPath, "last_name")
+    table = warehouse["things"]
+    for number in range(1, 35):
+        table.commit(Version(number))
+        assert table.exists() and table.version().number == number
+
+
+def test_the_current_version_is_found_after_the_oldest_have_expired(warehouse):
+    table = warehouse["things"]
+    for number in (5, 6, 7):
+        table.commit(Version(number))
+    assert table.version().number == 7
+
+
 def test_adding_no_rows_leaves_no_trace(warehouse, pairs):
     table = warehouse["things"]
     table.replace(pairs((1, "a")))
