@@ -5,6 +5,7 @@ phone numbers. Their matches always stand. A semi-Markov model adds what takes j
 four, names, street addresses, birth dates, account and identity numbers, and secrets.
 """
 
+from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from functools import cache
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from feedmart.llm.batches import as_bytes, map_rows, map_texts, offsets_of
 from feedmart.llm.personal_data_examples import made_up_examples
 from feedmart.llm.semi_markov import Span, SpanModel
-from feedmart.llm.span_features import ANCHOR_PATTERN, luhn_sum
+from feedmart.llm.span_features import PADDING, luhn_sum
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
@@ -78,36 +79,42 @@ def mask_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
 
 def find_spans(texts: Sequence[bytes], model: SpanModel) -> tuple[list[list[Span]], list[list[Span]]]:
-    """For each text, the patterns' spans, and for each text all spans.
-
-    No span crosses a line break and each needs an anchor, so only the lines that have one are looked at closely.
-    """
-    by_text = pc.split_pattern(pa.array([text.decode(errors="replace") for text in texts], pa.large_string()), "\n")
-    lines, first_line = by_text.flatten(), by_text.offsets.to_numpy()
-    line_starts = offsets_of(pc.utf8_length(lines).to_numpy() + 1)
-    chosen = pc.indices_nonzero(pc.match_substring_regex(lines, ANCHOR_PATTERN)).to_numpy().astype(np.int64)
-    excerpt, excerpt_starts = "\n".join(lines.take(chosen).to_pylist()), offsets_of(np.diff(line_starts)[chosen])
-    owner = np.searchsorted(first_line, chosen, side="right") - 1
-    shifts = (line_starts[chosen] - line_starts[first_line[owner]] - excerpt_starts[:-1]).tolist()
+    """For each text, the patterns' spans, and for each text all spans. The model reads every line."""
+    decoded = [text.decode(errors="replace") for text in texts]
+    whole, starts = PADDING.join(decoded), offsets_of(len(text) + len(PADDING) for text in decoded).tolist()
 
     def per_text(spans: list[Span]) -> list[list[Span]]:
         placed: list[list[Span]] = [[] for _ in texts]
         for kind, start, end in sorted(spans, key=_span_order):
-            line = excerpt_starts.searchsorted(start, side="right") - 1
-            placed[owner[line]].append(Span(kind, start + shifts[line], end + shifts[line]))
+            owner = bisect_right(starts, start) - 1
+            placed[owner].append(Span(kind, start - starts[owner], end - starts[owner]))
         return placed
 
-    matched = [
-        Span(kind, *match.span())
+    matched, covered = _pattern_spans(whole), np.zeros(len(whole), bool)
+    for span in matched:
+        covered[span.start : span.end] = True
+    added = [span for span in model.find(whole) if not covered[span.start : span.end].all()]
+    return per_text(matched), per_text(matched + added)
+
+
+def _pattern_spans(text: str) -> list[Span]:
+    """Every pattern needs a digit or an `@` and stays within a line, so lines with neither cannot hold a match."""
+    lines = pc.split_pattern(pa.array([text], pa.large_string()), "\n").flatten()
+    line_starts = offsets_of(pc.utf8_length(lines).to_numpy() + 1)
+    chosen = pc.indices_nonzero(pc.match_substring_regex(lines, "[0-9@]")).to_numpy().astype(np.int64)
+    excerpt, excerpt_starts = "\n".join(lines.take(chosen).to_pylist()), offsets_of(np.diff(line_starts)[chosen])
+    shifts = (line_starts[chosen] - excerpt_starts[:-1]).tolist()
+
+    def placed(kind: str, start: int, end: int) -> Span:
+        shift = shifts[excerpt_starts.searchsorted(start, side="right") - 1]
+        return Span(kind, start + shift, end + shift)
+
+    return [
+        placed(kind, *match.span())
         for kind, (pattern, passes) in PATTERNS.items()
         for match in pattern.finditer(excerpt)
         if passes(match[0])
     ]
-    covered = np.zeros(len(excerpt), bool)
-    for span in matched:
-        covered[span.start : span.end] = True
-    added = [span for span in model.find(excerpt) if not covered[span.start : span.end].all()]
-    return per_text(matched), per_text(matched + added)
 
 
 def _span_order(span: Span) -> tuple[int, int, str, int]:

@@ -7,7 +7,8 @@ capital letter, `<name>` a drawn part, and `<name*n>` that part `n` times.
 import random
 import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 from feedmart.llm.semi_markov import Example, Span
 from feedmart.llm.span_features import luhn_sum
@@ -38,12 +39,13 @@ _PERSONAL = (
     (
         "secret",
         'token = "|token=|token: |secret = "|secret: |password = "|password: |password=|api_key = "|api_key=|Bearer ',
-        "<hex*18>|<hex*32>|<hex*40>|<hex*64>|<any*20>#|<any*39>#|<Word>##<any*4>",
+        "<hex*18>|<hex*32>|<hex*40>|<hex*64>|<any*20>#|<any*39>#|<Word>##<any*4>|<letter*16>|<letter*32>",
     ),
-    ("secret", "||key |access key: ", "AKIA<capital*16>|ghp_<any*36>|sk-<any*32>"),
+    ("secret", "||key |access key: ", "AKIA<capital*16>|AKIA<upper*16>|ghp_<any*36>|sk-<any*32>|sk-<letter*32>"),
     (
         "person",
-        "Mr. |Mrs. |Ms. |Dr. |Prof. |Mr |Dr |my name is |Name: |Dear |Regards, ",
+        "Mr. |Mrs. |Ms. |Dr. |Prof. |Mr |Dr |my name is |Name: |Dear |Regards, "
+        "|Contact |Herr |Frau |Monsieur |Madame |Señor |Señora ",
         "<Word> <Word>|<Word> <Word>|<Word> ^. <Word>|<Word> <Word>-<Word>",
     ),
     ("address", "|lives at |address: |ship to ", "<count> <Word> <street>|<count> <Word> <Word> <street>"),
@@ -59,7 +61,13 @@ _HARMLESS = (
     ("|see |follow ", "https://<host>/<word>/<count>|@<word>|<word>#|<word>_#.<domain>|3##.###.##.9##|### ## ### #"),
     ("the |a |my |", "<cue> <word> <word>|<cue>. <Word> <word>|<cue>, <word>|<cue> is <word>|<cue>. <Word>."),
     ("", "Dear <word>|Dear <Word>,|Name: <word>|Dr. <Word> <word>|Ms <word>|at <word>|dot <word>"),
+    ("|the |in ", "<Word> <Word>|<Word> <Word> <Word>|<upper*3>|<word><Word>|Contact <word>|<word> <word> <word>"),
+    ("", "<Word> <Word>. <Word> <word>|<Word>. <Word> <word>|<Word> <Word> <Word> <Word> <Word>"),
+    ("on |on |since |until |from ", "<date>"),
 )
+# A name alone on a line is told from a heading by the line before it.
+_FAREWELLS = "Kind regards|Best regards|Regards|Sincerely|Yours sincerely|Cordialement|Saludos"
+_NAMES_AND_HEADINGS = "<Word> <Word>|<Word> <Word>|<Word> <Word>-<Word>"
 _FUNCTION_WORDS = "the of and to in a is that it for on was as with be by at from or an de la que der die und".split()
 _MONTHS = "January February March April May June July August September October November December".split()
 _STREETS = "Street Road Avenue Lane Drive Boulevard Way St Rd Ave".split()
@@ -69,8 +77,7 @@ _SLOT = re.compile(r"[#^]|<(\w+)(?:\*(\d+))?>")
 
 def made_up_examples(count: int, seed: int = 0) -> list[Example]:
     """Lines that mix invented words, personal data and its look-alikes, some of them shouted or strewn with signs."""
-    writer = _Writer(random.Random(seed))
-    return [writer.line() for _ in range(count)]
+    return list(islice(_Writer(random.Random(seed)).lines(), count))
 
 
 class _Writer:
@@ -82,6 +89,8 @@ class _Writer:
             "digit": lambda: draw.choice(string.digits),
             "hex": lambda: draw.choice("0123456789abcdef"),
             "capital": lambda: draw.choice(string.ascii_uppercase + string.digits),
+            "upper": lambda: draw.choice(string.ascii_uppercase),
+            "letter": lambda: draw.choice(string.ascii_letters),
             "any": lambda: draw.choice(string.ascii_letters + string.digits),
             "word": lambda: "".join(draw.choices(string.ascii_lowercase, k=draw.choice((2, 3, 4, 5, 6, 8, 11, 17)))),
             "Word": lambda: self._fill("<word>").title(),
@@ -98,6 +107,20 @@ class _Writer:
             "no_card": lambda: self._card(draw.randint(1, 9)),
         }
 
+    def lines(self) -> Iterator[Example]:
+        while True:
+            yield self.line()
+            sequel = self._draw.choices(("none", "signature", "heading", "paragraph"), (20, 1, 1, 2))[0]
+            if sequel == "signature":
+                name = self._one_of(_NAMES_AND_HEADINGS)
+                yield self._one_of(_FAREWELLS) + self._one_of("|,"), []
+                yield name, [Span("person", 0, len(name))]
+            elif sequel == "heading":
+                yield self._one_of(f"<Word> <Word>|<Word>{' <Word>' * self._draw.randint(2, 8)}"), []
+            elif sequel == "paragraph":
+                yield "", []
+                yield self._one_of(f"{_NAMES_AND_HEADINGS}|<Word>{' <word>' * self._draw.randint(1, 20)}."), []
+
     def line(self) -> Example:
         draw, text, spans = self._draw, "", []
         style = draw.choices(("plain", "shouted", "strewn"), (8, 1, 1))[0]

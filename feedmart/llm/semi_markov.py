@@ -7,6 +7,7 @@ outside any span are segments of length one with score zero. Boundaries and type
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -16,12 +17,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from feedmart.llm.batches import offsets_of
-from feedmart.llm.span_features import LONGEST_SEGMENT, Tokens
+from feedmart.llm.span_features import LONGEST_SEGMENT, Bound, Tokens, inside_ceilings
 
 OUTSIDE = -1
 _LINES_PER_STEP = 32
 _LEAST_OCCURRENCES = 20
 _NEGLIGIBLE = 1e-4
+# A bound adds up weights in another order than a score does, so it is raised by more than rounding can take away.
+_ROUNDING = 1e-2
+_SLOTS = 2**19
 
 
 class Span(NamedTuple):
@@ -75,7 +79,11 @@ class SpanModel:
 
     @classmethod
     def fit(cls, examples: Sequence[Example], epochs: int = 2, rate: float = 0.3) -> "SpanModel":
-        """Maximise the likelihood of single lines and their spans by AdaGrad. Only spans that are candidates count."""
+        """Maximise the likelihood of single lines and their spans by AdaGrad.
+
+        The lines are read as one text, so a line's last word is context for the next; an empty line keeps two apart.
+        Raises ValueError for a span that is no candidate, as the model could never find it.
+        """
         kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
         if not kinds or any("\n" in line for line, _ in examples):
             raise ValueError("examples must be single lines, and some must have spans")
@@ -97,24 +105,54 @@ class SpanModel:
                 changed = np.flatnonzero(slope)
                 square.flat[changed] += slope.flat[changed] ** 2
                 values.flat[changed] -= rate * slope.flat[changed] / np.sqrt(square.flat[changed])
-        return model
+        return cls(kinds, known, model.weights, model.transitions)
 
-    def _contenders(self, tokens: Tokens) -> Iterator[Segment]:
-        """The labelled candidates, but for those that lose to leaving their tokens outside beside any neighbours."""
+    @cached_property
+    def _floor(self) -> np.ndarray:
+        """By kind, the score up to which a span loses to leaving its tokens outside, beside any neighbours."""
         entering = (self.transitions - self.transitions[:, OUTSIDE, None]).max(axis=0)
         leaving = (self.transitions - self.transitions[OUTSIDE]).max(axis=1)
-        for starts, length, features in tokens.candidates():
+        return -(entering + leaving)[:OUTSIDE]
+
+    @cached_property
+    def _most_inside(self) -> np.ndarray:
+        return (inside_ceilings(self.known, self.weights[:-1]) - self._floor + _ROUNDING).astype(np.float32)
+
+    def _contenders(self, tokens: Tokens) -> Iterator[Segment]:
+        """All labelled candidates that score above the floor. Those that provably cannot are not described in full."""
+        opening, closing = (self._scores(self._rows_of(features)) for features in tokens.edges())
+        for starts, length, features in tokens.insides(Bound(opening, closing, self._most_inside)):
             scores = self._scores(self._rows_of(features))
-            at, label = np.nonzero(scores > -(entering + leaving)[:OUTSIDE])
+            scores += opening.take(starts, axis=0) + closing.take(starts + length - 1, axis=0)
+            at, label = np.divmod(np.flatnonzero(scores > self._floor), len(self.kinds))
             columns = tokens.starts[starts[at]], tokens.starts[starts[at] + length], label, scores[at, label]
             yield from map(Segment, *(column.tolist() for column in columns))
 
+    @cached_property
+    def _chains(self) -> tuple[np.ndarray, np.ndarray]:
+        """A hash table of the known codes: the first row with given lowest bits, and for each row the next one."""
+        first, following = (np.full(size, len(self.known), np.int32) for size in (_SLOTS, len(self.known)))
+        for row, slot in enumerate((self.known % _SLOTS).tolist()):
+            following[row], first[slot] = first[slot], row
+        return first, following
+
     def _rows_of(self, features: np.ndarray) -> np.ndarray:
-        rows = pc.index_in(features.ravel(), pa.array(self.known)).fill_null(len(self.known))
-        return rows.to_numpy().reshape(features.shape)
+        def is_of_another(rows: np.ndarray, codes: np.ndarray) -> np.ndarray:
+            return (rows < len(self.known)) & (self.known.take(rows, mode="clip") != codes)
+
+        (first, following), codes = self._chains, features.ravel()
+        rows = first.take(codes & _SLOTS - 1)
+        pending = np.flatnonzero(is_of_another(rows, codes))
+        while len(pending):
+            rows[pending] = following[rows[pending]]
+            pending = pending[is_of_another(rows[pending], codes[pending])]
+        return rows.reshape(features.shape)
 
     def _scores(self, rows: np.ndarray) -> np.ndarray:
-        return sum(self.weights.take(of_template, axis=0) for of_template in rows)
+        scores = self.weights.take(rows[0], axis=0)
+        for of_template in rows[1:]:
+            scores += self.weights.take(of_template, axis=0)
+        return scores
 
     def _slopes(self, place: tuple[np.ndarray, ...], rows: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, ...]:
         """The gradient of the negative log-likelihood: what the model expects to see, less what was seen."""
@@ -198,6 +236,9 @@ def _training_candidates(examples: Sequence[Example], kinds: Sequence[str]) -> t
     marked = [(span, offset) for (_, spans), offset in zip(examples, offsets) for span in spans]
     extents = pa.array([(span.start + offset) << 32 | span.end + offset for span, offset in marked])
     match = pc.index_in(tokens.starts[first].astype(np.int64) << 32 | tokens.ends[first + length - 1], extents)
+    if unreached := set(extents.to_pylist()) - set(extents.take(match.drop_null()).to_pylist()):
+        span, offset = marked[extents.index(min(unreached)).as_py()]
+        raise ValueError(f"{span} of example {offsets.index(offset)} is not 1 to {LONGEST_SEGMENT} whole tokens")
     truth = np.array([*(kinds.index(span.kind) for span, _ in marked), OUTSIDE])[match.fill_null(-1).to_numpy()]
     features = np.concatenate([group.features for group in found], axis=1)
     return line, first - tokens.line_breaks[line] - 1, length, features, truth

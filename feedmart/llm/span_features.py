@@ -1,31 +1,39 @@
 """Candidate segments of a text and their whole-span features, for finding personal data.
 
 A token is a run of letters and digits, or one other sign. A candidate is any run of at most `LONGEST_SEGMENT` tokens
-within a line that includes an anchor: a token with a digit, an `@`, or a cue word and the few tokens after it.
+within a line. Its features describe its opening, its closing and its inside. Those of the inside are kept apart by the
+span's profile: whether it holds a digit, mixed case or a part of an e-mail address, and whether a lower-case word.
 """
 
 import re
 import string
+import struct
 import zlib
-from collections.abc import Iterable, Iterator
-from functools import reduce
-from itertools import islice
+from collections.abc import Iterator
+from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+
+from feedmart.llm.batches import offsets_of
 
 LONGEST_SEGMENT = 16
-# Words that announce personal data which need not hold a digit: spelled-out addresses, names and passwords.
-CUE_WORDS = ("dot", "mr", "mrs", "ms", "dr", "prof", "name", "dear", "regards", "password", "passwd", "secret", "token")
-ANCHOR_PATTERN = rf"[0-9@]|(?i:(^|[^a-z])({'|'.join(CUE_WORDS)})($|[^a-z]))"
+PROFILES = 4
 
-_TOKEN = re.compile(r"[^\W_]+|\S|\n")
-_CUE_REACH = 3
+_WORD_END = re.compile(r"[\W_]|\Z")
 _WORD_REACH = 8
 # How many tokens to either side of a candidate's first one its features can depend on.
 _MARGIN = max(2 * _WORD_REACH, LONGEST_SEGMENT + 2)
 _SIGNS = "@.-:/()+,_[]\"'=!"
-_PADDING = "\n\n"
+# No feature looks across an empty line.
+PADDING = "\n\n"
+_INSIDE_TEMPLATES = 9
+_PROSE_PROFILE = 0b10
+# The bits of a feature's code above its hash name its group: its template and, for the inside, the span's profile.
+_HASH_BITS = 26
+# Text is tokenized in stretches of so many characters for each token of a window.
+_CHARS_PER_TOKEN = 32
 
 
 class Candidates(NamedTuple):
@@ -36,6 +44,17 @@ class Candidates(NamedTuple):
     features: np.ndarray
 
 
+class Bound(NamedTuple):
+    """Parts of an upper bound on what a span gains, with a column per kind.
+
+    `opening` has a row per first token, `closing` one per last token, and `inside` one per length and profile.
+    """
+
+    opening: np.ndarray
+    closing: np.ndarray
+    inside: np.ndarray
+
+
 class _Traits(NamedTuple):
     word: np.ndarray
     shape: np.ndarray
@@ -47,10 +66,13 @@ class _Traits(NamedTuple):
     sign: np.ndarray
     luhn: np.ndarray
     luhn_shifted: np.ndarray
-    is_cue: np.ndarray
+    profile: np.ndarray
     is_break: np.ndarray
 
 
+_PACKED_TRAITS = f"={len(_Traits._fields)}I"
+
+
 def luhn_sum(digits: str) -> int:
     """The Luhn checksum, which is a multiple of 10 for a payment card number."""
     return sum(map(int, digits[::-2])) + sum(sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
@@ -59,60 +81,93 @@ def luhn_sum(digits: str) -> int:
 class Tokens:
     """Consecutive tokens of a text that line breaks surround, with their code point offsets in `starts` and `ends`.
 
-    Candidates start at the `own` tokens. The others are their context.
+    `table` has a column per token, as from `_tokenize`. Candidates start at the `own` tokens. The others are context.
     """
 
-    def __init__(self, matches: Iterable[re.Match], own: slice = slice(None)):
-        self._own, numbers = own, {}
-        found = ((*match.span(), numbers.setdefault(match[0], len(numbers))) for match in matches)
-        starts, ends, number = np.fromiter(found, (np.int32, 3)).T
-        self.starts, self.ends = starts - len(_PADDING), ends - len(_PADDING)
-        self._traits = traits = _Traits(*np.array([_traits_of(token) for token in numbers], np.uint32).T[:, number])
+    def __init__(self, table: np.ndarray, own: slice = slice(None)):
+        self._own = own
+        self.starts, self.ends = starts, ends = table[:2].astype(np.int32) - len(PADDING)
+        self._traits = traits = _Traits(*table[2:])
         self._glued = np.append(False, starts[1:] == ends[:-1]) & (traits.is_break + np.roll(traits.is_break, 1) == 0)
 
-        place = np.arange(len(number), dtype=np.int32)
-        last_word, last_cue, last_break = (
-            np.maximum.accumulate(place * marked) for marked in (traits.sign == 0, traits.is_cue, traits.is_break)
-        )
-        after_cue = (last_cue > last_break) & (place - last_cue <= _CUE_REACH)
-        is_anchor = (traits.digits > 0) | (traits.sign == 1 << _SIGNS.index("@")) | after_cue
-        # Indexes of the last word or line break before each token, and of the first anchor and line break from it on.
+        place = np.arange(len(starts), dtype=np.int32)
+        last_word = np.maximum.accumulate(place * (traits.sign == 0))
+        # Indexes of the last word or line break before each token, and of the first line break from it on.
         self._word_before = np.maximum(np.append(0, last_word[:-1]), place - _WORD_REACH)
-        self._next_anchor, self._next_break = (
-            np.minimum.accumulate(np.where(marked, place, len(place))[::-1])[::-1]
-            for marked in (is_anchor, traits.is_break)
-        )
+        self._next_break = np.minimum.accumulate(np.where(traits.is_break, place, len(place))[::-1])[::-1]
 
     @classmethod
     def of(cls, text: str) -> "Tokens":
         """All tokens of the text at once."""
-        return cls(_TOKEN.finditer(_PADDING + text + _PADDING))
+        return cls(_tokenize(PADDING + text + PADDING))
 
     @classmethod
     def in_windows(cls, text: str, size: int) -> Iterator["Tokens"]:
         """Overlapping windows of about `size` tokens, whose candidates together are exactly those of the text."""
-        matches = _TOKEN.finditer(_PADDING + text + _PADDING)
-        window, first = list(islice(matches, size + 2 * _MARGIN)), 0
-        while more := list(islice(matches, size)):
-            yield cls(window, slice(first, -_MARGIN))
-            window, first = window[-2 * _MARGIN :] + more, _MARGIN
-        yield cls(window, slice(first, None))
+        padded, done, first = PADDING + text + PADDING, len(PADDING), 0
+        table = _tokenize(PADDING)
+        while done < len(padded):
+            stop = _WORD_END.search(padded, done + _CHARS_PER_TOKEN * size).end()
+            table, done = np.concatenate([table, _tokenize(padded[done:stop], done)], axis=1), stop
+            while table.shape[1] > size + 2 * _MARGIN:
+                yield cls(table[:, : size + 2 * _MARGIN], slice(first, -_MARGIN))
+                table, first = table[:, size:], _MARGIN
+        yield cls(table, slice(first, None))
 
     @property
     def line_breaks(self) -> np.ndarray:
         """The indexes of the tokens that lie between lines: one before each line and one after the last."""
         return np.flatnonzero(self._traits.is_break)[1:-1]
 
+    def edges(self) -> tuple[np.ndarray, np.ndarray]:
+        """The features of any span that opens with a token, and of any that closes with it, in a column per token."""
+        (word, shape, kind, *_), glued, before = self._traits, self._glued, self._word_before
+        cue, earlier_cue = word[before], word[before[before]]
+        previous, following, glued_on = np.roll(kind, 1), np.roll(kind, -1), np.roll(glued, -1)
+        opening = (
+            (word,),
+            (_join(previous, np.roll(previous * glued, 1)) * glued,),
+            (kind, previous, glued),
+            (shape, following),
+            (cue,),
+            (earlier_cue,),
+            (cue, earlier_cue),
+            (cue, kind),
+        )
+        closing = (
+            (word,),
+            (_join(following, np.roll(following * glued_on, -1)) * glued_on,),
+            (kind, following, glued_on),
+            (shape, previous, glued),
+            (np.roll(word, -1),),
+        )
+        templates = enumerate(opening + closing, _INSIDE_TEMPLATES * PROFILES)
+        codes = np.stack([_code(group, *parts) for group, parts in templates])
+        return codes[: len(opening)], codes[len(opening) :]
+
     def candidates(self) -> Iterator[Candidates]:
-        """The candidates of each length. They grow token by token, carrying what features need of the whole span."""
-        place = np.arange(len(self.starts))[self._own]
-        starts = place[self._next_anchor[place] < np.minimum(self._next_break[place], place + LONGEST_SEGMENT)]
-        traits, inside = self._traits, np.zeros((9, len(starts)), np.uint32)
+        """All candidates of each length, with all their features."""
+        opening, closing = self.edges()
+        for starts, length, inside in self.insides():
+            features = np.concatenate([inside, opening[:, starts], closing[:, starts + length - 1]])
+            yield Candidates(starts, length, features)
+
+    def insides(self, bound: Bound | None = None) -> Iterator[Candidates]:
+        """Candidates with the features of their inside: all, or those whose `bound` is above zero under some kind.
+
+        They grow token by token, carrying what features need of the whole span.
+        """
+        wanted = self._wanted(bound)
+        longest = (wanted * np.arange(1, LONGEST_SEGMENT + 1, dtype=np.uint8)[:, None]).max(axis=0)
+        starts = np.flatnonzero(longest)
+        traits, inside = self._traits, np.zeros((10, len(starts)), np.uint32)
         for length in range(1, LONGEST_SEGMENT + 1):
-            fits = starts + length <= self._next_break[starts]
-            starts, inside = starts[fits], inside[:, fits]
+            grows = longest[starts] >= length
+            starts, inside = starts[grows], inside.compress(grows, axis=1)
+            if not len(starts):
+                return
             last = starts + length - 1
-            shapes, kinds, digits, plain, spaces, signs, flags, luhn, luhn_shifted = inside
+            shapes, kinds, digits, plain, spaces, signs, flags, profile, luhn, luhn_shifted = inside
             spaced = ~self._glued[last] & (length > 1)
             shapes[:], kinds[:] = _join(shapes, traits.shape[last], spaced), _join(kinds, traits.kind[last], spaced)
             digits += traits.digits[last]
@@ -120,44 +175,72 @@ class Tokens:
             spaces += spaced
             signs |= traits.sign[last]
             flags |= traits.has_letters[last] | traits.over_byte[last] << 1
+            profile |= traits.profile[last]
             sums = np.where(traits.digits[last] % 2, [luhn_shifted, luhn], [luhn, luhn_shifted])
             luhn[:], luhn_shifted[:] = sums[0] + traits.luhn[last], sums[1] + traits.luhn_shifted[last]
-            anchored = self._next_anchor[starts] <= last
-            yield Candidates(starts[anchored], length, self._describe(starts[anchored], length, *inside[:-1, anchored]))
+            chosen = wanted[length - 1, starts]
+            first = starts[chosen]
+            yield Candidates(first, length, self._describe(first, length, *inside[:-1].compress(chosen, axis=1)))
+
+    def _wanted(self, bound: Bound | None) -> np.ndarray:
+        """By length and first token, whether there is such a candidate and the bound leaves it a chance."""
+        count = len(self.starts)
+        room = np.zeros(count, np.int32)
+        room[self._own] = (self._next_break - np.arange(count))[self._own]
+        fits = np.arange(LONGEST_SEGMENT, dtype=np.int32)[:, None] < room
+        if bound is None:
+            return fits
+        hopeful, profile = np.zeros_like(fits), np.zeros(count + 1, np.uint32)
+        for further in range(min(LONGEST_SEGMENT, count)):
+            profile = profile[:-1] | self._traits.profile[further:]
+            most = bound.inside[further].take(profile, axis=0)
+            most += bound.opening[: count - further]
+            most += bound.closing[further:]
+            hopeful[further, np.flatnonzero(most > 0) // most.shape[1]] = True
+        return fits & hopeful
 
     def _describe(self, first: np.ndarray, length: int, *inside: np.ndarray) -> np.ndarray:
-        shapes, kinds, digits, plain, spaces, signs, flags, luhn = inside
-        (word, shape, kind, *_), glued, last = self._traits, self._glued, first + length - 1
-        before = self._word_before[first]
-        cue, earlier_cue = word[before], word[self._word_before[before]] * (1 - self._traits.is_break[before])
-        width = np.log2(self.ends[last] - self.starts[first]) * 2
-        left = _join(kind[first - 1], kind[first - 2] * glued[first - 1]) * glued[first]
-        right = _join(kind[last + 1], kind[last + 2] * glued[last + 2]) * glued[last + 1]
+        shapes, kinds, digits, plain, spaces, signs, flags, profile, luhn = inside
+        width = np.log2(self.ends[first + length - 1] - self.starts[first]) * 2
         templates = (
             (np.full(len(first), length),),
+            *_of_digits(digits, luhn, flags & 1),
             (shapes,),
             (kinds,),
             (kinds, flags),
-            (np.minimum(digits, 34), flags & 1),
-            ((luhn % 10 == 0), (13 <= digits) & (digits <= 19), flags & 1),
             (width, np.minimum(spaces, 6)),
             (np.minimum(plain, 4), spaces > 0, signs & 1),
             (signs, flags),
-            (word[first],),
-            (word[last],),
-            (shape[first], kind[np.minimum(first + 1, last)]),
-            (shape[last], kind[np.maximum(last - 1, first)], glued[last]),
-            (left,),
-            (right,),
-            (kind[first], kind[first - 1], glued[first]),
-            (kind[last], kind[last + 1], glued[last + 1]),
-            (cue,),
-            (earlier_cue,),
-            (cue, earlier_cue),
-            (cue, kind[first]),
-            (word[last + 1],),
         )
-        return np.stack([_join(*parts, np.uint32(number)) for number, parts in enumerate(templates)])
+        return np.stack([_code(number * PROFILES + profile, *parts) for number, parts in enumerate(templates)])
+
+
+def inside_ceilings(known: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """By length, profile and kind, the most that a span's inside can score, given the weights of the `known` codes.
+
+    A span has one feature of each template. That of its length is given, and so are those of its digits if it is
+    prose, which has none. Any other weighs nothing if it is unknown, and else no more than the heaviest of its group.
+    """
+
+    def weigh(codes: np.ndarray) -> np.ndarray:
+        rows = known.searchsorted(codes) % len(known)
+        return weights[rows] * (known[rows] == codes)[..., None]
+
+    heaviest = np.zeros((2 ** (32 - _HASH_BITS), weights.shape[1]), weights.dtype)
+    np.maximum.at(heaviest, known >> _HASH_BITS, weights)
+    for number, parts in enumerate(_of_digits(np.zeros(1), np.zeros(1), np.ones(1)), 1):
+        group = number * PROFILES + _PROSE_PROFILE
+        heaviest[group] = weigh(_code(group, *parts))[0]
+    others = heaviest[PROFILES : _INSIDE_TEMPLATES * PROFILES].reshape(_INSIDE_TEMPLATES - 1, PROFILES, -1).sum(axis=0)
+    return others + weigh(_code(np.arange(PROFILES), np.arange(1, LONGEST_SEGMENT + 1)[:, None]))
+
+
+def _of_digits(digits: np.ndarray, luhn: np.ndarray, has_letters: np.ndarray) -> tuple[tuple[np.ndarray, ...], ...]:
+    return (np.minimum(digits, 34), has_letters), (luhn % 10 == 0, (13 <= digits) & (digits <= 19), has_letters)
+
+
+def _code(group: int | np.ndarray, *parts: np.ndarray) -> np.ndarray:
+    return np.uint32(group) << _HASH_BITS | _join(*parts) >> 32 - _HASH_BITS
 
 
 def _join(*parts: np.ndarray) -> np.ndarray:
@@ -170,7 +253,41 @@ def _join(*parts: np.ndarray) -> np.ndarray:
     return reduce(mix, parts, np.ones(1, np.uint32))
 
 
-def _traits_of(token: str) -> tuple[int, ...]:
+def _tokenize(text: str, offset: int = 0) -> np.ndarray:
+    """A column per token: its start and end, counted from `offset`, and then its traits."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    present = np.flatnonzero(counts := np.bincount(points))
+    is_letter, is_visible = np.zeros((2, len(counts)), bool)
+    is_letter[present] = [char.isalnum() for char in map(chr, present)]
+    is_visible[present] = [char == "\n" or not char.isspace() for char in map(chr, present)]
+    in_word, in_token = is_letter.take(points), is_visible.take(points)
+    runs_on = in_word[:-1] & in_word[1:]
+    starts = np.flatnonzero(in_token & np.append(True, ~runs_on))
+    ends = np.flatnonzero(in_token & np.append(~runs_on, True)) + 1
+
+    buffers = [None, pa.py_buffer(offsets_of(ends - starts) * points.itemsize), pa.py_buffer(points[in_token])]
+    spelled = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    number, seen_at = spelled.indices.to_numpy(), np.zeros(len(spelled.dictionary), np.int64)
+    seen_at[number] = np.arange(len(number))
+    distinct = [text[start:end] for start, end in zip(starts[seen_at].tolist(), ends[seen_at].tolist())]
+
+    packed = b"".join(map(cache(_traits_of), map(_stand_in, distinct)))
+    table = np.frombuffer(packed, np.uint32).reshape(-1, len(_Traits._fields)).T.copy()
+    words = np.fromiter(map(zlib.crc32, map(str.encode, map(str.lower, distinct))), np.uint32)
+    traits = _Traits(*table)
+    traits.word[:] = np.where(traits.digits, traits.kind, words)
+    return np.concatenate([np.array([starts + offset, ends + offset], np.uint32), table.take(number, axis=1)])
+
+
+def _stand_in(token: str) -> str:
+    """A token with the same traits but for `word`, so that plain words of one length are looked at only once."""
+    if token.isalpha() and len(token) > len("dot"):
+        return "x" * len(token) if token.islower() else "X".ljust(len(token), "x") if token.istitle() else token
+    return token
+
+
+def _traits_of(token: str) -> bytes:
+    """The token's packed traits, with `word` left blank."""
     word, digits = token.lower(), "" if token.isalpha() else re.sub("[^0-9]", "", token)
     size = min(len(token).bit_length(), 6)
     if not token.isalnum() or word in ("at", "dot"):
@@ -183,8 +300,11 @@ def _traits_of(token: str) -> tuple[int, ...]:
         kind = "lower" if token.islower() else "title" if token.istitle() else "upper" if token.isupper() else "mixed"
         shape = f"{kind} {size}"
     is_sign = not token.isalnum() and token != "\n"
-    return (
-        *(zlib.crc32(name.encode()) for name in (kind if digits else word, shape, kind)),
+    return struct.pack(
+        _PACKED_TRAITS,
+        0,
+        zlib.crc32(shape.encode()),
+        zlib.crc32(kind.encode()),
         len(digits),
         token.isalnum() and digits != token,
         kind in ("lower", "upper"),
@@ -192,6 +312,6 @@ def _traits_of(token: str) -> tuple[int, ...]:
         is_sign << _SIGNS.find(token) % (len(_SIGNS) + 1),
         luhn_sum(digits[-20:]) if digits else 0,
         luhn_sum(digits[-20:] + "0") if digits else 0,
-        word in CUE_WORDS,
+        (bool(digits) or kind in ("@", "at", "dot", "mixed")) | (kind == "lower") << 1,
         token == "\n",
     )
