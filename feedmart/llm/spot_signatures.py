@@ -1,7 +1,8 @@
 """Document fingerprints made of spot signatures, after Theobald et al., "SpotSigs" (2008).
 
 A signature is a common word together with the next few words that are not common. Common words mark running prose,
-so menus, tables and other boilerplate add little to a fingerprint, which is the set of a text's signatures.
+so short menus and other boilerplate add little to a fingerprint, which is the set of a text's signatures. A long run
+of words without a common one would go unseen, so in such a run every word starts a signature.
 """
 
 import math
@@ -34,11 +35,15 @@ COMMON_WORDS = tuple(
 
 
 class Spots(NamedTuple):
-    """A signature is one of the `anchors`, then `chain` of the other words, taking every `distance`-th."""
+    """A signature is one of the `anchors`, then `chain` of the other words, taking every `distance`-th.
+
+    Every word also starts one in a run without anchors that has `long_run` words, or half of its text's other words.
+    """
 
     anchors: tuple[str, ...] = COMMON_WORDS
     chain: int = 2
     distance: int = 1
+    long_run: int = 20
 
     def fingerprints(self, texts: Sequence[bytes]) -> pa.ListArray:
         """The sorted distinct 64-bit signatures of each text. A chain that the text's end cuts short still counts."""
@@ -47,12 +52,18 @@ class Spots(NamedTuple):
         hashes = hash_words(vocabulary)[numbers]
         anchors = pa.array([anchor.lower().encode() for anchor in self.anchors], vocabulary.type)
         is_common = pc.is_in(vocabulary, anchors).to_numpy(zero_copy_only=False)[numbers]
-        unanchored = np.diff(offsets_of(is_common)[words.first]) == 0
-
-        spots = np.flatnonzero(is_common | np.repeat(unanchored, np.diff(words.first)))
         content = np.flatnonzero(~is_common)
+        first_content = content.searchsorted(words.first)
+
+        run_starts = np.union1d(np.flatnonzero(np.diff(content) > 1) + 1, first_content)
+        run_lengths = np.diff(run_starts)
+        in_text = np.diff(first_content)[words.text_of(content[run_starts[:-1]])]
+        is_spot = is_common.copy()
+        is_spot[content] = np.repeat((run_lengths >= self.long_run) | (2 * run_lengths >= in_text), run_lengths)
+
+        spots = np.flatnonzero(is_spot)
         following = content.searchsorted(spots, "right")
-        end = content.searchsorted(words.first)[words.text_of(spots) + 1]
+        end = first_content[words.text_of(spots) + 1]
         signatures = hashes[spots]
         for link in range(1, self.chain + 1):
             at = following + link * self.distance - 1
@@ -65,7 +76,7 @@ class Spots(NamedTuple):
 def fingerprint(text: Column, spots: Spots = Spots()) -> Column:
     """A text's signatures as a sorted array, ignoring punctuation and the case of A-Z.
 
-    In a text without common words every word is an anchor, so only a null text or one without words has none.
+    Where common words are lacking every word is an anchor, so only a null text or one without words has none.
     """
 
     @F.arrow_udf("array<long>")

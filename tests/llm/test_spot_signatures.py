@@ -1,4 +1,5 @@
 import re
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,10 @@ from tests.llm.corpus import ODD_ROWS, documents, edited, in_order, odd_document
 
 def brute_force_signatures(text: str | None, spots: Spots = Spots()) -> set[tuple]:
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    anchors = [at for at, word in enumerate(words) if word in spots.anchors] or range(len(words))
+    anchors, others = [], sum(word not in spots.anchors for word in words)
+    for common, (*run,) in groupby(range(len(words)), lambda at: words[at] in spots.anchors):
+        if common or len(run) >= min(spots.long_run, others / 2):
+            anchors += run
     following = ([word for word in words[at + 1 : at + 99] if word not in spots.anchors] for at in anchors)
     chains = (rest[spots.distance - 1 :: spots.distance][: spots.chain] for rest in following)
     return {(words[at], *chain) for at, chain in zip(anchors, chains)}
@@ -46,5 +50,24 @@ def test_groups_equal_those_from_comparing_all_pairs(spark, threshold, cell_rows
     assert 10 < len(set(expected)) < 100 and sorted_rows(found) == in_order(list(zip(ids, expected)))
 
 
+def bare_words(stem: str, count: int) -> str:
+    return " ".join(f"{stem}{number}" for number in range(count))
+
+
+def similarity(first: str, second: str) -> float:
+    return jaccard(*map(set, Spots().fingerprints([first.encode(), second.encode()]).to_pylist()))
+
+
+def test_a_run_without_common_words_keeps_its_signatures_beside_prose():
+    listing = bare_words("item", 300)
+    assert similarity(listing, f"{listing} of") > 0.99
+    assert similarity(listing, f"{prose(1, 900)} {listing}") > 0.25
+
+
+@pytest.mark.parametrize("count", [1, 5, 400])
+def test_one_shared_common_word_does_not_make_texts_alike(count):
+    assert similarity(f"{bare_words('left', count)} of", f"{bare_words('right', count)} of") == 1 / (2 * count + 1)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows(group_similar(documents(spark, []))) == []
