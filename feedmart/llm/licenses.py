@@ -1,6 +1,8 @@
 """Scanning texts for licenses by aligning them, word by word, with license templates."""
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -12,11 +14,13 @@ from pyspark.sql import functions as F
 
 from feedmart.llm.batches import map_texts
 from feedmart.llm.license_templates import TEMPLATES
-from feedmart.llm.patience import align
+from feedmart.llm.patience import Pair, align
 from feedmart.llm.words import Words, split_on_punctuation
 
 _MATCHES = "matches array<struct<license: string, coverage: double, start: int, end: int>>"
 _FOREIGN = -1
+# So many of a template's words in a row show that it goes on, however far away; fewer turn up in any text.
+_PHRASE = 4
 
 
 class Match(NamedTuple):
@@ -39,10 +43,21 @@ class _Template(NamedTuple):
 
 class _Hit(NamedTuple):
     text: int
-    first: int
-    last: int
-    aligned: int
+    pairs: list[Pair]
     template: _Template
+    widened: bool
+
+    @property
+    def first(self) -> int:
+        return self.pairs[0][0]
+
+    @property
+    def last(self) -> int:
+        return self.pairs[-1][0]
+
+    @property
+    def aligned(self) -> int:
+        return len(self.pairs)
 
 
 def scan_licenses(
@@ -54,9 +69,10 @@ def scan_licenses(
     """The `keep` columns with all `matches` of each text, best first, and the `license` and `coverage` of the best.
 
     A template matches where at least `min_coverage` of its words align, including all that it has in braces. Case,
-    punctuation and line breaks do not count. A match is better the more words it aligns and the fewer it misses; then
-    the earlier one wins, and then the earlier template. Of matches that overlap only the best is kept. A text without
-    any, such as a null or empty one, has a null license and coverage 0. Nothing is shuffled.
+    punctuation and line breaks do not count, and inserted passages may have any length. A match is better the more
+    words it aligns and the fewer it misses; then one without long insertions wins, then the earlier one, and then the
+    earlier template. Of matches that overlap only the best is kept. A text without any, such as a null or empty one,
+    has a null license and coverage 0. Nothing is shuffled.
     """
     scanner = LicenseScanner(templates, min_coverage)
     best = F.get("matches", 0)
@@ -78,13 +94,20 @@ class LicenseScanner:
         numbers = pc.index_in(words.values, pa.array(self._numbers, words.values.type)).fill_null(_FOREIGN).to_numpy()
         familiar = np.flatnonzero(numbers != _FOREIGN)
         hits = [hit for template in self._templates for hit in self._hits(template, words, numbers, familiar)]
-        hits.sort(key=lambda hit: (len(hit.template.words) - 2 * hit.aligned, hit.first))
-
-        taken, kept = np.zeros(len(numbers), bool), [[] for _ in texts]
-        for hit in hits:
-            if not taken[hit.first : hit.last + 1].any():
-                taken[hit.first : hit.last + 1] = True
-                kept[hit.text].append(hit)
+        # A widened match may take in a shorter notice, but not borrow its plain words and leave the telling ones.
+        telling: dict[int, frozenset[int]] = {}
+        for hit in _best_disjoint([hit for hit in hits if not hit.widened], len(numbers)):
+            required = frozenset(at for at, to in hit.pairs if to in hit.template.required)
+            telling.update((at, required) for at, _ in hit.pairs)
+
+        def borrows(hit: _Hit) -> bool:
+            own = {at for at, _ in hit.pairs}
+            at_seed = {telling.get(at) for at, to in hit.pairs if to == hit.template.seed}
+            return not all(required <= own for required in {telling[at] for at in own if at in telling} - at_seed)
+
+        kept: list[list[_Hit]] = [[] for _ in texts]
+        for hit in _best_disjoint([hit for hit in hits if not (hit.widened and borrows(hit))], len(numbers)):
+            kept[hit.text].append(hit)
         return [_as_matches(text, words, of_text) if of_text else [] for text, of_text in zip(texts, kept)]
 
     def _prepare(self, name: str, wording: str) -> _Template:
@@ -97,8 +120,8 @@ class LicenseScanner:
         return _Template(name, words, set(required), max(required, key=lambda at: len(spelled[at])))
 
     def _hits(self, template: _Template, words: Words, numbers: np.ndarray, familiar: np.ndarray) -> Iterator[_Hit]:
-        size, present = len(template.words), numbers[familiar]
-        seeds = familiar[present == template.words[template.seed]]
+        wording, size, present = template.words, len(template.words), numbers[familiar]
+        seeds = familiar[present == wording[template.seed]]
         if not len(seeds):
             return
         texts, slack = words.text_of(seeds), size // 4 + 1
@@ -109,14 +132,73 @@ class LicenseScanner:
 
         # The wide window allows for added words; the exact one keeps a notice's own repeats from hiding its anchors.
         wide, exact = window(slack), window(0)
-        shared = np.diff(np.searchsorted(familiar[np.isin(present, template.words)], wide))[:, 0]
-        for at in np.flatnonzero(shared / size >= self._min_coverage):
-            for start, stop in (exact[at], wide[at]):
-                pairs = align(numbers[start:stop].tolist(), template.words)
-                if len(pairs) / size >= self._min_coverage and template.required <= {to for _, to in pairs}:
-                    yield _Hit(texts[at], start + pairs[0][0], start + pairs[-1][0], len(pairs), template)
-                if len(pairs) == size:
-                    break
+        whole, shared = np.stack([words.first[texts], words.first[texts + 1]], 1), familiar[np.isin(present, wording)]
+        hopeful = np.diff(np.searchsorted(shared, whole))[:, 0] / size >= self._min_coverage
+        phrases = _phrases(numbers, shared)
+        for at in np.flatnonzero(hopeful):
+            near = [_align_at(numbers, np.arange(*exact[at]), wording)]
+            if len(near[0]) < size:
+                near.append(_align_at(numbers, np.arange(*wide[at]), wording))
+            best, further = max(near, key=len), []
+            if len(best) < size:
+                resumed = _resumptions(template, int(seeds[at]), best, phrases)
+                further = _widen(numbers, wording, best, [seeds[at], *resumed], whole[at], slack)
+            for widened, alignments in ((False, near), (True, further)):
+                for pairs in alignments:
+                    if len(pairs) / size >= self._min_coverage and template.required <= {to for _, to in pairs}:
+                        yield _Hit(texts[at], pairs, template, widened)
+
+
+def _align_at(numbers: np.ndarray, positions: np.ndarray, wording: list[int]) -> list[Pair]:
+    places = positions.tolist()
+    return [(places[at], to) for at, to in align(numbers[positions].tolist(), wording)]
+
+
+def _phrases(numbers: np.ndarray, shared: np.ndarray) -> dict[tuple[int, ...], list[int]]:
+    """Each phrase that the words at the `shared` positions form, with all its starts in order."""
+    ends, found = shared[_PHRASE - 1 :], defaultdict(list)
+    starts = ends[ends - shared[: len(ends)] == _PHRASE - 1] - (_PHRASE - 1)
+    for start, phrase in zip(starts.tolist(), numbers[starts[:, None] + np.arange(_PHRASE)].tolist()):
+        found[tuple(phrase)].append(start)
+    return found
+
+
+def _resumptions(
+    template: _Template, seed: int, pairs: list[Pair], phrases: dict[tuple[int, ...], list[int]]
+) -> Iterator[int]:
+    """The positions of each template phrase that the pairs lack, where it is nearest to the seed on its own side."""
+    placed = {to: at for at, to in pairs}
+    for to in range(len(template.words) - _PHRASE + 1):
+        if to in placed and all(placed.get(to + step) == placed[to] + step for step in range(_PHRASE)):
+            continue
+        starts = phrases.get(tuple(template.words[to : to + _PHRASE]), ())
+        nearest = bisect_left(starts, seed) - (to < template.seed)
+        if 0 <= nearest < len(starts):
+            yield from range(starts[nearest], starts[nearest] + _PHRASE)
+
+
+def _widen(
+    numbers: np.ndarray, wording: list[int], pairs: list[Pair], leads: list[int], text: np.ndarray, slack: int
+) -> Iterator[list[Pair]]:
+    """Ever longer alignments within the text, of the words at and around the pairs and the leads, until none grows."""
+    grown = True
+    while grown:
+        grown = False
+        for reach in (0, slack + 1):
+            around = np.unique(np.add.outer([*leads, *(at for at, _ in pairs)], np.arange(-reach, reach + 1)))
+            longer = _align_at(numbers, around[(text[0] <= around) & (around < text[1])], wording)
+            if len(longer) > len(pairs):
+                pairs, grown = longer, len(longer) < len(wording)
+                yield pairs
+                break
+
+
+def _best_disjoint(hits: list[_Hit], word_count: int) -> Iterator[_Hit]:
+    taken = np.zeros(word_count, bool)
+    for hit in sorted(hits, key=lambda hit: (len(hit.template.words) - 2 * hit.aligned, hit.widened, hit.first)):
+        if not taken[hit.first : hit.last + 1].any():
+            taken[hit.first : hit.last + 1] = True
+            yield hit
 
 
 def _as_matches(text: bytes, words: Words, hits: Sequence[_Hit]) -> list[Match]:

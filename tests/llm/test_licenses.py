@@ -56,6 +56,23 @@ def test_a_reworded_license_in_comments_is_still_covered():
     assert span.startswith("Permission") and span.endswith("Software")
 
 
+@pytest.mark.parametrize("length", [50, 5_000])
+@pytest.mark.parametrize("before", ["to deal in", "publish", "and to permit", "The above"])
+def test_a_license_is_followed_across_an_inserted_clause_of_any_length(before, length):
+    text = MIT_TEXT.replace(before, f"{prose(5, length)} {before}")
+    assert scan(f"{prose(1)}\n{text}\n{prose(2)}") == [("MIT", 1.0, text.removesuffix("."))]
+
+
+def test_widening_takes_no_words_from_another_notice_or_text():
+    notice = "Licensed under the GNU General Public License, version 2"
+    mention = "GNU Affero General Public License, version 3"
+    assert [span for *_, span in scan(f"{notice} {'filler ' * 99} {mention}")] == [notice, mention]
+    cut, rest = MIT_TEXT.split("shall be")
+    assert [coverage == 1 for _, coverage, _ in scan(f"{cut} {'filler ' * 99} {MIT_TEXT}")] == [True, False]
+    (alone,), nothing = LicenseScanner(TEMPLATES, 0.7).scan([cut.encode(), rest.encode()])
+    assert (alone.coverage, nothing) == (scan(cut)[0][1], [])
+
+
 def test_repeats_are_all_found_and_scattered_words_are_not():
     assert scan("All rights reserved. " * 5) == [("All-Rights-Reserved", 1.0, "All rights reserved")] * 5
     assert scan(" ".join(sorted(MIT_TEXT.split()))) == []
