@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from feedmart.functions.times import DateRange
 from feedmart.jobs.outcome import Outcome, finished
 from feedmart.operators import marts
+from feedmart.operators.blocks import Blocks
 from feedmart.operators.staging import stage_images, stage_messages
 from feedmart.schemas import MESSAGE_KEY, RAW_TABLES
 from feedmart.session import run_together
-from feedmart.sources.star import draft_mart
+from feedmart.sources.star import draft_mart, month_blocks
 from feedmart.sources.warehouse import Note, Version, Warehouse, Written
 
 
@@ -24,9 +25,14 @@ class StarSettings:
     calendar: DateRange = marts.CALENDAR
     widen_calendar: bool = False
 
-    def message_facts(self, raw_messages: DataFrame, raw_images: DataFrame, run_time: datetime) -> DataFrame:
-        messages = marts.with_keys(stage_messages(raw_messages), None if self.widen_calendar else self.calendar)
-        return marts.fct_messages(messages, stage_images(raw_images), run_time, self.key)
+    def with_keys(self, messages: DataFrame) -> DataFrame:
+        return marts.with_keys(messages, None if self.widen_calendar else self.calendar)
+
+    def message_facts(
+        self, raw_messages: DataFrame, raw_images: DataFrame, run_time: datetime, blocks: Blocks | None = None
+    ) -> DataFrame:
+        messages = self.with_keys(stage_messages(raw_messages))
+        return marts.fct_messages(messages, stage_images(raw_images), run_time, self.key, blocks)
 
     def detection_facts(self, latest: DataFrame, images: DataFrame, facts: DataFrame, run_time: datetime) -> DataFrame:
         if "channel_username" in self.key:
@@ -107,8 +113,11 @@ def _draft_dates(warehouse: Warehouse, facts: DataFrame, settings: StarSettings)
 
 
 def _draft_message_facts(raw: RawTables, run_time: datetime, settings: StarSettings) -> Written:
-    facts = settings.message_facts(raw["raw_messages"], raw["raw_images"], run_time)
-    return draft_mart(raw.warehouse["fct_messages"], facts, raw.note(settings))
+    """The blocks come from the raw rows, which tell their month without a payload being read."""
+    messages = raw["raw_messages"]
+    blocks = month_blocks(settings.with_keys(messages), settings.key)
+    facts = settings.message_facts(messages, raw["raw_images"], run_time, blocks)
+    return draft_mart(raw.warehouse["fct_messages"], facts, raw.note(settings), laid_out=True)
 
 
 def _draft_detection_facts(raw: RawTables, facts: DataFrame, run_time: datetime, settings: StarSettings) -> Written:

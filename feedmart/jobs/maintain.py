@@ -12,9 +12,9 @@ from feedmart.functions import paths
 from feedmart.jobs.build import StarSettings, build_star_schema
 from feedmart.jobs.enrich import enrich_images
 from feedmart.jobs.outcome import Outcome, finished
-from feedmart.operators.joins import join_skewed
+from feedmart.operators.joins import join_skewed, may_be_among
 from feedmart.schemas import DETECTION_KEY
-from feedmart.session import run_together
+from feedmart.session import run_together, scratch_copy
 from feedmart.sources.files import write_files
 from feedmart.sources.lake import FolderLake
 from feedmart.sources.warehouse import Warehouse
@@ -35,29 +35,34 @@ def purge_untracked_channels(
     channel stay. Files go first and messages last, so a run after a stop still finds all that depends on them. Only
     the stored files that hold such rows are rewritten; expire the tables' unused folders to erase the old ones.
     """
-    tracked = channels.selectExpr("channel_name as channel_username").distinct()
+    tracked = channels.selectExpr("channel_name as channel_username", "true as is_tracked").distinct()
+    untracked = F.isnotnull("channel_username") & F.isnull("is_tracked")
 
-    def untracked(rows: DataFrame) -> DataFrame:
-        return join_skewed(rows.where("channel_username is not null"), tracked, ["channel_username"], "left_anti")
+    def marked(rows: DataFrame) -> DataFrame:
+        return join_skewed(rows, tracked, ["channel_username"], "left")
 
     def purge_files(name: str) -> None:
         files = lake[name].read().withColumn("channel_username", paths.channel_folder(F.col("file_path")))
-        lake[name].delete(untracked(files).select("file_path"))
+        with scratch_copy(marked(files).where(untracked).select("file_path"), "untracked-files") as unwanted:
+            lake[name].delete(unwanted)
 
-    messages, images, detections = (warehouse[name] for name in ("raw_messages", "raw_images", "raw_detections"))
-    gone = untracked(messages.read()).select(*settings.key)
-    orphaned = join_skewed(images.read(), gone, settings.key, "left_semi")
-    pictures = untracked(images.read()).select("image_path").union(orphaned.select("image_path"))
-    findings = join_skewed(detections.read(), pictures, ["image_path"], "left_semi").select(*DETECTION_KEY)
-    # Where ids are per channel, a detection's id alone does not say whose it is.
-    if "channel_username" not in settings.key:
-        of_messages = join_skewed(detections.read(), gone, settings.key, "left_semi")
-        findings = findings.union(of_messages.select(*DETECTION_KEY))
+    def unwanted_pictures(gone: DataFrame) -> DataFrame:
+        registered = marked(images.read())
+        suspects = registered.where(~untracked & may_be_among(gone, *settings.key))
+        orphaned = join_skewed(suspects, gone, settings.key, "left_semi")
+        return registered.where(untracked).select("image_path").union(orphaned.select("image_path"))
 
-    of_files = (partial(purge_files, name) for name in FILE_TABLES)
-    run_together(warehouse.spark, *of_files, partial(detections.delete, findings))
-    images.delete(pictures)
-    messages.delete(gone)
+    messages, images, detections = (warehouse[name] for name in ("raw_messages", "raw_images", "raw_detections"))
+    with (
+        scratch_copy(marked(messages.read()).where(untracked).select(*settings.key), "untracked-messages") as gone,
+        scratch_copy(unwanted_pictures(gone), "untracked-images") as pictures,
+    ):
+        # Where ids are per channel, a detection's id alone does not say whose it is.
+        parents = [pictures] if "channel_username" in settings.key else [pictures, gone]
+        of_files = (partial(purge_files, name) for name in FILE_TABLES)
+        run_together(warehouse.spark, *of_files, partial(detections.delete, *(keys.dropna() for keys in parents)))
+        images.delete(pictures)
+        messages.delete(gone)
     return finished("purge_untracked_channels", **build_star_schema(warehouse, run_time, settings).counts)
 
 

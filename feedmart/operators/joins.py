@@ -1,10 +1,15 @@
 """Joins with a guarantee about how much they read or how evenly they run."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many keys cost less to send to every task than a Bloom filter of them does to build.
+_FEW_KEYS = 10_000
+
 
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not stored yet. Only the key columns of `stored` are read."""
@@ -31,15 +36,49 @@ def join_skewed(many: DataFrame, one: DataFrame, key: Sequence[str], how: str =
     return left.join(right, [*key, "_key_hash"], how).drop("_key_hash")
 
 
-def may_be_among(keys: DataFrame, column: str, max_bytes: int = 32 * 2**20) -> Column:
-    """A Bloom filter: true where `column` has a value that it has in `keys`, and for about one other row in 200.
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of the stored `keys` in all its columns, null equal to null.
+
+    Hardly any other row is shuffled.
+    """
+    if keys.count() <= _FEW_KEYS:
+        return _join_keys(rows, F.broadcast(keys), "left_semi")
+    return _join_keys(rows.where(_may_agree(rows, keys)), keys, "left_semi")
+
+
+def lacking_keys(rows: DataFrame, key_sets: Sequence[DataFrame], regroup_by: Sequence[str] = ()) -> DataFrame:
+    """The rows that `having_keys` finds for none of the key sets. Nearly all stay in the task that read them.
+
+    The few that a Bloom filter takes for matches are cleared by an exact join, and then gathered by `regroup_by`.
+    """
+    if all(keys.count() <= _FEW_KEYS for keys in key_sets):
+        return reduce(_join_keys, map(F.broadcast, key_sets), rows)
+    suspect = reduce(or_, (_may_agree(rows, keys) for keys in key_sets))
+    cleared = reduce(_join_keys, key_sets, rows.where(suspect))
+    return rows.where(~suspect).union(cleared.hint("rebalance", *regroup_by))
+
+
+def _join_keys(rows: DataFrame, keys: DataFrame, how: str = "left_anti") -> DataFrame:
+    renamed = keys.toDF(*(f"_{name}" for name in keys.columns))
+    return rows.join(renamed, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns], how)
+
+
+def _may_agree(rows: DataFrame, keys: DataFrame) -> Column:
+    """Equal values of different types hash differently, so only columns of one type in both can rule a row out."""
+    alike = [name for name, kind in keys.dtypes if (name, kind) in rows.dtypes]
+    return may_be_among(keys, *alike) if alike else F.lit(True)
+
+
+def may_be_among(keys: DataFrame, *columns: str, max_bytes: int = 32 * 2**20) -> Column:
+    """A Bloom filter: true where `columns` have the values of a row of `keys`, and for about one other row in 200.
 
     The filter is sent to every task. It takes two bytes a key but never over `max_bytes`, beyond which it only lets
     more rows through. `keys` is read twice, so it should be stored.
     """
-    words, digest = min(keys.count() // 4 + 1, max_bytes // 8), F.xxhash64(column)
+    words, digest = min(keys.count() // 4 + 1, max_bytes // 8), F.xxhash64(*columns)
     word = F.pmod(F.shiftrightunsigned(digest, 24), F.lit(words))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({column}) >> {shift} & 63))" for shift in (0, 6, 12, 18)))
+    names = ", ".join(f"`{name}`" for name in columns)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({names}) >> {shift} & 63))" for shift in (0, 6, 12, 18)))
     blank = keys.sparkSession.range(words).selectExpr("id as word", "0L as bits")
     marks = blank.union(keys.select(word, bits))
     merged = marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))

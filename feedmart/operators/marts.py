@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedmart.functions import times
 from feedmart.functions.keys import channel_key
 from feedmart.functions.times import DateRange
+from feedmart.operators.blocks import Blocks, join_in_blocks
 from feedmart.operators.joins import join_skewed
 from feedmart.operators.ranking import first_per_key
 from feedmart.schemas import MESSAGE_KEY
@@ -79,10 +80,19 @@ def image_counts(images: DataFrame, key: Sequence[str] = MESSAGE_KEY) -> DataFra
 
 
 def fct_messages(
-    messages: DataFrame, images: DataFrame, run_time: datetime, key: Sequence[str] = MESSAGE_KEY
+    messages: DataFrame,
+    images: DataFrame,
+    run_time: datetime,
+    key: Sequence[str] = MESSAGE_KEY,
+    blocks: Blocks | None = None,
 ) -> DataFrame:
-    """One fact per keyed message. Images are counted before the join, so each side has one row per message."""
-    return messages.join(image_counts(images, key), list(key), "left").select(
+    """One fact per keyed message. Images are counted before the join, so each side has one row per message.
+
+    With `blocks` of the messages, the join also leaves the facts laid out in them.
+    """
+    counts = image_counts(images, key)
+    counted = join_in_blocks(messages, counts, key, blocks) if blocks else messages.join(counts, list(key), "left")
+    return counted.select(
         "message_id",
         "channel_fk",
         "date_fk",

@@ -1,15 +1,16 @@
 """How the marts lie in a warehouse, and reading them for reports."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.times import DateRange
+from feedmart.operators.blocks import Blocks, even_blocks
 from feedmart.operators.marts import MARTS, star_join
 from feedmart.operators.reports import match_channel
 from feedmart.sources.warehouse import Table, Warehouse, Written
@@ -18,15 +19,24 @@ from feedmart.sources.warehouse import Table, Warehouse, Written
 FACT_MONTH = "fact_month"
 
 
+def _month() -> Column:
+    return F.trunc("date_fk", "month")
+
+
 def with_fact_month(facts: DataFrame) -> DataFrame:
-    return facts.withColumn(FACT_MONTH, F.trunc("date_fk", "month"))
+    return facts.withColumn(FACT_MONTH, _month())
+
+
+def month_blocks(messages: DataFrame, key: Sequence[str]) -> Blocks:
+    """Blocks of keyed messages, in which their facts are laid out for writing."""
+    return even_blocks(messages, _month(), key)
 
 
-def draft_mart(table: Table, rows: DataFrame, note: Mapping[str, Any] | None = None) -> Written:
+def draft_mart(table: Table, rows: DataFrame, note: Mapping[str, Any] | None = None, laid_out: bool = False) -> Written:
     """Write a mart's replacement. Facts are sorted by channel within months, which lets scans skip by either."""
     if "date_fk" not in rows.columns:
         return table.draft(rows, note=note)
-    return table.draft(with_fact_month(rows), [FACT_MONTH], ["channel_fk", "date_fk"], note)
+    return table.draft(with_fact_month(rows), [FACT_MONTH], ["channel_fk", "date_fk"], note, laid_out)
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any
 from urllib.parse import unquote, urlsplit
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedmart.operators.joins import having_keys, lacking_keys
 from feedmart.schemas import SNAPSHOT_TABLES
 from feedmart.session import no_rows, scratch_folder
 from feedmart.sources.hadoop import HadoopPath
@@ -106,11 +108,20 @@ class Table:
         self.commit(dataclasses.replace(self._missing, number=1, paths=[HadoopPath(self.spark, path).location]))
 
     def draft(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (), note: Note | None = None
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        note: Note | None = None,
+        laid_out: bool = False,
     ) -> Written:
-        """Write a replacement for the table, which readers see only once it is committed."""
+        """Write a replacement for the table, which readers see only once it is committed.
+
+        Rows that are `laid_out`, with few partition values in each task, are written without a shuffle.
+        """
         number = self.version().number + 1
-        return self._add(rows, Version(number, rows.schema.jsonValue(), [], partition_by, sort_by, number, note or {}))
+        version = Version(number, rows.schema.jsonValue(), [], partition_by, sort_by, number, note or {})
+        return self._add(rows, version, laid_out)
 
     def replace(self, rows: DataFrame, **options: Any) -> Written:
         """Replace the table whole. The options are those of `draft`."""
@@ -135,10 +146,13 @@ class Table:
         merged = dataclasses.replace(added, version=dataclasses.replace(added.version, paths=[*kept, *added.paths]))
         return merged.commit(note) if merged.version.paths != current.paths else merged
 
-    def delete(self, keys: DataFrame) -> None:
-        """Take out the rows that agree with a row of `keys` in all its columns, rewriting only their files."""
+    def delete(self, keys: DataFrame, *other_keys: DataFrame) -> None:
+        """Take out the rows that agree with a row of any of the keys in all its columns, rewriting only their files.
+
+        Keys are read several times, so those that are costly to work out should be stored.
+        """
         current = self.version()
-        if (kept := self._paths_without(current, keys)) != list(current.paths):
+        if (kept := self._paths_without(current, keys, *other_keys)) != list(current.paths):
             number = current.number + 1
             self.commit(dataclasses.replace(current, number=number, paths=kept, last_removal=number))
 
@@ -186,15 +200,13 @@ class Table:
             raise ValueError(f"rows for {self.path} lack the columns {sorted(lacking)}")
         return dataclasses.replace(current, number=current.number + 1, schema=schema)
 
-    def _paths_without(self, version: Version, keys: DataFrame) -> list[str]:
+    def _paths_without(self, version: Version, *key_sets: DataFrame) -> list[str]:
         """The version's paths, in which the files that hold one of the keys give way to a copy of their other rows."""
         if not version.paths:
             return []
-        unwanted = keys.toDF(*(f"_{name}" for name in keys.columns))
-        is_unwanted = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns]
-        stored = self._scan(version).select(*keys.columns, F.col("_metadata.file_path").alias("stored_in"))
-        holders = stored.join(unwanted, is_unwanted, "left_semi").select("stored_in").distinct()
-        touched = {self._listed_as(uri) for (uri,) in holders.collect()}
+        stored = self._scan(version).withColumn("_stored_in", F.col("_metadata.file_path"))
+        holders = reduce(DataFrame.union, (having_keys(stored, keys).select("_stored_in") for keys in key_sets))
+        touched = {self._listed_as(uri) for (uri,) in holders.distinct().collect()}
         if not touched:
             return list(version.paths)
 
@@ -202,9 +214,9 @@ class Table:
         whole = {path for path in version.paths if "/" not in path} - opened
         files = {file for file in map(self._listed_as, stored.inputFiles()) if file.partition("/")[0] not in whole}
         rewritten = self._scan(dataclasses.replace(version, paths=sorted(touched)))
-        others = rewritten.join(unwanted, is_unwanted, "left_anti")
+        others = lacking_keys(rewritten, key_sets, version.partition_by)
         rest = dataclasses.replace(version, paths=sorted(whole | files - touched))
-        return list(self._add(others if version.partition_by else others.orderBy(keys.columns), rest).version.paths)
+        return list(self._add(others, rest, laid_out=True).version.paths)
 
     def _listed_as(self, uri: str) -> str:
         """How a version names a file: relative to the table if it is the table's own."""
@@ -212,16 +224,17 @@ class Table:
         path = unquote(parts.path)
         return path.removeprefix(own) if path.startswith(own) else f"{parts.scheme}://{parts.netloc}{path}"
 
-    def _add(self, rows: DataFrame, version: Version) -> Written:
+    def _add(self, rows: DataFrame, version: Version, laid_out: bool = False) -> Written:
         """Write rows to a new folder, and extend the version by it unless there are none."""
         folder, seen = f"{_FOLDER}=w{uuid.uuid4().hex}", Observation()
         arranged = rows if _WRITTEN_IN in rows.columns else rows.withColumn(_WRITTEN_IN, F.expr(f"{version.number}L"))
         # Unlike a repartition, a rebalance splits a partition value that holds too many rows.
-        arranged = arranged.hint("rebalance", *version.partition_by) if version.partition_by else arranged
+        if version.partition_by and not laid_out:
+            arranged = arranged.hint("rebalance", *version.partition_by)
         arranged = arranged.observe(seen, F.expr("count(1) as row_count"))
         if version.sort_by:
             arranged = arranged.sortWithinPartitions(*version.partition_by, *version.sort_by)
-        arranged.write.partitionBy(*version.partition_by).parquet(f"{self.path}/{folder}")
+        arranged.write.partitionBy(*version.partition_by).parquet(f"{self.path}/{folder}", compression="zstd")
         paths = [folder] if seen.get["row_count"] else []
         if not paths:
             HadoopPath(self.spark, f"{self.path}/{folder}").delete()
