@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from feedmart.jobs.build import RawTables, StarSettings, build_star_schema, draft_channels
 from feedmart.jobs.outcome import Outcome, finished, log, tallies
 from feedmart.operators import marts
-from feedmart.operators.joins import join_skewed, mentioned_in
+from feedmart.operators.joins import join_skewed, may_be_among, mentioned_in
 from feedmart.operators.staging import stage_messages
 from feedmart.session import materialize, scratch_copy
 from feedmart.sources.star import with_fact_month
@@ -53,15 +53,18 @@ def merge_message_facts(warehouse: Warehouse, run_time: datetime, settings: Star
 
 def _merge_messages(raw: RawTables, changed: Changes, run_time: datetime, settings: StarSettings) -> Outcome:
     table, key, seen = raw.warehouse["fct_messages"], settings.key, Observation()
-    touched = changed["raw_messages"].select(*key).union(changed["raw_images"].select(*key)).dropna().distinct()
-
-    images = join_skewed(raw["raw_images"], touched, key, "left_semi")
-    after = settings.message_facts(mentioned_in(touched, raw["raw_messages"], key), images, run_time)
+    keys = changed["raw_messages"].select(*key).union(changed["raw_images"].select(*key)).dropna()
     fact_key = marts.fact_key(key)
-    before = mentioned_in(marts.as_fact_keys(touched), table.read(), fact_key)
-    changes = marts.fact_changes(before, after, fact_key)
-    changes = changes.observe(seen, *tallies("change_type", ("inserted", "updated", "deleted")))
-    changes = materialize(changes, "fact-changes")
+
+    with scratch_copy(keys.distinct(), "touched-messages") as touched:
+        # Keys that are too many to broadcast would otherwise make the joins shuffle every stored payload.
+        likely = may_be_among(touched, *key)
+        images = join_skewed(raw["raw_images"].where(likely), touched, key, "left_semi")
+        after = settings.message_facts(mentioned_in(touched, raw["raw_messages"].where(likely), key), images, run_time)
+        before = mentioned_in(marts.as_fact_keys(touched), table.read(), fact_key)
+        changes = marts.fact_changes(before, after, fact_key)
+        changes = changes.observe(seen, *tallies("change_type", ("inserted", "updated", "deleted")))
+        changes = materialize(changes, "fact-changes")
 
     # Dimensions grow before the facts are committed and shrink after, so no fact ever lacks its rows.
     _extend_dimensions(raw.warehouse, changed["raw_messages"], settings)

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.operators.joins import mentioned_in
+from feedmart.operators.joins import may_be_among, mentioned_in
 from feedmart.operators.loading import RAW_MESSAGE_COLUMNS, resolve_message_timestamp, valid_files
 from feedmart.operators.ranking import first_per_key
 from feedmart.operators.staging import extract_message_fields
@@ -19,10 +19,12 @@ def message_changes(
     """The raw rows to write so that each message has its latest file's content, with `action` inserted or updated.
 
     Only a file of its own channel can change a stored message, and only if its text or views differ. The message
-    keeps its timestamp. Stored payloads are parsed just for the messages whose file is not the same text.
+    keeps its timestamp. Stored payloads are parsed just for the messages whose file is not the same text, and hardly
+    any without a file is shuffled. `parsed` is read several times, so it should be stored.
     """
     valid = valid_files(parsed)
-    before = mentioned_in(valid, stored, key).select(*key, F.struct(*RAW_MESSAGE_COLUMNS).alias("before"))
+    likely = stored.where(may_be_among(valid, *key))
+    before = mentioned_in(valid, likely, key).select(*key, F.struct(*RAW_MESSAGE_COLUMNS).alias("before"))
     latest_first = [F.desc("modified_at"), F.desc("file_path")]
     candidates = (
         first_per_key(valid, CHANNEL_MESSAGE_KEY, latest_first)

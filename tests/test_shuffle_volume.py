@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from feedmart import schemas, session
 from feedmart.jobs.build import StarSettings, build_message_facts
+from feedmart.jobs.load import upsert_messages
 from feedmart.jobs.maintain import purge_untracked_channels
+from feedmart.jobs.merge import merge_message_facts
 from feedmart.operators import blocks, joins
 from feedmart.sources.star import StoredMarts
 from tests.builders import RUN_TIME, frame, raw_message, rows, sorted_rows
@@ -122,3 +124,23 @@ def test_a_delete_takes_null_and_repeated_keys_of_any_comparable_type(spark, war
     table.replace(frame(spark, "id bigint, name string", [(None, "a"), (1, "b"), (1, "c"), (2, "d"), (2, "d")]))
     table.delete(frame(spark, f"id {key_type}", [(None,), (1,), (1,)]))
     assert rows(table.read()) == [(2, "d"), (2, "d")]
+
+
+def test_edits_reach_the_facts_without_shuffling_the_other_texts(spark, stocked, shuffled_by):
+    # Made-up files: edits in every month, one that blanks its message, and a new message.
+    texts = {**dict.fromkeys(range(1, MESSAGES, 101), "edited"), 2: " ", MESSAGES + 1: "new"}
+    files = [
+        (f"2024-12-01/channel{number % 10}/{number}.json", f'{{"id": {number}, "message": "{text}"}}', RUN_TIME)
+        for number, text in texts.items()
+    ]
+    build_message_facts(stocked, RUN_TIME)
+
+    to_store = shuffled_by(upsert_messages, frame(spark, schemas.MESSAGE_FILES, files), stocked, RUN_TIME)
+    to_merge = shuffled_by(merge_message_facts, stocked, RUN_TIME)
+
+    assert 0 < to_store < 0.1 * ALL_TEXT and 0 < to_merge < 0.1 * ALL_TEXT
+    assert sorted(rows(stocked["fct_messages"].read(), "message_id", "message_length", "num_images_attached")) == [
+        (number, len(texts[number]) if number in texts else TEXT_BYTES, int(number % 4 == 0))
+        for number in range(1, MESSAGES + 2)
+        if number != 2
+    ]
