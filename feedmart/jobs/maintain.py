@@ -1,10 +1,11 @@
 """Changes to what a warehouse already holds: dropping channels, and moving the pictures to another folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedmart.detectors.inference import Detector
@@ -12,12 +13,12 @@ from feedmart.functions import paths
 from feedmart.jobs.build import StarSettings, build_star_schema
 from feedmart.jobs.enrich import enrich_images
 from feedmart.jobs.outcome import Outcome, finished
-from feedmart.operators.joins import join_skewed, may_be_among
+from feedmart.operators.joins import Keys, join_skewed
 from feedmart.schemas import DETECTION_KEY
 from feedmart.session import run_together, scratch_copy
 from feedmart.sources.files import write_files
 from feedmart.sources.lake import FolderLake
-from feedmart.sources.warehouse import Warehouse
+from feedmart.sources.warehouse import STORED_IN, Warehouse
 
 FILE_TABLES = ("message_files", "image_files")
 
@@ -42,30 +43,41 @@ def purge_untracked_channels(
         return join_skewed(rows, tracked, ["channel_username"], "left")
 
     def purge_files(name: str) -> None:
-        files = lake[name].read().withColumn("channel_username", paths.channel_folder(F.col("file_path")))
-        with scratch_copy(marked(files).where(untracked).select("file_path"), "untracked-files") as unwanted:
-            lake[name].delete(unwanted)
+        files = lake[name].located().withColumn("channel_username", paths.channel_folder(F.col("file_path")))
+        with _stored_keys(marked(files).where(untracked), ["file_path"], "untracked-files") as unwanted:
+            # The channel follows from the path, so every row with one of these paths has just been seen.
+            lake[name].delete(unwanted.found(unwanted.found_in, only_there=True))
 
-    def unwanted_pictures(gone: DataFrame) -> DataFrame:
-        registered = marked(images.read())
-        suspects = registered.where(~untracked & may_be_among(gone, *settings.key))
-        orphaned = join_skewed(suspects, gone, settings.key, "left_semi")
-        return registered.where(untracked).select("image_path").union(orphaned.select("image_path"))
+    def unwanted_pictures(gone: Keys) -> DataFrame:
+        registered = marked(images.located())
+        suspects = registered.where(~untracked & gone.may_include(*settings.key))
+        orphaned = join_skewed(suspects, gone.rows, settings.key, "left_semi")
+        return registered.where(untracked).unionByName(orphaned)
 
     messages, images, detections = (warehouse[name] for name in ("raw_messages", "raw_images", "raw_detections"))
+    unwanted_messages = marked(messages.located()).where(untracked)
     with (
-        scratch_copy(marked(messages.read()).where(untracked).select(*settings.key), "untracked-messages") as gone,
-        scratch_copy(unwanted_pictures(gone), "untracked-images") as pictures,
+        _stored_keys(unwanted_messages, settings.key, "untracked-messages", reused=True) as gone,
+        _stored_keys(unwanted_pictures(gone), ["image_path"], "untracked-images", reused=True) as pictures,
     ):
         # Where ids are per channel, a detection's id alone does not say whose it is.
         parents = [pictures] if "channel_username" in settings.key else [pictures, gone]
         of_files = (partial(purge_files, name) for name in FILE_TABLES)
-        run_together(warehouse.spark, *of_files, partial(detections.delete, *(keys.dropna() for keys in parents)))
+        run_together(warehouse.spark, *of_files, partial(detections.delete, *(keys.as_parents() for keys in parents)))
         images.delete(pictures)
         messages.delete(gone)
     return finished("purge_untracked_channels", **build_star_schema(warehouse, run_time, settings).counts)
 
 
+@contextmanager
+def _stored_keys(located: DataFrame, key: Sequence[str], label: str, reused: bool = False) -> Iterator[Keys]:
+    """The keys of some rows of `Table.located`. Their number and their files are noted while they are written."""
+    seen = Observation()
+    observed = located.observe(seen, F.count("*").alias("count"), F.collect_set(STORED_IN).alias("files"))
+    with scratch_copy(observed.select(*key), label) as rows:
+        yield Keys.of(rows, seen.get["count"], reused).found(seen.get["files"])
+
+
 def relocate_images(
     pictures: DataFrame,
     old_folder: str,

@@ -1,16 +1,47 @@
 """Joins with a guarantee about how much they read or how evenly they run."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import cache, partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.session import materialize
+
 # Up to this many keys cost less to send to every task than a Bloom filter of them does to build.
 _FEW_KEYS = 10_000
 
 
+@dataclass(frozen=True)
+class Keys:
+    """At most `count` stored rows of keys, with what each use of them would otherwise work out again.
+
+    `may_include` gives their Bloom filter over the named columns. `found_in` names files that are known to hold one
+    of them, and with `found_all` no other file of that table does.
+    """
+
+    rows: DataFrame
+    count: int
+    may_include: Callable[..., Column]
+    found_in: Sequence[str] = ()
+    found_all: bool = False
+
+    @classmethod
+    def of(cls, rows: DataFrame, count: int | None = None, reused: bool = False) -> "Keys":
+        """Count the rows unless their `count` is given. If they are to be `reused`, a filter is built only once."""
+        count = rows.count() if count is None else count
+        return cls(rows, count, cache(partial(may_be_among, rows, count=count, store=reused)))
+
+    def found(self, files: Sequence[str], only_there: bool = False) -> "Keys":
+        return replace(self, found_in=files, found_all=only_there)
+
+    def as_parents(self) -> "Keys":
+        """The keys as another table refers to them: none is null, and nothing is known of that table's files."""
+        return replace(self, rows=self.rows.dropna(), found_in=(), found_all=False)
+
+
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not stored yet. Only the key columns of `stored` are read."""
     return rows.join(stored.select(*key), list(key), "left_anti").select(rows.columns)
@@ -36,25 +67,25 @@ def join_skewed(many: DataFrame, one: DataFrame, key: Sequence[str], how: str =
     return left.join(right, [*key, "_key_hash"], how).drop("_key_hash")
 
 
-def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with a row of the stored `keys` in all its columns, null equal to null.
+def having_keys(rows: DataFrame, keys: Keys) -> DataFrame:
+    """The rows that agree with a row of the `keys` in all its columns, null equal to null.
 
     Hardly any other row is shuffled.
     """
-    if keys.count() <= _FEW_KEYS:
-        return _join_keys(rows, F.broadcast(keys), "left_semi")
-    return _join_keys(rows.where(_may_agree(rows, keys)), keys, "left_semi")
+    if keys.count <= _FEW_KEYS:
+        return _join_keys(rows, F.broadcast(keys.rows), "left_semi")
+    return _join_keys(rows.where(_may_agree(rows, keys)), keys.rows, "left_semi")
 
 
-def lacking_keys(rows: DataFrame, key_sets: Sequence[DataFrame], regroup_by: Sequence[str] = ()) -> DataFrame:
+def lacking_keys(rows: DataFrame, key_sets: Sequence[Keys], regroup_by: Sequence[str] = ()) -> DataFrame:
     """The rows that `having_keys` finds for none of the key sets. Nearly all stay in the task that read them.
 
     The few that a Bloom filter takes for matches are cleared by an exact join, and then gathered by `regroup_by`.
     """
-    if all(keys.count() <= _FEW_KEYS for keys in key_sets):
-        return reduce(_join_keys, map(F.broadcast, key_sets), rows)
+    if all(keys.count <= _FEW_KEYS for keys in key_sets):
+        return reduce(_join_keys, (F.broadcast(keys.rows) for keys in key_sets), rows)
     suspect = reduce(or_, (_may_agree(rows, keys) for keys in key_sets))
-    cleared = reduce(_join_keys, key_sets, rows.where(suspect))
+    cleared = reduce(_join_keys, (keys.rows for keys in key_sets), rows.where(suspect))
     return rows.where(~suspect).union(cleared.hint("rebalance", *regroup_by))
 
 
@@ -63,24 +94,30 @@ def _join_keys(rows: DataFrame, keys: DataFrame, how: str = "left_anti") -> Data
     return rows.join(renamed, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns], how)
 
 
-def _may_agree(rows: DataFrame, keys: DataFrame) -> Column:
+def _may_agree(rows: DataFrame, keys: Keys) -> Column:
     """Equal values of different types hash differently, so only columns of one type in both can rule a row out."""
-    alike = [name for name, kind in keys.dtypes if (name, kind) in rows.dtypes]
-    return may_be_among(keys, *alike) if alike else F.lit(True)
+    alike = [name for name, kind in keys.rows.dtypes if (name, kind) in rows.dtypes]
+    return keys.may_include(*alike) if alike else F.lit(True)
 
 
-def may_be_among(keys: DataFrame, *columns: str, max_bytes: int = 32 * 2**20) -> Column:
+def may_be_among(
+    keys: DataFrame, *columns: str, max_bytes: int = 32 * 2**20, count: int | None = None, store: bool = False
+) -> Column:
     """A Bloom filter: true where `columns` have the values of a row of `keys`, and for about one other row in 200.
 
     The filter is sent to every task. It takes two bytes a key but never over `max_bytes`, beyond which it only lets
-    more rows through. `keys` is read twice, so it should be stored.
+    more rows through. `keys` should be stored: they are counted unless their `count` is given, and read by each query
+    that uses the filter. With `store`, the filter is built at once and those queries read it instead.
     """
-    words, digest = min(keys.count() // 4 + 1, max_bytes // 8), F.xxhash64(*columns)
+    count = keys.count() if count is None else count
+    words, digest = min(count // 4 + 1, max_bytes // 8), F.xxhash64(*columns)
     word = F.pmod(F.shiftrightunsigned(digest, 24), F.lit(words))
     names = ", ".join(f"`{name}`" for name in columns)
     bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({names}) >> {shift} & 63))" for shift in (0, 6, 12, 18)))
     blank = keys.sparkSession.range(words).selectExpr("id as word", "0L as bits")
     marks = blank.union(keys.select(word, bits))
     merged = marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    table = merged.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
-    return F.get(table, word.cast("int")).bitwiseAND(bits) == bits
+    table = merged.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("words"))
+    if store:
+        table = materialize(table, "key-filter")
+    return F.get(table.scalar(), word.cast("int")).bitwiseAND(bits) == bits

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedmart.operators.joins import having_keys, lacking_keys
+from feedmart.operators.joins import Keys, having_keys, lacking_keys
 from feedmart.schemas import SNAPSHOT_TABLES
 from feedmart.session import no_rows, scratch_folder
 from feedmart.sources.hadoop import HadoopPath
@@ -30,6 +30,8 @@ _WRITTEN_IN = "written_in"
 # Folders are named like partitions by this column, so that Spark reads those of many writes as one partitioned table.
 _FOLDER = "write_id"
 _VERSION_FILES = "_version-*.json"
+# The column in which `Table.located` names a row's file.
+STORED_IN = "_stored_in"
 
 Note = Mapping[str, Any]
 
@@ -95,6 +97,12 @@ class Table:
         rows = self._scan(version or self.version())
         return (rows.where(F.col(_WRITTEN_IN) > after) if after else rows).drop(_WRITTEN_IN)
 
+    def located(self, version: Version | None = None) -> DataFrame:
+        """The rows with the file that each is `STORED_IN`. A write does not search files that its `Keys` name."""
+        version = version or self.version()
+        file = F.col("_metadata.file_path") if version.paths else F.lit("")
+        return self._scan(version).withColumn(STORED_IN, file).drop(_WRITTEN_IN)
+
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         return self.read() if self.exists() else no_rows(self.spark, schema)
 
@@ -134,7 +142,7 @@ class Table:
         return added.commit(note) if added.row_count or not current.number else added
 
     def upsert(
-        self, rows: DataFrame, key: Sequence[str], note: Note | None = None, replacing: DataFrame | None = None
+        self, rows: DataFrame, key: Sequence[str], note: Note | None = None, replacing: DataFrame | Keys | None = None
     ) -> Written:
         """Add rows in place of the stored ones with their keys, or with the keys of `replacing`. Null equals null.
 
@@ -142,11 +150,12 @@ class Table:
         """
         current = self.version()
         added = self._add(rows, self._successor(current, rows))
-        kept = self._paths_without(current, (added.rows if replacing is None else replacing).select(*key))
+        replaced = added.rows if replacing is None else replacing
+        kept = self._paths_without(current, replaced if isinstance(replaced, Keys) else replaced.select(*key))
         merged = dataclasses.replace(added, version=dataclasses.replace(added.version, paths=[*kept, *added.paths]))
         return merged.commit(note) if merged.version.paths != current.paths else merged
 
-    def delete(self, keys: DataFrame, *other_keys: DataFrame) -> None:
+    def delete(self, keys: DataFrame | Keys, *other_keys: DataFrame | Keys) -> None:
         """Take out the rows that agree with a row of any of the keys in all its columns, rewriting only their files.
 
         Keys are read several times, so those that are costly to work out should be stored.
@@ -200,24 +209,39 @@ class Table:
             raise ValueError(f"rows for {self.path} lack the columns {sorted(lacking)}")
         return dataclasses.replace(current, number=current.number + 1, schema=schema)
 
-    def _paths_without(self, version: Version, *key_sets: DataFrame) -> list[str]:
+    def _paths_without(self, version: Version, *unwanted: DataFrame | Keys) -> list[str]:
         """The version's paths, in which the files that hold one of the keys give way to a copy of their other rows."""
         if not version.paths:
             return []
-        stored = self._scan(version).withColumn("_stored_in", F.col("_metadata.file_path"))
-        holders = reduce(DataFrame.union, (having_keys(stored, keys).select("_stored_in") for keys in key_sets))
-        touched = {self._listed_as(uri) for (uri,) in holders.distinct().collect()}
+        key_sets = [keys if isinstance(keys, Keys) else Keys.of(keys) for keys in unwanted]
+        known = {self._listed_as(uri) for keys in key_sets for uri in keys.found_in}
+        touched = known & self._files(version) if known else set()
+        rest = self._apart_from(version, touched)
+        # One key is enough to have a file rewritten, so each search takes only the files that are still in doubt.
+        for keys in key_sets:
+            if rest.paths and not keys.found_all:
+                holders = having_keys(self.located(rest), keys).select(STORED_IN).distinct()
+                found = {self._listed_as(uri) for (uri,) in holders.collect()}
+                touched, rest = touched | found, self._apart_from(rest, found)
         if not touched:
             return list(version.paths)
 
-        opened = {file.partition("/")[0] for file in touched}
-        whole = {path for path in version.paths if "/" not in path} - opened
-        files = {file for file in map(self._listed_as, stored.inputFiles()) if file.partition("/")[0] not in whole}
         rewritten = self._scan(dataclasses.replace(version, paths=sorted(touched)))
         others = lacking_keys(rewritten, key_sets, version.partition_by)
-        rest = dataclasses.replace(version, paths=sorted(whole | files - touched))
         return list(self._add(others, rest, laid_out=True).version.paths)
 
+    def _apart_from(self, version: Version, files: set[str]) -> Version:
+        """The version without some files. Those of the table's own folders that hold none of them stay listed whole."""
+        if not files:
+            return version
+        opened = {file.partition("/")[0] for file in files}
+        whole = {path for path in version.paths if "/" not in path} - opened
+        single = {file for file in self._files(version) - files if file.partition("/")[0] not in whole}
+        return dataclasses.replace(version, paths=sorted(whole | single))
+
+    def _files(self, version: Version) -> set[str]:
+        return set(map(self._listed_as, self._scan(version).inputFiles()))
+
     def _listed_as(self, uri: str) -> str:
         """How a version names a file: relative to the table if it is the table's own."""
         parts, own = urlsplit(uri), unquote(urlsplit(self._folder.uri).path) + "/"
