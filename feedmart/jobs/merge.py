@@ -10,18 +10,21 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from feedmart.jobs.build import RawTables, StarSettings, build_star_schema, draft_channels
 from feedmart.jobs.outcome import Outcome, finished, log, tallies
 from feedmart.operators import marts
-from feedmart.operators.joins import join_skewed, may_be_among, mentioned_in
+from feedmart.operators.joins import Keys, join_skewed, may_be_among, mentioned_in
 from feedmart.operators.staging import stage_messages
 from feedmart.session import materialize, scratch_copy
 from feedmart.sources.star import with_fact_month
-from feedmart.sources.warehouse import Warehouse
+from feedmart.sources.warehouse import STORED_IN, Warehouse
 
 Changes = dict[str, DataFrame]
 
+_CHANGE_TYPES = ("inserted", "updated", "deleted")
+
 
 class RebuildNeeded(Exception):
     """The stored facts cannot be reached from the raw tables by a merge."""
@@ -52,27 +55,33 @@ def merge_message_facts(warehouse: Warehouse, run_time: datetime, settings: Star
 
 
 def _merge_messages(raw: RawTables, changed: Changes, run_time: datetime, settings: StarSettings) -> Outcome:
-    table, key, seen = raw.warehouse["fct_messages"], settings.key, Observation()
+    table, key, counted, seen = raw.warehouse["fct_messages"], settings.key, Observation(), Observation()
     keys = changed["raw_messages"].select(*key).union(changed["raw_images"].select(*key)).dropna()
     fact_key = marts.fact_key(key)
 
-    with scratch_copy(keys.distinct(), "touched-messages") as touched:
-        # Keys that are too many to broadcast would otherwise make the joins shuffle every stored payload.
-        likely = may_be_among(touched, *key)
+    with scratch_copy(keys.distinct().observe(counted, F.count("*").alias("keys")), "touched-messages") as touched:
+        touched_facts, count = marts.as_fact_keys(touched), counted.get["keys"]
+        # Keys that are too many to broadcast would otherwise make the joins shuffle every stored payload and fact.
+        likely = may_be_among(touched, *key, count=count)
+        likely_facts = table.located().where(may_be_among(touched_facts, *fact_key, count=count))
         images = join_skewed(raw["raw_images"].where(likely), touched, key, "left_semi")
         after = settings.message_facts(mentioned_in(touched, raw["raw_messages"].where(likely), key), images, run_time)
-        before = mentioned_in(marts.as_fact_keys(touched), table.read(), fact_key)
-        changes = marts.fact_changes(before, after, fact_key)
-        changes = changes.observe(seen, *tallies("change_type", ("inserted", "updated", "deleted")))
-        changes = materialize(changes, "fact-changes")
+        before = mentioned_in(touched_facts, likely_facts, fact_key)
+        changes = marts.fact_changes(before, after, fact_key, keep=[STORED_IN])
+        changes = changes.observe(seen, *tallies("change_type", _CHANGE_TYPES), F.collect_set(STORED_IN).alias("files"))
+        changes = materialize(changes.drop(STORED_IN), "fact-changes")
+    counts = {name: seen.get[name] for name in _CHANGE_TYPES}
 
     # Dimensions grow before the facts are committed and shrink after, so no fact ever lacks its rows.
     _extend_dimensions(raw.warehouse, changed["raw_messages"], settings)
     successors = with_fact_month(changes.where("change_type != 'deleted'").select(after.columns))
-    table.upsert(successors, fact_key, raw.note(settings), replacing=changes)
-    if seen.get["deleted"]:
+    # An inserted fact replaces none, and all the others have just been found in their files.
+    outdated = changes.where("change_type != 'inserted'").select(*fact_key)
+    replaced = Keys.of(outdated, counts["updated"] + counts["deleted"]).found(seen.get["files"], only_there=True)
+    table.upsert(successors, fact_key, raw.note(settings), replacing=replaced)
+    if counts["deleted"]:
         draft_channels(raw, table.read()).commit()
-    return finished("merge_message_facts", changes, **seen.get)
+    return finished("merge_message_facts", changes, **counts)
 
 
 def _merge_detections(raw: RawTables, changed: Changes, run_time: datetime, settings: StarSettings) -> int:

@@ -121,10 +121,13 @@ def as_fact_keys(keys: DataFrame) -> DataFrame:
     return keys.select(*values).toDF(*fact_key(keys.columns))
 
 
-def fact_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Some messages' new facts with `images_before`, and whether each is inserted, updated or, having none, deleted."""
+def fact_changes(before: DataFrame, after: DataFrame, key: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Some messages' new facts with `images_before`, and whether each is inserted, updated or, having none, deleted.
+
+    The `keep` columns of `before` come along.
+    """
     change = F.when(F.isnull("images_before"), "inserted").when(F.isnull("loaded_at"), "deleted").otherwise("updated")
-    earlier = before.selectExpr(*key, "num_images_attached as images_before")
+    earlier = before.selectExpr(*key, *keep, "num_images_attached as images_before")
     return after.join(earlier, list(key), "full").withColumn("change_type", change)
 
 

@@ -87,14 +87,15 @@ class Table:
 
     def version(self) -> Version:
         name = self._latest_file()
-        return Version(**json.loads(self._folder.read_text(name))) if name else self._missing
+        return self._load(name) if name else self._missing
 
     def exists(self) -> bool:
         return self._latest_file() is not None
 
     def read(self, version: Version | None = None, after: int = 0) -> DataFrame:
         """The rows of a version, by default the current one; with `after`, those that later versions brought."""
-        rows = self._scan(version or self.version())
+        version = version or self.version()
+        rows = self._scan(self._added_since(version, after) if after else version)
         return (rows.where(F.col(_WRITTEN_IN) > after) if after else rows).drop(_WRITTEN_IN)
 
     def located(self, version: Version | None = None) -> DataFrame:
@@ -189,6 +190,17 @@ class Table:
             known *= 2
         return _version_file(known + bisect_left(range(known + 1, 2 * known), True, key=is_missing))
 
+    def _load(self, name: str) -> Version:
+        return Version(**json.loads(self._folder.read_text(name)))
+
+    def _added_since(self, version: Version, number: int) -> Version:
+        """The version without a clone's source, and without what version `number` listed unless that has expired."""
+        name = _version_file(number)
+        earlier = set(self._load(name).paths if self._folder.has(name) else ())
+        own = (path for path in version.paths if path.startswith(_FOLDER))
+        later = [path for path in own if path not in earlier and path.partition("/")[0] not in earlier]
+        return dataclasses.replace(version, paths=later)
+
     def _scan(self, version: Version) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")

@@ -5,10 +5,13 @@ from collections import Counter
 import pytest
 
 from feedmart import schemas
+from feedmart.jobs.build import build_message_facts
 from feedmart.jobs.maintain import purge_untracked_channels
+from feedmart.jobs.merge import merge_message_facts
 from feedmart.operators import joins
 from feedmart.operators.joins import Keys
 from feedmart.sources import warehouse as storage
+from feedmart.sources.hadoop import HadoopPath
 from tests.builders import RUN_TIME, frame, message_file, raw_message, sorted_rows
 
 
@@ -92,3 +95,37 @@ def test_keys_that_were_found_in_another_table_bring_none_of_its_rows(spark, war
     add_file(warehouse, "raw_messages", raw_message(1), raw_message(2))
     warehouse["raw_messages"].delete(Keys.of(frame(spark, "message_id bigint", [(1,)])).found([elsewhere]))
     assert sorted_rows(warehouse["raw_messages"].read(), "message_id") == [(2,)]
+
+
+def test_a_merge_looks_its_facts_up_once_and_keeps_null_and_repeated_ids(warehouse, searched, any_number_of_keys):
+    # Made-up posts. One id has a fact in each of two months, and another month has no change.
+    posts = [(1, "2024-01-05"), (1, "2024-02-05"), (None, "2024-02-05"), (2, "2024-03-05")]
+    add_file(warehouse, "raw_messages", *(raw_message(number, time=day, text="hello") for number, day in posts))
+    build_message_facts(warehouse, RUN_TIME)
+    facts = warehouse["fct_messages"]
+    built = set(facts.read().inputFiles())
+    add_file(warehouse, "raw_messages", raw_message(3, None, text="new"), (4, "alpha", None, None))
+    add_file(warehouse, "raw_images", ("a", 1, "alpha", None), ("b", None, None, None), (None, 3, None, None))
+
+    outcome = merge_message_facts(warehouse, RUN_TIME)
+
+    assert outcome.counts == {"inserted": 1, "updated": 4, "deleted": 0}
+    assert sorted_rows(facts.read(), "message_id", "num_images_attached") == [(None, 0), *[(1, 1)] * 4, (2, 0), (3, 0)]
+    assert built & set(facts.read().inputFiles()) == {file for file in built if "2024-03-01" in file}
+    assert not searched
+
+
+def test_new_rows_are_read_without_opening_older_files(spark, warehouse, tmp_path, monkeypatch):
+    source, table = str(tmp_path / "source"), warehouse["raw_messages"]
+    frame(spark, schemas.RAW_MESSAGES, [raw_message(1)]).write.parquet(source)
+    table.clone_from(source)
+    add_file(warehouse, "raw_messages", raw_message(2))
+    seen = table.version().number
+    assert sorted_rows(table.read(after=seen)) == []
+    newest = add_file(warehouse, "raw_messages", raw_message(3))
+    assert table.read(after=seen).inputFiles() == [newest]
+
+    current = table.version()
+    # As if the earlier version files had expired.
+    monkeypatch.setattr(HadoopPath, "has", lambda *_: False)
+    assert sorted_rows(table.read(current, after=seen), "message_id") == [(3,)]
