personal_data_spans: score candidate spans with less CPU

Symptom: Finding or masking personal data took over 800 CPU seconds a GB, nearly all in Python.
Evidence: In a profile, 28% went to a hand-made hash table of features, and 11% to summing the pruning bound for all ten kinds of every span.
Fix: Look features up in a pandas index, and bound each span with one sum over the best kinds. The model and the spans it finds stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 622 -> 491 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 57 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4676 -> 3278 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 129 -> 76 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 300 -> 256 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -13,6 +13,7 @@ from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -25,7 +26,6 @@ _LEAST_OCCURRENCES = 20
 _NEGLIGIBLE = 1e-4
 # A bound adds up weights in another order than a score does, so it is raised by more than rounding can take away.
 _ROUNDING = 1e-2
-_SLOTS = 2**19
 
 
 class Span(NamedTuple):
@@ -94,7 +94,7 @@ class SpanModel:
         model = cls(kinds, known, np.zeros((len(known) + 1, len(kinds)), np.float32), np.zeros((len(kinds) + 1,) * 2))
 
         for of_template in features:
-            of_template[:] = model._rows_of(of_template)
+            of_template[:] = model._rows_of(of_template) % len(model.weights)
         by_line = np.argsort(line, kind="stable")
         steps = np.split(by_line, np.searchsorted(line[by_line], range(0, len(examples), _LINES_PER_STEP)))
         squares = np.full_like(model.weights, 1.0), np.full_like(model.transitions, 100.0)
@@ -129,24 +129,12 @@ class SpanModel:
             yield from map(Segment, *(column.tolist() for column in columns))
 
     @cached_property
-    def _chains(self) -> tuple[np.ndarray, np.ndarray]:
-        """A hash table of the known codes: the first row with given lowest bits, and for each row the next one."""
-        first, following = (np.full(size, len(self.known), np.int32) for size in (_SLOTS, len(self.known)))
-        for row, slot in enumerate((self.known % _SLOTS).tolist()):
-            following[row], first[slot] = first[slot], row
-        return first, following
+    def _index(self) -> pd.Index:
+        return pd.Index(self.known)
 
     def _rows_of(self, features: np.ndarray) -> np.ndarray:
-        def is_of_another(rows: np.ndarray, codes: np.ndarray) -> np.ndarray:
-            return (rows < len(self.known)) & (self.known.take(rows, mode="clip") != codes)
-
-        (first, following), codes = self._chains, features.ravel()
-        rows = first.take(codes & _SLOTS - 1)
-        pending = np.flatnonzero(is_of_another(rows, codes))
-        while len(pending):
-            rows[pending] = following[rows[pending]]
-            pending = pending[is_of_another(rows[pending], codes[pending])]
-        return rows.reshape(features.shape)
+        """Each feature's row of `weights`, which is -1, the last, for an unknown one."""
+        return self._index.get_indexer(features.ravel()).reshape(features.shape)
 
     def _scores(self, rows: np.ndarray) -> np.ndarray:
         scores = self.weights.take(rows[0], axis=0)

@@ -153,7 +153,7 @@ class Tokens:
             yield Candidates(starts, length, features)
 
     def insides(self, bound: Bound | None = None) -> Iterator[Candidates]:
-        """Candidates with the features of their inside: all, or those whose `bound` is above zero under some kind.
+        """Candidates with the features of their inside: all, or those that `bound` leaves a chance.
 
         They grow token by token, carrying what features need of the whole span.
         """
@@ -183,20 +183,23 @@ class Tokens:
             yield Candidates(first, length, self._describe(first, length, *inside[:-1].compress(chosen, axis=1)))
 
     def _wanted(self, bound: Bound | None) -> np.ndarray:
-        """By length and first token, whether there is such a candidate and the bound leaves it a chance."""
+        """By length and first token, whether there is such a candidate and the bound leaves it a chance.
+
+        Each part of the bound counts under its best kind. That takes one sum per span instead of one per kind, and
+        can only let more spans through to be scored.
+        """
         count = len(self.starts)
         room = np.zeros(count, np.int32)
         room[self._own] = (self._next_break - np.arange(count))[self._own]
         fits = np.arange(LONGEST_SEGMENT, dtype=np.int32)[:, None] < room
         if bound is None:
             return fits
+        opening, closing = (reduce(np.maximum, edge.T) for edge in (bound.opening, bound.closing))
         hopeful, profile = np.zeros_like(fits), np.zeros(count + 1, np.uint32)
         for further in range(min(LONGEST_SEGMENT, count)):
             profile = profile[:-1] | self._traits.profile[further:]
-            most = bound.inside[further].take(profile, axis=0)
-            most += bound.opening[: count - further]
-            most += bound.closing[further:]
-            hopeful[further, np.flatnonzero(most > 0) // most.shape[1]] = True
+            inside = bound.inside[further].max(axis=1).take(profile)
+            hopeful[further, : count - further] = inside + opening[: count - further] + closing[further:] > 0
         return fits & hopeful
 
     def _describe(self, first: np.ndarray, length: int, *inside: np.ndarray) -> np.ndarray:
